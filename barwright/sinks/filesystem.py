@@ -1,0 +1,90 @@
+"""Listing and small marker files on whatever Hadoop file system a path names."""
+
+import re
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def join(folder: str, *names: str) -> str:
+    """A path or URI below ``folder``."""
+    return "/".join([str(folder).rstrip("/"), *names])
+
+
+def escape_glob(path: str) -> str:
+    """Spark's readers take patterns; this makes one that matches ``path`` alone."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
+
+
+class Folder:
+    """A folder that need not exist yet. Data never passes through this class, only names and notes."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = str(path)
+        self._hadoop = spark._jvm.org.apache.hadoop
+        self._root = self._hadoop.fs.Path(self.path)
+        self._filesystem = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def uri(self) -> str:
+        """The folder's absolute URI, as Spark writes it in the paths of its files."""
+        return self._filesystem.makeQualified(self._root).toString()
+
+    def exists(self, *names: str) -> bool:
+        """Whether the folder itself exists, or the entry that ``names`` lead to."""
+        return self._filesystem.exists(self._entry(*names))
+
+    def holds(self, pattern: str) -> bool:
+        """Whether any entry matches a glob pattern."""
+        return bool(self._filesystem.globStatus(self._hadoop.fs.Path(join(escape_glob(self.path), pattern))))
+
+    def entries(self) -> dict[str, float]:
+        """The names in the folder, each with the time of its last change in epoch seconds."""
+        if not self.exists():
+            return {}
+        return {
+            status.getPath().getName(): status.getModificationTime() / 1000
+            for status in self._filesystem.listStatus(self._root)
+        }
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        stream = self._filesystem.open(self._entry(name))
+        try:
+            return bytes(self._hadoop.io.IOUtils.readFullyToByteArray(stream)).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, name: str, text: str = "") -> None:
+        """Write a small file in place, which also renews its time of change."""
+        stream = self._filesystem.create(self._entry(name), True)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Add a small file that readers see whole or not at all."""
+        draft = f"_draft-{uuid.uuid4().hex}"
+        self.write_text(draft, text)
+        if not self._filesystem.rename(self._entry(draft), self._entry(name)):
+            raise OSError(f"Could not publish {join(self.path, name)}")
+
+    def new_entry(self) -> "OwnEntry":
+        """Pick a name that no other run can have."""
+        return OwnEntry(self)
+
+    def _entry(self, *names: str):
+        return self._hadoop.fs.Path(join(self.path, *names))
+
+
+class OwnEntry:
+    """A file or folder under a name made up by this run: the only thing the library ever deletes."""
+
+    def __init__(self, parent: Folder):
+        self._parent = parent
+        self.name = uuid.uuid4().hex
+        self.path = join(parent.path, self.name)
+
+    def delete(self, *names: str) -> None:
+        """Remove whatever this run wrote under the name, or the part of it that ``names`` lead to."""
+        self._parent._filesystem.delete(self._parent._entry(self.name, *names), True)
