@@ -87,6 +87,7 @@ class PartitionedTable:
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Put ``rows`` in the place of stored rows with the same keys. A key never changes partition."""
+        rows = rows.select(*self.schema.names)
         self.merge(rows, lambda stored, new: stored.join(new, list(keys), "left_anti").unionByName(new))
 
     def _apply(self, entry_path: str) -> None:
