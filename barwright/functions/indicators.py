@@ -45,27 +45,6 @@ def truncated_ema(series: WindowSpec, span: int = AVERAGE_SPAN) -> Column:
     return F.try_divide(total, weights)
 
 
-def long_ema(series: WindowSpec, span: int, position: Column) -> Column:
-    """`truncated_ema` from four sums instead of one lag per row of the frame, for long spans.
-
-    ``position`` numbers the rows of the series. A weight that grew with it would overflow, so it
-    restarts every ``span`` rows. A frame then covers its own block of rows and part of the one
-    before, whose sum is discounted by a whole block.
-    """
-    if span < 2:
-        raise ValueError(f"span must be at least 2, not {span}")
-    decay, frame = ema_decay(span), last_rows(series, span)
-    weight = F.when(F.col("close").isNotNull(), F.pow(F.lit(decay), -(position % span)))
-    in_even_block = position % (2 * span) < span
-
-    def discounted_sum(value: Column) -> Column:
-        even = F.coalesce(F.sum(F.when(in_even_block, value)).over(frame), F.lit(0.0))
-        odd = F.coalesce(F.sum(F.when(~in_even_block, value)).over(frame), F.lit(0.0))
-        return F.when(in_even_block, even + odd * decay**span).otherwise(odd + even * decay**span)
-
-    return F.try_divide(discounted_sum(F.col("close") * weight), discounted_sum(weight))
-
-
 def turnover() -> Column:
     """The value that a bar traded, priced at its close."""
     return F.col("close") * F.col("vol")

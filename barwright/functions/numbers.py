@@ -16,18 +16,9 @@ def whole_shares(volume: Column) -> Column:
     return volume.try_cast("bigint")
 
 
-def round_half_up(value: Column, decimals: int = DECIMALS) -> Column:
-    """The same result as Spark's ``round``, several times faster.
-
-    ``round`` turns every double into decimal text. Only values next to a tie, or so great that
-    scaling blurs the last place, need that; the others are settled by plain arithmetic.
-    """
-    scale = 10.0**decimals
-    scaled = value * scale
-    nearest = F.rint(scaled)
-    clear_cut = (F.abs(scaled - nearest) < 0.499) & (F.abs(scaled) < 1e11)
-    # Adding zero turns -0.0 into 0.0.
-    return F.when(clear_cut, nearest / scale + 0.0).otherwise(F.round(value, decimals))
+def round_half_up(value: Column) -> Column:
+    """A price at the precision in which prices are published."""
+    return F.round(value, DECIMALS)
 
 
 def varies(value: Column) -> Column:

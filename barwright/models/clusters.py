@@ -1,5 +1,7 @@
 """Kinds of tickers, by how much they move and how much they trade."""
 
+import math
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from barwright.functions.indicators import turnover
 from barwright.functions.numbers import varies
 from barwright.operators.bars import daily_bars, traded, with_returns
+from barwright.operators.skew import min_slice_rows
 from barwright.sinks.workspace import checkpoint
 from barwright.sources.tables import read_table
 
@@ -37,6 +40,7 @@ def cluster_tickers(traits: DataFrame, clusters: int = 4) -> DataFrame:
     """Add each ticker's k-means ``cluster`` in the standardised traits, numbered from the least traded."""
     traits = checkpoint(traits)
     summary = traits.agg(
+        F.count("*").alias("tickers"),
         F.count_distinct(*TRAITS).alias("points"),
         F.array(*map(F.avg, TRAITS)).alias("means"),
         F.array(*(F.when(varies(F.col(trait)), F.stddev_pop(trait)) for trait in TRAITS)).alias("spreads"),
@@ -49,7 +53,9 @@ def cluster_tickers(traits: DataFrame, clusters: int = 4) -> DataFrame:
         (F.col(trait) - mean) / spread if spread else F.lit(0.0)
         for trait, mean, spread in zip(TRAITS, summary.means, summary.spreads, strict=True)
     ]
-    centres = _fit_centres(traits.select(array_to_vector(F.array(*point)).alias("features")), clusters)
+    # Every iteration is a job, so tasks with next to no rows would cost more than the arithmetic.
+    tasks = math.ceil(summary.tickers / min_slice_rows(traits.sparkSession))
+    centres = _fit_centres(traits.coalesce(tasks).select(array_to_vector(F.array(*point)).alias("features")), clusters)
     centres.sort(key=lambda centre: centre[TRAITS.index("log_turnover")])
     choices = [F.struct(_distance(point, centre), F.lit(number).alias("number")) for number, centre in enumerate(centres)]
     return traits.withColumn("cluster", F.array_min(F.array(*choices))["number"])

@@ -3,8 +3,7 @@
 import logging
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +22,8 @@ log = logging.getLogger(__name__)
 _MAX_MOVE = 0.1
 _MAX_FEATURE = 3.0
 
+_ROC_BINS = 10_000
+
 
 def direction_features() -> dict[str, Column]:
     """What is known at a bar's close, in units of the ticker's usual move so that tickers compare."""
@@ -54,18 +55,26 @@ def backtest_direction(bars: DataFrame, holdout_from: date) -> Backtest:
     features = direction_features()
     went_up = F.lead("close").over(by_date()) > F.col("close")
     training, held_out = split_examples(with_returns(bars), {"went_up": went_up, **features}, holdout_from)
-    estimator = LogisticRegression(regParam=1e-3, tol=1e-5)
+    # With so few features, Newton steps need a fifth of the passes that gradient steps do.
+    estimator = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-2)
     model = fit_linear(estimator, training, list(features), "went_up", fallback=LinearModel())
     scores = held_out.select("ticker", "date", "went_up", (1 / (1 + F.exp(-model.score()))).alias("p_up"))
-
-    examples = scores.count()
-    labelled = scores.select("p_up", F.col("went_up").cast("double").alias("label"))
-    auc = BinaryClassificationEvaluator(rawPredictionCol="p_up").evaluate(labelled) if examples else None
-    quality = {"examples": examples, "auc": auc}
+    quality = ranking_quality(scores)
     log.info("Direction model on the sessions from %s: %s", holdout_from, quality)
     return Backtest(model, scores, quality)
 
 
+def ranking_quality(scores: DataFrame) -> dict[str, float | None]:
+    """The number of examples and the area under the ROC curve, from a histogram of ``p_up``."""
+    histogram = scores.groupBy(F.floor(F.col("p_up") * _ROC_BINS)).agg(F.count_if("went_up"), F.count("*"))
+    ups = downs = well_ordered = 0
+    for _, rises, examples in sorted(histogram.collect()):
+        falls = examples - rises
+        well_ordered += rises * (downs + falls / 2)
+        ups, downs = ups + rises, downs + falls
+    return {"examples": ups + downs, "auc": well_ordered / (ups * downs) if ups and downs else None}
+
+
 def next_direction_model(spark: SparkSession, data_dir: str, holdout_from: date = HOLDOUT_FROM) -> DataFrame:
     """For each held-out bar, the predicted chance of a higher next close and what happened."""
     return backtest_direction(daily_bars(read_table(spark, data_dir, "raw_bars")), holdout_from).scores

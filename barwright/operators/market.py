@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from barwright.conventions import RANGE_SPAN
 from barwright.functions.indicators import rows_before, turnover, vwap
+from barwright.functions.symbols import is_filled
 from barwright.operators.bars import (
     along_calendar,
     by_date,
+    dated_rows,
     priced,
     session_calendar,
     traded,
-    usable_rows,
     with_returns,
 )
 from barwright.operators.skew import running
@@ -147,12 +148,12 @@ def turnover_quantiles(bars: DataFrame, percents: Sequence[int] = (10, 50, 90, 9
 
 def activity_sketches(raw: DataFrame) -> DataFrame:
     """Per date, the number of rows with trades and a HyperLogLog sketch of their tickers."""
-    return (
-        usable_rows(raw)
-        .where(F.col("vol") > 0)
-        .groupBy("date")
+    per_file = (
+        raw.where(is_filled(F.col("ticker")) & (F.col("vol") > 0))
+        .groupBy("file_name")
         .agg(F.count("*").alias("records"), F.hll_sketch_agg("ticker", _SKETCH_BITS).alias("sketch"))
     )
+    return dated_rows(per_file).select("date", "records", "sketch")
 
 
 def active_tickers(sketches: DataFrame, periods: Sequence[str] = ("day", "month", "year")) -> DataFrame:

@@ -9,13 +9,14 @@ from barwright.functions.dates import previous_business_day
 from barwright.functions.symbols import is_filled
 from barwright.operators.bars import (
     along_calendar,
+    bar_dates,
     by_date,
     daily_bars,
+    dated_rows,
     named_between,
     priced,
     session_calendar,
     usable_rows,
-    with_date,
 )
 from barwright.operators.crawls import CRAWL, listings
 from barwright.operators.quotes import closed_quotes, newest_quotes
@@ -32,11 +33,7 @@ def rows_per_date(raw: DataFrame) -> DataFrame:
         F.count_if(F.col("close").isNull()).alias("null_closes"),
     )
     change = F.col("tickers") - F.lag("tickers").over(along_calendar())
-    return (
-        with_date(per_file)
-        .dropna(subset="date")
-        .select("date", "records", "tickers", "null_closes", change.alias("ticker_change"))
-    )
+    return dated_rows(per_file).select("date", "records", "tickers", "null_closes", change.alias("ticker_change"))
 
 
 def repeated_bars(raw: DataFrame) -> DataFrame:
@@ -64,9 +61,8 @@ def gap_ranges(raw: DataFrame) -> DataFrame:
 
     A gap is read off the two sessions around it, so absent sessions never become rows.
     """
-    rows = usable_rows(raw)
     whole = along_calendar().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    calendar = session_calendar(rows).withColumns(
+    calendar = session_calendar(bar_dates(raw)).withColumns(
         {
             "day_before": F.lag("date").over(along_calendar()),
             "day_after": F.lead("date").over(along_calendar()),
@@ -77,9 +73,7 @@ def gap_ranges(raw: DataFrame) -> DataFrame:
     back_on = F.lead("session").over(by_date())
     missed = F.coalesce(back_on - 1, "newest_session") - F.col("session")
     return (
-        rows.select("ticker", "date")
-        .distinct()
-        .repartition("ticker")
+        daily_bars(raw)
         .join(F.broadcast(calendar), "date")
         .select(
             "ticker",

@@ -10,6 +10,7 @@ from barwright.functions.indicators import LOOKBACK, lagged_closes, standard_ind
 from barwright.functions.numbers import round_half_up
 from barwright.operators.bars import (
     FileSelection,
+    bar_dates,
     by_date,
     daily_bars,
     newest_bars,
@@ -74,7 +75,7 @@ def indicators_from(bars: DataFrame, first: date) -> DataFrame:
 
 def first_recent_date(raw: DataFrame, sessions: int = REFINED_SESSIONS) -> date:
     """The oldest of the newest ``sessions`` dates that have a bar; the end of time if none has."""
-    return min(newest_dates(usable_rows(raw), sessions), default=date.max)
+    return min(newest_dates(bar_dates(raw), sessions), default=date.max)
 
 
 def refine_with_lookback(raw: DataFrame, sessions: int = REFINED_SESSIONS, tasks: int | None = None) -> DataFrame:
@@ -82,8 +83,8 @@ def refine_with_lookback(raw: DataFrame, sessions: int = REFINED_SESSIONS, tasks
 
     Unlike those of `refine_files`, a bar's values do not change as the sessions move on.
     """
-    bars = daily_bars(raw).repartition(tasks, "ticker") if tasks else daily_bars(raw)
-    return as_published(indicators_from(bars, first_recent_date(raw, sessions))).select(*REFINED_COLUMNS)
+    recent = indicators_from(daily_bars(raw, tasks), first_recent_date(raw, sessions))
+    return as_published(recent).select(*REFINED_COLUMNS)
 
 
 def warmup_drift(raw: DataFrame, sessions: int = REFINED_SESSIONS) -> DataFrame:

@@ -2,37 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.conventions import AVERAGE_SPAN, RANGE_SPAN
-from barwright.functions.indicators import ema_decay, last_rows, long_ema, rows_before, truncated_ema, vwap
+from barwright.functions.indicators import ema_decay, rows_before, truncated_ema
 from barwright.operators.bars import by_date, daily_bars, priced
 from barwright.operators.refined import first_recent_date, indicators_from, with_indicators
 
 
-def indicator_spans(bars: DataFrame, spans: Sequence[int] = (5, 50, 200)) -> DataFrame:
-    """The four indicators for each bar and span. All spans share one shuffle and one sort."""
-    position = F.col("position")
-
-    def indicators(span: int) -> Column:
-        frame = last_rows(by_date(), span)
-        return F.struct(
-            F.lit(span).alias("span"),
-            F.least(position, F.lit(span)).alias("bars"),
-            F.max("high").over(frame).alias("max_hi"),
-            F.min("low").over(frame).alias("min_lo"),
-            long_ema(by_date(), span, position).alias("ema"),
-            vwap(frame).alias("vwap"),
-        )
-
-    return (
-        bars.withColumn("position", F.row_number().over(by_date()))
-        .withColumn("spans", F.array(*map(indicators, spans)))
-        .select("ticker", "date", F.inline("spans"))
-    )
-
-
 def recursive_ema(bars: DataFrame, span: int = AVERAGE_SPAN) -> DataFrame:
     """The textbook EMA, which starts at the first close and never forgets, beside the truncated one.
 

@@ -37,7 +37,29 @@ def min_slice_rows(spark: SparkSession) -> int:
 
 def task_count(spark: SparkSession) -> int:
     """The number of tasks that a shuffle of this session is spread over."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(spark.sparkContext.defaultParallelism, int(adaptive or spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def large_keys(rows: DataFrame, keys: Sequence[str]) -> pa.Table:
+    """The keys that a sample shows to be too large for one task, with the ``_shares`` they need.
+
+    At most `MAX_SLICES` are returned, the largest first, so any other holds a tiny part of the rows.
+    """
+    spark = rows.sparkSession
+    rate = min(1.0, _SAMPLES_PER_SLICE / min_slice_rows(spark))
+    shares = F.ceil(F.col("count") / (rate * min_slice_rows(spark)))
+    return (
+        rows.select(*keys)
+        .sample(rate, _SEED)
+        .groupBy(*keys)
+        .count()
+        .where(shares > 1)
+        .orderBy(F.desc("count"))
+        .limit(MAX_SLICES)
+        .select(*keys, F.least(shares, F.lit(task_count(spark))).cast("int").alias("_shares"))
+        .toArrow()
+    )
 
 
 def rolling(
@@ -159,20 +181,7 @@ def salted_join(
     if how not in ("inner", "left"):
         raise ValueError(f"A salted join is inner or left, not {how}")
     spark, keys = many.sparkSession, list(keys)
-    rate = min(1.0, _SAMPLES_PER_SLICE / min_slice_rows(spark))
-    shares = F.least(F.ceil(F.col("count") / (rate * min_slice_rows(spark))), F.lit(task_count(spark)))
-    frequent = (
-        (many if shaped_like is None else shaped_like)
-        .select(*keys)
-        .sample(rate, _SEED)
-        .groupBy(*keys)
-        .count()
-        .where(shares > 1)
-        .orderBy(F.desc("count"))
-        .limit(MAX_SLICES)
-        .select(*keys, shares.cast("int").alias("_shares"))
-        .toArrow()
-    )
+    frequent = large_keys(many if shaped_like is None else shaped_like, keys)
     if not frequent:
         return many.join(few, keys, how)
 

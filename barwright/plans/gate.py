@@ -57,11 +57,12 @@ def run_scheduled_refresh(
 def gated_refresh(spark: SparkSession, data_dir: str, firings: Sequence[datetime] = REFRESH_FIRINGS) -> DataFrame:
     """Run successive firings on one refined table, and describe each ticker in it after each of them."""
     raw, folder = read_raw(spark, table_path(data_dir, "raw_bars")), new_folder(spark, "refined")
-    contents, states = None, []
+    table, states = refined_table(spark, folder), []
+    contents = _describe(table.read(), raw)
     for fired_at in firings:
         outcome = run_scheduled_refresh(spark, raw, folder, fired_at)
-        if outcome.refresh or contents is None:
-            contents = _describe(refined_table(spark, folder).read(), _landed_by(raw, fired_at))
+        if outcome.refresh:
+            contents = _describe(table.read(), _landed_by(raw, fired_at).where(outcome.refresh.selection.condition()))
         firing = {"fired_on": F.lit(naive_utc(fired_at).date()), "decision": F.lit(outcome.decision)}
         states.append(contents.withColumns(firing))
     return reduce(DataFrame.unionByName, states).select(

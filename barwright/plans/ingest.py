@@ -11,7 +11,7 @@ from barwright.conventions import FALLBACK_DAYS
 from barwright.defaults import TODAY
 from barwright.functions.dates import fetch_window
 from barwright.operators.audit import audit_tickers
-from barwright.operators.bars import with_date
+from barwright.operators.bars import dated_rows
 from barwright.operators.crawls import ticker_lists
 from barwright.operators.history import gap_fillers
 from barwright.operators.quotes import closed_quotes, frame_quotes, newest_quotes
@@ -82,7 +82,7 @@ def fill_gaps(spark: SparkSession, raw: RawInput, frames: DataFrame, folder: str
     appends files, and what it has added blocks the same quotes next time. Returns the added rows.
     """
     table = landing_table(spark, folder)
-    landed = with_date(read_raw(spark, raw)).dropna(subset="date").select("ticker", "date")
+    landed = dated_rows(read_raw(spark, raw)).select("ticker", "date")
     fillers = checkpoint(
         gap_fillers(newest_quotes(closed_quotes(frames)), landed.union(table.read().select("ticker", "date")))
     )
@@ -106,5 +106,5 @@ def raw_gap_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _latest_date(raw: DataFrame, completed: Folder) -> date | None:
     """The newest date of the raw table or of a completed ingestion."""
-    in_table = with_date(raw.select("file_name").distinct()).agg(F.max("date")).first()[0]
+    in_table = dated_rows(raw.select("file_name").distinct()).agg(F.max("date")).first()[0]
     return max(filter(None, [in_table, *map(date.fromisoformat, completed.entries())]), default=None)

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from barwright.conventions import REFINED_SESSIONS, REFINED_TABLE
 from barwright.defaults import BENCHMARK
-from barwright.functions.dates import file_date
 from barwright.functions.symbols import fits_folder_name
-from barwright.operators.bars import FileSelection, select_files
+from barwright.operators.bars import FileSelection, in_stray_file, select_files
 from barwright.operators.refined import REFINED_COLUMNS, REFINED_SCHEMA, refine_files, refine_with_lookback
 from barwright.operators.skew import task_count
 from barwright.operators.validation import BAR_RULES, FOLDER_RULE, PLACEMENT_RULES
@@ -31,8 +30,7 @@ LOOKBACK_VIEW = f"{REFINED_TABLE}_lookback"
 class RefreshReport:
     """The raw files that a refresh saw and used, and the folder of the version it published."""
 
-    files_found: int
-    files_selected: int
+    selection: FileSelection
     path: str
 
 
@@ -44,7 +42,7 @@ def refined_table(spark: SparkSession, folder: str) -> VersionedTable:
 def publish_refined(raw: DataFrame, selection: FileSelection, folder: str) -> str:
     """Replace the refined table by one built from the selected files, and return the new version."""
     spark = raw.sparkSession
-    in_scope = selection.condition() | file_date(F.col("file_name")).isNull()
+    in_scope = selection.condition() | in_stray_file(raw, selection)
     quarantine(raw.where(in_scope), (*PLACEMENT_RULES, FOLDER_RULE), folder)
     # The window's shuffle also serves the write: one file per ticker, several for a sliced one.
     # Opening files costs more than their bytes suggest, so the tasks are not left to be coalesced.
@@ -65,7 +63,7 @@ def refresh_refined(
         log.info("Found %d raw files, selected %d", selection.files_found, len(selection.dates))
         path = publish_refined(rows, selection, folder)
         register_table(spark, table, path, REFINED_SCHEMA, "ticker")
-    return RefreshReport(selection.files_found, len(selection.dates), path)
+    return RefreshReport(selection, path)
 
 
 def refresh_with_lookback(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barwright.conventions import REFINED_SESSIONS
-from barwright.operators import refined, signals
+from barwright.operators import refined, signals, spans
 from barwright.operators.bars import daily_bars, select_files
 from barwright.sources.tables import read_table
 
@@ -31,7 +31,7 @@ def warmup_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def indicator_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four indicators over 5, 50 and 200 bars, for the whole history."""
-    return signals.indicator_spans(daily_bars(read_table(spark, data_dir, "raw_bars")))
+    return spans.indicator_spans(daily_bars(read_table(spark, data_dir, "raw_bars")))
 
 
 def recursive_ema(spark: SparkSession, data_dir: str) -> DataFrame:
