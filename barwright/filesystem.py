@@ -1,9 +1,14 @@
-"""Listing and small marker files on whatever Hadoop file system a path names."""
+"""Paths, listings and small marker files on whatever Hadoop file system a path names."""
 
 import re
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from barwright.session import limit_listing_tasks
 
 
 def join(folder: str, *names: str) -> str:
@@ -16,6 +21,19 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
 
 
+def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType, **options: str) -> DataFrame:
+    """The rows of the given files or folders, with the columns of ``schema`` in its order."""
+    if not paths:
+        return no_rows(spark, schema)
+    limit_listing_tasks(spark)
+    return spark.read.schema(schema).options(**options).parquet(*map(escape_glob, paths)).select(*schema.names)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A DataFrame that the optimizer knows to be empty, so joins and unions with it cost nothing."""
+    return spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+
+
 class Folder:
     """A folder that need not exist yet. Data never passes through this class, only names and notes."""
 
@@ -35,7 +53,11 @@ class Folder:
 
     def holds(self, pattern: str) -> bool:
         """Whether any entry matches a glob pattern."""
-        return bool(self._filesystem.globStatus(self._hadoop.fs.Path(join(escape_glob(self.path), pattern))))
+        return bool(self._matches(pattern))
+
+    def names(self, pattern: str) -> list[str]:
+        """The names of the entries that match a glob pattern."""
+        return [status.getPath().getName() for status in self._matches(pattern)]
 
     def entries(self) -> dict[str, float]:
         """The names in the folder, each with the time of its last change in epoch seconds."""
@@ -73,6 +95,9 @@ class Folder:
         """Pick a name that no other run can have."""
         return OwnEntry(self)
 
+    def _matches(self, pattern: str):
+        return self._filesystem.globStatus(self._hadoop.fs.Path(join(escape_glob(self.path), pattern))) or []
+
     def _entry(self, *names: str):
         return self._hadoop.fs.Path(join(self.path, *names))
 

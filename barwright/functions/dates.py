@@ -5,27 +5,23 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from barwright.conventions import (
-    DAY_FILE_PREFIX,
-    DAY_FILE_SUFFIX,
-    FALLBACK_DAYS,
-    MAX_CATCH_UP_DAYS,
-    RAW_PREFIX,
-)
+from barwright.conventions import DAY_FILE_PREFIX, DAY_FILE_SUFFIX, FALLBACK_DAYS, MAX_CATCH_UP_DAYS, RAW_PREFIX
 
 DAY_FILE_LENGTH = len(f"{DAY_FILE_PREFIX}yyyyMMdd{DAY_FILE_SUFFIX}")
 
-# Spark would accept the year 0000, which no calendar has.
-_DAY_FILE = rf"\A\Q{DAY_FILE_PREFIX}\E(?!0000)[0-9]{{8}}\Q{DAY_FILE_SUFFIX}\E\z"
-
 _MONDAY, _FRIDAY, _SUNDAY = 0, 4, 6
 
 
 def file_date(name: Column) -> Column:
     """The date of a name that is exactly a day file's; null for other names and impossible dates."""
     start = len(DAY_FILE_PREFIX) + 1
-    iso = F.concat_ws("-", name.substr(start, 4), name.substr(start + 4, 2), name.substr(start + 6, 2))
-    return F.when(name.rlike(_DAY_FILE), iso.try_cast("date"))
+    year, month, day = name.substr(start, 4), name.substr(start + 4, 2), name.substr(start + 6, 2)
+    framed = name.startswith(DAY_FILE_PREFIX) & name.endswith(DAY_FILE_SUFFIX)
+    # This runs for every raw row, so the digits are left to the cast and not matched by a pattern.
+    # All that it wrongly accepts is the year 0000, and a one-digit day followed by a blank or a "T".
+    strict = ~name.startswith(f"{DAY_FILE_PREFIX}0000") & name.substr(start + 7, 1).between("0", "9")
+    is_day_file = (F.octet_length(name) == DAY_FILE_LENGTH) & framed & strict
+    return F.when(is_day_file, F.concat_ws("-", year, month, day).try_cast("date"))
 
 
 def trailing_file_date(key: Column) -> Column:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from barwright.functions.numbers import clipped
 from barwright.operators.bars import by_date, daily_bars
-from barwright.sinks.workspace import checkpoint
 from barwright.sources.tables import read_table
+from barwright.workspace import checkpoint
 
 SIGNALS = ("price_level", "body", "upper_wick", "lower_wick", "volume")
 

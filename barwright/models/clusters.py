@@ -12,8 +12,8 @@ from barwright.functions.indicators import turnover
 from barwright.functions.numbers import varies
 from barwright.operators.bars import daily_bars, traded, with_returns
 from barwright.operators.skew import min_slice_rows
-from barwright.sinks.workspace import checkpoint
 from barwright.sources.tables import read_table
+from barwright.workspace import checkpoint
 
 TRAITS = ("typical_move", "log_turnover")
 MIN_BARS = 20
@@ -57,7 +57,7 @@ def cluster_tickers(traits: DataFrame, clusters: int = 4) -> DataFrame:
     tasks = math.ceil(summary.tickers / min_slice_rows(traits.sparkSession))
     centres = _fit_centres(traits.coalesce(tasks).select(array_to_vector(F.array(*point)).alias("features")), clusters)
     centres.sort(key=lambda centre: centre[TRAITS.index("log_turnover")])
-    choices = [F.struct(_distance(point, centre), F.lit(number).alias("number")) for number, centre in enumerate(centres)]
+    choices = [F.struct(_distance(point, centre), F.lit(n).alias("number")) for n, centre in enumerate(centres)]
     return traits.withColumn("cluster", F.array_min(F.array(*choices))["number"])
 
 

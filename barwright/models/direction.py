@@ -25,28 +25,40 @@ _MAX_FEATURE = 3.0
 _ROC_BINS = 10_000
 
 
+def with_context(bars: DataFrame) -> DataFrame:
+    """The priced bars with what their recent past says: usual move, range and average price."""
+    series, move = by_date(), F.col("day_return")
+    recent, indicators = last_rows(series, AVERAGE_SPAN), standard_indicators(series)
+    return with_returns(bars).withColumns(
+        {
+            **{name: indicators[name] for name in ("max_10d", "min_10d", "vwap_20d")},
+            "return_before": F.lag(move).over(series),
+            "usual_move": F.avg(F.abs(clipped(move, _MAX_MOVE))).over(recent),
+            "unchanged_share": F.avg((move == 0).cast("double")).over(recent),
+        }
+    )
+
+
 def direction_features() -> dict[str, Column]:
     """What is known at a bar's close, in units of the ticker's usual move so that tickers compare."""
-    series, close, move = by_date(), F.col("close"), F.col("day_return")
-    recent, indicators = last_rows(series, AVERAGE_SPAN), standard_indicators(series)
-    usual_move = F.avg(F.abs(clipped(move, _MAX_MOVE))).over(recent)
+    close, move = F.col("close"), F.col("day_return")
 
     def scaled(change: Column, sessions: int = 1) -> Column:
-        return clipped(F.try_divide(change, usual_move * sessions**0.5), _MAX_FEATURE)
+        return clipped(F.try_divide(change, F.col("usual_move") * sessions**0.5), _MAX_FEATURE)
 
     def place_between(low: Column, high: Column) -> Column:
         return clipped(2 * F.try_divide(close - low, high - low) - 1, 1.0)
 
     return {
         "last_move": scaled(move),
-        "move_before": scaled(F.lag(move).over(series)),
+        "move_before": scaled(F.col("return_before")),
         "since_open": scaled(F.try_divide(close, "open") - 1),
-        "to_vwap": scaled(F.try_divide(close, indicators["vwap_20d"]) - 1, AVERAGE_SPAN // 2),
+        "to_vwap": scaled(F.try_divide(close, "vwap_20d") - 1, AVERAGE_SPAN // 2),
         "in_day_range": place_between(F.col("low"), F.col("high")),
-        "in_recent_range": place_between(indicators["min_10d"], indicators["max_10d"]),
+        "in_recent_range": place_between(F.col("min_10d"), F.col("max_10d")),
         # A frozen price tends to stay frozen, which is not going up.
         "is_unchanged": (move == 0).cast("double"),
-        "unchanged_share": F.avg((move == 0).cast("double")).over(recent),
+        "unchanged_share": F.col("unchanged_share"),
     }
 
 
@@ -54,7 +66,7 @@ def backtest_direction(bars: DataFrame, holdout_from: date) -> Backtest:
     """Fit a logistic regression on the sessions before ``holdout_from`` and score the others."""
     features = direction_features()
     went_up = F.lead("close").over(by_date()) > F.col("close")
-    training, held_out = split_examples(with_returns(bars), {"went_up": went_up, **features}, holdout_from)
+    training, held_out = split_examples(with_context(bars), {"went_up": went_up, **features}, holdout_from)
     # With so few features, Newton steps need a fifth of the passes that gradient steps do.
     estimator = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-2)
     model = fit_linear(estimator, training, list(features), "went_up", fallback=LinearModel())

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from barwright.conventions import AVERAGE_SPAN
 from barwright.operators.bars import by_date
-from barwright.sinks.workspace import checkpoint
+from barwright.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -63,5 +63,6 @@ def fit_linear(
     if least == greatest:
         log.warning("Too little history to learn %s; using the naive model", label)
         return fallback
-    fitted = estimator.fit(training.select(target.alias("label"), array_to_vector(F.array(*features)).alias("features")))
+    vector = array_to_vector(F.array(*features))
+    fitted = estimator.fit(training.select(target.alias("label"), vector.alias("features")))
     return LinearModel(dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True)), fitted.intercept)

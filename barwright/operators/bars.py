@@ -6,43 +6,22 @@ calendar, so windows over a ticker's bars are small however large the market.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barwright.functions.dates import file_date, file_name
 from barwright.functions.symbols import is_filled
+from barwright.operators.files import dated_rows, landed_dates
 from barwright.operators.skew import large_keys
 from barwright.sources.schemas import BAR_VALUES
 
-# Up to this many files without a date are looked up by name.
-_MAX_NAMED_STRAYS = 1000
-
-
-def with_date(raw: DataFrame) -> DataFrame:
-    """Add the session ``date`` that a row's file name gives, or null."""
-    # Behind a generator each name is parsed once. With a plain column, Spark would copy the parsing
-    # into every filter on the date and push that down to the scan, below any aggregate.
-    return raw.withColumn("date", F.explode(F.array(file_date(F.col("file_name")))))
-
-
-def dated_rows(raw: DataFrame) -> DataFrame:
-    """The rows whose file name gives a ``date``, with that date."""
-    return with_date(raw).dropna(subset="date")
-
 
 def usable_rows(raw: DataFrame) -> DataFrame:
     """The raw rows that have both a date and a ticker, repeats included."""
     return dated_rows(raw.where(is_filled(F.col("ticker"))))
 
 
-def named_between(first: date, last: date) -> Column:
-    """A filter that keeps the files of these dates. Day files sort by date, so it reaches the scan."""
-    return F.col("file_name").between(file_name(first), file_name(last))
-
-
 def last_written(rows: DataFrame, keys: Sequence[str] = ("ticker", "date")) -> DataFrame:
     """The values of the row with the greatest ``row_id`` per key."""
     # One max_by per column keeps this a hash aggregate, and lets unused columns be pruned.
@@ -51,7 +30,7 @@ def last_written(rows: DataFrame, keys: Sequence[str] = ("ticker", "date")) -> D
     )
 
 
-def daily_bars(raw: DataFrame, tasks: int | None = None) -> DataFrame:
+def daily_bars(raw: DataFrame) -> DataFrame:
     """One bar per ticker and date: corrections and later snapshots replace what came before.
 
     The rows are shuffled once, by ticker, and come out sorted by date, so that windows and groups
@@ -63,8 +42,6 @@ def daily_bars(raw: DataFrame, tasks: int | None = None) -> DataFrame:
         is_busy = F.col("ticker").isin(busy["ticker"].to_pylist())
         rows = rows.where(~is_busy).unionByName(last_written(rows.where(is_busy), ("ticker", "file_name")))
     rows = dated_rows(rows).drop("file_name")
-    if tasks:
-        rows = rows.repartition(tasks, "ticker")
     next_date = F.lead("date").over(Window.partitionBy("ticker").orderBy("date", "row_id"))
     return rows.withColumn("_is_last", ~next_date.eqNullSafe(F.col("date"))).where("_is_last").drop("_is_last")
 
@@ -113,47 +90,4 @@ def newest_dates(rows: DataFrame, count: int) -> list[date]:
 
 def bar_dates(raw: DataFrame) -> DataFrame:
     """The dates that have any bar."""
-    return dated_rows(raw.where(is_filled(F.col("ticker"))).select("file_name").distinct()).select("date")
-
-
-@dataclass(frozen=True)
-class FileSelection:
-    """The ``dates`` and ``row_count`` of the newest day files, among all that a raw input has."""
-
-    dates: list[date]
-    row_count: int
-    files_found: int
-    stray_files: int
-
-    def condition(self) -> Column:
-        """A filter that keeps all selected files and no older ones. It may let stray names through."""
-        return named_between(self.dates[0], self.dates[-1]) if self.dates else F.lit(False)
-
-
-def file_census(raw: DataFrame) -> DataFrame:
-    """The ``files`` and ``records`` of each date. Stray files, which have no date, share one row."""
-    per_file = with_date(raw.groupBy("file_name").count())
-    return per_file.groupBy("date").agg(F.count("*").alias("files"), F.sum("count").alias("records"))
-
-
-def select_files(raw: DataFrame, sessions: int) -> FileSelection:
-    """Choose the newest ``sessions`` day files. A stray file never takes the place of one."""
-    census = file_census(raw).collect()
-    newest = sorted((row for row in census if row.date), key=lambda row: row.date, reverse=True)[:sessions]
-    return FileSelection(
-        dates=sorted(row.date for row in newest),
-        row_count=sum(row.records for row in newest),
-        files_found=sum(row.files for row in census),
-        stray_files=sum(row.files for row in census if not row.date),
-    )
-
-
-def in_stray_file(raw: DataFrame, selection: FileSelection) -> Column:
-    """A filter for the stray files. If they are few it names them, so that the scan skips the others."""
-    name = F.col("file_name")
-    if selection.stray_files > _MAX_NAMED_STRAYS:
-        return file_date(name).isNull()
-    if not selection.stray_files:
-        return F.lit(False)
-    strays = with_date(raw.select(name).distinct()).where(F.col("date").isNull())
-    return name.isin([row.file_name for row in strays.collect()])
+    return landed_dates(raw.where(is_filled(F.col("ticker"))))

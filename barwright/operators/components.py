@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.operators.skew import min_slice_rows, salted_join
-from barwright.sinks.workspace import checkpoint
+from barwright.workspace import checkpoint
 
 
 def component_roots(links: DataFrame) -> DataFrame:

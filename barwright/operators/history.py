@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from barwright.functions.indicators import LOOKBACK, last_rows
 from barwright.operators.bars import by_date
 from barwright.operators.refined import with_indicators
-from barwright.sinks.workspace import checkpoint
 from barwright.sources.schemas import BAR_VALUES
+from barwright.workspace import checkpoint
 
 BAR_KEY = ["ticker", "date"]
 

@@ -8,17 +8,10 @@ from pyspark.sql import functions as F
 from barwright.conventions import RANGE_SPAN
 from barwright.functions.indicators import rows_before, turnover, vwap
 from barwright.functions.symbols import is_filled
-from barwright.operators.bars import (
-    along_calendar,
-    by_date,
-    dated_rows,
-    priced,
-    session_calendar,
-    traded,
-    with_returns,
-)
+from barwright.operators.bars import along_calendar, by_date, priced, session_calendar, traded, with_returns
+from barwright.operators.files import dated_rows
 from barwright.operators.skew import running
-from barwright.sinks.workspace import checkpoint
+from barwright.workspace import checkpoint
 
 # 2^14 registers: about 8 KB a sketch, and a standard error of 0.8 percent.
 _SKETCH_BITS = 14

@@ -12,17 +12,16 @@ from barwright.operators.bars import (
     bar_dates,
     by_date,
     daily_bars,
-    dated_rows,
-    named_between,
     priced,
     session_calendar,
     usable_rows,
 )
 from barwright.operators.crawls import CRAWL, listings
+from barwright.operators.files import dated_rows, named_between
 from barwright.operators.quotes import closed_quotes, newest_quotes
 from barwright.operators.skew import salted_join
-from barwright.sinks.workspace import checkpoint
 from barwright.sources.schemas import BAR_VALUES
+from barwright.workspace import checkpoint
 
 
 def rows_per_date(raw: DataFrame) -> DataFrame:

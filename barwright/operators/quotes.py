@@ -6,11 +6,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from barwright.filesystem import no_rows
 from barwright.functions.numbers import nan_to_null, whole_shares
 from barwright.functions.symbols import is_filled, plain_ticker, symbol_ticker, vendor_symbol
 from barwright.operators.skew import rolling, salted_join
-from barwright.sinks.workspace import checkpoint, no_rows
 from barwright.sources.schemas import BAR_VALUES, BIGINT, DATE, QUOTE_FIELDS, STRING, schema_of
+from barwright.workspace import checkpoint
 
 PRICES = ("open", "high", "low", "close")
 
@@ -46,7 +47,8 @@ def requested_tickers(downloads: DataFrame) -> DataFrame:
 def in_bar_terms(answers: DataFrame) -> DataFrame:
     """Give vendor rows a ``date`` and a whole ``vol``, and null for every NaN."""
     numbers = {name: nan_to_null(F.col(name)) for name in QUOTE_FIELDS}
-    return answers.withColumns({**numbers, "date": F.col("quoted_at").cast("date"), "vol": whole_shares(F.col("volume"))})
+    derived = {"date": F.col("quoted_at").cast("date"), "vol": whole_shares(F.col("volume"))}
+    return answers.withColumns(numbers | derived)
 
 
 def frame_quotes(frames: DataFrame) -> DataFrame:

@@ -8,15 +8,8 @@ from pyspark.sql import functions as F
 from barwright.conventions import AVERAGE_SPAN, RANGE_SPAN, REFINED_SESSIONS
 from barwright.functions.indicators import LOOKBACK, lagged_closes, standard_indicators
 from barwright.functions.numbers import round_half_up
-from barwright.operators.bars import (
-    FileSelection,
-    bar_dates,
-    by_date,
-    daily_bars,
-    newest_bars,
-    newest_dates,
-    usable_rows,
-)
+from barwright.operators.bars import bar_dates, by_date, daily_bars, newest_bars, newest_dates, usable_rows
+from barwright.operators.files import FileSelection
 from barwright.operators.skew import rolling
 from barwright.sources.schemas import BAR_VALUES, BIGINT, DATE, DOUBLE, STRING, schema_of
 
@@ -52,7 +45,7 @@ def refine_rows(rows: DataFrame, row_count: int | None = None, tasks: int | None
 
 def refine_files(raw: DataFrame, selection: FileSelection, tasks: int | None = None) -> DataFrame:
     """Refine the selected files alone, so that the oldest of them get short frames."""
-    return refine_rows(usable_rows(raw.where(selection.condition())), selection.row_count, tasks).drop("row_id")
+    return refine_rows(usable_rows(raw.where(selection.is_selected())), selection.row_count, tasks).drop("row_id")
 
 
 def trailing_rows(rows: DataFrame) -> DataFrame:
@@ -78,12 +71,12 @@ def first_recent_date(raw: DataFrame, sessions: int = REFINED_SESSIONS) -> date:
     return min(newest_dates(bar_dates(raw), sessions), default=date.max)
 
 
-def refine_with_lookback(raw: DataFrame, sessions: int = REFINED_SESSIONS, tasks: int | None = None) -> DataFrame:
+def refine_with_lookback(raw: DataFrame, sessions: int = REFINED_SESSIONS) -> DataFrame:
     """Refine the bars of the newest sessions with warmed-up frames.
 
     Unlike those of `refine_files`, a bar's values do not change as the sessions move on.
     """
-    recent = indicators_from(daily_bars(raw, tasks), first_recent_date(raw, sessions))
+    recent = indicators_from(daily_bars(raw), first_recent_date(raw, sessions))
     return as_published(recent).select(*REFINED_COLUMNS)
 
 

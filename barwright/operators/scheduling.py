@@ -11,7 +11,6 @@ from barwright.operators.bars import usable_rows
 from barwright.operators.buckets import day_objects
 from barwright.operators.quotes import requested_tickers
 from barwright.operators.skew import as_of, salted_join
-from barwright.sinks.workspace import checkpoint
 
 
 def calls_of(firings: DataFrame, job_name: str) -> DataFrame:
@@ -26,10 +25,9 @@ def plan_fetches(firings: DataFrame, objects: DataFrame, fallback_days: int = FA
         .withColumn("latest_date", trailing_file_date(F.col("object_key")))
         .dropna(subset="latest_date")
     )
-    calls = checkpoint(calls_of(firings, "ingest"))
     skipped = F.when(F.col("status") == "capped", F.datediff("start_date", "latest_date") - 1)
     return (
-        as_of(calls, landings, ["bucket_name"], "fired_at", "modified_at", "latest_date")
+        as_of(calls_of(firings, "ingest"), landings, ["bucket_name"], "fired_at", "modified_at", "latest_date")
         .withColumns(fetch_window(F.col("latest_date"), F.col("fired_at").cast("date"), fallback_days))
         .withColumn("days_skipped", F.greatest(skipped, F.lit(0)))
         .drop("fired_at")
@@ -52,12 +50,10 @@ def plan_ticker_fetches(
 
 def gate_refreshes(firings: DataFrame, objects: DataFrame, runs: DataFrame) -> DataFrame:
     """Whether each refresh call starts, or is skipped for a missing file or an active run."""
-    calls = checkpoint(calls_of(firings, "refresh")).withColumn(
-        "expected_date", previous_business_day(F.col("fired_at").cast("date"))
-    )
     # Some run is active if the latest end among those already started is still ahead.
     ends = runs.withColumn("busy_until", F.coalesce("ended_at", utc_moment(datetime.max)))
-    timed = as_of(calls, ends, ["bucket_name"], "fired_at", "started_at", "busy_until")
+    timed = as_of(calls_of(firings, "refresh"), ends, ["bucket_name"], "fired_at", "started_at", "busy_until")
+    expected = {"expected_date": previous_business_day(F.col("fired_at").cast("date"))}
     arrivals = (
         day_objects(objects)
         .groupBy("bucket_name", F.col("date").alias("expected_date"))
@@ -69,7 +65,14 @@ def gate_refreshes(firings: DataFrame, objects: DataFrame, runs: DataFrame) -> D
         .when(F.col("busy_until") > F.col("fired_at"), "skipped_running")
         .otherwise("started")
     )
-    joined = salted_join(timed, arrivals, ["bucket_name", "expected_date"], ["firing_id"], "left", shaped_like=calls)
+    joined = salted_join(
+        timed.withColumns(expected),
+        arrivals,
+        ["bucket_name", "expected_date"],
+        spread_by=["firing_id"],
+        how="left",
+        shaped_like=firings.withColumns(expected),
+    )
     return joined.select(
         "firing_id",
         "bucket_name",

@@ -76,11 +76,11 @@ def breakouts(bars: DataFrame, span: int = RANGE_SPAN, horizons: Sequence[int] =
 
 def crossovers(bars: DataFrame, dead_band: float = 0.0001) -> DataFrame:
     """Bars on which the EMA changes sides of the VWAP. Within ``dead_band`` it is on neither."""
-    gap = F.col("ema_20d") - F.col("vwap_20d")
+    gap, all_earlier = F.col("ema_20d") - F.col("vwap_20d"), by_date().rowsBetween(Window.unboundedPreceding, -1)
     return (
         with_indicators(bars)
         .withColumn("side", F.when(gap > dead_band, "above").when(gap < -dead_band, "below"))
-        .withColumn("last_side", F.last("side", ignorenulls=True).over(by_date().rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("last_side", F.last("side", ignorenulls=True).over(all_earlier))
         .where(F.col("side") != F.col("last_side"))
         .select("ticker", "date", "side", "ema_20d", "vwap_20d")
     )

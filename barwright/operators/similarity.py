@@ -19,10 +19,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwright.operators.bars import daily_bars, file_census, named_between, newest_dates, priced
+from barwright.operators.bars import daily_bars, newest_dates, priced
 from barwright.operators.components import component_roots, star_links
+from barwright.operators.files import file_census, named_between
 from barwright.operators.skew import salted_join
-from barwright.sinks.workspace import checkpoint
+from barwright.workspace import checkpoint
 
 RETURNS = 60
 THRESHOLD = 0.9
@@ -41,7 +42,7 @@ def return_profiles(raw: DataFrame, returns: int = RETURNS) -> DataFrame:
         .groupBy("ticker")
         .agg(F.sort_array(F.collect_list(F.struct("date", "close")))["close"].alias("closes"))
         .where(F.size(closes) == returns + 1)
-        .withColumn("moves", F.zip_with(F.slice(closes, 2, returns), F.slice(closes, 1, returns), lambda a, b: a / b - 1))
+        .withColumn("moves", F.transform(F.slice(closes, 2, returns), lambda close, day: close / closes[day] - 1))
         .where(F.array_min(moves) < F.array_max(moves))
         .withColumn("mean", _total(moves) / returns)
         .withColumn("moves", F.transform(moves, lambda move: move - F.col("mean")))

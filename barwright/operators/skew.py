@@ -14,7 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barwright.sinks.workspace import checkpoint
+from barwright.session import task_count
+from barwright.workspace import checkpoint
 
 # A key with fewer rows than this setting is never cut.
 MIN_SLICE_ROWS_SETTING = "spark.barwright.minSliceRows"
@@ -35,12 +36,6 @@ def min_slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
 
 
-def task_count(spark: SparkSession) -> int:
-    """The number of tasks that a shuffle of this session is spread over."""
-    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return max(spark.sparkContext.defaultParallelism, int(adaptive or spark.conf.get("spark.sql.shuffle.partitions")))
-
-
 def large_keys(rows: DataFrame, keys: Sequence[str]) -> pa.Table:
     """The keys that a sample shows to be too large for one task, with the ``_shares`` they need.
 
@@ -149,16 +144,23 @@ def as_of(
     """Give each probe the greatest ``value`` among its key's events at or before its time.
 
     Probes and events are merged into one timeline per key, so the cost grows with their sum, where
-    an inequality join would grow with their product.
+    an inequality join would grow with their product. All that happened before the first probe is
+    reduced to one event per key while it is read, so a long history adds nothing to the shuffle.
     """
 
-    def on_timeline(rows: DataFrame, time: str, is_probe: bool) -> DataFrame:
-        # The hash lets a slice end among rows of the same instant.
-        place = {"_time": F.col(time), "_is_probe": F.lit(is_probe), "_tie": F.hash(*rows.columns)}
-        return rows.withColumns(place)
+    def on_timeline(rows: DataFrame, is_probe: bool) -> DataFrame:
+        # The hash lets a slice end among probes of the same instant.
+        return rows.withColumns({"_is_probe": F.lit(is_probe), "_tie": F.hash(*rows.columns)})
 
-    happened = on_timeline(events.select(*keys, event_time, value), event_time, False).drop(event_time)
-    timeline = on_timeline(probes, probe_time, True).unionByName(happened, allowMissingColumns=True)
+    first, last = (probes.select(bound(probe_time)).scalar() for bound in (F.min, F.max))
+    happened = (
+        events.where(F.col(event_time) <= last)
+        .withColumn("_time", F.greatest(event_time, first))
+        .groupBy(*keys, "_time")
+        .agg(F.max(value).alias(value))
+    )
+    asked = on_timeline(probes.withColumn("_time", F.col(probe_time)), True)
+    timeline = checkpoint(asked.unionByName(on_timeline(happened, False), allowMissingColumns=True))
     known = running(timeline, keys, ["_time", "_is_probe", "_tie"], {value: (F.max, F.col(value))})
     return known.where("_is_probe").select(*probes.columns, value)
 
@@ -180,14 +182,14 @@ def salted_join(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A salted join is inner or left, not {how}")
-    spark, keys = many.sparkSession, list(keys)
+    keys = list(keys)
     frequent = large_keys(many if shaped_like is None else shaped_like, keys)
     if not frequent:
         return many.join(few, keys, how)
 
     def salted(rows: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
-        marked = rows.join(F.broadcast(spark.createDataFrame(frequent)), keys, "left")
-        return marked.withColumn("_salt", salt(F.coalesce("_shares", F.lit(1)))).drop("_shares")
+        shares = F.coalesce("_shares", F.lit(1))
+        return _with_lookup(rows, frequent, keys).withColumn("_salt", salt(shares)).drop("_shares")
 
     dealt = salted(many, lambda count: F.pmod(F.xxhash64(*spread_by), count).cast("int"))
     copied = salted(few, lambda count: F.explode(F.sequence(F.lit(0), count - 1)))
@@ -229,9 +231,16 @@ def _with_marks_passed(rows: DataFrame, cuts: pa.Table, keys: Sequence[str], ord
     """Add whether a row's key ``_is_cut``, and by binary search how many marks it has ``_passed``."""
     columns = rows.columns
     most_marks = pc.max(pc.list_value_length(cuts["_marks"])).as_py()
-    rows = rows.join(F.broadcast(rows.sparkSession.createDataFrame(cuts)), list(keys), "left")
-    rows, passed = rows.withColumn("_passed", F.lit(0)), F.col("_passed")
+    rows, passed = _with_lookup(rows, cuts, keys).withColumn("_passed", F.lit(0)), F.col("_passed")
     for step in (2**power for power in reversed(range(most_marks.bit_length()))):
         reached = F.get("_marks", passed + (step - 1)) <= F.struct(*order)
         rows = rows.withColumn("_passed", passed + F.when(reached, step).otherwise(0))
     return rows.select(*columns, "_passed", F.col("_marks").isNotNull().alias("_is_cut"))
+
+
+def _with_lookup(rows: DataFrame, large: pa.Table, keys: Sequence[str]) -> DataFrame:
+    """Add the columns of a table of large keys, which `MAX_SLICES` bounds. Null can be such a key."""
+    names = {key: f"_large_{key}" for key in keys}
+    lookup = F.broadcast(rows.sparkSession.createDataFrame(large).withColumnsRenamed(names))
+    same_key = [F.col(key).eqNullSafe(F.col(name)) for key, name in names.items()]
+    return rows.join(lookup, same_key, "left").drop(*names.values())

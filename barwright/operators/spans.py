@@ -1,11 +1,12 @@
 """The four indicators over frames of any length.
 
 Spark adds up a sliding frame anew for every row, so its cost grows with the span. Here each bar
-instead carries a *summary* of its frame, which doubles in length with every step: it is merged with
-the summary of the bar one frame back. A span of 200 takes seven steps, on one shuffle and one sort.
+instead carries a *summary* of its frame, and a longer frame is put together from the summaries of a
+few shorter ones: 5 bars, then 25, 50 and 200. All steps share one shuffle and one sort, and since
+nothing is ever subtracted, a huge volume leaves no rounding error behind when it drops out.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,53 +14,55 @@ from pyspark.sql import functions as F
 from barwright.functions.indicators import ema_decay, turnover
 from barwright.operators.bars import by_date
 
+# With more parts to a step, the code that Spark generates gets too long for the JVM to compile.
+_GROWTH = 5
+
 
 def indicator_spans(bars: DataFrame, spans: Sequence[int] = (5, 50, 200)) -> DataFrame:
     """One row per bar and span, with the size of its frame and its high, low, EMA and VWAP."""
-    close = F.col("close")
-    one_bar = F.struct(
-        "high",
-        "low",
-        close.alias("weighted"),
-        F.when(close.isNotNull(), 1.0).alias("weight"),
-        turnover().alias("turnover"),
-        F.col("vol").cast("double").alias("vol"),
-    )
-    rows = bars.select("ticker", "date", F.row_number().over(by_date()).alias("position"), one_bar.alias("bar"))
-    rows = rows.withColumns({f"last_{span}": F.col("bar") for span in spans})
-
-    # A frame follows the binary digits of its span: 200 is reached by 1, 3, 6, 12, 25, 50 and 100.
-    for shift in reversed(range(max(spans).bit_length() - 1)):
-        earlier, grown = {}, {}
-        for span in spans:
-            size, frame = span >> shift, f"last_{span}"
-            if size > 1:
-                sources = [(frame, size // 2), ("bar", size - 1)] if size % 2 else [(frame, size // 2)]
-                earlier |= {f"{name}_back_{age}": F.lag(name, age).over(by_date()) for name, age in sources}
-                grown[frame] = _merged({frame: 0} | {f"{name}_back_{age}": age for name, age in sources}, span)
-        rows = rows.withColumns(earlier).withColumns(grown).drop(*earlier)
+    spans = sorted(set(spans))
+    position = F.row_number().over(by_date())
+    rows = bars.select("ticker", "date", _one_bar(spans).alias("last_1"), position.alias("position"))
+    sizes = [1]
+    while longer := [span for span in spans if span > sizes[-1]]:
+        size = min(longer[0], _GROWTH * sizes[-1])
+        parts = dict(_parts(size, sizes))
+        earlier = {f"back_{age}": F.lag(f"last_{length}", age).over(by_date()) for age, length in parts.items()}
+        rows = rows.withColumns(earlier).withColumn(f"last_{size}", _merged(list(parts), longer)).drop(*earlier)
+        sizes.append(size)
     return rows.select("ticker", "date", F.inline(F.array(*map(_indicators, spans))))
 
 
-def _merged(ages: dict[str, int], span: int) -> Column:
-    """The summary of adjacent frames, given as their columns with how many bars back each ends."""
+def _parts(size: int, lengths: Sequence[int]) -> Iterator[tuple[int, int]]:
+    """Fill a frame with the longest known frames that fit: how many bars back each ends, and its length."""
+    age = 0
+    for length in reversed(lengths):
+        while age + length <= size:
+            yield age, length
+            age += length
 
-    def total(field: str, decay: float = 1.0) -> str:
-        terms = " + ".join(f"coalesce({frame}.{field} * {decay**age!r}D, 0)" for frame, age in ages.items())
-        return f"if(coalesce({values(field)}) IS NULL, NULL, {terms}) AS {field}"
 
-    def values(field: str) -> str:
-        return ", ".join(f"{frame}.{field}" for frame in ages)
+def _one_bar(spans: Sequence[int]) -> Column:
+    """The summary of a single bar. Totals hold 0 for a missing value."""
+    totals = {"turnover": turnover(), "turnovers": turnover().isNotNull(), "vol": F.col("vol")}
+    for span in spans:
+        totals |= {f"weighted_{span}": F.col("close"), f"weight_{span}": F.col("close").isNotNull()}
+    numbers = (F.coalesce(value.cast("double"), F.lit(0.0)).alias(name) for name, value in totals.items())
+    return F.struct("high", "low", *numbers)
 
-    fields = (
-        f"greatest({values('high')}) AS high",
-        f"least({values('low')}) AS low",
-        total("weighted", ema_decay(span)),
-        total("weight", ema_decay(span)),
-        total("turnover"),
-        total("vol"),
-    )
-    return F.expr(f"struct({', '.join(fields)})")
+
+def _merged(ages: Sequence[int], spans: Sequence[int]) -> Column:
+    """The summary of the adjacent frames ``back_<age>``, with the weights that ``spans`` need."""
+    decays = {"turnover": 1.0, "turnovers": 1.0, "vol": 1.0}
+    decays |= {f"{name}_{span}": ema_decay(span) for span in spans for name in ("weighted", "weight")}
+    fields = [
+        F.greatest(*(f"back_{age}.high" for age in ages)).alias("high"),
+        F.least(*(f"back_{age}.low" for age in ages)).alias("low"),
+    ]
+    for name, decay in decays.items():
+        terms = (f"coalesce(back_{age}.{name}, 0) * {decay**age!r}D" for age in ages)
+        fields.append(F.expr(" + ".join(terms)).alias(name))
+    return F.struct(*fields)
 
 
 def _indicators(span: int) -> Column:
@@ -69,6 +72,6 @@ def _indicators(span: int) -> Column:
         F.least("position", F.lit(span)).alias("bars"),
         frame["high"].alias("max_hi"),
         frame["low"].alias("min_lo"),
-        F.try_divide(frame["weighted"], frame["weight"]).alias("ema"),
-        F.try_divide(frame["turnover"], frame["vol"]).alias("vwap"),
+        F.try_divide(frame[f"weighted_{span}"], frame[f"weight_{span}"]).alias("ema"),
+        F.when(frame["turnovers"] > 0, F.try_divide(frame["turnover"], frame["vol"])).alias("vwap"),
     )

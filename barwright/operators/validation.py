@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.functions.symbols import fits_folder_name, is_filled
-from barwright.operators.bars import with_date
+from barwright.operators.files import with_date
 
 # Rows that break these have no place in any series.
 PLACEMENT_RULES = ("bad_file_name", "no_ticker")

@@ -1,19 +1,23 @@
 """Long-term forms of the landed data: a monthly archive, and daily summaries that can be combined."""
 
+from calendar import monthrange
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.operators.bars import daily_bars, file_census, named_between, with_date
+from barwright.operators.bars import daily_bars
+from barwright.operators.files import file_census, named_between
 from barwright.operators.history import with_month
 from barwright.operators.market import active_tickers, activity_sketches
 from barwright.sinks.partitioned import PartitionedTable
-from barwright.sinks.workspace import new_folder
 from barwright.sources.landing import RawInput, read_raw
 from barwright.sources.schemas import BIGINT, BINARY, DATE, INT, LANDED_COLUMNS, schema_of
 from barwright.sources.tables import table_path
+from barwright.workspace import new_folder
 
 ARCHIVE_SCHEMA = schema_of(month=DATE, date=DATE, **LANDED_COLUMNS)
 SKETCH_SCHEMA = schema_of(year=INT, date=DATE, records=BIGINT, sketch=BINARY)
@@ -25,26 +29,30 @@ def archive_table(spark: SparkSession, folder: str) -> PartitionedTable:
 
 
 def compact_months(spark: SparkSession, raw: RawInput, folder: str, months: Sequence[date] = ()) -> DataFrame:
-    """Archive the ``months`` given by their first days, or all, replacing only those in the archive.
+    """Archive the ``months`` given by any of their days, or all, replacing only those in the archive.
 
     Returns what went in and what the archive holds for each. The day files are left in place.
     """
-    rows = read_raw(spark, raw)
+    rows, months = read_raw(spark, raw), sorted({day.replace(day=1) for day in months})
     if months:
-        from_first = rows.where(named_between(min(months), date.max))
-        rows = with_month(with_date(from_first)).where(F.col("month").isin(list(months))).select(*rows.columns)
+        spans = (named_between(month, month.replace(day=monthrange(month.year, month.month)[1])) for month in months)
+        rows = rows.where(reduce(or_, spans))
     table = archive_table(spark, folder)
     table.replace(with_month(daily_bars(rows)))
 
     went_in = (
         with_month(file_census(rows).dropna(subset="date"))
         .groupBy("month")
-        .agg(F.sum("files").alias("files_in"), F.sum("records").alias("rows_in"))
+        .agg(F.count("*").alias("files_in"), F.sum("records").alias("rows_in"))
     )
     came_out = (
         table.read(months or None)
         .groupBy("month")
-        .agg(F.count("*").alias("rows_out"), F.count_distinct("ticker").alias("tickers"), F.sum("vol").alias("total_vol"))
+        .agg(
+            F.count("*").alias("rows_out"),
+            F.count_distinct("ticker").alias("tickers"),
+            F.sum("vol").alias("total_vol"),
+        )
     )
     return went_in.join(came_out, "month", "left").fillna(0, ["rows_out", "tickers"])
 

@@ -9,17 +9,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.operators.bars import named_between, usable_rows, with_date
+from barwright.filesystem import join
+from barwright.operators.bars import usable_rows
+from barwright.operators.files import named_between, with_date
 from barwright.operators.refined import REFINED_COLUMNS, refine_rows, trailing_rows
 from barwright.operators.validation import PLACEMENT_RULES
 from barwright.plans.validation import quarantine
-from barwright.sinks.filesystem import join
 from barwright.sinks.lease import lease
 from barwright.sinks.versioned import VersionedTable
-from barwright.sinks.workspace import new_folder
 from barwright.sources.landing import RawInput, read_raw
 from barwright.sources.schemas import BIGINT, DATE, LANDED_COLUMNS, schema_of
 from barwright.sources.tables import table_path
+from barwright.workspace import new_folder
 
 log = logging.getLogger(__name__)
 

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barwright.conventions import FALLBACK_DAYS, REFINED_TABLE
 from barwright.defaults import BENCHMARK, TODAY
+from barwright.filesystem import join, no_rows
 from barwright.operators.refined import REFINED_SCHEMA
 from barwright.plans.gate import GateOutcome, refresh_if_fresh
 from barwright.plans.ingest import IngestReport, ingest_day
-from barwright.plans.refresh import attach_refined, ticker_history
-from barwright.sinks.filesystem import join
-from barwright.sinks.workspace import new_folder, no_rows
+from barwright.plans.refresh import Layout, attach_refined, ticker_history
 from barwright.sources.landing import read_landing
-from barwright.sources.tables import read_table
+from barwright.sources.tables import read_table_if_present
+from barwright.workspace import new_folder
 
 
 @dataclass(frozen=True)
@@ -33,6 +33,7 @@ def run_day(
     today: date,
     fallback_days: int = FALLBACK_DAYS,
     table: str = REFINED_TABLE,
+    layout: Layout = Layout.BY_TICKER,
 ) -> CycleReport:
     """Land the missing days in ``<folder>/raw`` and refresh ``<folder>/refined`` if they are in.
 
@@ -42,8 +43,8 @@ def run_day(
     """
     landing, refined = join(folder, "raw"), join(folder, "refined")
     ingest = ingest_day(spark, data_dir, landing, today, fallback_days)
-    raw = read_table(spark, data_dir, "raw_bars").unionByName(read_landing(spark, landing))
-    gate = refresh_if_fresh(raw, refined, today, table)
+    raw = read_table_if_present(spark, data_dir, "raw_bars").unionByName(read_landing(spark, landing))
+    gate = refresh_if_fresh(raw, refined, today, table, layout)
     return CycleReport(ingest, gate, is_served=gate.refresh is not None or attach_refined(spark, refined, table))
 
 

@@ -9,8 +9,8 @@ from barwright.operators import quotes
 from barwright.operators.audit import STATUSES, audit_downloads
 from barwright.sinks.landing import land_by_date, landing_table
 from barwright.sinks.versioned import VersionedTable
-from barwright.sinks.workspace import checkpoint, new_folder
 from barwright.sources.tables import read_tables, read_wide_quotes
+from barwright.workspace import checkpoint, new_folder
 
 log = logging.getLogger(__name__)
 

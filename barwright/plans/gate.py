@@ -14,14 +14,16 @@ from barwright.defaults import REFRESH_FIRINGS
 from barwright.functions.dates import file_name, naive_utc, previous_business_day, utc_moment
 from barwright.functions.numbers import round_half_up
 from barwright.operators.bars import usable_rows
-from barwright.plans.refresh import RefreshReport, refined_table, refresh_refined
+from barwright.plans.refresh import Layout, RefreshReport, refined_table, refresh_refined
 from barwright.sinks.lease import AlreadyRunningError
-from barwright.sinks.workspace import evaluate, new_folder
 from barwright.sources.landing import RawInput, read_raw
 from barwright.sources.tables import table_path
+from barwright.workspace import evaluate, new_folder
 
 log = logging.getLogger(__name__)
 
+REPLAY_TABLE = f"{REFINED_TABLE}_replay"
+
 
 @dataclass(frozen=True)
 class GateOutcome:
@@ -32,7 +34,9 @@ class GateOutcome:
     refresh: RefreshReport | None = None
 
 
-def refresh_if_fresh(raw: DataFrame, folder: str, today: date, table: str = REFINED_TABLE) -> GateOutcome:
+def refresh_if_fresh(
+    raw: DataFrame, folder: str, today: date, table: str = REFINED_TABLE, layout: Layout = Layout.BY_TICKER
+) -> GateOutcome:
     """Refresh, unless the business day before ``today`` is not in ``raw`` or a refresh is active.
 
     A skip is a normal outcome: it writes nothing and leaves the table as it is.
@@ -42,27 +46,38 @@ def refresh_if_fresh(raw: DataFrame, folder: str, today: date, table: str = REFI
     if raw.where(F.col("file_name") == expected).isEmpty():
         return _skipped(f"{expected} has not landed")
     try:
-        return GateOutcome("started", refresh=refresh_refined(spark, raw, folder, table))
+        return GateOutcome("started", refresh=refresh_refined(spark, raw, folder, table, layout=layout))
     except AlreadyRunningError:
         return _skipped("a refresh is already running")
 
 
 def run_scheduled_refresh(
-    spark: SparkSession, raw: RawInput, folder: str, fired_at: datetime, table: str = REFINED_TABLE
+    spark: SparkSession,
+    raw: RawInput,
+    folder: str,
+    fired_at: datetime,
+    table: str = REFINED_TABLE,
+    layout: Layout = Layout.BY_TICKER,
 ) -> GateOutcome:
     """One firing of the schedule. It sees only the rows that had landed by ``fired_at``, in UTC."""
-    return refresh_if_fresh(_landed_by(read_raw(spark, raw), fired_at), folder, naive_utc(fired_at).date(), table)
+    seen = _landed_by(read_raw(spark, raw), fired_at)
+    return refresh_if_fresh(seen, folder, naive_utc(fired_at).date(), table, layout)
 
 
 def gated_refresh(spark: SparkSession, data_dir: str, firings: Sequence[datetime] = REFRESH_FIRINGS) -> DataFrame:
-    """Run successive firings on one refined table, and describe each ticker in it after each of them."""
+    """Replay successive firings on one refined table, and describe each ticker in it after each of them.
+
+    Past states must not reach the table that analysts query, so the replay registers its own. That
+    is only ever read whole, and so has no folder per ticker.
+    """
     raw, folder = read_raw(spark, table_path(data_dir, "raw_bars")), new_folder(spark, "refined")
     table, states = refined_table(spark, folder), []
     contents = _describe(table.read(), raw)
     for fired_at in firings:
-        outcome = run_scheduled_refresh(spark, raw, folder, fired_at)
+        outcome = run_scheduled_refresh(spark, raw, folder, fired_at, REPLAY_TABLE, Layout.SORTED)
         if outcome.refresh:
-            contents = _describe(table.read(), _landed_by(raw, fired_at).where(outcome.refresh.selection.condition()))
+            source = _landed_by(raw, fired_at).where(outcome.refresh.selection.is_selected())
+            contents = _describe(table.read(), source)
         firing = {"fired_on": F.lit(naive_utc(fired_at).date()), "decision": F.lit(outcome.decision)}
         states.append(contents.withColumns(firing))
     return reduce(DataFrame.unionByName, states).select(

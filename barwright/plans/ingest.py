@@ -4,27 +4,32 @@ import logging
 from dataclasses import dataclass, field
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.conventions import FALLBACK_DAYS
 from barwright.defaults import TODAY
+from barwright.filesystem import Folder, join
 from barwright.functions.dates import fetch_window
 from barwright.operators.audit import audit_tickers
-from barwright.operators.bars import dated_rows
+from barwright.operators.bars import newest_dates
 from barwright.operators.crawls import ticker_lists
+from barwright.operators.files import dated_rows, landed_dates
 from barwright.operators.history import gap_fillers
 from barwright.operators.quotes import closed_quotes, frame_quotes, newest_quotes
 from barwright.operators.skew import salted_join
 from barwright.plans.downloads import report_audit
-from barwright.sinks.filesystem import Folder, join
 from barwright.sinks.landing import land_by_date, landing_table
-from barwright.sinks.workspace import checkpoint, evaluate, new_folder
-from barwright.sources.landing import RawInput, read_raw
-from barwright.sources.tables import read_table, read_tables, table_path
+from barwright.sources.landing import DAY_FILE_PATTERN, RawInput, read_raw
+from barwright.sources.tables import read_table, read_table_if_present, read_tables, table_path
+from barwright.workspace import checkpoint, evaluate, new_folder
 
 log = logging.getLogger(__name__)
 
+# Holds an empty file per completed ingestion, named after its last date.
+_COMPLETED = "_completed"
+
 
 @dataclass(frozen=True)
 class IngestReport:
@@ -46,12 +51,12 @@ def ingest_day(
 ) -> IngestReport:
     """Land in ``folder`` the days that are missing before ``today``, for the tickers listed today.
 
-    Landed days count toward the next plan only once all of them are in. So a run that was stopped,
-    or that failed on one date, is followed by one that lands the same dates again.
+    The download resumes after the newest day in the raw table, if there is one, or in ``folder``.
+    The days of a run count only once all of them are in. So a run that was stopped, or that failed
+    on one date, is followed by one that lands the same dates again.
     """
-    pages, raw, frames = read_tables(spark, data_dir, "ticker_pages", "raw_bars", "quote_frames")
-    completed = Folder(spark, join(folder, "_completed"))
-    latest = F.lit(_latest_date(raw, completed)).cast("date")
+    pages, frames = read_tables(spark, data_dir, "ticker_pages", "quote_frames")
+    latest = F.lit(_latest_date(read_table_if_present(spark, data_dir, "raw_bars"), folder)).cast("date")
     plan = evaluate(spark, fetch_window(latest, F.lit(today), fallback_days))
     log.info("Download plan for %s: %s", today, plan.asDict())
     if plan.status == "up_to_date":
@@ -71,7 +76,7 @@ def ingest_day(
     bars = salted_join(tickers, newest_quotes(quotes.dropna(subset="close")), ["ticker"], ["base_url", "position"])
     landing = land_by_date(checkpoint(bars), folder)
     landing.raise_on_failure()
-    completed.write_text(max(landing.written).isoformat())
+    Folder(spark, join(folder, _COMPLETED)).write_text(max(landing.written).isoformat())
     return IngestReport("landed", plan, audit, landing.written)
 
 
@@ -104,7 +109,10 @@ def raw_gap_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_gaps(spark, table_path(data_dir, "raw_bars"), frames, new_folder(spark, "landing"))
 
 
-def _latest_date(raw: DataFrame, completed: Folder) -> date | None:
-    """The newest date of the raw table or of a completed ingestion."""
-    in_table = dated_rows(raw.select("file_name").distinct()).agg(F.max("date")).first()[0]
-    return max(filter(None, [in_table, *map(date.fromisoformat, completed.entries())]), default=None)
+def _latest_date(raw: DataFrame, folder: str) -> date | None:
+    """The newest date of the raw table, of another producer's day file, or of a completed ingestion."""
+    spark = raw.sparkSession
+    day_files = pa.table({"file_name": pa.array(Folder(spark, folder).names(DAY_FILE_PATTERN), pa.string())})
+    named = newest_dates(landed_dates(raw.select("file_name").union(spark.createDataFrame(day_files))), 1)
+    completed = map(date.fromisoformat, Folder(spark, join(folder, _COMPLETED)).entries())
+    return max([*named, *completed], default=None)

@@ -9,8 +9,8 @@ from barwright.defaults import TODAY
 from barwright.operators.crawls import listings
 from barwright.operators.membership import MEMBERSHIP_SCHEMA, merge_listings
 from barwright.sinks.versioned import VersionedTable
-from barwright.sinks.workspace import checkpoint, new_folder
 from barwright.sources.tables import read_table
+from barwright.workspace import checkpoint, new_folder
 
 
 def membership_table(spark: SparkSession, folder: str) -> VersionedTable:

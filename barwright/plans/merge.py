@@ -11,10 +11,10 @@ from barwright.operators.bars import daily_bars
 from barwright.operators.history import BAR_KEY, effective_changes, months_in_reach, recomputed_bars, with_month
 from barwright.operators.refined import INDICATORS, REFINED_COLUMNS, as_published, with_indicators
 from barwright.sinks.partitioned import PartitionedTable
-from barwright.sinks.workspace import checkpoint, new_folder
 from barwright.sources.landing import RawInput, read_raw
 from barwright.sources.schemas import BIGINT, DATE, LANDED_COLUMNS, schema_of
 from barwright.sources.tables import table_path
+from barwright.workspace import checkpoint, new_folder
 
 # Values are stored unrounded, since later merges compute from them. original_row_id is the row
 # that a bar had when the history was built; null for a bar that came later.

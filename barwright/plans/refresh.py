@@ -2,28 +2,47 @@
 
 import logging
 from dataclasses import dataclass
+from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.conventions import REFINED_SESSIONS, REFINED_TABLE
 from barwright.defaults import BENCHMARK
+from barwright.filesystem import Folder
 from barwright.functions.symbols import fits_folder_name
-from barwright.operators.bars import FileSelection, in_stray_file, select_files
+from barwright.operators.files import FileSelection, select_files
 from barwright.operators.refined import REFINED_COLUMNS, REFINED_SCHEMA, refine_files, refine_with_lookback
-from barwright.operators.skew import task_count
 from barwright.operators.validation import BAR_RULES, FOLDER_RULE, PLACEMENT_RULES
 from barwright.plans.validation import quarantine
-from barwright.sinks.catalog import is_registered, register_table, switch_view
+from barwright.session import task_count
+from barwright.sinks.catalog import is_registered, register_table
 from barwright.sinks.lease import lease
 from barwright.sinks.versioned import VersionedTable
-from barwright.sinks.workspace import new_folder
 from barwright.sources.landing import RawInput, read_raw
 from barwright.sources.tables import table_path
+from barwright.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
-LOOKBACK_VIEW = f"{REFINED_TABLE}_lookback"
+LOOKBACK_TABLE = f"{REFINED_TABLE}_lookback"
+
+
+class Layout(StrEnum):
+    """How a version of the refined table is stored.
+
+    ``BY_TICKER`` has a partition per ticker, so that a lookup opens no other ticker's files. Its
+    files are small, and their number grows with the market. ``SORTED`` has a file per task, sorted
+    by ticker, so that a lookup skips most of each. It suits scans, and markets of any size.
+    """
+
+    BY_TICKER = "by-ticker"
+    SORTED = "sorted"
+
+    @property
+    def partition_by(self) -> tuple[str, ...]:
+        """The columns that stand in the path."""
+        return ("ticker",) if self is Layout.BY_TICKER else ()
 
 
 @dataclass(frozen=True)
@@ -34,23 +53,29 @@ class RefreshReport:
     path: str
 
 
-def refined_table(spark: SparkSession, folder: str) -> VersionedTable:
-    """The refined table in ``folder``. Each version has a partition per ticker."""
-    return VersionedTable(spark, folder, REFINED_SCHEMA, partition_by=("ticker",))
+def refined_table(spark: SparkSession, folder: str, layout: Layout = Layout.BY_TICKER) -> VersionedTable:
+    """The refined table in ``folder``. The layout matters only for writing."""
+    return VersionedTable(spark, folder, REFINED_SCHEMA, layout.partition_by)
 
 
-def publish_refined(raw: DataFrame, selection: FileSelection, folder: str) -> str:
+def publish_refined(raw: DataFrame, selection: FileSelection, folder: str, layout: Layout = Layout.BY_TICKER) -> str:
     """Replace the refined table by one built from the selected files, and return the new version."""
-    spark = raw.sparkSession
-    in_scope = selection.condition() | in_stray_file(raw, selection)
-    quarantine(raw.where(in_scope), (*PLACEMENT_RULES, FOLDER_RULE), folder)
-    # The window's shuffle also serves the write: one file per ticker, several for a sliced one.
-    # Opening files costs more than their bytes suggest, so the tasks are not left to be coalesced.
-    return refined_table(spark, folder).publish(refine_files(_storable(raw), selection, task_count(spark)))
+    spark, rules, usable = raw.sparkSession, PLACEMENT_RULES, raw
+    if layout is Layout.BY_TICKER:
+        rules, usable = (*rules, FOLDER_RULE), raw.where(fits_folder_name(F.col("ticker")))
+    quarantine(raw.where(selection.is_selected() | selection.is_stray()), rules, folder)
+    # The window's shuffle and sort also serve the write. Opening a file per ticker costs more than
+    # the bytes suggest, so the tasks are not left to be coalesced.
+    return refined_table(spark, folder, layout).publish(refine_files(usable, selection, task_count(spark)))
 
 
 def refresh_refined(
-    spark: SparkSession, raw: RawInput, folder: str, table: str = REFINED_TABLE, sessions: int = REFINED_SESSIONS
+    spark: SparkSession,
+    raw: RawInput,
+    folder: str,
+    table: str = REFINED_TABLE,
+    sessions: int = REFINED_SESSIONS,
+    layout: Layout = Layout.BY_TICKER,
 ) -> RefreshReport:
     """Rebuild the refined table from the newest day files and register it as ``table``.
 
@@ -61,23 +86,24 @@ def refresh_refined(
         rows = read_raw(spark, raw)
         selection = select_files(rows, sessions)
         log.info("Found %d raw files, selected %d", selection.files_found, len(selection.dates))
-        path = publish_refined(rows, selection, folder)
-        register_table(spark, table, path, REFINED_SCHEMA, "ticker")
+        path = publish_refined(rows, selection, folder, layout)
+        register_table(spark, table, path, REFINED_SCHEMA, layout.partition_by)
     return RefreshReport(selection, path)
 
 
 def refresh_with_lookback(
-    spark: SparkSession, raw: RawInput, folder: str, view: str = LOOKBACK_VIEW, sessions: int = REFINED_SESSIONS
+    spark: SparkSession, raw: RawInput, folder: str, table: str = LOOKBACK_TABLE, sessions: int = REFINED_SESSIONS
 ) -> str:
     """Like `refresh_refined`, but with one bar per ticker and day, warmed-up frames and no downtime.
 
-    Readers of ``view`` get the old version until one catalog change gives them the new one.
+    The layout is `Layout.SORTED`, so readers of ``table`` get the old version until one catalog
+    change gives them the new one.
     """
     with lease(spark, folder):
         rows = read_raw(spark, raw)
-        quarantine(rows, (*BAR_RULES, FOLDER_RULE), folder)
-        path = refined_table(spark, folder).publish(_storable(refine_with_lookback(rows, sessions, task_count(spark))))
-        switch_view(spark, view, path, REFINED_SCHEMA, "ticker")
+        quarantine(rows, BAR_RULES, folder)
+        path = refined_table(spark, folder, Layout.SORTED).publish(refine_with_lookback(rows, sessions))
+        register_table(spark, table, path, REFINED_SCHEMA)
     return path
 
 
@@ -88,12 +114,13 @@ def attach_refined(spark: SparkSession, folder: str, table: str = REFINED_TABLE)
     """
     paths = refined_table(spark, folder).current_paths()
     if paths and not is_registered(spark, table, paths[0]):
-        register_table(spark, table, paths[0], REFINED_SCHEMA, "ticker")
+        layout = Layout.BY_TICKER if Folder(spark, paths[0]).holds("ticker=*") else Layout.SORTED
+        register_table(spark, table, paths[0], REFINED_SCHEMA, layout.partition_by)
     return bool(paths)
 
 
 def ticker_history(spark: SparkSession, ticker: str, table: str = REFINED_TABLE) -> DataFrame:
-    """One ticker's refined rows, newest first. Only that ticker's partition is read."""
+    """One ticker's refined rows, newest first, asked for in SQL with the ticker as a parameter."""
     statement = f"SELECT {', '.join(REFINED_COLUMNS)} FROM IDENTIFIER(:table) WHERE ticker = :ticker ORDER BY date DESC"
     return spark.sql(statement, args={"table": table, "ticker": ticker})
 
@@ -107,14 +134,10 @@ def refined_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def refined_lookback_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Swap in a refined table with warmed-up frames, and return it."""
     refresh_with_lookback(spark, table_path(data_dir, "raw_bars"), new_folder(spark, "refined"))
-    return spark.table(LOOKBACK_VIEW)
+    return spark.table(LOOKBACK_TABLE)
 
 
 def serve_ticker_history(spark: SparkSession, data_dir: str, ticker: str = BENCHMARK) -> DataFrame:
     """Publish the refined table for all tickers, and look one of them up in SQL."""
     refresh_refined(spark, table_path(data_dir, "raw_bars"), new_folder(spark, "refined"))
     return ticker_history(spark, ticker)
-
-
-def _storable(rows: DataFrame) -> DataFrame:
-    return rows.where(fits_folder_name(F.col("ticker")))

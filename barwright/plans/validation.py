@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barwright.filesystem import join
 from barwright.operators.validation import with_reasons
-from barwright.sinks.filesystem import join
 from barwright.sinks.versioned import VersionedTable
-from barwright.sinks.workspace import new_folder
 from barwright.sources.landing import RawInput, read_raw
 from barwright.sources.schemas import DATE, STRING, TABLES, schema_of
 from barwright.sources.tables import table_path
+from barwright.workspace import new_folder
 
 log = logging.getLogger(__name__)
 

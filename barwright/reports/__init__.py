@@ -7,6 +7,7 @@ from barwright.reports.crawls import (
     page_items,
     scrape_ticker_list,
 )
+from barwright.reports.files import date_from_file_name, listing_counts, recent_sessions, session_present
 from barwright.reports.indicators import (
     breakout_signals,
     close_lags,
@@ -76,6 +77,7 @@ __all__ = [
     "comovement_groups",
     "contiguous_pages",
     "crawl_stop_report",
+    "date_from_file_name",
     "ema_vwap_crossovers",
     "fetch_plan",
     "freshness_gate",
@@ -86,6 +88,7 @@ __all__ = [
     "latest_screener",
     "liquidity_ranking",
     "listed_ticker_coverage",
+    "listing_counts",
     "market_breadth",
     "market_factor_loadings",
     "max_drawdown",
@@ -97,12 +100,14 @@ __all__ = [
     "price_jump_suspects",
     "raw_vendor_reconciliation",
     "recent_files",
+    "recent_sessions",
     "recursive_ema",
     "refined_rows",
     "repeated_bar_report",
     "rolling_volatility",
     "rows_per_date",
     "scrape_ticker_list",
+    "session_present",
     "stale_price_runs",
     "symbol_spellings",
     "ticker_fetch_plan",

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barwright.conventions import REFINED_SESSIONS
 from barwright.operators import refined, signals, spans
-from barwright.operators.bars import daily_bars, select_files
+from barwright.operators.bars import daily_bars
+from barwright.operators.files import select_files
 from barwright.sources.tables import read_table
 
 

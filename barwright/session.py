@@ -1,4 +1,4 @@
-"""The Spark session that the command line uses. The library itself works with any session."""
+"""Session settings. The library works with any session; the command line builds its own."""
 
 from collections.abc import Mapping
 
@@ -16,13 +16,15 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
-def local_settings(cores: int) -> dict[str, str]:
+
+def local_settings(cores: int, memory: str = "4g") -> dict[str, str]:
     """Settings for one machine, where more tasks than cores only add overhead."""
     return {
         "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": str(cores),
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         "spark.ui.showConsoleProgress": "false",
     }
 
@@ -30,3 +32,19 @@ def local_settings(cores: int) -> dict[str, str]:
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with the recommended settings, overridden by ``settings``."""
     return SparkSession.builder.appName("barwright").config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle of this session is spread over."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(spark.sparkContext.defaultParallelism, int(adaptive or spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def limit_listing_tasks(spark: SparkSession) -> None:
+    """List folders with `task_count` tasks, unless the session has a number of its own.
+
+    Left alone, Spark starts a task for each of up to 10,000 folders, which for a table with a
+    folder per ticker takes several times longer than reading it.
+    """
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, task_count(spark))

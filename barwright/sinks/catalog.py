@@ -2,66 +2,57 @@
 
 import json
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from barwright.sinks.filesystem import Folder
+from barwright.filesystem import Folder
+from barwright.session import limit_listing_tasks
 
 
-def register_table(spark: SparkSession, table: str, path: str, schema: StructType, partition: str) -> None:
-    """Register ``database.table`` anew over a partitioned folder, creating the database if absent.
+def register_table(
+    spark: SparkSession, table: str, path: str, schema: StructType, partition_by: Sequence[str] = ()
+) -> None:
+    """Make ``database.table`` an external table over ``path``, creating the database if absent.
 
-    Partitions are discovered under another name first, so ``table`` never shows only some of
-    them. It is absent for a moment while the names change; `switch_view` avoids even that.
+    A table without partitions moves to its new folder in one catalog change, so readers get the old
+    content or the new. The catalog keeps a location for each partition, so a partitioned table is
+    built under another name. It never shows only some partitions, but is absent while names change.
     """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_database_of(table)}")
+    location = "'" + re.sub(r"(['\\])", r"\\\1", Folder(spark, path).uri()) + "'"
+    current = _describe_external(spark, table)
+    if current and not (partition_by or current.get("partition_columns")) and spark.table(table).schema == schema:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
+        return
+
     incoming = f"{table}__incoming"
-    _create_table(spark, incoming, path, schema, partition)
-    _drop_external_table(spark, table)
+    if _describe_external(spark, incoming):
+        spark.sql(f"DROP TABLE {incoming}")
+    partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    spark.sql(f"CREATE TABLE {incoming} ({schema.toDDL()}) USING parquet {partitions} LOCATION {location}")
+    if partition_by:
+        limit_listing_tasks(spark)
+        spark.catalog.recoverPartitions(incoming)
+    if current:
+        spark.sql(f"DROP TABLE {table}")
     spark.sql(f"ALTER TABLE {incoming} RENAME TO {table}")
 
 
 def is_registered(spark: SparkSession, table: str, path: str) -> bool:
     """Whether ``database.table`` exists and lies over ``path``."""
-    _database_of(table)
-    if not spark.catalog.tableExists(table):
-        return False
-    details = json.loads(spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").first()[0])
-    return details.get("location") == Folder(spark, path).uri()
+    return _describe_external(spark, table).get("location") == Folder(spark, path).uri()
 
 
-def switch_view(spark: SparkSession, view: str, path: str, schema: StructType, partition: str) -> None:
-    """Point the view ``database.view`` at a partitioned folder in a single catalog change.
-
-    Two tables take turns behind the view. The idle one is registered anew, so queries that are
-    running on the other go on undisturbed.
-    """
-    _database_of(view)
-    exists = spark.catalog.tableExists(view)
-    first_in_use = exists and f"{view}__a" in spark.sql(f"SHOW CREATE TABLE {view}").first()[0]
-    idle = f"{view}__b" if first_in_use else f"{view}__a"
-    _create_table(spark, idle, path, schema, partition)
-    spark.sql(f"{'ALTER' if exists else 'CREATE'} VIEW {view} AS SELECT {', '.join(schema.names)} FROM {idle}")
-
-
-def _create_table(spark: SparkSession, table: str, path: str, schema: StructType, partition: str) -> None:
-    location = re.sub(r"(['\\])", r"\\\1", path)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_database_of(table)}")
-    _drop_external_table(spark, table)
-    spark.sql(
-        f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet "
-        f"PARTITIONED BY ({partition}) LOCATION '{location}'"
-    )
-    spark.catalog.recoverPartitions(table)
-
-
-def _drop_external_table(spark: SparkSession, table: str) -> None:
-    """Free a name. Dropping a managed table would delete its files, so that is refused."""
-    if spark.catalog.tableExists(table):
-        kind = spark.catalog.getTable(table).tableType
-        if kind != "EXTERNAL":
-            raise ValueError(f"{table} is not an external table ({kind}); choose another name")
-        spark.sql(f"DROP TABLE {table}")
+def _describe_external(spark: SparkSession, table: str) -> dict:
+    """The catalog's entry, or an empty one. A managed table is refused: dropping it deletes its files."""
+    if not (spark.catalog.databaseExists(_database_of(table)) and spark.catalog.tableExists(table)):
+        return {}
+    details = json.loads(spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").first()[0])
+    if details["type"] != "EXTERNAL":
+        raise ValueError(f"{table} is not an external table ({details['type']}); choose another name")
+    return details
 
 
 def _database_of(table: str) -> str:

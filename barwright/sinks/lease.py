@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from py4j.protocol import Py4JError
 from pyspark.sql import SparkSession
 
-from barwright.sinks.filesystem import Folder, OwnEntry, join
+from barwright.filesystem import Folder, OwnEntry, join
 
 log = logging.getLogger(__name__)
 

@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from barwright.sinks.filesystem import Folder, escape_glob, join
-from barwright.sinks.workspace import cached, no_rows
+from barwright.filesystem import Folder, join, read_parquet
+from barwright.workspace import cached
 
 _JOURNAL, _READY, _APPLIED = "_journal", "_READY", "_APPLIED"
 
@@ -30,11 +30,8 @@ class PartitionedTable:
         """The rows of the given partitions, or of all. A table never written is empty."""
         root = Folder(self.spark, self.folder)
         wanted = [()] if partitions is None else [(f"{self.partition}={value}",) for value in partitions]
-        paths = [escape_glob(join(self.folder, *name)) for name in wanted if root.exists(*name)]
-        if not paths:
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", str(self.folder))
-        return reader.parquet(*paths).select(*self.schema.names)
+        paths = [join(self.folder, *name) for name in wanted if root.exists(*name)]
+        return read_parquet(self.spark, paths, self.schema, basePath=str(self.folder))
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions that ``rows`` fall into, in order."""
@@ -91,7 +88,7 @@ class PartitionedTable:
         self.merge(rows, lambda stored, new: stored.join(new, list(keys), "left_anti").unionByName(new))
 
     def _apply(self, entry_path: str) -> None:
-        self.replace(self.spark.read.schema(self.schema).parquet(escape_glob(entry_path)))
+        self.replace(read_parquet(self.spark, [entry_path], self.schema))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gathers a small partition into one file and splits a large one over many tasks.

@@ -8,8 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from barwright.sinks.filesystem import Folder, escape_glob, join
-from barwright.sinks.workspace import no_rows
+from barwright.filesystem import Folder, join, read_parquet
 
 _DATA, _VERSIONS, _LABELS = "data", "versions", "labels"
 
@@ -75,9 +74,7 @@ class VersionedTable:
 
     def read_paths(self, paths: Sequence[str]) -> DataFrame:
         """The rows of staged folders, whether or not they are current."""
-        if not paths:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(escape_glob, paths)).select(*self.schema.names)
+        return read_parquet(self.spark, paths, self.schema)
 
     def _notes(self) -> list[str]:
         return sorted(name for name in self._folder(_VERSIONS).entries() if name.endswith(".json"))

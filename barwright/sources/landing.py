@@ -12,23 +12,28 @@ import logging
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 import pyarrow.fs
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from barwright.conventions import DAY_FILE_PREFIX, DAY_FILE_SUFFIX
-from barwright.functions.dates import file_date, file_name
+from barwright.filesystem import Folder, escape_glob, no_rows, read_parquet
+from barwright.functions.dates import file_date
 from barwright.functions.numbers import nan_to_null, whole_shares
-from barwright.sinks.filesystem import Folder, escape_glob
-from barwright.sinks.workspace import no_rows
-from barwright.sources.schemas import BIGINT, DOUBLE, LANDED_COLUMNS, TABLES, require_columns, schema_of
+from barwright.session import limit_listing_tasks
+from barwright.sources.schemas import BIGINT, DOUBLE, LANDED_COLUMNS, RAW_COLUMNS, TABLES, require_columns, schema_of
 from barwright.sources.tables import read_checked
 
 log = logging.getLogger(__name__)
 
+DAY_FILE_PATTERN = f"{DAY_FILE_PREFIX}*{DAY_FILE_SUFFIX}"
+_BY_NAME, _BY_DATE = "file_name=", "date="
+
 # Files have no row ids, so one is made of the file's place in the folder and the row's place in
 # the file. They start high, so that landed files count as later than the rows of a raw table.
 _FIRST_ROW_ID = 2**62
@@ -41,9 +46,9 @@ RawInput = str | DataFrame
 def read_raw(spark: SparkSession, raw: RawInput) -> DataFrame:
     """Raw rows in their declared schema, refusing an input that lacks one of its columns."""
     if isinstance(raw, DataFrame):
-        require_columns(raw.columns, TABLES["raw_bars"].names, "The raw input")
-        return raw.select(*TABLES["raw_bars"].names)
-    if Folder(spark, raw).holds(f"{{{DAY_FILE_PREFIX}*{DAY_FILE_SUFFIX},file_name=*,date=*}}"):
+        require_columns(raw.columns, RAW_COLUMNS, "The raw input")
+        return raw.select(*RAW_COLUMNS)
+    if Folder(spark, raw).holds(f"{{{DAY_FILE_PATTERN},{_BY_NAME}*,{_BY_DATE}*}}"):
         return read_landing(spark, raw)
     return read_checked(spark, raw, "raw_bars")
 
@@ -55,57 +60,54 @@ def read_landing(spark: SparkSession, folder: str) -> DataFrame:
     read both types. So executors look at the footers first, and each type gets its own scan. A day
     file that lacks a column fails the read; a stray file that does is skipped with a warning.
     """
-    files = _checked_files(spark, folder)
+    root = Folder(spark, folder)
+    # A file's path as far as the entry of the folder that it is or lies in.
+    entry = F.substring_index("_metadata.file_path", "/", root.uri().rstrip("/").count("/") + 2)
+    files = _checked_files(spark, folder, entry) if root.exists() else []
     if not files:
         return no_rows(spark, TABLES["raw_bars"])
 
-    paths_by_type = defaultdict(list)
+    index = {
+        "uri": [file.uri for file in files],
+        "listed_name": [file.file_name for file in files],
+        "first_id": [_FIRST_ROW_ID + place * _ROW_IDS_PER_FILE for place in range(len(files))],
+    }
+    listed, paths, scans = spark.createDataFrame(pa.table(index)), defaultdict(list), []
     for file in files:
-        paths_by_type[DOUBLE if file.fractional_volume else BIGINT].append(escape_glob(file.path))
-    rows, *other_scans = (_scan(spark, paths, kind) for kind, paths in paths_by_type.items())
-    for scan in other_scans:
-        rows = rows.unionByName(scan)
-
-    names = pa.table(
-        {
-            "uri": [file.uri for file in files],
-            "file_name": [file.file_name for file in files],
-            "first_id": [_FIRST_ROW_ID + place * _ROW_IDS_PER_FILE for place in range(len(files))],
-        }
-    )
-    return (
-        rows.join(spark.createDataFrame(names), "uri")
-        .withColumn("row_id", F.col("first_id") + F.col("row_index"))
-        .select(*TABLES["raw_bars"].names)
+        paths[file.dated, DOUBLE if file.fractional_volume else BIGINT].append(file.path)
+    for (dated, volume_type), alike in paths.items():
+        # A name taken from the scan's own metadata lets a filter on it leave other files unopened.
+        name = _day_file_name(F.col("entry")) if dated else F.col("listed_name")
+        rows = _scan(spark, alike, volume_type, entry).join(listed, "uri")
+        scans.append(rows.withColumns({"file_name": name, "row_id": F.col("first_id") + F.col("row_index")}))
+    return reduce(DataFrame.unionByName, scans).select(*RAW_COLUMNS)
+
+
+def _scan(spark: SparkSession, paths: list[str], volume_type: DataType, entry: Column) -> DataFrame:
+    return read_parquet(spark, paths, schema_of(**{**LANDED_COLUMNS, "vol": volume_type})).select(
+        entry.alias("entry"),
+        F.col("_metadata.file_path").alias("uri"),
+        "_metadata.row_index",
+        F.convert_timezone(None, F.lit("UTC"), "_metadata.file_modification_time").alias("landed_at"),
+        "ticker",
+        *(nan_to_null(F.col(price)).alias(price) for price in ("high", "low", "open", "close")),
+        whole_shares(F.col("vol")).alias("vol"),
     )
 
 
-def _scan(spark: SparkSession, paths: list[str], volume_type) -> DataFrame:
-    return (
-        spark.read.schema(schema_of(**{**LANDED_COLUMNS, "vol": volume_type}))
-        .parquet(*paths)
-        .select(
-            F.col("_metadata.file_path").alias("uri"),
-            "_metadata.row_index",
-            F.convert_timezone(None, F.lit("UTC"), "_metadata.file_modification_time").alias("landed_at"),
-            "ticker",
-            *(nan_to_null(F.col(price)).alias(price) for price in ("high", "low", "open", "close")),
-            whole_shares(F.col("vol")).alias("vol"),
-        )
-    )
-
-
-def _checked_files(spark: SparkSession, folder: str) -> list[Row]:
-    """One entry per readable file, oldest first: as much as Spark's own file index holds."""
-    root = Folder(spark, folder)
-    if not root.exists():
-        return []
+def _checked_files(spark: SparkSession, folder: str, entry: Column) -> list[Row]:
+    """One row per readable file, oldest first: as much as Spark's own file index holds."""
+    limit_listing_tasks(spark)
     listing = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", True)
         .load(escape_glob(folder))
-        .select("path", F.col("_metadata.file_path").alias("uri"), F.unix_micros("modificationTime").alias("age"))
-        .withColumn("file_name", _landed_name(F.col("uri"), root.uri()))
+        .select(
+            "path",
+            F.col("_metadata.file_path").alias("uri"),
+            F.unix_micros("modificationTime").alias("age"),
+            _landed_name(entry).alias("file_name"),
+        )
         .where(F.col("file_name").endswith(DAY_FILE_SUFFIX))
         .withColumn("dated", file_date(F.col("file_name")).isNotNull())
     )
@@ -123,17 +125,22 @@ def _checked_files(spark: SparkSession, folder: str) -> list[Row]:
     return files
 
 
-def _landed_name(uri: Column, root_uri: str) -> Column:
-    """The name under which a file was landed: the first part of its path below the folder."""
-    part = _unescaped(F.split_part(uri, F.lit("/"), F.lit(root_uri.rstrip("/").count("/") + 2)))
-    value = _unescaped(F.regexp_replace(part, "^[^=]*=", ""))
+def _landed_name(entry: Column) -> Column:
+    """The name under which the entry with this URI was landed."""
+    name = _unescaped(F.substring_index(entry, "/", -1))
     return (
-        F.when(part.startswith("file_name="), value)
-        .when(part.startswith("date="), file_name(value.try_cast("date")))
-        .otherwise(part)
+        F.when(name.startswith(_BY_NAME), _unescaped(F.substring_index(name, "=", -1)))
+        .when(name.rlike(rf"\A{_BY_DATE}\d{{4}}-\d\d-\d\d\z"), _day_file_name(entry))
+        .otherwise(name)
     )
 
 
+def _day_file_name(entry: Column) -> Column:
+    """`_landed_name` for an entry known to hold a day, cheap enough to work out for every row."""
+    digits = F.substring(F.replace(F.replace(entry, F.lit(DAY_FILE_SUFFIX)), F.lit("-")), -8, 8)
+    return F.concat(F.lit(DAY_FILE_PREFIX), digits, F.lit(DAY_FILE_SUFFIX))
+
+
 def _unescaped(text: Column) -> Column:
     """Undo percent escapes. In a path, unlike in a form, a plus sign is not a space."""
     return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barwright.sinks.filesystem import escape_glob, join
+from barwright.filesystem import Folder, escape_glob, join, no_rows, read_parquet
 from barwright.sources.schemas import TABLES, require_columns
 
 
@@ -13,7 +13,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(escape_glob(table_path(data_dir, name)))
+    return read_parquet(spark, [table_path(data_dir, name)], TABLES[name])
+
+
+def read_table_if_present(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like `read_table`, for a table that a new installation does not have yet."""
+    present = Folder(spark, table_path(data_dir, name)).exists()
+    return read_table(spark, data_dir, name) if present else no_rows(spark, TABLES[name])
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -27,7 +33,7 @@ def read_checked(spark: SparkSession, path: str, name: str) -> DataFrame:
     A declared schema alone would fill such a column with nulls.
     """
     require_columns(spark.read.parquet(escape_glob(path)).columns, TABLES[name].names, path)
-    return spark.read.schema(TABLES[name]).parquet(escape_glob(path))
+    return read_parquet(spark, [path], TABLES[name])
 
 
 def read_wide_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,9 +44,7 @@ def read_wide_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a table as a stream of its files, with its declared schema."""
     reader = spark.readStream.schema(TABLES[name])
     if files_per_batch:

@@ -3,20 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.conventions import REFINED_SESSIONS
+from barwright.filesystem import join
 from barwright.functions.indicators import LOOKBACK
 from barwright.functions.symbols import is_filled
-from barwright.operators.bars import by_date, daily_bars, last_written, newest_bars, select_files, usable_rows, with_date
+from barwright.operators.bars import bar_dates, by_date, daily_bars, last_written, newest_bars, usable_rows
+from barwright.operators.files import select_files, with_date
 from barwright.operators.history import with_month
 from barwright.operators.refined import INDICATORS, as_published, with_indicators
 from barwright.plans.refresh import publish_refined, refined_table
-from barwright.sinks.filesystem import join
 from barwright.sinks.partitioned import PartitionedTable
 from barwright.sinks.versioned import VersionedTable
-from barwright.sinks.workspace import new_folder
 from barwright.sources.schemas import BIGINT, BOOLEAN, DATE, INT, LANDED_COLUMNS, RAW_COLUMNS, schema_of
 from barwright.sources.tables import stream_table
 from barwright.streaming.runner import process_available, ticker_shard
+from barwright.workspace import new_folder
 
 _RECEIVED_SCHEMA = schema_of(batch=BIGINT, **RAW_COLUMNS)
 _DISTINCT_SCHEMA = schema_of(month=DATE, date=DATE, **LANDED_COLUMNS)
@@ -29,18 +29,21 @@ def stream_refined_refresh(
     """Republish the refined table whenever raw rows have arrived, and return it.
 
     A new date moves the start of the 60 sessions and with it every ticker's first frames, so each
-    batch publishes the whole table. Earlier batches are kept sorted by file name, which lets the
-    scan skip the dates that have left.
+    batch publishes the whole table. For that the rows are kept, except those that are already too
+    old when they arrive: the 60 sessions only ever move forward.
     """
     folder = folder or new_folder(spark, "refined-stream")
     received = PartitionedTable(spark, join(folder, "received"), _RECEIVED_SCHEMA, "batch", sort_by=("file_name",))
     output = join(folder, "table")
 
     def republish(batch: DataFrame, batch_id: int) -> None:
-        if not batch.isEmpty():
-            received.replace(batch.withColumn("batch", F.lit(batch_id)))
-            raw = received.read().drop("batch")
-            publish_refined(raw, select_files(raw, REFINED_SESSIONS), output)
+        if batch.isEmpty():
+            return
+        earlier = received.read().where(F.col("batch") < batch_id).drop("batch")
+        selection = select_files(batch.unionByName(earlier))
+        kept = batch.where(selection.is_selected() | selection.is_stray())
+        received.replace(kept.withColumn("batch", F.lit(batch_id)))
+        publish_refined(received.read().drop("batch"), selection, output)
 
     process_available(stream_table(spark, data_dir, "raw_bars", files_per_batch), folder, republish)
     return refined_table(spark, output).read()
@@ -105,11 +108,11 @@ def stream_bar_dedup(
     table = PartitionedTable(spark, join(folder, "table"), _DISTINCT_SCHEMA, "month", sort_by=("date", "ticker"))
 
     def append_unseen(batch: DataFrame, _: int) -> None:
-        dates = [row.date for row in batch.select("date").distinct().collect()]
+        dates = [row.date for row in bar_dates(batch).collect()]
         if dates:
             stored = table.read({day.replace(day=1) for day in dates}).where(F.col("date").isin(dates))
-            table.append(batch.distinct().subtract(stored))
+            table.append(with_month(usable_rows(batch)).select(*stored.columns).distinct().subtract(stored))
 
-    rows = with_month(usable_rows(stream_table(spark, data_dir, "raw_bars", files_per_batch)))
-    process_available(rows.select(*_DISTINCT_SCHEMA.names), folder, append_unseen)
+    rows = stream_table(spark, data_dir, "raw_bars", files_per_batch).select("file_name", *LANDED_COLUMNS)
+    process_available(rows, folder, append_unseen)
     return table.read().drop("month")

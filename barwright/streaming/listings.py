@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwright.filesystem import join
 from barwright.functions.symbols import is_filled
 from barwright.operators.crawls import page_items
-from barwright.sinks.filesystem import join
 from barwright.sinks.partitioned import PartitionedTable
-from barwright.sinks.workspace import new_folder
 from barwright.sources.schemas import BIGINT, DATE, INT, STRING, schema_of
 from barwright.sources.tables import stream_table
 from barwright.streaming.runner import process_available, ticker_shard
+from barwright.workspace import new_folder
 
 _REGISTER_SCHEMA = schema_of(shard=INT, ticker=STRING, first_seen=DATE, last_seen=DATE, sightings=BIGINT)
 

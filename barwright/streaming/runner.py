@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwright.sinks.filesystem import join
+from barwright.filesystem import join
 
 # Tables keyed by ticker are split into this many partitions, so that a small batch rewrites only
 # some. Changing it needs a new folder. It does not limit parallelism: large shards have many files.

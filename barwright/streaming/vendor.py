@@ -4,17 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from barwright.filesystem import join
 from barwright.functions.numbers import nan_to_null
 from barwright.functions.symbols import symbol_ticker
 from barwright.operators.audit import timely_audit
 from barwright.operators.quotes import closed_quotes, keep_last, newest_quotes
 from barwright.operators.skew import salted_join
-from barwright.sinks.filesystem import join
 from barwright.sinks.partitioned import PartitionedTable
-from barwright.sinks.workspace import cached, new_folder
 from barwright.sources.schemas import BAR_VALUES, BIGINT, DATE, LANDED_COLUMNS, STRING, TIMESTAMP, schema_of
 from barwright.sources.tables import stream_table
 from barwright.streaming.runner import process_available
+from barwright.workspace import cached, new_folder
 
 _QUOTE_SCHEMA = schema_of(date=DATE, **LANDED_COLUMNS, frame_id=BIGINT)
 # A message is a request, which has no frame_id, or an answer.

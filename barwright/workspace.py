@@ -6,10 +6,8 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from barwright.sinks.filesystem import join
+from barwright.filesystem import join
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -48,11 +46,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A DataFrame that the optimizer knows to be empty, so joins and unions with it cost nothing."""
-    return spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
-
-
 def evaluate(spark: SparkSession, columns: Mapping[str, Column]) -> Row:
     """The values of constant expressions, so that a job can share a rule with the operators."""
     return spark.sql("VALUES (0)").select(*(value.alias(name) for name, value in columns.items())).first()
