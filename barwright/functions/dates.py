@@ -34,9 +34,9 @@ def leading_file_date(key: Column) -> Column:
     return F.when(key.startswith(RAW_PREFIX), file_date(key.substr(len(RAW_PREFIX) + 1, DAY_FILE_LENGTH)))
 
 
-def file_name(day: Column | date) -> Column:
+def file_name(day: Column) -> Column:
     """The name of a session's day file."""
-    return F.concat(F.lit(DAY_FILE_PREFIX), F.date_format(F.lit(day), "yyyyMMdd"), F.lit(DAY_FILE_SUFFIX))
+    return F.concat(F.lit(DAY_FILE_PREFIX), F.date_format(day, "yyyyMMdd"), F.lit(DAY_FILE_SUFFIX))
 
 
 def file_key(day: Column) -> Column:
@@ -44,6 +44,11 @@ def file_key(day: Column) -> Column:
     return F.concat(F.lit(RAW_PREFIX), file_name(day))
 
 
+def date_literal(day: date | None) -> Column:
+    """A date as a literal. ``F.lit`` fails before the year 1000, which a mistyped file name can give."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def utc_moment(moment: datetime) -> Column:
     """A UTC time as a literal without a zone, like the stored ones, whatever the session's zone."""
     return F.lit(naive_utc(moment).isoformat()).cast("timestamp_ntz")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.conventions import REFINED_SESSIONS
-from barwright.functions.dates import file_date, file_name, previous_business_day
+from barwright.functions.dates import date_literal, file_date, file_name, previous_business_day
 
 # Up to this many files without a date are looked up by name.
 MAX_NAMED_STRAYS = 1000
@@ -36,7 +36,7 @@ def landed_dates(raw: DataFrame) -> DataFrame:
 
 def named_between(first: date, last: date) -> Column:
     """A filter that keeps the files of these dates. Day files sort by date, so it reaches the scan."""
-    return F.col("file_name").between(file_name(first), file_name(last))
+    return F.col("file_name").between(file_name(date_literal(first)), file_name(date_literal(last)))
 
 
 def file_census(raw: DataFrame) -> DataFrame:

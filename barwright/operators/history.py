@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barwright.functions.dates import date_literal
 from barwright.functions.indicators import LOOKBACK, last_rows
 from barwright.operators.bars import by_date
 from barwright.operators.refined import with_indicators
@@ -82,7 +83,7 @@ def gap_fillers(quotes: DataFrame, landed: DataFrame) -> DataFrame:
     """The quotes, within the landed dates, for which no row has landed, with their ``gap_kind``."""
     # Both broadcasts have one row per date.
     landed_dates = checkpoint(landed.select("date", F.lit("ticker").alias("gap_kind")).distinct())
-    first, last = landed_dates.agg(F.min("date"), F.max("date")).first()
+    first, last = map(date_literal, landed_dates.agg(F.min("date"), F.max("date")).first())
     candidates = quotes.where(F.col("date").between(first, last))
     on_quoted_dates = landed.join(F.broadcast(candidates.select("date").distinct()), "date", "left_semi")
     return (

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.conventions import AVERAGE_SPAN, RANGE_SPAN, REFINED_SESSIONS
+from barwright.functions.dates import date_literal
 from barwright.functions.indicators import LOOKBACK, lagged_closes, standard_indicators
 from barwright.functions.numbers import round_half_up
 from barwright.operators.bars import bar_dates, by_date, daily_bars, newest_bars, newest_dates, usable_rows
@@ -61,9 +62,9 @@ def with_indicators(bars: DataFrame) -> DataFrame:
 
 def indicators_from(bars: DataFrame, first: date) -> DataFrame:
     """The bars from ``first`` on, with indicators whose frames reach as far back as they need."""
-    last_reached = F.lead("date", LOOKBACK).over(by_date())
-    needed = bars.withColumn("_needed", F.coalesce(last_reached >= first, F.lit(True))).where("_needed")
-    return with_indicators(needed.drop("_needed")).where(F.col("date") >= first)
+    start, last_reached = date_literal(first), F.lead("date", LOOKBACK).over(by_date())
+    needed = bars.withColumn("_needed", F.coalesce(last_reached >= start, F.lit(True))).where("_needed")
+    return with_indicators(needed.drop("_needed")).where(F.col("date") >= start)
 
 
 def first_recent_date(raw: DataFrame, sessions: int = REFINED_SESSIONS) -> date:
@@ -83,7 +84,7 @@ def refine_with_lookback(raw: DataFrame, sessions: int = REFINED_SESSIONS) -> Da
 def warmup_drift(raw: DataFrame, sessions: int = REFINED_SESSIONS) -> DataFrame:
     """The EMA and VWAP, with and without older bars, of the bars whose frames the cut shortens."""
     first = first_recent_date(raw, sessions)
-    bars = daily_bars(raw).withColumn("has_older", F.first("date").over(by_date()) < first)
+    bars = daily_bars(raw).withColumn("has_older", F.first("date").over(by_date()) < date_literal(first))
     cut = standard_indicators(by_date())
     return (
         indicators_from(bars.where("has_older"), first)

@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barwright.functions.dates import date_literal
 from barwright.operators.bars import daily_bars, newest_dates, priced
 from barwright.operators.components import component_roots, star_links
 from barwright.operators.files import file_census, named_between
@@ -206,7 +207,7 @@ def _newest_closes(raw: DataFrame, sessions: int) -> DataFrame:
         closes = checkpoint(priced(daily_bars(recent)).select("ticker", "date", "close"))
         dates = newest_dates(closes, sessions)
         if len(dates) == sessions or reach >= len(landed):
-            return closes.where(F.col("date") >= min(dates, default=date.max))
+            return closes.where(F.col("date") >= date_literal(min(dates, default=None)))
         reach *= 2
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.filesystem import join
+from barwright.functions.dates import date_literal
 from barwright.operators.bars import usable_rows
 from barwright.operators.files import named_between, with_date
 from barwright.operators.refined import REFINED_COLUMNS, refine_rows, trailing_rows
@@ -95,4 +96,4 @@ def refined_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _refine_step(series: DataFrame, step: Step) -> DataFrame:
-    return refine_rows(series, step.row_count).where(F.col("date") >= step.first)
+    return refine_rows(series, step.row_count).where(F.col("date") >= date_literal(step.first))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from barwright.conventions import FALLBACK_DAYS
 from barwright.defaults import TODAY
 from barwright.filesystem import Folder, join
-from barwright.functions.dates import fetch_window
+from barwright.functions.dates import date_literal, fetch_window
 from barwright.operators.audit import audit_tickers
 from barwright.operators.bars import newest_dates
 from barwright.operators.crawls import ticker_lists
@@ -56,7 +56,7 @@ def ingest_day(
     on one date, is followed by one that lands the same dates again.
     """
     pages, frames = read_tables(spark, data_dir, "ticker_pages", "quote_frames")
-    latest = F.lit(_latest_date(read_table_if_present(spark, data_dir, "raw_bars"), folder)).cast("date")
+    latest = date_literal(_latest_date(read_table_if_present(spark, data_dir, "raw_bars"), folder))
     plan = evaluate(spark, fetch_window(latest, F.lit(today), fallback_days))
     log.info("Download plan for %s: %s", today, plan.asDict())
     if plan.status == "up_to_date":

@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwright.functions.dates import date_literal
 from barwright.sinks.partitioned import PartitionedTable
 from barwright.sources.schemas import DATE, LANDED_COLUMNS, require_columns, schema_of
 
@@ -49,8 +50,9 @@ def land_by_date(bars: DataFrame, folder: str) -> LandingReport:
     report = LandingReport()
 
     def land(days: list[date]) -> None:
+        on_these_days = F.col("date").between(date_literal(days[0]), date_literal(days[-1]))
         try:
-            table.replace(bars.where(F.col("date").between(days[0], days[-1])).to(LANDING_SCHEMA))
+            table.replace(bars.where(on_these_days).to(LANDING_SCHEMA))
         except (PySparkException, Py4JJavaError) as error:
             if len(days) > 1:
                 land(days[: len(days) // 2])

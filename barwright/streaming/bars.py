@@ -110,7 +110,8 @@ def stream_bar_dedup(
     def append_unseen(batch: DataFrame, _: int) -> None:
         dates = [row.date for row in bar_dates(batch).collect()]
         if dates:
-            stored = table.read({day.replace(day=1) for day in dates}).where(F.col("date").isin(dates))
+            on_these_dates = F.col("date").isin([day.isoformat() for day in dates])
+            stored = table.read({day.replace(day=1) for day in dates}).where(on_these_dates)
             table.append(with_month(usable_rows(batch)).select(*stored.columns).distinct().subtract(stored))
 
     rows = stream_table(spark, data_dir, "raw_bars", files_per_batch).select("file_name", *LANDED_COLUMNS)

@@ -36,6 +36,18 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         )
 
 
+def values(rows: DataFrame, *columns: str) -> list:
+    """The rows as sorted tuples, or as plain values if there is one column. Nulls come first."""
+    found = sorted(map(tuple, rows.select(*columns).collect()), key=lambda row: [(v is not None, v) for v in row])
+    return [row[0] for row in found] if len(columns) == 1 else found
+
+
+def data_files(folder: str | Path) -> dict[str, int]:
+    """The Parquet files below a folder, each with the time it was written."""
+    paths = (path for path in Path(folder).rglob("*.parquet") if path.is_file())
+    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in paths}
+
+
 def _sorted(rows: pa.Table) -> pa.Table:
     exact_first = sorted(rows.schema, key=lambda field: pa.types.is_floating(field.type))
     return rows.sort_by([(field.name, "ascending") for field in exact_first])
