@@ -55,6 +55,10 @@ class Folder:
         """Whether any entry matches a glob pattern."""
         return bool(self._matches(pattern))
 
+    def is_bare(self) -> bool:
+        """Whether this is a folder with nothing in it but what Spark's readers pass over."""
+        return self._filesystem.isDirectory(self._root) and not self.holds("[^_.]*")
+
     def names(self, pattern: str) -> list[str]:
         """The names of the entries that match a glob pattern."""
         return [status.getPath().getName() for status in self._matches(pattern)]

@@ -44,7 +44,7 @@ def audit_downloads(downloads: DataFrame, frames: DataFrame, singles: DataFrame)
         .agg(F.min("position").alias("position"))
     )
     answers = (
-        frame_quotes(frames)
+        frame_quotes(frames, ["close"])
         .where(F.col("ticker").isNotNull())
         .select("download_id", "ticker", "date", "close")
         .unionByName(in_bar_terms(singles).select("download_id", "date", "close"), allowMissingColumns=True)
@@ -79,7 +79,7 @@ def dropped_tickers(downloads: DataFrame, frames: DataFrame) -> DataFrame:
     answered = downloads.where(F.array_size("tickers") > 1).join(
         frames.select("download_id").distinct(), "download_id"
     )
-    returned = frame_quotes(frames).select("download_id", "ticker", F.col("download_id").alias("returned_id"))
+    returned = frame_quotes(frames, fields=()).selectExpr("download_id", "ticker", "download_id AS returned_id")
 
     def newest_first(requests: DataFrame) -> DataFrame:
         return requested_tickers(requests).withColumn("age", F.bitwise_not("download_id"))

@@ -11,10 +11,15 @@ from datetime import date
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from barwright.functions.dates import date_literal
 from barwright.functions.symbols import is_filled
-from barwright.operators.files import dated_rows, landed_dates
+from barwright.operators.files import dated_rows, landed_dates, named_between
 from barwright.operators.skew import large_keys
 from barwright.sources.schemas import BAR_VALUES
+from barwright.workspace import broadcast_if_small
+
+# A file holds one date, so this is a bar's key before its name is parsed.
+_FILE_KEY = ("ticker", "file_name")
 
 
 def usable_rows(raw: DataFrame) -> DataFrame:
@@ -37,13 +42,32 @@ def daily_bars(raw: DataFrame) -> DataFrame:
     per ticker need no further shuffle. Tickers with too many rows for that are reduced to their
     bars beforehand, by an aggregate that shrinks them within each scanning task.
     """
-    rows = raw.where(is_filled(F.col("ticker"))).select("ticker", "file_name", "row_id", *BAR_VALUES)
-    if busy := large_keys(rows, ["ticker"]):
-        is_busy = F.col("ticker").isin(busy["ticker"].to_pylist())
-        rows = rows.where(~is_busy).unionByName(last_written(rows.where(is_busy), ("ticker", "file_name")))
-    rows = dated_rows(rows).drop("file_name")
-    next_date = F.lead("date").over(Window.partitionBy("ticker").orderBy("date", "row_id"))
-    return rows.withColumn("_is_last", ~next_date.eqNullSafe(F.col("date"))).where("_is_last").drop("_is_last")
+    return _last_per_date(_with_busy_tickers_reduced(_rows_with_ticker(raw)))
+
+
+def bars_from(raw: DataFrame, first: date, lookback: int) -> DataFrame:
+    """The bars from ``first`` on, and at least the ``lookback`` that each ticker has before those.
+
+    A ticker that trades regularly has these in the weeks before ``first``, so its older rows are
+    dropped as they are scanned and never shuffled. Only the others bring their whole history. With
+    too many regular tickers to broadcast, all do.
+    """
+    rows = _rows_with_ticker(raw)
+    # Twice as many days as sessions leaves room for weekends and holidays.
+    start = date.fromordinal(max(first.toordinal() - 2 * lookback, 1))
+    regulars = broadcast_if_small(
+        dated_rows(rows.where(named_between(start, first)))
+        .where(F.col("date") < date_literal(first))
+        .groupBy("ticker")
+        .agg(F.count_distinct("date").alias("bars"))
+        .where(F.col("bars") >= lookback)
+        .select("ticker")
+    )
+    if regulars is None:
+        return daily_bars(raw)
+    is_recent = named_between(start, date.max)
+    older = last_written(rows.where(~is_recent).join(regulars, "ticker", "left_anti"), _FILE_KEY)
+    return _last_per_date(_with_busy_tickers_reduced(rows.where(is_recent)).unionByName(older))
 
 
 def priced(bars: DataFrame) -> DataFrame:
@@ -91,3 +115,26 @@ def newest_dates(rows: DataFrame, count: int) -> list[date]:
 def bar_dates(raw: DataFrame) -> DataFrame:
     """The dates that have any bar."""
     return landed_dates(raw.where(is_filled(F.col("ticker"))))
+
+
+def first_recent_date(raw: DataFrame, sessions: int) -> date:
+    """The oldest of the newest ``sessions`` dates that have a bar; the end of time if none has."""
+    return min(newest_dates(bar_dates(raw), sessions), default=date.max)
+
+
+def _rows_with_ticker(raw: DataFrame) -> DataFrame:
+    return raw.where(is_filled(F.col("ticker"))).select(*_FILE_KEY, "row_id", *BAR_VALUES)
+
+
+def _with_busy_tickers_reduced(rows: DataFrame) -> DataFrame:
+    busy = large_keys(rows, ["ticker"])
+    if not busy:
+        return rows
+    is_busy = F.col("ticker").isin(busy["ticker"].to_pylist())
+    return rows.where(~is_busy).unionByName(last_written(rows.where(is_busy), _FILE_KEY))
+
+
+def _last_per_date(rows: DataFrame) -> DataFrame:
+    next_date = F.lead("date").over(Window.partitionBy("ticker").orderBy("date", "row_id"))
+    is_last = ~next_date.eqNullSafe(F.col("date"))
+    return dated_rows(rows).drop("file_name").withColumn("_is_last", is_last).where("_is_last").drop("_is_last")

@@ -39,9 +39,19 @@ def named_between(first: date, last: date) -> Column:
     return F.col("file_name").between(file_name(date_literal(first)), file_name(date_literal(last)))
 
 
+def within_dates_of(raw: DataFrame, other: DataFrame, day: Column) -> DataFrame:
+    """The raw rows in the range of dates that ``other`` spans, so that the scan skips the rest."""
+    first, last = other.agg(F.min(day), F.max(day)).first()
+    return raw.where(named_between(first or date.max, last or date.min))
+
+
 def file_census(raw: DataFrame) -> DataFrame:
-    """Each file with its ``date`` and its number of ``records``. A *stray* file has no date."""
-    return with_date(raw.groupBy("file_name").agg(F.count("*").alias("records"))).select("file_name", "date", "records")
+    """Each file with its ``date`` and its number of ``records``. A *stray* file has no date.
+
+    ``raw`` may also be a listing, in which each row stands for so many ``records``.
+    """
+    records = F.sum("records") if "records" in raw.columns else F.count("*")
+    return with_date(raw.groupBy("file_name").agg(records.alias("records"))).select("file_name", "date", "records")
 
 
 def newest_files(raw: DataFrame, sessions: int = REFINED_SESSIONS) -> DataFrame:

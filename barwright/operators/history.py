@@ -79,15 +79,14 @@ def upserted_quotes(stored: DataFrame, quotes: DataFrame) -> DataFrame:
     )
 
 
-def gap_fillers(quotes: DataFrame, landed: DataFrame) -> DataFrame:
-    """The quotes, within the landed dates, for which no row has landed, with their ``gap_kind``."""
-    # Both broadcasts have one row per date.
-    landed_dates = checkpoint(landed.select("date", F.lit("ticker").alias("gap_kind")).distinct())
-    first, last = map(date_literal, landed_dates.agg(F.min("date"), F.max("date")).first())
-    candidates = quotes.where(F.col("date").between(first, last))
-    on_quoted_dates = landed.join(F.broadcast(candidates.select("date").distinct()), "date", "left_semi")
+def gap_fillers(quotes: DataFrame, landed: DataFrame, landed_dates: DataFrame) -> DataFrame:
+    """The quotes, within the range of ``landed_dates``, for which no row has ``landed``, with their ``gap_kind``."""
+    # One row per date.
+    calendar = checkpoint(landed_dates.withColumn("gap_kind", F.lit("ticker")))
+    first, last = map(date_literal, calendar.agg(F.min("date"), F.max("date")).first())
     return (
-        candidates.join(on_quoted_dates.select(*BAR_KEY).distinct(), BAR_KEY, "left_anti")
-        .join(F.broadcast(landed_dates), "date", "left")
+        quotes.where(F.col("date").between(first, last))
+        .join(landed.select("date", "ticker").distinct(), ["date", "ticker"], "left_anti")
+        .join(F.broadcast(calendar), "date", "left")
         .select("date", "ticker", *BAR_VALUES, F.coalesce("gap_kind", F.lit("whole_date")).alias("gap_kind"))
     )

@@ -1,7 +1,5 @@
 """Checks on what has landed: counts, repeats, holes, frozen prices, jumps and vendor disagreement."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +15,7 @@ from barwright.operators.bars import (
     usable_rows,
 )
 from barwright.operators.crawls import CRAWL, listings
-from barwright.operators.files import dated_rows, named_between
+from barwright.operators.files import dated_rows, within_dates_of
 from barwright.operators.quotes import closed_quotes, newest_quotes
 from barwright.operators.skew import salted_join
 from barwright.sources.schemas import BAR_VALUES
@@ -137,7 +135,7 @@ def price_jumps(bars: DataFrame, factor: float = 1.5, tolerance: float = 0.25) -
 
 def reconcile(raw: DataFrame, frames: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """Per quoted date, how many tickers agree between the landed bars and the newest quotes."""
-    landed = daily_bars(_within_dates_of(raw, frames, F.col("quoted_at").cast("date"))).select(
+    landed = daily_bars(within_dates_of(raw, frames, F.col("quoted_at").cast("date"))).select(
         "ticker", "date", "row_id", F.col("close").alias("landed_close"), F.col("vol").alias("landed_vol")
     )
     closes_agree = F.coalesce(F.abs(F.col("landed_close") - F.col("close")) <= tolerance, F.lit(False))
@@ -162,7 +160,7 @@ def reconcile(raw: DataFrame, frames: DataFrame, tolerance: float = 0.005) -> Da
 def list_coverage(pages: DataFrame, raw: DataFrame) -> DataFrame:
     """The share of each crawl's tickers that have a close for the business day before it."""
     expected = previous_business_day(F.col("crawl_date"))
-    closes = usable_rows(_within_dates_of(raw, pages, expected)).dropna(subset="close")
+    closes = usable_rows(within_dates_of(raw, pages, expected)).dropna(subset="close")
     landed = closes.select("ticker", "date", F.lit(True).alias("has_close")).distinct()
     listed = checkpoint(listings(pages)).withColumn("date", expected)
     return (
@@ -173,9 +171,3 @@ def list_coverage(pages: DataFrame, raw: DataFrame) -> DataFrame:
         .agg(F.count("ticker").alias("listed"), F.count("has_close").alias("landed"))
         .withColumn("coverage", F.try_divide("landed", "listed"))
     )
-
-
-def _within_dates_of(raw: DataFrame, other: DataFrame, day: Column) -> DataFrame:
-    """The raw rows in the range of dates that ``other`` spans, so that the scan skips the rest."""
-    first, last = other.agg(F.min(day), F.max(day)).first()
-    return raw.where(named_between(first or date.max, last or date.min))

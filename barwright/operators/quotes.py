@@ -14,6 +14,7 @@ from barwright.sources.schemas import BAR_VALUES, BIGINT, DATE, QUOTE_FIELDS, ST
 from barwright.workspace import checkpoint
 
 PRICES = ("open", "high", "low", "close")
+BAR_FIELDS = (*PRICES, "volume")
 
 # Of two quotes the newer is that of the later frame, or the one listed later in the same frame.
 QUOTE_ORDER = ("frame_id", "place")
@@ -45,22 +46,31 @@ def requested_tickers(downloads: DataFrame) -> DataFrame:
 
 
 def in_bar_terms(answers: DataFrame) -> DataFrame:
-    """Give vendor rows a ``date`` and a whole ``vol``, and null for every NaN."""
-    numbers = {name: nan_to_null(F.col(name)) for name in QUOTE_FIELDS}
-    derived = {"date": F.col("quoted_at").cast("date"), "vol": whole_shares(F.col("volume"))}
-    return answers.withColumns(numbers | derived)
+    """Give vendor rows a ``date``, a whole ``vol`` if they have a volume, and null for every NaN."""
+    columns = {name: nan_to_null(F.col(name)) for name in QUOTE_FIELDS if name in answers.columns}
+    if "volume" in columns:
+        columns["vol"] = whole_shares(F.col("volume"))
+    return answers.withColumns({**columns, "date": F.col("quoted_at").cast("date")})
 
 
-def frame_quotes(frames: DataFrame) -> DataFrame:
-    """One row per quote of each frame. ``ticker`` is null if the symbol lacks the exchange suffix."""
+def frame_quotes(frames: DataFrame, fields: Sequence[str] = BAR_FIELDS) -> DataFrame:
+    """One row per quote of each frame. ``ticker`` is null if the symbol lacks the exchange suffix.
+
+    Only ``fields`` are read. Spark would not work that out for a list that is exploded.
+    """
     others = [name for name in frames.columns if name != "quotes"]
-    quotes = frames.select(*others, F.posexplode("quotes").alias("place", "quote")).select(*others, "place", "quote.*")
+    wanted = F.arrays_zip(*(F.col(f"quotes.{name}").alias(name) for name in ("symbol", *fields)))
+    quotes = (
+        frames.select(*others, F.posexplode_outer(wanted).alias("place", "quote"))
+        .where(F.col("place").isNotNull())
+        .select(*others, "place", "quote.*")
+    )
     return in_bar_terms(quotes).withColumn("ticker", symbol_ticker(F.col("symbol")))
 
 
-def closed_quotes(frames: DataFrame) -> DataFrame:
+def closed_quotes(frames: DataFrame, fields: Sequence[str] = BAR_FIELDS) -> DataFrame:
     """The quotes that can become bars: those with a close and a ticker."""
-    return frame_quotes(frames).where(F.col("close").isNotNull() & is_filled(F.col("ticker")))
+    return frame_quotes(frames, fields).where(F.col("close").isNotNull() & is_filled(F.col("ticker")))
 
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -143,9 +153,8 @@ def wide_to_long(wide: DataFrame) -> DataFrame:
 
 def revisions(frames: DataFrame) -> DataFrame:
     """Each quote whose close or volume differs from the vendor's previous one for that day."""
-    quotes = keep_last(
-        closed_quotes(frames), ["ticker", "date", "frame_id", "download_id"], ["place"], ["close", "volume"]
-    )
+    fields = ["close", "volume"]
+    quotes = keep_last(closed_quotes(frames, fields), ["ticker", "date", "frame_id", "download_id"], ["place"], fields)
 
     def previous(series: WindowSpec) -> dict[str, Column]:
         return {"old_close": F.lag("close").over(series), "old_volume": F.lag("volume").over(series)}

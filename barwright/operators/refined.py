@@ -9,7 +9,7 @@ from barwright.conventions import AVERAGE_SPAN, RANGE_SPAN, REFINED_SESSIONS
 from barwright.functions.dates import date_literal
 from barwright.functions.indicators import LOOKBACK, lagged_closes, standard_indicators
 from barwright.functions.numbers import round_half_up
-from barwright.operators.bars import bar_dates, by_date, daily_bars, newest_bars, newest_dates, usable_rows
+from barwright.operators.bars import bars_from, by_date, first_recent_date, newest_bars, usable_rows
 from barwright.operators.files import FileSelection
 from barwright.operators.skew import rolling
 from barwright.sources.schemas import BAR_VALUES, BIGINT, DATE, DOUBLE, STRING, schema_of
@@ -30,7 +30,7 @@ _ROW_ORDER = ("date", "row_id")
 
 def as_published(rows: DataFrame) -> DataFrame:
     """Give prices their short names and round them and the indicators. Nothing is rounded earlier."""
-    rounded = {name: round_half_up(F.col(name)) for name in (*SHORT_NAMES.values(), *INDICATORS)}
+    rounded = {name: round_half_up(name) for name in (*SHORT_NAMES.values(), *INDICATORS)}
     return rows.withColumnsRenamed(SHORT_NAMES).withColumns(rounded)
 
 
@@ -67,27 +67,22 @@ def indicators_from(bars: DataFrame, first: date) -> DataFrame:
     return with_indicators(needed.drop("_needed")).where(F.col("date") >= start)
 
 
-def first_recent_date(raw: DataFrame, sessions: int = REFINED_SESSIONS) -> date:
-    """The oldest of the newest ``sessions`` dates that have a bar; the end of time if none has."""
-    return min(newest_dates(bar_dates(raw), sessions), default=date.max)
-
-
-def refine_with_lookback(raw: DataFrame, sessions: int = REFINED_SESSIONS) -> DataFrame:
-    """Refine the bars of the newest sessions with warmed-up frames.
+def refine_with_lookback(raw: DataFrame, first: date) -> DataFrame:
+    """Refine the bars from ``first`` on with warmed-up frames.
 
     Unlike those of `refine_files`, a bar's values do not change as the sessions move on.
     """
-    recent = indicators_from(daily_bars(raw), first_recent_date(raw, sessions))
-    return as_published(recent).select(*REFINED_COLUMNS)
+    return as_published(indicators_from(bars_from(raw, first, LOOKBACK), first)).select(*REFINED_COLUMNS)
 
 
 def warmup_drift(raw: DataFrame, sessions: int = REFINED_SESSIONS) -> DataFrame:
     """The EMA and VWAP, with and without older bars, of the bars whose frames the cut shortens."""
     first = first_recent_date(raw, sessions)
-    bars = daily_bars(raw).withColumn("has_older", F.first("date").over(by_date()) < date_literal(first))
+    has_older = F.first("date").over(by_date()) < date_literal(first)
+    bars = bars_from(raw, first, LOOKBACK).withColumn("has_older", has_older).where("has_older")
     cut = standard_indicators(by_date())
     return (
-        indicators_from(bars.where("has_older"), first)
+        indicators_from(bars, first)
         .withColumn("place", F.row_number().over(by_date()))
         .where(F.col("place") < AVERAGE_SPAN)
         .select(
@@ -111,8 +106,9 @@ def close_lags(raw: DataFrame, span: int = AVERAGE_SPAN) -> DataFrame:
     return rolling(rows, ["ticker"], _ROW_ORDER, span - 1, lags, row_count=raw.count()).drop("close")
 
 
-def hilo_snapshot(bars: DataFrame) -> DataFrame:
-    """Each ticker's highest high and lowest low over its last ten bars."""
+def hilo_snapshot(raw: DataFrame) -> DataFrame:
+    """Each ticker's highest high and lowest low over its last ten bars, however old."""
+    bars = bars_from(raw, first_recent_date(raw, sessions=1), RANGE_SPAN)
     return (
         newest_bars(bars, RANGE_SPAN)
         .groupBy("ticker")
@@ -120,7 +116,8 @@ def hilo_snapshot(bars: DataFrame) -> DataFrame:
             F.count("*").cast("int").alias("sessions"),
             F.min("date").alias("first_date"),
             F.max("date").alias("last_date"),
-            round_half_up(F.max("high")).alias("max_10d"),
-            round_half_up(F.min("low")).alias("min_10d"),
+            F.max("high").alias("max_10d"),
+            F.min("low").alias("min_10d"),
         )
+        .withColumns({name: round_half_up(name) for name in ("max_10d", "min_10d")})
     )

@@ -2,13 +2,16 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.conventions import AVERAGE_SPAN
 from barwright.functions.indicators import last_rows, turnover
-from barwright.functions.numbers import correlation, varies
+from barwright.functions.numbers import clipped, correlation, varies
 from barwright.operators.bars import by_date, priced, traded, with_returns
+from barwright.sources.schemas import BIGINT, DOUBLE, STRING, schema_of
 
 SESSIONS_PER_YEAR = 252
 
@@ -19,6 +22,9 @@ MIN_PAIRS = 20
 # see the similarity module.
 MAX_MATRIX_TICKERS = 500
 
+_MOMENTS = ("sum_a", "sum_b", "sum_aa", "sum_ab", "sum_bb", "min_a", "max_a", "min_b", "max_b")
+_MOMENTS_SCHEMA = schema_of(ticker_a=STRING, ticker_b=STRING, days=BIGINT, **dict.fromkeys(_MOMENTS, DOUBLE))
+
 
 def rolling_volatility(bars: DataFrame, span: int = AVERAGE_SPAN) -> DataFrame:
     """Each bar's return, and the annualised standard deviation of the last ``span`` returns."""
@@ -77,23 +83,50 @@ def most_traded(bars: DataFrame, count: int) -> list[str]:
 def correlation_matrix(bars: DataFrame, count: int = 50) -> DataFrame:
     """The return correlations among the ``count`` most traded tickers, each over the dates both have.
 
-    The tickers are chosen first and pushed into the scan, so the pairing has ``count`` rows per
-    date to work on, however large the market.
+    The tickers are chosen first and pushed into the scan. Their returns are never paired as rows:
+    each year of them is one small matrix, whose products give that year's share of every cell.
     """
     if count > MAX_MATRIX_TICKERS:
         raise ValueError(f"A matrix has at most {MAX_MATRIX_TICKERS} tickers, not {count}")
-    # A first bar has no return. Without its date it meets all other first bars, which gives a cell
-    # even to two tickers that never traded on the same day.
-    returns = with_returns(bars.where(F.col("ticker").isin(most_traded(bars, count)))).select(
-        "ticker", F.when(F.col("day_return").isNotNull(), F.col("date")).alias("date"), "day_return"
-    )
-    a, b = returns.toDF("ticker_a", "date_a", "return_a"), returns.toDF("ticker_b", "date_b", "return_b")
-    days = F.count("date_a")
+    tickers = sorted(most_traded(bars, count))
+
+    def year_moments(returns: pd.DataFrame) -> pd.DataFrame:
+        return _cell_moments(returns.pivot(index="date", columns="ticker", values="day_return"), tickers)
+
+    def comoment(one: str, other: str) -> Column:
+        return F.sum(f"sum_{one}{other}") - F.try_divide(F.sum(f"sum_{one}") * F.sum(f"sum_{other}"), F.sum("days"))
+
+    # Centring changes no correlation, and keeps the sums of squares from cancelling out.
+    centred = F.col("day_return") - F.avg("day_return").over(Window.partitionBy("ticker"))
+    both_vary = (F.min("min_a") < F.max("max_a")) & (F.min("min_b") < F.max("max_b"))
+    pearson = F.try_divide(comoment("a", "b"), F.sqrt(F.abs(comoment("a", "a") * comoment("b", "b"))))
     return (
-        a.join(b, F.col("date_a").eqNullSafe(F.col("date_b")) & (F.col("ticker_a") < F.col("ticker_b")))
+        with_returns(bars.where(F.col("ticker").isin(tickers)))
+        .select(F.year("date").alias("year"), "date", "ticker", centred.alias("day_return"))
+        .groupBy("year")
+        .applyInPandas(year_moments, _MOMENTS_SCHEMA)
         .groupBy("ticker_a", "ticker_b")
         .agg(
-            days.alias("days"),
-            F.when(days >= MIN_PAIRS, correlation(F.col("return_a"), F.col("return_b"))).alias("correlation"),
+            F.sum("days").alias("days"),
+            F.when((F.sum("days") >= MIN_PAIRS) & both_vary, clipped(pearson, 1.0)).alias("correlation"),
         )
     )
+
+
+def _cell_moments(by_day: pd.DataFrame, tickers: list[str]) -> pd.DataFrame:
+    """Per cell of the matrix, the sums and extremes of both tickers' returns on the days that both have."""
+    returns = by_day.reindex(columns=tickers).to_numpy(dtype=float)
+    known = ~np.isnan(returns)
+    values, present = np.where(known, returns, 0.0), known.astype(float)
+    # Row a, column b: the returns of a on the days on which b has one.
+    sums, squares = values.T @ present, (values**2).T @ present
+    least = np.column_stack([np.fmin.reduce(returns[days], initial=np.inf) for days in known.T])
+    greatest = np.column_stack([np.fmax.reduce(returns[days], initial=-np.inf) for days in known.T])
+
+    a, b = np.triu_indices(len(tickers), 1)
+    cells = {"days": (present.T @ present)[a, b].astype(int), "sum_ab": (values.T @ values)[a, b]}
+    for side, own, other in (("a", a, b), ("b", b, a)):
+        cells[f"ticker_{side}"] = np.array(tickers, dtype=object)[own]
+        cells[f"sum_{side}"], cells[f"sum_{side}{side}"] = sums[own, other], squares[own, other]
+        cells[f"min_{side}"], cells[f"max_{side}"] = least[own, other], greatest[own, other]
+    return pd.DataFrame(cells)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.conventions import AVERAGE_SPAN, RANGE_SPAN
-from barwright.functions.indicators import ema_decay, rows_before, truncated_ema
-from barwright.operators.bars import by_date, daily_bars, priced
-from barwright.operators.refined import first_recent_date, indicators_from, with_indicators
+from barwright.functions.indicators import LOOKBACK, ema_decay, rows_before, truncated_ema
+from barwright.operators.bars import bars_from, by_date, first_recent_date, priced
+from barwright.operators.refined import indicators_from, with_indicators
 
 
 def recursive_ema(bars: DataFrame, span: int = AVERAGE_SPAN) -> DataFrame:
@@ -42,8 +42,8 @@ def recursive_ema(bars: DataFrame, span: int = AVERAGE_SPAN) -> DataFrame:
 
 def screen_latest(raw: DataFrame) -> DataFrame:
     """Where each close of the newest session stands against its EMA, its VWAP and its recent range."""
-    close, low = F.col("close"), F.col("min_10d")
-    return indicators_from(daily_bars(raw), first_recent_date(raw, sessions=1)).select(
+    newest, close, low = first_recent_date(raw, sessions=1), F.col("close"), F.col("min_10d")
+    return indicators_from(bars_from(raw, newest, LOOKBACK), newest).select(
         "ticker",
         "date",
         close.alias("cl"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barwright.functions.symbols import fits_folder_name, is_filled
 from barwright.operators.files import with_date
+from barwright.operators.skew import rolling
 
 # Rows that break these have no place in any series.
 PLACEMENT_RULES = ("bad_file_name", "no_ticker")
@@ -19,7 +20,7 @@ FOLDER_RULE = "unstorable_ticker"
 
 def with_reasons(raw: DataFrame, rules: Sequence[str] = ALL_RULES) -> DataFrame:
     """Add each row's ``date`` and its ``reasons``: the broken rules joined by commas, or empty text."""
-    rows = with_date(_with_is_last(raw) if "superseded" in rules else raw)
+    rows = with_date(_with_later_row(raw) if "superseded" in rules else raw)
     broken = _breaches()
     reasons = F.concat_ws(",", *(F.when(broken[rule], rule) for rule in rules))
     return rows.select(*raw.columns, "date", reasons.alias("reasons"))
@@ -32,7 +33,7 @@ def _breaches() -> dict[str, Column]:
     return {
         "bad_file_name": F.col("date").isNull(),
         "no_ticker": ~has_ticker,
-        "superseded": has_ticker & F.col("_is_last").isNull(),
+        "superseded": has_ticker & F.col("_later_row").isNotNull(),
         "null_price": open_.isNull() | high.isNull() | low.isNull() | close.isNull(),
         "non_positive_price": F.least(*prices) <= 0,
         "bad_range": (F.greatest(open_, close, low) > high) | (F.least(open_, close) < low),
@@ -41,11 +42,9 @@ def _breaches() -> dict[str, Column]:
     }
 
 
-def _with_is_last(raw: DataFrame) -> DataFrame:
-    """Mark the last row of each file and ticker.
-
-    The winners are joined back by ``row_id``, which is unique, so even a ticker that fills a whole
-    file is spread evenly. A window would give it to one task.
-    """
-    winners = raw.groupBy("file_name", "ticker").agg(F.max("row_id").alias("row_id"))
-    return raw.join(winners.select("row_id", F.lit(True).alias("_is_last")), "row_id", "left")
+def _with_later_row(raw: DataFrame) -> DataFrame:
+    """Add the id of the next row of the same file and ticker, which may fill that file alone."""
+    newest_first = raw.withColumn("_age", F.bitwise_not("row_id"))
+    return rolling(
+        newest_first, ["file_name", "ticker"], ["_age"], 1, lambda rows: {"_later_row": F.lag("row_id").over(rows)}
+    )

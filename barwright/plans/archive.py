@@ -14,7 +14,7 @@ from barwright.operators.files import file_census, named_between
 from barwright.operators.history import with_month
 from barwright.operators.market import active_tickers, activity_sketches
 from barwright.sinks.partitioned import PartitionedTable
-from barwright.sources.landing import RawInput, read_raw
+from barwright.sources.raw import RawInput, read_raw
 from barwright.sources.schemas import BIGINT, BINARY, DATE, INT, LANDED_COLUMNS, schema_of
 from barwright.sources.tables import table_path
 from barwright.workspace import new_folder

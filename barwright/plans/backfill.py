@@ -18,7 +18,7 @@ from barwright.operators.validation import PLACEMENT_RULES
 from barwright.plans.validation import quarantine
 from barwright.sinks.lease import lease
 from barwright.sinks.versioned import VersionedTable
-from barwright.sources.landing import RawInput, read_raw
+from barwright.sources.raw import RawInput, read_raw
 from barwright.sources.schemas import BIGINT, DATE, LANDED_COLUMNS, schema_of
 from barwright.sources.tables import table_path
 from barwright.workspace import new_folder

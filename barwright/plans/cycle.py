@@ -12,7 +12,7 @@ from barwright.operators.refined import REFINED_SCHEMA
 from barwright.plans.gate import GateOutcome, refresh_if_fresh
 from barwright.plans.ingest import IngestReport, ingest_day
 from barwright.plans.refresh import Layout, attach_refined, ticker_history
-from barwright.sources.landing import read_landing
+from barwright.sources.landing import Landed, open_landing
 from barwright.sources.tables import read_table_if_present
 from barwright.workspace import new_folder
 
@@ -43,8 +43,8 @@ def run_day(
     """
     landing, refined = join(folder, "raw"), join(folder, "refined")
     ingest = ingest_day(spark, data_dir, landing, today, fallback_days)
-    raw = read_table_if_present(spark, data_dir, "raw_bars").unionByName(read_landing(spark, landing))
-    gate = refresh_if_fresh(raw, refined, today, table, layout)
+    landed = Landed.from_rows(read_table_if_present(spark, data_dir, "raw_bars")).union(open_landing(spark, landing))
+    gate = refresh_if_fresh(landed, refined, today, table, layout)
     return CycleReport(ingest, gate, is_served=gate.refresh is not None or attach_refined(spark, refined, table))
 
 

@@ -17,15 +17,12 @@ log = logging.getLogger(__name__)
 _NAMES_IN_LOG = 20
 
 
-def report_audit(audit: DataFrame, folder: str) -> dict[str, int]:
-    """Store an audit in full, log a digest of it and return the number of tickers per status."""
-    table = VersionedTable(audit.sparkSession, folder, audit.schema)
-    path = table.publish(audit)
-    stored = table.read()
-    counts = dict.fromkeys(STATUSES, 0) | dict(stored.groupBy("status").count().collect())
-    log.info("%d of %d requested tickers returned data; all are listed in %s", counts["ok"], sum(counts.values()), path)
+def log_audit(audit: DataFrame) -> dict[str, int]:
+    """Log a digest of an audit, and return the number of tickers per status."""
+    counts = dict.fromkeys(STATUSES, 0) | dict(audit.groupBy("status").count().collect())
+    log.info("%d of %d requested tickers returned data", counts["ok"], sum(counts.values()))
 
-    troubled = stored.where(F.col("status") != "ok").select("status", "ticker").distinct()
+    troubled = audit.where(F.col("status") != "ok").select("status", "ticker").distinct()
     place = F.row_number().over(Window.partitionBy("status").orderBy("ticker"))
     first_names = troubled.withColumn("place", place).where(F.col("place") <= _NAMES_IN_LOG)
     for status, names in first_names.groupBy("status").agg(F.sort_array(F.collect_list("ticker"))).collect():
@@ -33,10 +30,17 @@ def report_audit(audit: DataFrame, folder: str) -> dict[str, int]:
     return counts
 
 
+def store_audit(audit: DataFrame, folder: str) -> DataFrame:
+    """Publish an audit in full, since a log has room for few names, and return the stored rows."""
+    table = VersionedTable(audit.sparkSession, folder, audit.schema)
+    log.info("The status of every requested ticker is in %s", table.publish(audit))
+    return table.read()
+
+
 def download_long_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit every download, and return the bars of the requested tickers that came back with data."""
     inputs = read_tables(spark, data_dir, "downloads", "quote_frames", "single_quotes")
-    report_audit(audit_downloads(*inputs), new_folder(spark, "audit"))
+    log_audit(store_audit(audit_downloads(*inputs), new_folder(spark, "audit")))
     return quotes.download_bars(*inputs)
 
 

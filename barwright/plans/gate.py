@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from barwright.conventions import REFINED_TABLE
 from barwright.defaults import REFRESH_FIRINGS
-from barwright.functions.dates import file_name, naive_utc, previous_business_day, utc_moment
+from barwright.functions.dates import file_name, naive_utc, previous_business_day
 from barwright.functions.numbers import round_half_up
 from barwright.operators.bars import usable_rows
 from barwright.plans.refresh import Layout, RefreshReport, refined_table, refresh_refined
 from barwright.sinks.lease import AlreadyRunningError
-from barwright.sources.landing import RawInput, read_raw
+from barwright.sources.landing import Landed
+from barwright.sources.raw import RawInput, open_raw
 from barwright.sources.tables import table_path
 from barwright.workspace import evaluate, new_folder
 
@@ -35,18 +36,18 @@ class GateOutcome:
 
 
 def refresh_if_fresh(
-    raw: DataFrame, folder: str, today: date, table: str = REFINED_TABLE, layout: Layout = Layout.BY_TICKER
+    landed: Landed, folder: str, today: date, table: str = REFINED_TABLE, layout: Layout = Layout.BY_TICKER
 ) -> GateOutcome:
-    """Refresh, unless the business day before ``today`` is not in ``raw`` or a refresh is active.
+    """Refresh, unless the business day before ``today`` has not landed or a refresh is active.
 
     A skip is a normal outcome: it writes nothing and leaves the table as it is.
     """
-    spark = raw.sparkSession
+    spark = landed.rows.sparkSession
     expected = evaluate(spark, {"name": file_name(previous_business_day(F.lit(today)))}).name
-    if raw.where(F.col("file_name") == expected).isEmpty():
+    if landed.arrivals.where(F.col("file_name") == expected).isEmpty():
         return _skipped(f"{expected} has not landed")
     try:
-        return GateOutcome("started", refresh=refresh_refined(spark, raw, folder, table, layout=layout))
+        return GateOutcome("started", refresh=refresh_refined(spark, landed, folder, table, layout=layout))
     except AlreadyRunningError:
         return _skipped("a refresh is already running")
 
@@ -60,8 +61,7 @@ def run_scheduled_refresh(
     layout: Layout = Layout.BY_TICKER,
 ) -> GateOutcome:
     """One firing of the schedule. It sees only the rows that had landed by ``fired_at``, in UTC."""
-    seen = _landed_by(read_raw(spark, raw), fired_at)
-    return refresh_if_fresh(seen, folder, naive_utc(fired_at).date(), table, layout)
+    return refresh_if_fresh(open_raw(spark, raw).until(fired_at), folder, naive_utc(fired_at).date(), table, layout)
 
 
 def gated_refresh(spark: SparkSession, data_dir: str, firings: Sequence[datetime] = REFRESH_FIRINGS) -> DataFrame:
@@ -70,13 +70,13 @@ def gated_refresh(spark: SparkSession, data_dir: str, firings: Sequence[datetime
     Past states must not reach the table that analysts query, so the replay registers its own. That
     is only ever read whole, and so has no folder per ticker.
     """
-    raw, folder = read_raw(spark, table_path(data_dir, "raw_bars")), new_folder(spark, "refined")
+    landed, folder = open_raw(spark, table_path(data_dir, "raw_bars")), new_folder(spark, "refined")
     table, states = refined_table(spark, folder), []
-    contents = _describe(table.read(), raw)
+    contents = _describe(table.read(), landed.rows)
     for fired_at in firings:
-        outcome = run_scheduled_refresh(spark, raw, folder, fired_at, REPLAY_TABLE, Layout.SORTED)
+        outcome = run_scheduled_refresh(spark, landed, folder, fired_at, REPLAY_TABLE, Layout.SORTED)
         if outcome.refresh:
-            source = _landed_by(raw, fired_at).where(outcome.refresh.selection.is_selected())
+            source = landed.until(fired_at).rows.where(outcome.refresh.selection.is_selected())
             contents = _describe(table.read(), source)
         firing = {"fired_on": F.lit(naive_utc(fired_at).date()), "decision": F.lit(outcome.decision)}
         states.append(contents.withColumns(firing))
@@ -93,12 +93,8 @@ def _describe(refined: DataFrame, source: DataFrame) -> DataFrame:
     extent = refined.groupBy("ticker").agg(
         F.count("*").alias("row_count"), F.min("date").alias("first_date"), F.max("date").alias("last_date")
     )
-    last_close = round_half_up(F.max_by("close", F.struct("date", "row_id")))
-    return extent.join(usable_rows(source).groupBy("ticker").agg(last_close.alias("last_cl")), "ticker")
-
-
-def _landed_by(raw: DataFrame, moment: datetime) -> DataFrame:
-    return raw.where(F.col("landed_at") <= utc_moment(moment))
+    last_closes = usable_rows(source).groupBy("ticker").agg(F.max_by("close", F.struct("date", "row_id")).alias("cl"))
+    return extent.join(last_closes, "ticker").withColumn("last_cl", round_half_up("cl"))
 
 
 def _skipped(reason: str) -> GateOutcome:

@@ -15,13 +15,14 @@ from barwright.functions.dates import date_literal, fetch_window
 from barwright.operators.audit import audit_tickers
 from barwright.operators.bars import newest_dates
 from barwright.operators.crawls import ticker_lists
-from barwright.operators.files import dated_rows, landed_dates
+from barwright.operators.files import dated_rows, landed_dates, within_dates_of
 from barwright.operators.history import gap_fillers
 from barwright.operators.quotes import closed_quotes, frame_quotes, newest_quotes
 from barwright.operators.skew import salted_join
-from barwright.plans.downloads import report_audit
+from barwright.plans.downloads import log_audit, store_audit
 from barwright.sinks.landing import land_by_date, landing_table
-from barwright.sources.landing import DAY_FILE_PATTERN, RawInput, read_raw
+from barwright.sources.landing import DAY_FILE_PATTERN, open_landing
+from barwright.sources.raw import RawInput, open_raw
 from barwright.sources.tables import read_table, read_table_if_present, read_tables, table_path
 from barwright.workspace import checkpoint, evaluate, new_folder
 
@@ -29,6 +30,8 @@ log = logging.getLogger(__name__)
 
 # Holds an empty file per completed ingestion, named after its last date.
 _COMPLETED = "_completed"
+# Holds the status of every ticker that an ingestion asked for.
+_AUDIT = "_audit"
 
 
 @dataclass(frozen=True)
@@ -68,16 +71,18 @@ def ingest_day(
         return IngestReport("no_tickers", plan)
 
     quotes = frame_quotes(frames.where(F.col("quoted_at").cast("date").between(plan.start_date, plan.end_date)))
-    audit = report_audit(audit_tickers(tickers, quotes), new_folder(spark, "audit"))
-    if not audit["ok"]:
+    audit = checkpoint(audit_tickers(tickers, quotes))
+    statuses = log_audit(audit)
+    if not statuses["ok"]:
         log.error("No listed ticker has a close from %s to %s", plan.start_date, plan.end_date)
-        return IngestReport("no_quotes", plan, audit)
+        return IngestReport("no_quotes", plan, statuses)
 
+    store_audit(audit, join(folder, _AUDIT))
     bars = salted_join(tickers, newest_quotes(quotes.dropna(subset="close")), ["ticker"], ["base_url", "position"])
     landing = land_by_date(checkpoint(bars), folder)
     landing.raise_on_failure()
     Folder(spark, join(folder, _COMPLETED)).write_text(max(landing.written).isoformat())
-    return IngestReport("landed", plan, audit, landing.written)
+    return IngestReport("landed", plan, statuses, landing.written)
 
 
 def fill_gaps(spark: SparkSession, raw: RawInput, frames: DataFrame, folder: str) -> DataFrame:
@@ -86,13 +91,12 @@ def fill_gaps(spark: SparkSession, raw: RawInput, frames: DataFrame, folder: str
     The daily ingestion only looks forward, so it never retries a lost day or ticker. This job only
     appends files, and what it has added blocks the same quotes next time. Returns the added rows.
     """
-    table = landing_table(spark, folder)
-    landed = dated_rows(read_raw(spark, raw)).select("ticker", "date")
-    fillers = checkpoint(
-        gap_fillers(newest_quotes(closed_quotes(frames)), landed.union(table.read().select("ticker", "date")))
-    )
+    landed = open_raw(spark, raw).union(open_landing(spark, folder))
+    on_quoted_dates = dated_rows(within_dates_of(landed.rows, frames, F.col("quoted_at").cast("date")))
+    quotes = newest_quotes(closed_quotes(frames))
+    fillers = checkpoint(gap_fillers(quotes, on_quoted_dates, landed_dates(landed.arrivals)))
     if not fillers.isEmpty():
-        table.append(fillers)
+        landing_table(spark, folder).append(fillers)
     return fillers
 
 

@@ -11,7 +11,7 @@ from barwright.operators.bars import daily_bars
 from barwright.operators.history import BAR_KEY, effective_changes, months_in_reach, recomputed_bars, with_month
 from barwright.operators.refined import INDICATORS, REFINED_COLUMNS, as_published, with_indicators
 from barwright.sinks.partitioned import PartitionedTable
-from barwright.sources.landing import RawInput, read_raw
+from barwright.sources.raw import RawInput, read_raw
 from barwright.sources.schemas import BIGINT, DATE, LANDED_COLUMNS, schema_of
 from barwright.sources.tables import table_path
 from barwright.workspace import checkpoint, new_folder

@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from datetime import date
 from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,8 @@ from barwright.conventions import REFINED_SESSIONS, REFINED_TABLE
 from barwright.defaults import BENCHMARK
 from barwright.filesystem import Folder
 from barwright.functions.symbols import fits_folder_name
-from barwright.operators.files import FileSelection, select_files
+from barwright.operators.bars import first_recent_date
+from barwright.operators.files import FileSelection, named_between, select_files
 from barwright.operators.refined import REFINED_COLUMNS, REFINED_SCHEMA, refine_files, refine_with_lookback
 from barwright.operators.validation import BAR_RULES, FOLDER_RULE, PLACEMENT_RULES
 from barwright.plans.validation import quarantine
@@ -19,7 +21,7 @@ from barwright.session import task_count
 from barwright.sinks.catalog import is_registered, register_table
 from barwright.sinks.lease import lease
 from barwright.sinks.versioned import VersionedTable
-from barwright.sources.landing import RawInput, read_raw
+from barwright.sources.raw import RawInput, open_raw
 from barwright.sources.tables import table_path
 from barwright.workspace import new_folder
 
@@ -80,13 +82,14 @@ def refresh_refined(
     """Rebuild the refined table from the newest day files and register it as ``table``.
 
     The new version replaces all earlier output, so tickers that have left those files vanish.
+    Their unusable rows, and all rows of stray files, are quarantined.
     Raises `AlreadyRunningError` while another refresh of ``folder`` is active.
     """
     with lease(spark, folder):
-        rows = read_raw(spark, raw)
-        selection = select_files(rows, sessions)
+        landed = open_raw(spark, raw)
+        selection = select_files(landed.arrivals, sessions)
         log.info("Found %d raw files, selected %d", selection.files_found, len(selection.dates))
-        path = publish_refined(rows, selection, folder, layout)
+        path = publish_refined(landed.rows, selection, folder, layout)
         register_table(spark, table, path, REFINED_SCHEMA, layout.partition_by)
     return RefreshReport(selection, path)
 
@@ -100,9 +103,11 @@ def refresh_with_lookback(
     change gives them the new one.
     """
     with lease(spark, folder):
-        rows = read_raw(spark, raw)
-        quarantine(rows, BAR_RULES, folder)
-        path = refined_table(spark, folder, Layout.SORTED).publish(refine_with_lookback(rows, sessions))
+        landed = open_raw(spark, raw)
+        first = first_recent_date(landed.rows, sessions)
+        is_covered = named_between(first, date.max) | select_files(landed.arrivals).is_stray()
+        quarantine(landed.rows.where(is_covered), BAR_RULES, folder)
+        path = refined_table(spark, folder, Layout.SORTED).publish(refine_with_lookback(landed.rows, first))
         register_table(spark, table, path, REFINED_SCHEMA)
     return path
 

@@ -7,7 +7,7 @@ from barwright.operators.bars import daily_bars
 from barwright.operators.history import upserted_quotes, with_month
 from barwright.operators.quotes import closed_quotes, newest_quotes
 from barwright.sinks.partitioned import PartitionedTable
-from barwright.sources.landing import RawInput, read_raw
+from barwright.sources.raw import RawInput, read_raw
 from barwright.sources.schemas import DATE, LANDED_COLUMNS, STRING, schema_of
 from barwright.sources.tables import read_table, table_path
 from barwright.workspace import new_folder

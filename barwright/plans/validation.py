@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from barwright.filesystem import join
 from barwright.operators.validation import with_reasons
 from barwright.sinks.versioned import VersionedTable
-from barwright.sources.landing import RawInput, read_raw
+from barwright.sources.raw import RawInput, read_raw
 from barwright.sources.schemas import DATE, STRING, TABLES, schema_of
 from barwright.sources.tables import table_path
 from barwright.workspace import new_folder

@@ -17,7 +17,7 @@ def refined_rows(spark: SparkSession, data_dir: str, sessions: int = REFINED_SES
 
 def hilo_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's highest high and lowest low over its last ten sessions."""
-    return refined.hilo_snapshot(daily_bars(read_table(spark, data_dir, "raw_bars")))
+    return refined.hilo_snapshot(read_table(spark, data_dir, "raw_bars"))
 
 
 def close_lags(spark: SparkSession, data_dir: str) -> DataFrame:

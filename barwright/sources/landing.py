@@ -12,7 +12,11 @@ import logging
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
+from datetime import datetime
 from functools import reduce
+from string import punctuation
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -23,37 +27,51 @@ from pyspark.sql.types import DataType
 
 from barwright.conventions import DAY_FILE_PREFIX, DAY_FILE_SUFFIX
 from barwright.filesystem import Folder, escape_glob, no_rows, read_parquet
-from barwright.functions.dates import file_date
+from barwright.functions.dates import file_date, utc_moment
 from barwright.functions.numbers import nan_to_null, whole_shares
 from barwright.session import limit_listing_tasks
 from barwright.sources.schemas import BIGINT, DOUBLE, LANDED_COLUMNS, RAW_COLUMNS, TABLES, require_columns, schema_of
-from barwright.sources.tables import read_checked
+from barwright.workspace import MAX_BROADCAST_ROWS
 
 log = logging.getLogger(__name__)
 
 DAY_FILE_PATTERN = f"{DAY_FILE_PREFIX}*{DAY_FILE_SUFFIX}"
 _BY_NAME, _BY_DATE = "file_name=", "date="
 
-# Files have no row ids, so one is made of the file's place in the folder and the row's place in
-# the file. They start high, so that landed files count as later than the rows of a raw table.
-_FIRST_ROW_ID = 2**62
-_ROW_IDS_PER_FILE = 2**36
+_FOOTER_SCHEMA = pa.schema({"columns": pa.list_(pa.string()), "fractional_volume": pa.bool_(), "records": pa.int64()})
 
-# What jobs take as raw input: the path of a landing folder or of a raw table, or the rows themselves.
-RawInput = str | DataFrame
 
+@dataclass(frozen=True)
+class Landed:
+    """Raw ``rows``, and their ``arrivals``: how many ``records`` of each ``file_name`` were ``landed_at`` when.
 
-def read_raw(spark: SparkSession, raw: RawInput) -> DataFrame:
-    """Raw rows in their declared schema, refusing an input that lacks one of its columns."""
-    if isinstance(raw, DataFrame):
-        require_columns(raw.columns, RAW_COLUMNS, "The raw input")
-        return raw.select(*RAW_COLUMNS)
-    if Folder(spark, raw).holds(f"{{{DAY_FILE_PATTERN},{_BY_NAME}*,{_BY_DATE}*}}"):
-        return read_landing(spark, raw)
-    return read_checked(spark, raw, "raw_bars")
+    A folder's arrivals come from its listing, so a job can choose its files without reading a row.
+    """
+
+    rows: DataFrame
+    arrivals: DataFrame
+
+    @classmethod
+    def from_rows(cls, rows: DataFrame) -> "Landed":
+        """Raw rows that have no listing, so that each is an arrival of its own."""
+        return cls(rows, rows.select("file_name", "landed_at", F.lit(1).cast("bigint").alias("records")))
+
+    def until(self, moment: datetime) -> "Landed":
+        """What had landed by a moment, which is in UTC unless it names a zone."""
+        is_in = F.col("landed_at") <= utc_moment(moment)
+        return Landed(self.rows.where(is_in), self.arrivals.where(is_in))
+
+    def union(self, other: "Landed") -> "Landed":
+        """What has landed in either place."""
+        return Landed(self.rows.unionByName(other.rows), self.arrivals.unionByName(other.arrivals))
+
+
+def is_landing_folder(folder: Folder) -> bool:
+    """Whether a folder holds day files in any of their forms, or no data yet."""
+    return folder.holds(f"{{{DAY_FILE_PATTERN},{_BY_NAME}*,{_BY_DATE}*}}") or folder.is_bare()
 
 
-def read_landing(spark: SparkSession, folder: str) -> DataFrame:
+def open_landing(spark: SparkSession, folder: str) -> Landed:
     """The rows of every landed file whose name ends in ``.parquet``, in the schema of ``raw_bars``.
 
     Producers store volume as a double whenever a file has a gap in it, and one Parquet scan cannot
@@ -65,22 +83,34 @@ def read_landing(spark: SparkSession, folder: str) -> DataFrame:
     entry = F.substring_index("_metadata.file_path", "/", root.uri().rstrip("/").count("/") + 2)
     files = _checked_files(spark, folder, entry) if root.exists() else []
     if not files:
-        return no_rows(spark, TABLES["raw_bars"])
-
-    index = {
-        "uri": [file.uri for file in files],
-        "listed_name": [file.file_name for file in files],
-        "first_id": [_FIRST_ROW_ID + place * _ROW_IDS_PER_FILE for place in range(len(files))],
-    }
-    listed, paths, scans = spark.createDataFrame(pa.table(index)), defaultdict(list), []
+        return Landed.from_rows(no_rows(spark, TABLES["raw_bars"]))
+
+    columns = {name: [file[name] for file in files] for name in ("uri", "file_name", "landed_at", "records")}
+    listing = spark.createDataFrame(pa.table({**columns, "first_id": list(_first_row_ids(files))}))
+    lookup = F.broadcast(listing) if len(files) <= MAX_BROADCAST_ROWS else listing
+
+    paths, scans = defaultdict(list), []
     for file in files:
         paths[file.dated, DOUBLE if file.fractional_volume else BIGINT].append(file.path)
     for (dated, volume_type), alike in paths.items():
+        rows = _scan(spark, alike, volume_type, entry).join(lookup, "uri")
         # A name taken from the scan's own metadata lets a filter on it leave other files unopened.
-        name = _day_file_name(F.col("entry")) if dated else F.col("listed_name")
-        rows = _scan(spark, alike, volume_type, entry).join(listed, "uri")
+        name = _day_file_name(F.col("entry")) if dated else F.col("file_name")
         scans.append(rows.withColumns({"file_name": name, "row_id": F.col("first_id") + F.col("row_index")}))
-    return reduce(DataFrame.unionByName, scans).select(*RAW_COLUMNS)
+    rows = reduce(DataFrame.unionByName, scans).select(*RAW_COLUMNS)
+    return Landed(rows, listing.select("file_name", "landed_at", "records"))
+
+
+def _first_row_ids(files: list[Row]) -> Iterator[int]:
+    """Files have no row ids, so their rows are numbered on from their time of change in nanoseconds.
+
+    A file that is landed again thereby counts as later than the one it replaced.
+    """
+    next_free = 0
+    for file in files:
+        first = max(next_free, file.micros * 1000)
+        yield first
+        next_free = first + file.records
 
 
 def _scan(spark: SparkSession, paths: list[str], volume_type: DataType, entry: Column) -> DataFrame:
@@ -88,7 +118,6 @@ def _scan(spark: SparkSession, paths: list[str], volume_type: DataType, entry: C
         entry.alias("entry"),
         F.col("_metadata.file_path").alias("uri"),
         "_metadata.row_index",
-        F.convert_timezone(None, F.lit("UTC"), "_metadata.file_modification_time").alias("landed_at"),
         "ticker",
         *(nan_to_null(F.col(price)).alias(price) for price in ("high", "low", "open", "close")),
         whole_shares(F.col("vol")).alias("vol"),
@@ -98,6 +127,7 @@ def _scan(spark: SparkSession, paths: list[str], volume_type: DataType, entry: C
 def _checked_files(spark: SparkSession, folder: str, entry: Column) -> list[Row]:
     """One row per readable file, oldest first: as much as Spark's own file index holds."""
     limit_listing_tasks(spark)
+    micros = F.unix_micros("modificationTime")
     listing = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", True)
@@ -105,17 +135,18 @@ def _checked_files(spark: SparkSession, folder: str, entry: Column) -> list[Row]
         .select(
             "path",
             F.col("_metadata.file_path").alias("uri"),
-            F.unix_micros("modificationTime").alias("age"),
+            micros.alias("micros"),
+            F.timestamp_add("MICROSECOND", micros, utc_moment(datetime(1970, 1, 1))).alias("landed_at"),
             _landed_name(entry).alias("file_name"),
         )
         .where(F.col("file_name").endswith(DAY_FILE_SUFFIX))
         .withColumn("dated", file_date(F.col("file_name")).isNotNull())
     )
     inspected = listing.mapInArrow(
-        _with_footers, f"{listing.schema.toDDL()}, columns array<string>, fractional_volume boolean"
+        _with_footers, f"{listing.schema.toDDL()}, columns array<string>, fractional_volume boolean, records bigint"
     )
     files = []
-    for file in sorted(inspected.collect(), key=lambda file: (file.age, file.path)):
+    for file in sorted(inspected.collect(), key=lambda file: (file.micros, file.path)):
         if file.dated:
             require_columns(file.columns, LANDED_COLUMNS, file.path)
         if set(LANDED_COLUMNS) <= set(file.columns):
@@ -148,16 +179,18 @@ def _unescaped(text: Column) -> Column:
 
 def _with_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        footers = [_column_types(uri) for uri in batch["uri"].to_pylist()]
-        columns = pa.array([list(types) for types in footers], pa.list_(pa.string()))
-        fractional = pa.array([pa.types.is_floating(types.get("vol", pa.null())) for types in footers], pa.bool_())
-        yield batch.append_column("columns", columns).append_column("fractional_volume", fractional)
+        footers = pa.RecordBatch.from_pylist([_footer(uri) for uri in batch["uri"].to_pylist()], _FOOTER_SCHEMA)
+        yield pa.record_batch([*batch.columns, *footers.columns], names=[*batch.schema.names, *footers.schema.names])
 
 
-def _column_types(uri: str) -> dict[str, pa.DataType]:
-    """A file's columns, from its footer alone. A file that is not Parquet has none."""
-    filesystem, path = pyarrow.fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+def _footer(uri: str) -> dict:
+    """What a file's footer says about it. A file that is not Parquet has no columns."""
+    # Hadoop has its own names for S3, and leaves letters beyond ASCII unescaped.
+    filesystem, path = pyarrow.fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", uri), safe=punctuation))
     try:
-        return {field.name.lower(): field.type for field in pq.read_schema(path, filesystem=filesystem)}
+        metadata = pq.read_metadata(path, filesystem=filesystem)
     except pa.ArrowInvalid:
-        return {}
+        return {"columns": []}
+    types = {field.name.lower(): field.type for field in metadata.schema.to_arrow_schema()}
+    is_fractional = pa.types.is_floating(types.get("vol", pa.null()))
+    return {"columns": list(types), "fractional_volume": is_fractional, "records": metadata.num_rows}

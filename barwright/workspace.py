@@ -6,11 +6,15 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from barwright.filesystem import join
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The most tickers or file names that are ever broadcast. Callers check, and have another way beyond it.
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a session on one machine may leave it unset."""
@@ -46,6 +50,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame | None:
+    """``rows``, computed once and marked for broadcast; None if they exceed `MAX_BROADCAST_ROWS`."""
+    table = rows.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    return F.broadcast(rows.sparkSession.createDataFrame(table)) if len(table) <= MAX_BROADCAST_ROWS else None
+
+
 def evaluate(spark: SparkSession, columns: Mapping[str, Column]) -> Row:
     """The values of constant expressions, so that a job can share a rule with the operators."""
     return spark.sql("VALUES (0)").select(*(value.alias(name) for name, value in columns.items())).first()
