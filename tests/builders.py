@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from barwright.operators.bars import daily_bars
 from barwright.sources.schemas import TABLES
 
 FRIDAY = date(2025, 2, 28)
@@ -81,6 +82,10 @@ def raw_of(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
     return table_of(spark, "raw_bars", rows)
 
 
+def bars_of(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
+    return daily_bars(raw_of(spark, rows))
+
+
 def write_table(data_dir: Path, name: str, rows: Iterable[dict]) -> str:
     """Add a file with these rows to a table of a data folder, and return the table's path."""
     folder = data_dir / f"{name}.parquet"

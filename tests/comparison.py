@@ -1,5 +1,6 @@
 """Holding Spark results against DuckDB statements and against each other."""
 
+from collections.abc import Sequence
 from pathlib import Path
 
 import duckdb
@@ -36,6 +37,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         )
 
 
+def assert_close(actual: Sequence[float | None], expected: Sequence[float | None], tolerance: float) -> None:
+    """Nulls in the same places, and the other numbers within a relative tolerance."""
+    assert [number is None for number in actual] == [number is None for number in expected]
+    np.testing.assert_allclose(np.array(actual, dtype=float), np.array(expected, dtype=float), rtol=tolerance)
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """The rows as sorted tuples, or as plain values if there is one column. Nulls come first."""
     found = sorted(map(tuple, rows.select(*columns).collect()), key=lambda row: [(v is not None, v) for v in row])

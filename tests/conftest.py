@@ -1,6 +1,7 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+import uuid
 from pathlib import Path
 
 import pytest
@@ -42,6 +43,18 @@ def tiny_slices(spark):
     spark.conf.unset(MIN_SLICE_ROWS_SETTING)
 
 
+@pytest.fixture
+def folder(tmp_path) -> str:
+    """An output folder that does not exist yet."""
+    return str(tmp_path / "out")
+
+
+@pytest.fixture
+def table_name() -> str:
+    """A table in a database that does not exist yet."""
+    return f"db_{uuid.uuid4().hex}.refined"
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

@@ -3,6 +3,8 @@
 import re
 from datetime import UTC, date, datetime, timedelta, timezone
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,4 +96,15 @@ def test_volumes_are_truncated_and_never_fail(spark):
 
 
 def test_ties_are_rounded_away_from_zero(spark):
-    assert applied(spark, numbers.round_half_up, "double", [1.00005, -1.00005, 1.000049]) == [1.0001, -1.0001, 1.0]
+    found = applied(spark, lambda _: numbers.round_half_up("value"), "double", [1.00005, -1.00005, 1.000049])
+    assert found == [1.0001, -1.0001, 1.0]
+
+
+def test_rounding_equals_that_of_spark_to_the_last_bit(spark):
+    random = np.random.default_rng(9)
+    anywhere = random.choice([-1, 1], 50_000) * 10 ** random.uniform(-7, 16, 50_000)
+    ties = (np.floor(anywhere * 1e4) + 0.5) / 1e4
+    special = [0.0, -0.0, -1e-9, np.nan, np.inf, 1.7e308]
+    inputs = np.concatenate([anywhere, ties, np.nextafter(ties, 0), ties.astype("float32"), ties + 1.1e-7, special])
+    rows = spark.createDataFrame(pa.table({"value": inputs}))
+    assert rows.where(numbers.round_half_up("value").cast("string") != F.round("value", 4).cast("string")).isEmpty()

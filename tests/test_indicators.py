@@ -5,13 +5,14 @@ from random import Random
 
 import pytest
 
+from barwright import workspace
 from barwright.operators import files
-from barwright.operators.bars import daily_bars, usable_rows
+from barwright.operators.bars import bars_from, daily_bars, usable_rows
 from barwright.operators.refined import INDICATORS, refine_files, refine_rows, refine_with_lookback
 from barwright.operators.signals import recursive_ema
 from barwright.operators.spans import indicator_spans
 from tests.builders import FRIDAY, raw_of, raw_row, series, weekdays
-from tests.comparison import assert_same_rows, values
+from tests.comparison import assert_close, assert_same_rows, values
 
 
 def refined(spark, rows):
@@ -68,13 +69,21 @@ def test_strays_are_found_even_when_too_many_to_name(spark, monkeypatch):
     assert values(raw.where(selection.is_stray()), "file_name") == list("abcde")
 
 
-def test_lookback_reaches_as_far_as_a_rare_ticker_needs(spark):
+def test_only_irregular_tickers_bring_their_whole_history(spark):
+    rows = series("DAILY", range(1, 501)) + series("RARE", range(1, 501))[::-2]
+    counts = bars_from(raw_of(spark, rows), FRIDAY, lookback=19).groupBy("ticker").count()
+    assert values(counts, "ticker", "count") == [("DAILY", 29), ("RARE", 250)]
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_lookback_reaches_as_far_as_a_rare_ticker_needs(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_ROWS", broadcast_rows)
     daily = series("DAILY", range(1, 501))
     rare = series("RARE", range(1, 501))[::-17]
     paused = series("PAUSED", range(1, 501))
     rows = daily + rare + paused[:30] + paused[-2:] + series("NEW", [5, 6]) + series("GONE", range(1, 501))[:9]
     whole_history = refined(spark, rows).drop("row_id").where(f"date >= '{weekdays(5)[0]}'")
-    assert_same_rows(refine_with_lookback(raw_of(spark, rows), sessions=5), whole_history)
+    assert_same_rows(refine_with_lookback(raw_of(spark, rows), weekdays(5)[0]), whole_history)
 
 
 def test_spans_of_any_length_equal_a_plain_loop(spark):
@@ -91,16 +100,14 @@ def test_spans_of_any_length_equal_a_plain_loop(spark):
         closes = [(bar["close"], decay**age) for age, bar in enumerate(frame) if bar["close"]]
         turnovers = [bar["close"] * bar["vol"] for bar in frame if bar["close"] and bar["vol"] is not None]
         weight, volume = sum(weight for _, weight in closes), sum(bar["vol"] or 0 for bar in frame)
-        assert result[3:] == pytest.approx(
-            (
-                len(frame),
-                max(bar["high"] for bar in frame),
-                min(bar["low"] for bar in frame),
-                sum(close * share for close, share in closes) / weight if weight else None,
-                sum(turnovers) / volume if turnovers and volume else None,
-            ),
-            rel=1e-12,
-        )
+        expected = [
+            len(frame),
+            max(bar["high"] for bar in frame),
+            min(bar["low"] for bar in frame),
+            sum(close * share for close, share in closes) / weight if weight else None,
+            sum(turnovers) / volume if turnovers and volume else None,
+        ]
+        assert_close(result[3:], expected, tolerance=1e-12)
 
 
 @pytest.mark.parametrize(("span", "length"), [(2, 700), (20, 9000)])
@@ -113,4 +120,4 @@ def test_recursive_ema_equals_the_recursion_on_a_long_history(spark, span, lengt
             ema = close if ema is None else ema + 2 / (span + 1) * (close - ema)
         expected.append(ema)
     found = values(recursive_ema(daily_bars(raw_of(spark, series("A", closes))), span), "date", "ema_recursive")
-    assert [ema for _, ema in found] == pytest.approx(expected, rel=1e-11)
+    assert_close([ema for _, ema in found], expected, tolerance=1e-11)

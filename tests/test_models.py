@@ -8,8 +8,7 @@ from barwright.models.anomalies import score_bars
 from barwright.models.clusters import TRAITS, cluster_tickers, ticker_traits
 from barwright.models.direction import backtest_direction
 from barwright.models.volume import backtest_volume
-from barwright.operators.bars import daily_bars
-from tests.builders import day_file, raw_of, raw_row, series, weekdays
+from tests.builders import bars_of, day_file, raw_row, series, weekdays
 from tests.comparison import assert_same_rows, values
 
 DAYS = weekdays(120)
@@ -31,10 +30,6 @@ def market():
     return rows
 
 
-def bars_of(spark, rows):
-    return daily_bars(raw_of(spark, rows))
-
-
 def area_under_curve(scores):
     ups, downs = scores.went_up.sum(), (~scores.went_up).sum()
     return (scores.p_up.rank()[scores.went_up].sum() - ups * (ups + 1) / 2) / (ups * downs)

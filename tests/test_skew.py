@@ -8,7 +8,6 @@ from barwright.operators import skew
 from tests.comparison import assert_same_rows
 
 ROWS = 3000
-BY_KEY = Window.partitionBy("key").orderBy("time", "id")
 
 pytestmark = pytest.mark.usefixtures("tiny_slices")
 
@@ -22,6 +21,10 @@ def rows(spark):
     return spark.range(ROWS).withColumns({"key": key, "time": time, "value": value})
 
 
+def by_key():
+    return Window.partitionBy("key").orderBy("time", "id")
+
+
 def largest_task_share(result, key):
     tasks = result.withColumn("task", F.spark_partition_id()).toPandas().fillna({"key": "none"})
     return tasks[tasks.key == key].task.value_counts(normalize=True).max()
@@ -34,7 +37,7 @@ def test_rolling_equals_the_plain_window(rows, lookback):
         return {"total": total, "oldest": F.lag("id", lookback).over(series)}
 
     sliced = skew.rolling(rows, ["key"], ["time", "id"], lookback, columns)
-    assert_same_rows(sliced, rows.withColumns(columns(BY_KEY)))
+    assert_same_rows(sliced, rows.withColumns(columns(by_key())))
 
 
 @pytest.mark.parametrize("key", ["large", "none"])
@@ -49,7 +52,7 @@ def test_rolling_spreads_a_large_key(rows, key):
 def test_running_equals_the_plain_window(rows, misleading_sample):
     totals = {aggregate.__name__: (aggregate, F.col("value")) for aggregate in (F.sum, F.min, F.max)}
     shape = rows.where("time < 9") if misleading_sample else None
-    plain = rows.withColumns({name: aggregate(value).over(BY_KEY) for name, (aggregate, value) in totals.items()})
+    plain = rows.withColumns({name: aggregate(value).over(by_key()) for name, (aggregate, value) in totals.items()})
     assert_same_rows(skew.running(rows, ["key"], ["time", "id"], totals, shaped_like=shape), plain)
 
 
