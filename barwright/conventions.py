@@ -16,7 +16,8 @@ VENDOR_SUFFIX = ".SA"
 FALLBACK_DAYS = 5
 MAX_CATCH_UP_DAYS = 30
 
-# Refined table: its name, the sessions it covers, the frames of its indicators and its precision.
+# Refined table: its place and name, the sessions it covers, the frames of its indicators and its precision.
+REFINED_PREFIX = "b3_daily/refined/"
 REFINED_TABLE = "b3_stocks.b3_refined"
 REFINED_SESSIONS = 60
 RANGE_SPAN = 10

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwright.conventions import DAY_FILE_SUFFIX, RAW_PREFIX, REFINED_SESSIONS
-from barwright.functions.dates import DAY_FILE_LENGTH, is_weekday, leading_file_date, trailing_file_date
+from barwright.conventions import DAY_FILE_SUFFIX, RAW_PREFIX, REFINED_PREFIX, REFINED_SESSIONS
+from barwright.functions.dates import DAY_FILE_LENGTH, file_key, is_weekday, leading_file_date, trailing_file_date
 
 LATE_AFTER_HOURS = 24
 
@@ -87,3 +87,39 @@ def landing_delays(objects: DataFrame) -> DataFrame:
             F.max("hours").alias("max_delay_hours"),
         )
     )
+
+
+def misplaced_files(objects: DataFrame) -> DataFrame:
+    """Per bucket and date, the objects that end in a day file's name but do not have its key.
+
+    Beside the real file they are clutter. Without it, moving one into place ``fills_hole``.
+    """
+    key = F.col("object_key")
+    is_misplaced = key != file_key(F.col("date"))
+    return (
+        objects.withColumn("date", trailing_file_date(key))
+        .dropna(subset="date")
+        .groupBy("bucket_name", "date")
+        .agg(
+            F.count_if(is_misplaced).alias("misplaced"),
+            F.min(F.when(is_misplaced, key)).alias("first_key"),
+            F.bool_and(is_misplaced).alias("fills_hole"),
+        )
+        .where(F.col("misplaced") > 0)
+    )
+
+
+def refresh_lags(objects: DataFrame) -> DataFrame:
+    """Per bucket, when its refined table was last written and which day files have appeared since."""
+    refined_at = F.when(F.col("object_key").startswith(REFINED_PREFIX), F.col("modified_at"))
+    refreshes = objects.groupBy("bucket_name").agg(F.max(refined_at).alias("refreshed_at"))
+    # A bucket has one day file per date.
+    files = day_objects(objects).where(~F.col("is_leftover")).select("bucket_name", "date", "modified_at")
+    pending = F.when(F.col("refreshed_at").isNull() | (F.col("modified_at") > F.col("refreshed_at")), F.col("date"))
+    status = F.when(F.col("refreshed_at").isNull(), "never_refreshed").when(F.col("pending_files") > 0, "behind")
+    return (
+        refreshes.join(files, "bucket_name", "left")
+        .groupBy("bucket_name", "refreshed_at")
+        .agg(F.count(pending).alias("pending_files"), F.min(pending).alias("oldest_pending"))
+        .withColumn("status", status.otherwise("current"))
+    )

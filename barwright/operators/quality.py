@@ -103,8 +103,8 @@ def stale_runs(bars: DataFrame, min_bars: int = 5) -> DataFrame:
     )
 
 
-def price_jumps(bars: DataFrame, factor: float = 1.5, tolerance: float = 0.25) -> DataFrame:
-    """Closes that moved by ``factor`` or more, in either direction.
+def with_jumps(bars: DataFrame, factor: float = 1.5, tolerance: float = 0.25) -> DataFrame:
+    """The priced bars with the ``ratio`` to their previous close, and a ``kind`` if that is ``factor`` either way.
 
     A bad tick shows as a ``spike`` followed by a ``rebound``; a split as a ``shift`` that lasts.
     The newest bar's jump is ``unconfirmed``.
@@ -115,22 +115,24 @@ def price_jumps(bars: DataFrame, factor: float = 1.5, tolerance: float = 0.25) -
 
     close, previous, following = F.col("close"), F.col("previous_close"), F.col("next_close")
     neighbours = {
+        "previous_date": F.lag("date").over(by_date()),
         "previous_close": F.lag(close).over(by_date()),
         "earlier_close": F.lag(close, 2).over(by_date()),
         "next_close": F.lead(close).over(by_date()),
     }
+    jumped = (close >= previous * factor) | (previous >= close * factor)
     kind = (
         F.when(is_near(close, F.col("earlier_close")), "rebound")
         .when(following.isNull(), "unconfirmed")
         .when(is_near(following, previous), "spike")
         .otherwise("shift")
     )
-    return (
-        priced(bars)
-        .withColumns(neighbours)
-        .where((close >= previous * factor) | (previous >= close * factor))
-        .select("ticker", "date", previous, close, (close / previous).alias("ratio"), kind.alias("kind"))
-    )
+    return priced(bars).withColumns(neighbours).withColumns({"ratio": close / previous, "kind": F.when(jumped, kind)})
+
+
+def price_jumps(bars: DataFrame) -> DataFrame:
+    """The closes that jumped, each with its kind as in `with_jumps`."""
+    return with_jumps(bars).dropna(subset="kind").select("ticker", "date", "previous_close", "close", "ratio", "kind")
 
 
 def reconcile(raw: DataFrame, frames: DataFrame, tolerance: float = 0.005) -> DataFrame:

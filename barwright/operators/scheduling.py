@@ -10,7 +10,7 @@ from barwright.functions.dates import fetch_window, file_key, previous_business_
 from barwright.operators.bars import usable_rows
 from barwright.operators.buckets import day_objects
 from barwright.operators.quotes import requested_tickers
-from barwright.operators.skew import as_of, salted_join
+from barwright.operators.skew import as_of, running, salted_join
 
 
 def calls_of(firings: DataFrame, job_name: str) -> DataFrame:
@@ -83,6 +83,22 @@ def gate_refreshes(firings: DataFrame, objects: DataFrame, runs: DataFrame) -> D
     )
 
 
+def overlapping_runs(runs: DataFrame) -> DataFrame:
+    """The refresh runs that started while others of their bucket were writing, with the number of those.
+
+    Starts count up and ends count down along each bucket's timeline, so runs are never paired.
+    """
+    lasting = runs.where(F.col("ended_at").isNull() | (F.col("ended_at") > F.col("started_at")))
+    changes = lasting.select(
+        "bucket_name", "run_id", F.stack(F.lit(2), "started_at", F.lit(1), "ended_at", F.lit(-1)).alias("at", "change")
+    ).dropna(subset="at")
+    # At one instant the ends come first, so a run may start just as another ends.
+    timeline = running(changes, ["bucket_name"], ["at", "change", "run_id"], {"active": (F.sum, F.col("change"))})
+    return timeline.where((F.col("change") > 0) & (F.col("active") > 1)).select(
+        "run_id", "bucket_name", F.col("at").alias("started_at"), (F.col("active") - 1).alias("other_runs")
+    )
+
+
 def closes_known_at_request(downloads: DataFrame, raw: DataFrame) -> DataFrame:
     """For each requested ticker, the newest close that had landed by then, and its age in days."""
     closes = usable_rows(raw).dropna(subset="close").withColumn("known", F.struct("date", "row_id", "close"))

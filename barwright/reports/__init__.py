@@ -26,6 +26,7 @@ from barwright.reports.market import (
     liquidity_ranking,
     market_breadth,
     period_bars,
+    split_adjusted_bars,
     top_movers,
 )
 from barwright.reports.operations import (
@@ -33,8 +34,11 @@ from barwright.reports.operations import (
     freshness_gate,
     landing_delay_report,
     latest_landed_date,
+    misplaced_day_files,
     missing_sessions,
+    overlapping_refreshes,
     recent_files,
+    refresh_lag_report,
     ticker_fetch_plan,
 )
 from barwright.reports.quality import (
@@ -57,6 +61,7 @@ from barwright.reports.vendor import (
     adjusted_history,
     audit_status,
     audit_summary,
+    corporate_actions,
     missing_tickers,
     point_in_time_closes,
     raw_vendor_reconciliation,
@@ -76,6 +81,7 @@ __all__ = [
     "close_lags",
     "comovement_groups",
     "contiguous_pages",
+    "corporate_actions",
     "crawl_stop_report",
     "date_from_file_name",
     "ema_vwap_crossovers",
@@ -92,8 +98,10 @@ __all__ = [
     "market_breadth",
     "market_factor_loadings",
     "max_drawdown",
+    "misplaced_day_files",
     "missing_sessions",
     "missing_tickers",
+    "overlapping_refreshes",
     "page_items",
     "period_bars",
     "point_in_time_closes",
@@ -103,11 +111,13 @@ __all__ = [
     "recent_sessions",
     "recursive_ema",
     "refined_rows",
+    "refresh_lag_report",
     "repeated_bar_report",
     "rolling_volatility",
     "rows_per_date",
     "scrape_ticker_list",
     "session_present",
+    "split_adjusted_bars",
     "stale_price_runs",
     "symbol_spellings",
     "ticker_fetch_plan",

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barwright.operators import market
+from barwright.operators import actions, market
 from barwright.operators.bars import daily_bars
 from barwright.sources.tables import read_table
 
@@ -12,6 +12,11 @@ def aligned_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.aligned_closes(daily_bars(read_table(spark, data_dir, "raw_bars")))
 
 
+def split_adjusted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed history with its splits found and undone, for tickers without an adjusted close too."""
+    return actions.split_adjusted(daily_bars(read_table(spark, data_dir, "raw_bars")))
+
+
 def period_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly and monthly bars."""
     return market.period_bars(daily_bars(read_table(spark, data_dir, "raw_bars")))

@@ -29,6 +29,21 @@ def landing_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return buckets.landing_delays(read_table(spark, data_dir, "store_objects"))
 
 
+def misplaced_day_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day files under a wrong key, telling clutter from those that would fill a hole."""
+    return buckets.misplaced_files(read_table(spark, data_dir, "store_objects"))
+
+
+def refresh_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each bucket's refined table has taken in all the day files that have landed there."""
+    return buckets.refresh_lags(read_table(spark, data_dir, "store_objects"))
+
+
+def overlapping_refreshes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The refreshes started by hand while another was still writing the same table."""
+    return scheduling.overlapping_runs(read_table(spark, data_dir, "refresh_runs"))
+
+
 def fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that every ingestion call had to download, given what had landed by then."""
     return scheduling.plan_fetches(*read_tables(spark, data_dir, "schedule_firings", "store_objects"))

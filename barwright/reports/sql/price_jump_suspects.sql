@@ -1,9 +1,2 @@
--- uses: priced_bars
-SELECT ticker, date, previous_close, close, close / previous_close AS ratio,
-       CASE WHEN close BETWEEN 0.75 * lag(close, 2) OVER w AND 1.25 * lag(close, 2) OVER w THEN 'rebound'
-            WHEN lead(close) OVER w IS NULL THEN 'unconfirmed'
-            WHEN lead(close) OVER w BETWEEN 0.75 * previous_close AND 1.25 * previous_close THEN 'spike'
-            ELSE 'shift' END AS kind
-FROM priced_bars
-WINDOW w AS (PARTITION BY ticker ORDER BY date)
-QUALIFY place > 1 AND greatest(close, previous_close) >= 1.5 * least(close, previous_close)
+-- uses: jumps
+SELECT ticker, date, previous_close, close, ratio, kind FROM jumps WHERE kind IS NOT NULL

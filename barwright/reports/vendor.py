@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barwright.operators import audit, quality, quotes, scheduling
+from barwright.operators import actions, audit, quality, quotes, scheduling
 from barwright.sources.tables import read_table, read_tables
 
 
@@ -43,6 +43,11 @@ def adjusted_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return quotes.adjusted_bars(*read_tables(spark, data_dir, "downloads", "single_quotes"))
 
 
+def corporate_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dividends and splits that the steps in the vendor's adjusted closes give away."""
+    return actions.corporate_actions(adjusted_history(spark, data_dir))
+
+
 def point_in_time_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest close that had landed for each ticker when it was requested, and its age."""
     return scheduling.closes_known_at_request(*read_tables(spark, data_dir, "downloads", "raw_bars"))
