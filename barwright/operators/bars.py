@@ -42,7 +42,13 @@ def daily_bars(raw: DataFrame) -> DataFrame:
     per ticker need no further shuffle. Tickers with too many rows for that are reduced to their
     bars beforehand, by an aggregate that shrinks them within each scanning task.
     """
-    return _last_per_date(_with_busy_tickers_reduced(_rows_with_ticker(raw)))
+    return _last_per_date(dated_rows(_with_busy_tickers_reduced(_rows_with_ticker(raw))))
+
+
+def bars_by_month(raw: DataFrame) -> DataFrame:
+    """`daily_bars` with their ``month``, whose one shuffle leaves them ready to be written by month."""
+    rows = with_month(dated_rows(_with_busy_tickers_reduced(_rows_with_ticker(raw))))
+    return _last_per_date(rows.repartitionByRange("month", "ticker"), within=("month", "ticker"))
 
 
 def bars_from(raw: DataFrame, first: date, lookback: int) -> DataFrame:
@@ -67,7 +73,12 @@ def bars_from(raw: DataFrame, first: date, lookback: int) -> DataFrame:
         return daily_bars(raw)
     is_recent = named_between(start, date.max)
     older = last_written(rows.where(~is_recent).join(regulars, "ticker", "left_anti"), _FILE_KEY)
-    return _last_per_date(_with_busy_tickers_reduced(rows.where(is_recent)).unionByName(older))
+    return _last_per_date(dated_rows(_with_busy_tickers_reduced(rows.where(is_recent)).unionByName(older)))
+
+
+def with_month(bars: DataFrame) -> DataFrame:
+    """Add the first day of each bar's ``month``."""
+    return bars.withColumn("month", F.trunc("date", "month"))
 
 
 def priced(bars: DataFrame) -> DataFrame:
@@ -134,7 +145,7 @@ def _with_busy_tickers_reduced(rows: DataFrame) -> DataFrame:
     return rows.where(~is_busy).unionByName(last_written(rows.where(is_busy), _FILE_KEY))
 
 
-def _last_per_date(rows: DataFrame) -> DataFrame:
-    next_date = F.lead("date").over(Window.partitionBy("ticker").orderBy("date", "row_id"))
+def _last_per_date(rows: DataFrame, within: Sequence[str] = ("ticker",)) -> DataFrame:
+    next_date = F.lead("date").over(Window.partitionBy(*within).orderBy("date", "row_id"))
     is_last = ~next_date.eqNullSafe(F.col("date"))
-    return dated_rows(rows).drop("file_name").withColumn("_is_last", is_last).where("_is_last").drop("_is_last")
+    return rows.withColumn("_is_last", is_last).where("_is_last").drop("_is_last", "file_name")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barwright.functions.dates import date_literal
 from barwright.functions.indicators import LOOKBACK, last_rows
-from barwright.operators.bars import by_date
+from barwright.operators.bars import by_date, with_month
 from barwright.operators.refined import with_indicators
 from barwright.sources.schemas import BAR_VALUES
 from barwright.workspace import checkpoint
@@ -13,11 +13,6 @@ from barwright.workspace import checkpoint
 BAR_KEY = ["ticker", "date"]
 
 
-def with_month(bars: DataFrame) -> DataFrame:
-    """Add the first day of each bar's ``month``."""
-    return bars.withColumn("month", F.trunc("date", "month"))
-
-
 def effective_changes(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
     """The arriving bars that are new or written later than the stored one, whose origin they inherit."""
     known = stored.select(*BAR_KEY, F.col("row_id").alias("stored_row_id"), "original_row_id")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from barwright.functions.dates import date_literal
 from barwright.operators.bars import daily_bars, newest_dates, priced
 from barwright.operators.components import component_roots, star_links
-from barwright.operators.files import file_census, named_between
+from barwright.operators.files import landed_dates, named_between
 from barwright.operators.skew import salted_join
 from barwright.workspace import checkpoint
 
@@ -200,7 +200,7 @@ def _newest_closes(raw: DataFrame, sessions: int) -> DataFrame:
     Only as many files are read. Since a file can turn out to hold no priced bar, the reach doubles
     until it is enough.
     """
-    landed = newest_dates(file_census(raw), date.max.toordinal()) or [date.max]
+    landed = sorted(row.date for row in landed_dates(raw).collect()) or [date.max]
     reach = sessions
     while True:
         recent = raw.where(named_between(landed[-reach:][0], landed[-1]))

@@ -9,12 +9,12 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.operators.bars import daily_bars
+from barwright.operators.bars import bars_by_month, with_month
 from barwright.operators.files import file_census, named_between
-from barwright.operators.history import with_month
 from barwright.operators.market import active_tickers, activity_sketches
+from barwright.sinks.lease import lease
 from barwright.sinks.partitioned import PartitionedTable
-from barwright.sources.raw import RawInput, read_raw
+from barwright.sources.raw import RawInput, open_raw, read_raw
 from barwright.sources.schemas import BIGINT, BINARY, DATE, INT, LANDED_COLUMNS, schema_of
 from barwright.sources.tables import table_path
 from barwright.workspace import new_folder
@@ -33,15 +33,16 @@ def compact_months(spark: SparkSession, raw: RawInput, folder: str, months: Sequ
 
     Returns what went in and what the archive holds for each. The day files are left in place.
     """
-    rows, months = read_raw(spark, raw), sorted({day.replace(day=1) for day in months})
+    landed, months = open_raw(spark, raw), sorted({day.replace(day=1) for day in months})
     if months:
         spans = (named_between(month, month.replace(day=monthrange(month.year, month.month)[1])) for month in months)
-        rows = rows.where(reduce(or_, spans))
+        landed = landed.where(reduce(or_, spans))
     table = archive_table(spark, folder)
-    table.replace(with_month(daily_bars(rows)))
+    with lease(spark, folder):
+        table.replace(bars_by_month(landed.rows), arranged=True)
 
     went_in = (
-        with_month(file_census(rows).dropna(subset="date"))
+        with_month(file_census(landed.arrivals).dropna(subset="date"))
         .groupBy("month")
         .agg(F.count("*").alias("files_in"), F.sum("records").alias("rows_in"))
     )
@@ -65,7 +66,8 @@ def sketch_table(spark: SparkSession, folder: str) -> PartitionedTable:
 def store_activity(spark: SparkSession, raw: RawInput, folder: str) -> None:
     """Summarise the dates in ``raw``, replacing their earlier summaries and keeping all others."""
     sketches = activity_sketches(read_raw(spark, raw)).withColumn("year", F.year("date"))
-    sketch_table(spark, folder).upsert(sketches, ["date"])
+    with lease(spark, folder):
+        sketch_table(spark, folder).upsert(sketches, ["date"])
 
 
 def raw_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

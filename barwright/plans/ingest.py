@@ -21,6 +21,7 @@ from barwright.operators.quotes import closed_quotes, frame_quotes, newest_quote
 from barwright.operators.skew import salted_join
 from barwright.plans.downloads import log_audit, store_audit
 from barwright.sinks.landing import land_by_date, landing_table
+from barwright.sinks.lease import lease
 from barwright.sources.landing import DAY_FILE_PATTERN, open_landing
 from barwright.sources.raw import RawInput, open_raw
 from barwright.sources.tables import read_table, read_table_if_present, read_tables, table_path
@@ -77,11 +78,12 @@ def ingest_day(
         log.error("No listed ticker has a close from %s to %s", plan.start_date, plan.end_date)
         return IngestReport("no_quotes", plan, statuses)
 
-    store_audit(audit, join(folder, _AUDIT))
     bars = salted_join(tickers, newest_quotes(quotes.dropna(subset="close")), ["ticker"], ["base_url", "position"])
-    landing = land_by_date(checkpoint(bars), folder)
-    landing.raise_on_failure()
-    Folder(spark, join(folder, _COMPLETED)).write_text(max(landing.written).isoformat())
+    with lease(spark, folder):
+        store_audit(audit, join(folder, _AUDIT))
+        landing = land_by_date(checkpoint(bars), folder)
+        landing.raise_on_failure()
+        Folder(spark, join(folder, _COMPLETED)).write_text(max(landing.written).isoformat())
     return IngestReport("landed", plan, statuses, landing.written)
 
 
@@ -91,12 +93,13 @@ def fill_gaps(spark: SparkSession, raw: RawInput, frames: DataFrame, folder: str
     The daily ingestion only looks forward, so it never retries a lost day or ticker. This job only
     appends files, and what it has added blocks the same quotes next time. Returns the added rows.
     """
-    landed = open_raw(spark, raw).union(open_landing(spark, folder))
-    on_quoted_dates = dated_rows(within_dates_of(landed.rows, frames, F.col("quoted_at").cast("date")))
-    quotes = newest_quotes(closed_quotes(frames))
-    fillers = checkpoint(gap_fillers(quotes, on_quoted_dates, landed_dates(landed.arrivals)))
-    if not fillers.isEmpty():
-        landing_table(spark, folder).append(fillers)
+    given, quotes = open_raw(spark, raw), newest_quotes(closed_quotes(frames))
+    with lease(spark, folder):
+        landed = given.union(open_landing(spark, folder))
+        on_quoted_dates = dated_rows(within_dates_of(landed.rows, frames, F.col("quoted_at").cast("date")))
+        fillers = checkpoint(gap_fillers(quotes, on_quoted_dates, landed_dates(landed.arrivals)))
+        if not fillers.isEmpty():
+            landing_table(spark, folder).append(fillers)
     return fillers
 
 

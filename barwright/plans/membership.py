@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barwright.defaults import TODAY
 from barwright.operators.crawls import listings
 from barwright.operators.membership import MEMBERSHIP_SCHEMA, merge_listings
+from barwright.sinks.lease import lease
 from barwright.sinks.versioned import VersionedTable
 from barwright.sources.tables import read_table
 from barwright.workspace import checkpoint, new_folder
@@ -24,7 +25,8 @@ def merge_crawls(pages: DataFrame, folder: str) -> None:
     Each list's crawls must come in date order; those no later than its last merged one are ignored.
     """
     table = membership_table(pages.sparkSession, folder)
-    table.publish(merge_listings(table.read(), checkpoint(listings(pages))))
+    with lease(pages.sparkSession, folder):
+        table.publish(merge_listings(table.read(), checkpoint(listings(pages))))
 
 
 def ticker_membership_history(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:

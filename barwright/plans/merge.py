@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from barwright.defaults import MERGE_FROM
 from barwright.functions.dates import utc_moment
-from barwright.operators.bars import daily_bars
-from barwright.operators.history import BAR_KEY, effective_changes, months_in_reach, recomputed_bars, with_month
+from barwright.operators.bars import daily_bars, with_month
+from barwright.operators.history import BAR_KEY, effective_changes, months_in_reach, recomputed_bars
 from barwright.operators.refined import INDICATORS, REFINED_COLUMNS, as_published, with_indicators
+from barwright.sinks.lease import lease
 from barwright.sinks.partitioned import PartitionedTable
 from barwright.sources.raw import RawInput, read_raw
 from barwright.sources.schemas import BIGINT, DATE, LANDED_COLUMNS, schema_of
 from barwright.sources.tables import table_path
-from barwright.workspace import checkpoint, new_folder
+from barwright.workspace import cached, checkpoint, new_folder
 
 # Values are stored unrounded, since later merges compute from them. original_row_id is the row
 # that a bar had when the history was built; null for a bar that came later.
@@ -29,7 +30,8 @@ def history_table(spark: SparkSession, folder: str) -> PartitionedTable:
 def build_history(spark: SparkSession, raw: RawInput, folder: str) -> None:
     """Write a new history with one bar per ticker and date."""
     bars = with_month(daily_bars(read_raw(spark, raw))).withColumn("original_row_id", F.col("row_id"))
-    history_table(spark, folder).replace(with_indicators(bars))
+    with lease(spark, folder):
+        history_table(spark, folder).replace(with_indicators(bars))
 
 
 def merge_into_history(spark: SparkSession, raw: RawInput, folder: str) -> None:
@@ -38,15 +40,15 @@ def merge_into_history(spark: SparkSession, raw: RawInput, folder: str) -> None:
     Only months with a bar whose values change are written. Rows that are already in, or older than
     the stored ones, change nothing, so a merge can be repeated.
     """
-    table = history_table(spark, folder)
-    table.recover()
-    arrivals = with_month(daily_bars(read_raw(spark, raw)))
-    changes = checkpoint(effective_changes(arrivals, table.read(table.partitions_of(arrivals))))
-    if changes.isEmpty():
-        return
-    reach = checkpoint(months_in_reach(changes, table.read()))
-    neighbours = table.read(table.partitions_of(reach)).join(reach, ["ticker", "month"], "left_semi")
-    table.upsert(recomputed_bars(changes, neighbours), BAR_KEY)
+    table, arrivals = history_table(spark, folder), with_month(daily_bars(read_raw(spark, raw)))
+    with lease(spark, folder), cached(arrivals):
+        table.recover()
+        changes = checkpoint(effective_changes(arrivals, table.read(table.partitions_of(arrivals))))
+        if changes.isEmpty():
+            return
+        reach = checkpoint(months_in_reach(changes, table.read()))
+        neighbours = table.read(table.partitions_of(reach)).join(reach, ["ticker", "month"], "left_semi")
+        table.upsert(recomputed_bars(changes, neighbours), BAR_KEY)
 
 
 def read_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.operators.bars import daily_bars
-from barwright.operators.history import upserted_quotes, with_month
+from barwright.operators.bars import bars_by_month, with_month
+from barwright.operators.history import upserted_quotes
 from barwright.operators.quotes import closed_quotes, newest_quotes
+from barwright.sinks.lease import lease
 from barwright.sinks.partitioned import PartitionedTable
 from barwright.sources.raw import RawInput, read_raw
 from barwright.sources.schemas import DATE, LANDED_COLUMNS, STRING, schema_of
@@ -17,17 +18,21 @@ BAR_TABLE_SCHEMA = schema_of(month=DATE, date=DATE, **LANDED_COLUMNS, action=STR
 
 def bar_table(spark: SparkSession, folder: str) -> PartitionedTable:
     """One bar per ticker and date. ``action`` is what the last quote for it did; ``kept`` if none came."""
-    return PartitionedTable(spark, folder, BAR_TABLE_SCHEMA, "month", sort_by=("date", "ticker"))
+    return PartitionedTable(spark, folder, BAR_TABLE_SCHEMA, "month", sort_by=("ticker", "date"))
 
 
 def load_bar_table(spark: SparkSession, raw: RawInput, folder: str) -> None:
     """Start the table from the landed bars."""
-    bar_table(spark, folder).replace(with_month(daily_bars(read_raw(spark, raw))).withColumn("action", F.lit("kept")))
+    bars = bars_by_month(read_raw(spark, raw)).withColumn("action", F.lit("kept"))
+    with lease(spark, folder):
+        bar_table(spark, folder).replace(bars, arranged=True)
 
 
 def upsert_quotes(frames: DataFrame, folder: str) -> None:
     """Put the newest quote per ticker and date into the table. Months without a quote are not touched."""
-    bar_table(frames.sparkSession, folder).merge(with_month(newest_quotes(closed_quotes(frames))), upserted_quotes)
+    spark = frames.sparkSession
+    with lease(spark, folder):
+        bar_table(spark, folder).merge(with_month(newest_quotes(closed_quotes(frames))), upserted_quotes)
 
 
 def quotes_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,19 @@
 """Making Parquet folders available to SQL."""
 
 import json
+import logging
 import re
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException, UnsupportedOperationException
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from barwright.filesystem import Folder
 from barwright.session import limit_listing_tasks
 
+log = logging.getLogger(__name__)
+
 
 def register_table(
     spark: SparkSession, table: str, path: str, schema: StructType, partition_by: Sequence[str] = ()
@@ -27,17 +31,25 @@ def register_table(
         spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
         return
 
+    def create(name: str) -> None:
+        partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {partitions} LOCATION {location}")
+        if partition_by:
+            limit_listing_tasks(spark)
+            spark.catalog.recoverPartitions(name)
+
     incoming = f"{table}__incoming"
     if _describe_external(spark, incoming):
         spark.sql(f"DROP TABLE {incoming}")
-    partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    spark.sql(f"CREATE TABLE {incoming} ({schema.toDDL()}) USING parquet {partitions} LOCATION {location}")
-    if partition_by:
-        limit_listing_tasks(spark)
-        spark.catalog.recoverPartitions(incoming)
+    create(incoming)
     if current:
         spark.sql(f"DROP TABLE {table}")
-    spark.sql(f"ALTER TABLE {incoming} RENAME TO {table}")
+    try:
+        spark.sql(f"ALTER TABLE {incoming} RENAME TO {table}")
+    except (AnalysisException, UnsupportedOperationException):
+        log.warning("The catalog cannot rename tables, so %s is filled in place", table, exc_info=True)
+        create(table)
+        spark.sql(f"DROP TABLE {incoming}")
 
 
 def is_registered(spark: SparkSession, table: str, path: str) -> bool:

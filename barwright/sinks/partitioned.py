@@ -1,5 +1,6 @@
 """A plain partitioned Parquet folder that is changed one partition at a time."""
 
+import secrets
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -39,15 +40,19 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files, leaving every existing file as it is."""
-        self._writer(rows).mode("append").parquet(str(self.folder))
+        # Hadoop commits whatever lies in an attempt's working folder, also what a killed run left there.
+        own_attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        self._writer(rows).options(**own_attempt).mode("append").parquet(str(self.folder))
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, *, arranged: bool = False) -> None:
         """Replace the partitions that ``rows`` fall into, and only those.
 
         After a stop, repeat the call. That needs rows which do not come from this table; for
-        those that do, use `rewrite`.
+        those that do, use `rewrite`. Rows that are ``arranged`` so that each task has few
+        partitions are written without another shuffle.
         """
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(str(self.folder))
+        writer = self._writer(rows, arranged).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(str(self.folder))
 
     def rewrite(self, rows: DataFrame) -> None:
         """`replace` for rows derived from this table.
@@ -90,11 +95,9 @@ class PartitionedTable:
     def _apply(self, entry_path: str) -> None:
         self.replace(read_parquet(self.spark, [entry_path], self.schema))
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-        return (
-            rows.select(*self.schema.names)
-            .hint("rebalance", self.partition)
-            .sortWithinPartitions(self.partition, *self.sort_by)
-            .write.partitionBy(self.partition)
-        )
+    def _writer(self, rows: DataFrame, arranged: bool = False) -> DataFrameWriter:
+        rows = rows.select(*self.schema.names)
+        if not arranged:
+            # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
+            rows = rows.hint("rebalance", self.partition)
+        return rows.sortWithinPartitions(self.partition, *self.sort_by).write.partitionBy(self.partition)

@@ -56,10 +56,13 @@ class Landed:
         """Raw rows that have no listing, so that each is an arrival of its own."""
         return cls(rows, rows.select("file_name", "landed_at", F.lit(1).cast("bigint").alias("records")))
 
+    def where(self, condition: Column) -> "Landed":
+        """The part that meets a condition on ``file_name`` and ``landed_at``."""
+        return Landed(self.rows.where(condition), self.arrivals.where(condition))
+
     def until(self, moment: datetime) -> "Landed":
         """What had landed by a moment, which is in UTC unless it names a zone."""
-        is_in = F.col("landed_at") <= utc_moment(moment)
-        return Landed(self.rows.where(is_in), self.arrivals.where(is_in))
+        return self.where(F.col("landed_at") <= utc_moment(moment))
 
     def union(self, other: "Landed") -> "Landed":
         """What has landed in either place."""

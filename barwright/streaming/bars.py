@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from barwright.filesystem import join
 from barwright.functions.indicators import LOOKBACK
 from barwright.functions.symbols import is_filled
-from barwright.operators.bars import bar_dates, by_date, daily_bars, last_written, newest_bars, usable_rows
+from barwright.operators.bars import bar_dates, by_date, daily_bars, last_written, newest_bars, usable_rows, with_month
 from barwright.operators.files import select_files, with_date
-from barwright.operators.history import with_month
 from barwright.operators.refined import INDICATORS, as_published, with_indicators
 from barwright.plans.refresh import publish_refined, refined_table
 from barwright.sinks.partitioned import PartitionedTable

@@ -5,6 +5,7 @@ import time
 from pathlib import Path
 
 import pytest
+from pyspark.errors import UnsupportedOperationException
 from pyspark.sql import functions as F
 
 from barwright.sinks.catalog import register_table
@@ -13,7 +14,7 @@ from barwright.sinks.lease import LEASE_SECONDS, AlreadyRunningError, lease
 from barwright.sinks.partitioned import PartitionedTable
 from barwright.sinks.versioned import VersionedTable
 from barwright.sources.schemas import INT, LANDED_COLUMNS, STRING, MissingColumnsError, schema_of
-from tests.builders import FRIDAY, bars_of, raw_row, series, weekdays
+from tests.builders import FRIDAY, bars_of, raw_row, series, weekdays, write_day_file
 from tests.comparison import data_files, values
 from tests.faults import stopped_at
 
@@ -76,6 +77,13 @@ def test_a_partition_ruined_by_a_stop_is_restored_once(spark, folder):
     assert values(table.read(), "value") == [1, 20, 30]
 
 
+def test_an_append_does_not_publish_what_a_killed_one_left_behind(spark, folder):
+    left_behind = Path(folder, "_temporary", "0", "task_202503010000_0001_m_000000", f"date={FRIDAY}", "part-0.parquet")
+    write_day_file(left_behind, [raw_row(FRIDAY)])
+    landing_table(spark, folder).append(bars_of(spark, [raw_row(FRIDAY)]))
+    assert landing_table(spark, folder).read().count() == 1
+
+
 def test_readers_of_a_versioned_table_see_one_whole_version(spark, folder):
     table = VersionedTable(spark, folder, SCHEMA)
     assert table.read().isEmpty()
@@ -98,6 +106,21 @@ def test_a_table_follows_its_folder_through_changes_of_layout(spark, tmp_path, t
         assert values(spark.table(table_name), "key", "value") == [("007", value), (f"a/b={value}", value)]
 
 
+def test_a_catalog_that_cannot_rename_gets_its_table_too(spark, folder, table_name, monkeypatch):
+    run_sql = spark.sql
+
+    def without_renaming(statement):
+        if "RENAME" in statement:
+            raise UnsupportedOperationException("no renaming here")
+        return run_sql(statement)
+
+    path = VersionedTable(spark, folder, SCHEMA, ("key",)).publish(rows_of(spark, (1, "a", 1)))
+    monkeypatch.setattr(spark, "sql", without_renaming)
+    register_table(spark, table_name, path, SCHEMA, ("key",))
+    assert values(spark.table(table_name), "key") == ["a"]
+    assert [table.name for table in spark.catalog.listTables(table_name.partition(".")[0])] == ["refined"]
+
+
 def test_a_managed_table_is_never_replaced(spark, folder, table_name):
     spark.sql(f"CREATE DATABASE {table_name.partition('.')[0]}")
     spark.range(1).write.saveAsTable(table_name)
