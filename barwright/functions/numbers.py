@@ -16,17 +16,9 @@ def whole_shares(volume: Column) -> Column:
     return volume.try_cast("bigint")
 
 
-def round_half_up(name: str) -> Column:
-    """A column at the precision in which prices are published, exactly as Spark's ``round`` gives it.
-
-    ``round`` turns every double into decimal text, which costs a fifth of a refresh. Only values
-    next to a tie need that, or so great that scaling blurs their last place.
-    """
-    scale = f"1e{DECIMALS}"
-    scaled = f"`{name}` * {scale}"
-    is_clear_cut = f"abs({scaled} - rint({scaled})) < 0.499 AND abs({scaled}) < 1e11"
-    # Adding zero turns -0.0 into 0.0.
-    return F.expr(f"if({is_clear_cut}, rint({scaled}) / {scale} + 0, round(`{name}`, {DECIMALS}))")
+def round_half_up(value: Column | str) -> Column:
+    """A price at the precision in which prices are published."""
+    return F.round(value, DECIMALS)
 
 
 def varies(value: Column) -> Column:

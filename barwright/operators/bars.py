@@ -35,6 +35,13 @@ def last_written(rows: DataFrame, keys: Sequence[str] = ("ticker", "date")) -> D
     )
 
 
+def last_per_date(rows: DataFrame, within: Sequence[str] = ("ticker",)) -> DataFrame:
+    """`last_written` as a window, which leaves a ticker's bars together. No ticker may have many repeats."""
+    next_date = F.lead("date").over(Window.partitionBy(*within).orderBy("date", "row_id"))
+    is_last = ~next_date.eqNullSafe(F.col("date"))
+    return rows.withColumn("_is_last", is_last).where("_is_last").drop("_is_last", "file_name")
+
+
 def daily_bars(raw: DataFrame) -> DataFrame:
     """One bar per ticker and date: corrections and later snapshots replace what came before.
 
@@ -42,13 +49,13 @@ def daily_bars(raw: DataFrame) -> DataFrame:
     per ticker need no further shuffle. Tickers with too many rows for that are reduced to their
     bars beforehand, by an aggregate that shrinks them within each scanning task.
     """
-    return _last_per_date(dated_rows(_with_busy_tickers_reduced(_rows_with_ticker(raw))))
+    return last_per_date(dated_rows(_with_busy_tickers_reduced(_rows_with_ticker(raw))))
 
 
 def bars_by_month(raw: DataFrame) -> DataFrame:
     """`daily_bars` with their ``month``, whose one shuffle leaves them ready to be written by month."""
     rows = with_month(dated_rows(_with_busy_tickers_reduced(_rows_with_ticker(raw))))
-    return _last_per_date(rows.repartitionByRange("month", "ticker"), within=("month", "ticker"))
+    return last_per_date(rows.repartitionByRange("month", "ticker"), within=("month", "ticker"))
 
 
 def bars_from(raw: DataFrame, first: date, lookback: int) -> DataFrame:
@@ -73,7 +80,7 @@ def bars_from(raw: DataFrame, first: date, lookback: int) -> DataFrame:
         return daily_bars(raw)
     is_recent = named_between(start, date.max)
     older = last_written(rows.where(~is_recent).join(regulars, "ticker", "left_anti"), _FILE_KEY)
-    return _last_per_date(dated_rows(_with_busy_tickers_reduced(rows.where(is_recent)).unionByName(older)))
+    return last_per_date(dated_rows(_with_busy_tickers_reduced(rows.where(is_recent)).unionByName(older)))
 
 
 def with_month(bars: DataFrame) -> DataFrame:
@@ -143,9 +150,3 @@ def _with_busy_tickers_reduced(rows: DataFrame) -> DataFrame:
         return rows
     is_busy = F.col("ticker").isin(busy["ticker"].to_pylist())
     return rows.where(~is_busy).unionByName(last_written(rows.where(is_busy), _FILE_KEY))
-
-
-def _last_per_date(rows: DataFrame, within: Sequence[str] = ("ticker",)) -> DataFrame:
-    next_date = F.lead("date").over(Window.partitionBy(*within).orderBy("date", "row_id"))
-    is_last = ~next_date.eqNullSafe(F.col("date"))
-    return rows.withColumn("_is_last", is_last).where("_is_last").drop("_is_last", "file_name")

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from barwright.functions.dates import date_literal
 from barwright.functions.indicators import LOOKBACK, last_rows
-from barwright.operators.bars import by_date, with_month
+from barwright.operators.bars import by_date, last_per_date, with_month
 from barwright.operators.refined import with_indicators
 from barwright.sources.schemas import BAR_VALUES
-from barwright.workspace import checkpoint
+from barwright.workspace import MAX_BROADCAST_ROWS, checkpoint
 
 BAR_KEY = ["ticker", "date"]
 
@@ -44,10 +44,25 @@ def months_in_reach(changes: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def bars_in_reach(stored: DataFrame, reach: DataFrame) -> DataFrame:
+    """The stored bars of at least the tickers and months in ``reach``, without shuffling the history.
+
+    Rare tickers reach into old months, and are picked out of those by a broadcast. The months that
+    more tickers need than may be broadcast, which are the recent ones, are taken whole.
+    """
+    picked, whole, pairs = [], [], 0
+    for month, tickers in sorted(reach.groupBy("month").count().collect(), key=lambda row: row["count"]):
+        pairs += tickers
+        (picked if pairs <= MAX_BROADCAST_ROWS else whole).append(date_literal(month))
+    is_picked, is_whole = F.col("month").isin(picked), F.col("month").isin(whole)
+    needed = stored.where(is_picked).join(F.broadcast(reach.where(is_picked)), ["ticker", "month"], "left_semi")
+    return needed.unionByName(stored.where(is_whole))
+
+
 def recomputed_bars(changes: DataFrame, neighbours: DataFrame) -> DataFrame:
     """The changed bars and the later ones whose frames they enter, with new indicators."""
-    unchanged = neighbours.join(changes, BAR_KEY, "left_anti").select(*changes.columns)
-    series = changes.withColumn("changed", F.lit(True)).union(unchanged.withColumn("changed", F.lit(False)))
+    unchanged = neighbours.select(*changes.columns, F.lit(False))
+    series = last_per_date(changes.withColumn("changed", F.lit(True)).union(unchanged))
     affected = F.bool_or("changed").over(last_rows(by_date(), LOOKBACK + 1))
     return with_indicators(series).withColumn("affected", affected).where("affected").drop("changed", "affected")
 

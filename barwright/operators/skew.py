@@ -76,21 +76,24 @@ def rolling(
     do. ``tasks`` fixes the number of tasks, which Spark otherwise derives from the bytes shuffled.
     """
     cuts = _find_cuts(rows, keys, order, lookback, row_count)
-    group = list(keys)
-    if cuts:
-        # Marks alternate between the start of an overlap and the cut that ends it.
-        passed = F.col("_passed")
-        home, last = F.shiftright(passed, 1), F.shiftright(passed + 1, 1)
-        rows = (
-            _with_marks_passed(rows, cuts, keys, order)
-            .withColumn("_slice", F.explode(F.sequence(home, last)))
-            .withColumn("_is_copy", F.col("_slice") != home)
-        )
-        group.append("_slice")
-    if tasks:
-        rows = rows.repartition(tasks, *group)
-    rows = rows.withColumns(dict(columns(Window.partitionBy(*group).orderBy(*order))))
-    return rows.where(~F.col("_is_copy")).drop("_is_copy", "_slice", "_passed", "_is_cut") if cuts else rows
+    if not cuts:
+        spread = rows.repartition(tasks, *keys) if tasks else rows
+        return spread.withColumns(dict(columns(Window.partitionBy(*keys).orderBy(*order))))
+
+    # Marks alternate between the start of an overlap and the cut that ends it.
+    passed = F.col("_passed")
+    home, last = F.shiftright(passed, 1), F.shiftright(passed + 1, 1)
+    sliced = (
+        _with_marks_passed(rows, cuts, keys, order)
+        .withColumn("_slice", F.explode(F.sequence(home, last)))
+        .select(*rows.columns, "_slice", (F.col("_slice") != home).alias("_is_copy"))
+    )
+    return (
+        _dealt_out(sliced, keys, tasks)
+        .withColumns(dict(columns(Window.partitionBy(*keys, "_slice", "_task").orderBy(*order))))
+        .where(~F.col("_is_copy"))
+        .drop("_is_copy", "_slice", "_task")
+    )
 
 
 def running(
@@ -121,18 +124,18 @@ def running(
     if not cuts:
         return values.withColumns(over(so_far(keys, *order)))
 
-    group = [*keys, "_passed"]
-    sliced = _with_marks_passed(values if shaped_like is None else checkpoint(values), cuts, keys, order)
+    marked = _with_marks_passed(values if shaped_like is None else checkpoint(values), cuts, keys, order)
+    sliced = marked.withColumnRenamed("_passed", "_slice").withColumn("_is_input", F.lit(True))
     carried = (
         sliced.where("_is_cut")
-        .groupBy(*group)
+        .groupBy(*keys, "_slice")
         .agg(*(aggregate(F.col(name)).alias(name) for name, (aggregate, _) in totals.items()))
-        .withColumns(over(Window.partitionBy(*keys).orderBy("_passed").rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumns(over(Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("_is_input", F.lit(False))
     )
     return (
-        sliced.withColumn("_is_input", F.lit(True))
-        .unionByName(carried.withColumn("_is_input", F.lit(False)), allowMissingColumns=True)
-        .withColumns(over(so_far(group, "_is_input", *order)))
+        _dealt_out(sliced.unionByName(carried, allowMissingColumns=True), keys)
+        .withColumns(over(so_far([*keys, "_slice", "_task"], "_is_input", *order)))
         .where("_is_input")
         .select(*values.columns)
     )
@@ -238,6 +241,13 @@ def _with_marks_passed(rows: DataFrame, cuts: pa.Table, keys: Sequence[str], ord
     return rows.select(*columns, "_passed", F.col("_marks").isNotNull().alias("_is_cut"))
 
 
+def _dealt_out(rows: DataFrame, keys: Sequence[str], tasks: int | None = None) -> DataFrame:
+    """Send a key's slices to one ``_task`` after another. A hash would give some tasks several and others none."""
+    tasks = tasks or task_count(rows.sparkSession)
+    task = (F.pmod(F.hash(*keys), F.lit(tasks)) + F.col("_slice")) % tasks
+    return rows.withColumn("_task", task).repartitionById(tasks, "_task")
+
+
 def _with_lookup(rows: DataFrame, large: pa.Table, keys: Sequence[str]) -> DataFrame:
     """Add the columns of a table of large keys, which `MAX_SLICES` bounds. Null can be such a key."""
     names = {key: f"_large_{key}" for key in keys}

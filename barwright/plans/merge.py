@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barwright.defaults import MERGE_FROM
 from barwright.functions.dates import utc_moment
 from barwright.operators.bars import daily_bars, with_month
-from barwright.operators.history import BAR_KEY, effective_changes, months_in_reach, recomputed_bars
+from barwright.operators.history import BAR_KEY, bars_in_reach, effective_changes, months_in_reach, recomputed_bars
 from barwright.operators.refined import INDICATORS, REFINED_COLUMNS, as_published, with_indicators
 from barwright.sinks.lease import lease
 from barwright.sinks.partitioned import PartitionedTable
@@ -46,8 +46,8 @@ def merge_into_history(spark: SparkSession, raw: RawInput, folder: str) -> None:
         changes = checkpoint(effective_changes(arrivals, table.read(table.partitions_of(arrivals))))
         if changes.isEmpty():
             return
-        reach = checkpoint(months_in_reach(changes, table.read()))
-        neighbours = table.read(table.partitions_of(reach)).join(reach, ["ticker", "month"], "left_semi")
+        stored = table.read()
+        neighbours = bars_in_reach(stored, checkpoint(months_in_reach(changes, stored)))
         table.upsert(recomputed_bars(changes, neighbours), BAR_KEY)
 
 

@@ -6,6 +6,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from barwright.operators import history
 from barwright.operators.bars import usable_rows
 from barwright.operators.refined import REFINED_COLUMNS, as_published, refine_rows, with_indicators
 from barwright.plans.archive import archive_table, compact_months
@@ -73,7 +74,9 @@ def test_a_merge_writes_only_the_months_that_a_row_reaches(spark, folder):
     assert data_files(folder) == before
 
 
-def test_merges_in_any_order_and_with_a_stop_equal_a_rebuild(spark, folder):
+@pytest.mark.parametrize("broadcast_rows", [3, 100])
+def test_merges_in_any_order_and_with_a_stop_equal_a_rebuild(spark, folder, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(history, "MAX_BROADCAST_ROWS", broadcast_rows)
     random = Random(8)
     tickers = random.choices(["BUSY"] * 8 + ["RARE"], k=400)
     rows = numbered(raw_row(random.choice(DAYS), ticker, random.choice([None, 5.0, 9.5, 30.0])) for ticker in tickers)

@@ -6,6 +6,9 @@ import pytest
 
 from barwright import plans, reports
 
+# A longer method is interpreted for ever, and runs many times slower.
+JIT_LIMIT_BYTES = 8000
+
 
 @pytest.fixture
 def plan_of(spark, odd_dir, capsys):
@@ -52,3 +55,16 @@ def test_unused_columns_are_not_read(plan_of, query, unread):
 @pytest.mark.parametrize("query", [reports.top_movers, reports.recent_files])
 def test_rankings_are_cut_before_the_shuffle(plan_of, query):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(query))
+
+
+@pytest.mark.parametrize(
+    "query", [reports.refined_rows, reports.indicator_spans, reports.warmup_drift, reports.ema_vwap_crossovers]
+)
+def test_generated_methods_are_small_enough_for_the_jvm_to_compile(spark, plan_of, tiny_slices, query):
+    # An adaptive plan shows no code before it has run.
+    spark.conf.set("spark.sql.adaptive.enabled", False)
+    try:
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(query, "codegen"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", True)
+    assert max(map(int, sizes)) < JIT_LIMIT_BYTES

@@ -45,7 +45,12 @@ def test_rolling_spreads_a_large_key(rows, key):
     def columns(series):
         return {"before": F.lag("value").over(series)}
 
-    assert largest_task_share(skew.rolling(rows, ["key"], ["time", "id"], 1, columns, tasks=16), key) < 0.5
+    assert largest_task_share(skew.rolling(rows, ["key"], ["time", "id"], 1, columns, tasks=16), key) < 0.15
+
+
+def test_slices_cost_no_further_shuffle(rows, capsys):
+    skew.rolling(rows, ["key"], ["time", "id"], 1, lambda series: {"before": F.lag("value").over(series)}).explain()
+    assert capsys.readouterr().out.count("- Exchange ") == 1
 
 
 @pytest.mark.parametrize("misleading_sample", [False, True])
