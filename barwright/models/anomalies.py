@@ -33,35 +33,42 @@ _MIN_SPREAD = 1e-3
 # While learning how signals go together, deviations are clipped here.
 _INLIER_LIMIT = 4.0
 _RIDGE = 0.1
+# Stands in for a value that has no logarithm, and is far from any real one.
+_FLOOR = 1e-6
 
 
 def bar_deviations(bars: DataFrame) -> DataFrame:
     """Per bar and signal: how far it is ``off`` its ticker's median, and that ticker's ``spread``.
 
-    Signals are logarithms of ratios. One is null if a value it needs is missing or not positive.
+    Signals are logarithms of ratios. One is null if a value it needs is missing. So is the volume of
+    a day without trades, which is as surprising as such days are rare and no more.
     """
-    open_, high, low, close = (F.log(price) for price in ("open", "high", "low", "close"))
+    open_, high, low, close = (_floored_log(F.col(name)) for name in ("open", "high", "low", "close"))
     around, count = F.col("around"), F.size("around")
     signals = {
         "price_level": close - (F.get(around, F.shiftright(count - 1, 1)) + F.get(around, F.shiftright(count, 1))) / 2,
         "body": close - open_,
         "upper_wick": high - F.greatest(open_, close),
         "lower_wick": F.least(open_, close) - low,
-        "volume": F.log1p("vol"),
+        "volume": F.when(F.col("vol") != 0, _floored_log(F.col("vol"))),
     }
     ticker = Window.partitionBy("ticker")
 
+    def if_traded(value: Column) -> Column:
+        # The flat bars of a thin ticker's idle days would make all its real moves look unusual.
+        return F.when(F.col("vol") > 0, value)
+
     def median(value: Column) -> Column:
-        return F.percentile_approx(value, 0.5, 200).over(ticker)
+        return F.coalesce(F.percentile_approx(if_traded(value), 0.5, 200).over(ticker), F.lit(0.0))
 
     def summary(signal: Column) -> Column:
-        spread = median(F.abs(signal)) * _MAD_TO_SIGMA
-        return F.struct(signal.alias("off"), spread.alias("spread"), F.count(signal).over(ticker).alias("bars"))
+        spread, bars = median(F.abs(signal)) * _MAD_TO_SIGMA, F.count(if_traded(signal)).over(ticker)
+        return F.struct(signal.alias("off"), spread.alias("spread"), bars.alias("bars"))
 
     return (
         bars.withColumn("around", F.collect_list(close).over(by_date().rowsBetween(-_NEIGHBOURS, _NEIGHBOURS)))
         .withColumn("around", F.sort_array(around))
-        .select("row_id", "ticker", "date", *(signals[name].alias(name) for name in SIGNALS))
+        .select("row_id", "ticker", "date", "vol", *(signals[name].alias(name) for name in SIGNALS))
         .withColumns({name: F.col(name) - median(F.col(name)) for name in SIGNALS})
         .withColumns({name: summary(F.col(name)) for name in SIGNALS})
     )
@@ -133,6 +140,10 @@ def bar_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_bars(daily_bars(read_table(spark, data_dir, "raw_bars")))
 
 
+def _floored_log(value: Column) -> Column:
+    return F.log(F.when(value < _FLOOR, _FLOOR).otherwise(value))
+
+
 def _z_scores(market_spreads: list[float]) -> dict[str, Column]:
     """Deviations in units of their ticker's spread, blended with the market's and at least half of it."""
     scores = {}

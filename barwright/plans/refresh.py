@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from barwright.conventions import REFINED_SESSIONS, REFINED_TABLE
 from barwright.defaults import BENCHMARK
 from barwright.filesystem import Folder
-from barwright.functions.symbols import fits_folder_name
+from barwright.functions.symbols import fits_folder_name, is_filled
 from barwright.operators.bars import first_recent_date
 from barwright.operators.files import FileSelection, named_between, select_files
 from barwright.operators.refined import REFINED_COLUMNS, REFINED_SCHEMA, refine_files, refine_with_lookback
@@ -62,13 +62,14 @@ def refined_table(spark: SparkSession, folder: str, layout: Layout = Layout.BY_T
 
 def publish_refined(raw: DataFrame, selection: FileSelection, folder: str, layout: Layout = Layout.BY_TICKER) -> str:
     """Replace the refined table by one built from the selected files, and return the new version."""
-    spark, rules, usable = raw.sparkSession, PLACEMENT_RULES, raw
+    spark, rules, is_storable = raw.sparkSession, PLACEMENT_RULES, is_filled(F.col("ticker"))
     if layout is Layout.BY_TICKER:
-        rules, usable = (*rules, FOLDER_RULE), raw.where(fits_folder_name(F.col("ticker")))
-    quarantine(raw.where(selection.is_selected() | selection.is_stray()), rules, folder)
+        rules, is_storable = (*rules, FOLDER_RULE), is_storable & fits_folder_name(F.col("ticker"))
+    quarantine(raw.where(selection.is_stray() | (selection.is_selected() & ~is_storable)), rules, folder)
     # The window's shuffle and sort also serve the write. Opening a file per ticker costs more than
     # the bytes suggest, so the tasks are not left to be coalesced.
-    return refined_table(spark, folder, layout).publish(refine_files(usable, selection, task_count(spark)))
+    refined = refine_files(raw.where(is_storable), selection, task_count(spark))
+    return refined_table(spark, folder, layout).publish(refined)
 
 
 def refresh_refined(

@@ -93,6 +93,9 @@ def test_planted_faults_get_the_highest_anomaly_scores(spark, market):
     rows[50]["close"] *= 100
     rows[500]["vol"] *= 1000
     rows[1000]["high"] *= 1.5
+    rows[2500]["low"], rows[3000]["vol"] = 0.0, -5
+    # A day without trades is no fault.
+    rows[3500]["vol"] = 0
     for price in ("open", "high", "low", "close"):
         rows[1500][price] *= 10
         # A split lasts, and is no fault.
@@ -100,10 +103,18 @@ def test_planted_faults_get_the_highest_anomaly_scores(spark, market):
             row[price] /= 2
     scores = score_bars(bars_of(spark, rows)).toPandas().set_index("row_id").sort_index()
     assert len(scores) == len(rows)
-    assert list(scores[scores.is_anomaly].index) == [51, 501, 1001, 1501]
+    assert list(scores[scores.is_anomaly].index) == [51, 501, 1001, 1501, 2501, 3001]
     assert list(scores.main_signal[[501, 1001, 1501]]) == ["volume", "upper_wick", "price_level"]
 
 
+def test_a_thin_ticker_is_not_anomalous_on_the_days_it_trades(spark, market):
+    def idle(row):
+        return row | dict.fromkeys(("open", "high", "low"), row["close"]) | {"vol": 0}
+
+    thin = [idle(row) if place % 4 else row for place, row in enumerate(market[:120])]
+    assert score_bars(bars_of(spark, thin + market[120:])).where("is_anomaly").isEmpty()
+
+
 def test_traits_worked_out_by_hand(spark):
     rows = series("A", [10, 11] * 10 + [10], vol=1) + series("TOO SHORT", [10] * 19 + [None])
     (found,) = ticker_traits(bars_of(spark, rows)).collect()
