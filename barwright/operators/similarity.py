@@ -10,7 +10,7 @@ tiles, and each task multiplies one tile's matrices and emits only what passes t
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 import numpy as np
@@ -18,12 +18,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from barwright.filesystem import no_rows
 from barwright.functions.dates import date_literal
 from barwright.operators.bars import daily_bars, newest_dates, priced
 from barwright.operators.components import component_roots, star_links
 from barwright.operators.files import landed_dates, named_between
 from barwright.operators.skew import salted_join
+from barwright.sources.schemas import DOUBLE, STRING, schema_of
 from barwright.workspace import checkpoint
 
 RETURNS = 60
@@ -32,8 +35,15 @@ THRESHOLD = 0.9
 # Profiles on each side of a tile. The product of two such blocks takes 32 MB.
 BLOCK_SIZE = 2048
 
+_GLANCE_BANDS = 4
 _SEED = 7
 
+_PAIR_SCHEMA = schema_of(one=STRING, other=STRING, score=DOUBLE)
+_LINK_SCHEMA = schema_of(node=STRING, root=STRING)
+
+# Makes rows of a tile's names, the places of both ends of each match among them, and the matches' scores.
+Emit = Callable[[pa.Array, np.ndarray, np.ndarray, np.ndarray], pa.Table]
+
 
 def return_profiles(raw: DataFrame, returns: int = RETURNS) -> DataFrame:
     """The ``profile`` of each ticker that has a close on all of the newest sessions and has moved."""
@@ -88,7 +98,7 @@ def correlated_pairs(
 
     search = Search.plan(profiles.count(), threshold, miss_rate, block_size)
     return (
-        search.run(profiles, as_pairs, "one string, other string, score double")
+        search.run(profiles, as_pairs, _PAIR_SCHEMA)
         .groupBy(F.least("one", "other").alias("ticker_a"), F.greatest("one", "other").alias("ticker_b"))
         .agg(F.max("score").alias("correlation"))
     )
@@ -101,8 +111,8 @@ def comovement_groups(
 
     The search is exhaustive up to a few hundred thousand tickers. Beyond that it hashes, so many
     times over that the chance of any difference at all from the exhaustive result is below
-    ``risk``; with ``risk=0`` it never hashes. A tile emits one link per ticker at most, so a large
-    group costs no more rows than it has members.
+    ``risk``; with ``risk=0`` it never hashes. A tile emits one link per ticker at most, and a crowd
+    that is known to be linked is not compared with itself.
     """
 
     def as_links(names: pa.Array, left: np.ndarray, right: np.ndarray, _: np.ndarray) -> pa.Table:
@@ -111,18 +121,13 @@ def comovement_groups(
     tickers = profiles.count()
     # Fewer links than there are tickers decide all groups.
     search = Search.plan(tickers, threshold, risk / max(tickers, 1), block_size)
-    if tickers <= block_size:
-        links = search.run(profiles, as_links, "node string, root string")
-    else:
-        # No hash separates identical profiles, so one of them stands for all.
-        originals = checkpoint(profiles.groupBy("profile").agg(F.min("ticker").alias("ticker")))
-        copies = salted_join(profiles, originals.withColumnRenamed("ticker", "root"), ["profile"], ["ticker"])
-        links = search.run(originals, as_links, "node string, root string").union(copies.select("ticker", "root"))
-
-    roots = component_roots(links).withColumnRenamed("node", "ticker")
-    members = checkpoint(
-        profiles.join(roots, "ticker", "left").select("ticker", F.coalesce("root", "ticker").alias("group_ticker"))
-    )
+    known = no_rows(profiles.sparkSession, _LINK_SCHEMA)
+    if search.bits:
+        # No hash separates a crowd of near copies, but a glance links them up.
+        known = checkpoint(component_roots(search.glance(profiles, as_links, _LINK_SCHEMA)))
+    links = search.run(_with_group(profiles, known), as_links, _LINK_SCHEMA, group="group_ticker").union(known)
+
+    members = checkpoint(_with_group(profiles.select("ticker"), component_roots(links)))
     sizes = members.groupBy("group_ticker").agg(F.count("*").alias("group_size"))
     return salted_join(members, sizes, ["group_ticker"], ["ticker"]).select("ticker", "group_ticker", "group_size")
 
@@ -152,8 +157,17 @@ class Search:
         bands = math.ceil(math.log(miss_rate) / math.log1p(-meets))
         return cls(tickers, threshold, block_size, bits, bands) if bands < blocks else exhaustive
 
-    def run(self, profiles: DataFrame, emit: Callable[..., pa.Table], schema: str) -> DataFrame:
-        """Call ``emit(names, left, right, scores)`` with the matches of each tile."""
+    def run(self, profiles: DataFrame, emit: Emit, schema: StructType, group: str = "ticker") -> DataFrame:
+        """Call ``emit`` with the matches of each tile. Those within one ``group`` may be left out."""
+        partner = F.explode(F.sequence(F.lit(0), F.col("partners") - 1))
+        return self._matches(self._in_blocks(profiles, group).withColumn("partner", partner), emit, schema)
+
+    def glance(self, profiles: DataFrame, emit: Emit, schema: StructType) -> DataFrame:
+        """Like `run`, but only some matches: in a few bands, each block is compared with itself alone."""
+        blocks = replace(self, bands=_GLANCE_BANDS)._in_blocks(profiles, "ticker")
+        return self._matches(blocks.withColumn("partner", F.col("block")), emit, schema)
+
+    def _matches(self, blocks: DataFrame, emit: Emit, schema: StructType) -> DataFrame:
         threshold = self.threshold
 
         def match(key: tuple, tile: pa.Table) -> pa.Table:
@@ -166,32 +180,59 @@ class Search:
             return emit(tile["ticker"].combine_chunks(), rows[left], columns[right], scores[left, right])
 
         return (
-            self._bucketed(profiles)
-            .withColumn("block", F.pmod(F.xxhash64("ticker"), F.col("blocks")))
-            .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+            blocks.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
             .select("bucket", "low", "high", "block", "ticker", "profile")
             .groupBy("bucket", "low", "high")
             .applyInArrow(match, schema)
         )
 
-    def _bucketed(self, profiles: DataFrame) -> DataFrame:
-        """Each profile once per band, with its ``bucket`` and the ``blocks`` that this is cut into."""
+    def _in_blocks(self, profiles: DataFrame, group: str) -> DataFrame:
+        """Each profile once per band, in a ``block`` of a ``bucket``, whose first ``partners`` blocks it must meet.
+
+        A bucket's largest group, if it overflows a block, gets the last blocks and meets only the others.
+        """
         if not self.bits:
-            return profiles.withColumns({"bucket": F.lit(0), "blocks": F.lit(self.tickers // self.block_size + 1)})
+            blocks = F.lit(self.tickers // self.block_size + 1)
+            place = {"bucket": F.lit(0), "block": F.pmod(F.xxhash64("ticker"), blocks), "partners": blocks}
+            return profiles.withColumns(place)
+
+        members = checkpoint(self._hashed(profiles.select("ticker", "profile", F.col(group).alias("group"))))
+        crowd = F.max(F.when(F.col("count") > self.block_size, F.struct("count", "group")))
+        groups = members.groupBy("bucket", "group").count()
+        buckets = groups.groupBy("bucket").agg(F.sum("count").alias("size"), crowd.alias("crowd"))
+
+        in_crowd, crowd_size = F.col("group") == F.col("crowd.group"), F.coalesce("crowd.count", F.lit(0))
+        first, last = (F.ceil(size / self.block_size) for size in (F.col("size") - crowd_size, crowd_size))
+        lot = F.xxhash64("ticker", "bucket")
+        return (
+            salted_join(members, buckets.where(F.col("size") > 1), ["bucket"], ["ticker"])
+            .select(
+                "ticker",
+                "bucket",
+                F.when(in_crowd, first + F.pmod(lot, last)).otherwise(F.pmod(lot, first)).alias("block"),
+                F.when(in_crowd, first).otherwise(first + last).alias("partners"),
+            )
+            .where(F.col("partners") > 0)
+            .join(profiles, "ticker")
+        )
+
+    def _hashed(self, profiles: DataFrame) -> DataFrame:
         bits, bands = self.bits, self.bands
 
-        def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def in_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in filter(len, batches):
                 vectors = _matrix(batch["profile"])
                 planes = np.random.default_rng(_SEED).standard_normal((bands, vectors.shape[1], bits))
                 for band in range(bands):
                     codes = (vectors @ planes[band] > 0) @ (1 << np.arange(bits))
-                    yield pa.record_batch({"ticker": batch["ticker"], "bucket": codes + (band << bits)})
+                    yield batch.drop_columns("profile").append_column("bucket", pa.array(codes + (band << bits)))
+
+        return profiles.mapInArrow(in_buckets, "ticker string, group string, bucket bigint")
+
 
-        members = checkpoint(profiles.mapInArrow(hashed, "ticker string, bucket bigint"))
-        sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / self.block_size).alias("blocks"))
-        return salted_join(members, sizes, ["bucket"], ["ticker"]).join(profiles, "ticker")
+def _with_group(tickers: DataFrame, roots: DataFrame) -> DataFrame:
+    linked = tickers.join(roots.withColumnRenamed("node", "ticker"), "ticker", "left")
+    return linked.select(*tickers.columns, F.coalesce("root", "ticker").alias("group_ticker"))
 
 
 def _newest_closes(raw: DataFrame, sessions: int) -> DataFrame:

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.filesystem import join
+from barwright.filesystem import Folder, join
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -18,15 +18,17 @@ MAX_BROADCAST_ROWS = 1_000_000
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a session on one machine may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
+    context, named = spark.sparkContext, spark.conf.get(SHARED_FOLDER_SETTING, None)
+    in_use = context.getCheckpointDir() or ""
+    if named:
+        if not in_use.startswith(join(Folder(spark, named).uri(), "")):
+            context.setCheckpointDir(named)
+        return named
+    if not in_use:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="barwright-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="barwright-"))
+    return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

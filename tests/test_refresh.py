@@ -45,6 +45,7 @@ def test_a_lookup_is_newest_first_and_opens_no_other_ticker(spark, folder, table
     (other,) = Path(report.path, "ticker=B").glob("*.parquet")
     other.write_bytes(b"spoilt on purpose")
     assert [row.cl for row in ticker_history(spark, "O'A", table_name).collect()] == [3.0, 2.0, 1.0]
+    # A made-up attempt to inject SQL is just an unknown ticker.
     assert ticker_history(spark, "' OR ''='", table_name).isEmpty()
 
 

@@ -4,10 +4,12 @@ from collections import Counter
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from barwright.operators.components import component_roots
 from barwright.operators.similarity import Search, comovement_groups, correlated_pairs, factor_loadings, return_profiles
+from barwright.sources.schemas import BIGINT, schema_of
 from tests.builders import FRIDAY, raw_of, raw_row, series, weekdays
 from tests.comparison import values
 
@@ -70,8 +72,9 @@ def test_correlated_pairs_are_true_and_nearly_all(profiles, returns, true_pairs,
     assert len(found) >= (0.95 if hashed else 1) * len(true_pairs)
 
 
-@pytest.mark.parametrize("block_size", [2048, 50])
-def test_groups_follow_chains_of_any_length(profiles, returns, true_pairs, block_size):
+@pytest.mark.parametrize(("block_size", "hashed"), [(2048, False), (50, False), (2, True)])
+def test_groups_follow_chains_of_any_length(profiles, returns, true_pairs, block_size, hashed):
+    assert bool(Search.plan(len(returns), 0.9, 1e-9 / len(returns), block_size).bits) == hashed
     least = least_connected(returns, true_pairs)
     sizes = Counter(least.values())
     assert sizes["LINK000"] == 12
@@ -79,6 +82,16 @@ def test_groups_follow_chains_of_any_length(profiles, returns, true_pairs, block
     assert found == [(ticker, group, sizes[group]) for ticker, group in least.items()]
 
 
+def test_a_crowd_is_compared_with_the_others_but_not_with_itself(profiles):
+    def count_matches(names, left, right, scores):
+        return pa.table({"matches": [len(scores)]})
+
+    copies = profiles.where("ticker LIKE 'COPY%'").selectExpr("*", "greatest(ticker, 'COPY012') AS known")
+    search = Search(tickers=15, threshold=0.9, block_size=4, bits=3)
+    tiles = search.run(copies, count_matches, schema_of(matches=BIGINT), group="known")
+    assert sum(values(tiles, "matches")) == 13 * 2 + 1
+
+
 def test_a_large_market_is_hashed_unless_no_risk_is_accepted():
     assert 0 < Search.plan(10**8, 0.9, 1e-17, 2048).bands < 1000
     assert Search.plan(10**8, 0.9, 0, 2048).bits == 0
