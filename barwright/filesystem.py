@@ -2,7 +2,8 @@
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from pyspark.sql.types import StructType
 
 from barwright.session import limit_listing_tasks
 
+_CONCURRENT_CALLS = 16
+
 
 def join(folder: str, *names: str) -> str:
     """A path or URI below ``folder``."""
@@ -92,8 +95,18 @@ class Folder:
         """Add a small file that readers see whole or not at all."""
         draft = f"_draft-{uuid.uuid4().hex}"
         self.write_text(draft, text)
-        if not self._filesystem.rename(self._entry(draft), self._entry(name)):
-            raise OSError(f"Could not publish {join(self.path, name)}")
+        self.rename(draft, name)
+
+    def rename(self, old: str, new: str) -> None:
+        """Give an entry a name that is not in use. Either name may lead into a subfolder."""
+        self._filesystem.mkdirs(self._entry(new).getParent())
+        if not self._filesystem.rename(self._entry(old), self._entry(new)):
+            raise OSError(f"Could not rename {join(self.path, old)} to {new}")
+
+    def rename_all(self, new_names: Mapping[str, str]) -> None:
+        """Rename many entries, several at a time, since each call to a remote store mostly waits."""
+        with ThreadPoolExecutor(_CONCURRENT_CALLS) as pool:
+            list(pool.map(self.rename, new_names, new_names.values()))
 
     def new_entry(self) -> "OwnEntry":
         """Pick a name that no other run can have."""

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwright.operators.skew import min_slice_rows, salted_join
+from barwright.operators.skew import salted_join
 from barwright.workspace import checkpoint
 
 
@@ -17,17 +17,15 @@ def component_roots(links: DataFrame) -> DataFrame:
 
     That least name, the ``root``, gets no row of its own. The graph is flattened by alternating
     large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce and Beyond",
-    2014), so even a long chain takes few passes. A graph that is counted and found small enough
-    for one task is finished there.
+    2014), so even a long chain takes few passes. Before each pass, every task flattens the links
+    that it happens to hold, a batch at a time.
     """
     ends = links.columns
     links = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    links = checkpoint(links.where(F.col("node") != F.col("root")).distinct())
-    while links.count() > min_slice_rows(links.sparkSession):
-        if _is_flat(links):
-            return links
-        links = checkpoint(_small_star(checkpoint(_large_star(links))))
-    return links.coalesce(1).mapInArrow(_flatten_batches, links.schema)
+    links = _contracted(links.where(F.col("node") != F.col("root")).distinct())
+    while not _is_flat(links):
+        links = _contracted(_small_star(checkpoint(_large_star(links))))
+    return links
 
 
 def star_links(names: pa.Array, left: np.ndarray, right: np.ndarray) -> pa.Table:
@@ -45,11 +43,14 @@ def star_links(names: pa.Array, left: np.ndarray, right: np.ndarray) -> pa.Table
     return pa.table({"node": names.take(nodes), "root": names.take(roots[nodes])})
 
 
+def _contracted(links: DataFrame) -> DataFrame:
+    return checkpoint(links.mapInArrow(_flatten_batches, links.schema).distinct())
+
+
 def _flatten_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if batches := list(batches):
-        ends = [column.combine_chunks() for column in pa.Table.from_batches(batches).columns]
-        names = pa.concat_arrays(ends).unique().sort()
-        yield from star_links(names, *(pc.index_in(end, names).to_numpy() for end in ends)).to_batches()
+    for batch in batches:
+        names = pa.concat_arrays(batch.columns).unique().sort()
+        yield from star_links(names, *(pc.index_in(end, names).to_numpy() for end in batch.columns)).to_batches()
 
 
 def _least_roots(links: DataFrame) -> DataFrame:
