@@ -16,15 +16,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.llm.frames import add_columns
-from barwright.llm.texts import GOLDEN_RATIO, LETTER_AND_SYMBOL_RUNS, Texts, slices
+from barwright.llm.texts import GOLDEN_RATIO, LETTER_AND_SYMBOL_RUNS, Texts, offsets_of, slices
 from barwright.workspace import checkpoint
 
-BUCKETS = 1 << 14
+BUCKETS = 1 << 16
 MAX_TARGET_DOCUMENTS = 100_000
 
 # Weights compare only between texts of one length, so a longer document weighs as its average passage of this size.
 PASSAGE_NGRAMS = 256
 
+# Added to each bucket of both models, so that they agree on n-grams about which little is known.
+_PSEUDO_COUNT = 50
+
+# One in this many good documents stays out of the target, whose own documents weigh more than their like.
+_HELD_OUT_EVERY = 4
+
 _KEY_BINS = 4096
 
 
@@ -67,9 +73,10 @@ def fit_resampler(
 ) -> Resampler:
     """Fit both models, and find the key that exactly ``k`` documents reach.
 
-    ``labels`` has ``doc_id`` and ``quality``. The target text is that of the documents labelled 1, or of a
-    uniform sample of ``max_target_documents`` of them. The raw model counts every n-gram of every document.
-    By default ``k`` is the number of documents above the weight that best parts the labels 1 from the labels 0.
+    ``labels`` has ``doc_id`` and ``quality``. The target text is that of three quarters of the documents
+    labelled 1, and at most of a uniform sample of ``max_target_documents``. The raw model counts every n-gram
+    of every document. By default ``k`` is the number of documents above the weight that best parts the
+    remaining quarter from the documents labelled 0.
 
     A text without tokens has a null weight and is never drawn. Null labels are ignored. Without target text
     all weights are equal, and without labels of both kinds all documents are drawn. The noise depends on
@@ -78,12 +85,14 @@ def fit_resampler(
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     labels = labels.select(F.col("doc_id").cast("long"), F.col("quality").cast("int")).dropna()
     labels = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    good = labels.where("quality = 1").select("doc_id").orderBy(F.xxhash64("doc_id", F.lit(seed)))
+    lot = F.xxhash64("doc_id", F.lit(seed))
+    labels = labels.withColumn("held_out", F.pmod(lot, F.lit(_HELD_OUT_EVERY)) == 0)
+    good = labels.where("quality = 1 AND NOT held_out").select("doc_id").orderBy(lot)
     log_ratios = _log_ratios(docs, good.limit(max_target_documents).toArrow()["doc_id"].to_numpy(), buckets)
 
     scores = Resampler(log_ratios, -math.inf, seed).score(docs, drop=("text",))
     scores = checkpoint(scores.where("kept").drop("kept"))
-    wanted = _good_document_count(scores, labels) if k is None else k
+    wanted = _good_document_count(scores, labels.where("quality = 0 OR held_out")) if k is None else k
     return Resampler(log_ratios, _kth_greatest_key(scores, wanted), seed)
 
 
@@ -116,8 +125,7 @@ def _log_ratios(docs: DataFrame, target_ids: np.ndarray, buckets: int) -> np.nda
     seen, *totals = (column.to_numpy() for column in counts.toArrow().columns)
     raw, target = np.zeros((2, buckets))
     raw[seen], target[seen] = totals
-    # Scaled to one size and smoothed alike, the models agree on a bucket about which little is known.
-    return np.log1p(target) - np.log1p(raw * target.sum() / max(raw.sum(), 1))
+    return np.log(target + _PSEUDO_COUNT) - np.log(raw * target.sum() / max(raw.sum(), 1) + _PSEUDO_COUNT)
 
 
 def _good_document_count(scores: DataFrame, labels: DataFrame) -> int:
@@ -130,7 +138,7 @@ def _good_document_count(scores: DataFrame, labels: DataFrame) -> int:
     _, documents, good, bad = (column.to_numpy() for column in histogram.toArrow().sort_by("level").columns)
     if not good.any() or not bad.any():
         return int(documents.sum())
-    errors = np.cumsum(good - bad) - (good - bad)
+    errors = offsets_of(_HELD_OUT_EVERY * good - bad)[:-1]
     return int(documents[np.argmin(errors) :].sum())
 
 
