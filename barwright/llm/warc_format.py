@@ -50,7 +50,7 @@ def read_records(stream: BinaryIO) -> Iterator[Record]:
     """Stream the records of a plain or gzipped archive. Damage ends it with one record of the type `DAMAGED`."""
     stream = io.BufferedReader(stream)
     if stream.peek(2).startswith(b"\x1f\x8b"):
-        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream))
+        stream = gzip.GzipFile(fileobj=stream)
     try:
         while line := stream.readline(_MAX_LINE_BYTES):
             if line.strip():
