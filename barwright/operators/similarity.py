@@ -3,9 +3,10 @@
 A ticker's *profile* is its recent returns, centred and scaled to length one. The correlation of two
 tickers is then the dot product of their profiles.
 
-Pairs are never formed as rows. Profiles are hashed into buckets by random hyperplanes (Charikar,
-"Similarity Estimation Techniques from Rounding Algorithms", 2002), crowded buckets are cut into
-tiles, and each task multiplies one tile's matrices and emits only what passes the threshold.
+Pairs are never formed as rows. An exact search has all profiles in one bucket; an approximate one
+hashes them into buckets by random hyperplanes (Charikar, "Similarity Estimation Techniques from
+Rounding Algorithms", 2002). Buckets are cut into tiles, and each task multiplies one tile's matrices
+and emits only what passes the threshold. The caller chooses the method; the market's size never does.
 """
 
 import math
@@ -20,12 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barwright.filesystem import no_rows
 from barwright.functions.dates import date_literal
 from barwright.operators.bars import daily_bars, newest_dates, priced
 from barwright.operators.components import component_roots, star_links
 from barwright.operators.files import landed_dates, named_between
 from barwright.operators.skew import salted_join
+from barwright.session import task_count
 from barwright.sources.schemas import DOUBLE, STRING, schema_of
 from barwright.workspace import checkpoint
 
@@ -35,6 +36,7 @@ THRESHOLD = 0.9
 # Profiles on each side of a tile. The product of two such blocks takes 32 MB.
 BLOCK_SIZE = 2048
 
+_MIN_BITS = 8
 _GLANCE_BANDS = 4
 _SEED = 7
 
@@ -91,12 +93,12 @@ def factor_loadings(profiles: DataFrame) -> DataFrame:
 def correlated_pairs(
     profiles: DataFrame, threshold: float = THRESHOLD, miss_rate: float = 0.01, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
-    """Pairs whose correlation reaches ``threshold``. Each is missed with at most ``miss_rate``."""
+    """Pairs whose correlation reaches ``threshold``, found by hashing. Each is missed with at most ``miss_rate``."""
 
     def as_pairs(names: pa.Array, left: np.ndarray, right: np.ndarray, scores: np.ndarray) -> pa.Table:
         return pa.table({"one": names.take(left), "other": names.take(right), "score": np.minimum(scores, 1.0)})
 
-    search = Search.plan(profiles.count(), threshold, miss_rate, block_size)
+    search = Search.hashed(profiles.count(), threshold, miss_rate, block_size)
     return (
         search.run(profiles, as_pairs, _PAIR_SCHEMA)
         .groupBy(F.least("one", "other").alias("ticker_a"), F.greatest("one", "other").alias("ticker_b"))
@@ -105,26 +107,27 @@ def correlated_pairs(
 
 
 def comovement_groups(
-    profiles: DataFrame, threshold: float = THRESHOLD, risk: float = 1e-9, block_size: int = BLOCK_SIZE
+    profiles: DataFrame, threshold: float = THRESHOLD, risk: float = 0.0, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """Each ticker's group under chains of correlations that reach ``threshold``.
 
-    The search is exhaustive up to a few hundred thousand tickers. Beyond that it hashes, so many
-    times over that the chance of any difference at all from the exhaustive result is below
-    ``risk``; with ``risk=0`` it never hashes. A tile emits one link per ticker at most, and a crowd
-    that is known to be linked is not compared with itself.
+    The result is exact. A tile is skipped only within a crowd that is known to be linked, and emits one
+    link per ticker at most. At worst, n tickers cost n²/2 dot products and n/``block_size`` copies of
+    each profile. For millions, a caller may accept a ``risk`` of any difference at all from the exact
+    result, and so have the search done by hashing.
     """
 
     def as_links(names: pa.Array, left: np.ndarray, right: np.ndarray, _: np.ndarray) -> pa.Table:
         return star_links(names, left, right)
 
     tickers = profiles.count()
-    # Fewer links than there are tickers decide all groups.
-    search = Search.plan(tickers, threshold, risk / max(tickers, 1), block_size)
-    known = no_rows(profiles.sparkSession, _LINK_SCHEMA)
-    if search.bits:
-        # No hash separates a crowd of near copies, but a glance links them up.
-        known = checkpoint(component_roots(search.glance(profiles, as_links, _LINK_SCHEMA)))
+    if risk:
+        # Fewer links than there are tickers decide all groups.
+        search = Search.hashed(tickers, threshold, risk / max(tickers, 1), block_size)
+    else:
+        search = Search.exact(tickers, threshold, block_size, task_count(profiles.sparkSession))
+    # Nothing separates a crowd of near copies, but a glance links them up.
+    known = component_roots(search.glance(profiles, as_links, _LINK_SCHEMA))
     links = search.run(_with_group(profiles, known), as_links, _LINK_SCHEMA, group="group_ticker").union(known)
 
     members = checkpoint(_with_group(profiles.select("ticker"), component_roots(links)))
@@ -146,16 +149,18 @@ class Search:
     bands: int = 1
 
     @classmethod
-    def plan(cls, tickers: int, threshold: float, miss_rate: float, block_size: int) -> "Search":
-        """Hash only if that meets ``miss_rate`` with fewer copies of each profile than tiling all."""
-        exhaustive, blocks = cls(tickers, threshold, block_size), math.ceil(tickers / block_size)
-        if blocks <= 1 or miss_rate <= 0 or not 0 < threshold < 1:
-            return exhaustive
-        # Buckets are uneven, so the average one is made a quarter of a block.
-        bits = math.ceil(math.log2(4 * blocks))
+    def exact(cls, tickers: int, threshold: float, block_size: int, tasks: int) -> "Search":
+        """All profiles meet, in blocks small enough to give each of ``tasks`` a tile."""
+        return cls(tickers, threshold, min(block_size, tickers // math.isqrt(2 * tasks) + 1))
+
+    @classmethod
+    def hashed(cls, tickers: int, threshold: float, miss_rate: float, block_size: int) -> "Search":
+        """So many bands that a pair at the threshold fails to meet with at most ``miss_rate``."""
+        if not (0 < miss_rate < 1 and 0 < threshold < 1):
+            raise ValueError("Hashing needs a threshold and a miss rate between 0 and 1")
+        bits = _bits_for(tickers, block_size)
         meets = (1 - math.acos(threshold) / math.pi) ** bits
-        bands = math.ceil(math.log(miss_rate) / math.log1p(-meets))
-        return cls(tickers, threshold, block_size, bits, bands) if bands < blocks else exhaustive
+        return cls(tickers, threshold, block_size, bits, math.ceil(math.log(miss_rate) / math.log1p(-meets)))
 
     def run(self, profiles: DataFrame, emit: Emit, schema: StructType, group: str = "ticker") -> DataFrame:
         """Call ``emit`` with the matches of each tile. Those within one ``group`` may be left out."""
@@ -164,7 +169,8 @@ class Search:
 
     def glance(self, profiles: DataFrame, emit: Emit, schema: StructType) -> DataFrame:
         """Like `run`, but only some matches: in a few bands, each block is compared with itself alone."""
-        blocks = replace(self, bands=_GLANCE_BANDS)._in_blocks(profiles, "ticker")
+        bits = self.bits or _bits_for(self.tickers, self.block_size)
+        blocks = replace(self, bits=bits, bands=_GLANCE_BANDS)._in_blocks(profiles, "ticker")
         return self._matches(blocks.withColumn("partner", F.col("block")), emit, schema)
 
     def _matches(self, blocks: DataFrame, emit: Emit, schema: StructType) -> DataFrame:
@@ -191,11 +197,6 @@ class Search:
 
         A bucket's largest group, if it overflows a block, gets the last blocks and meets only the others.
         """
-        if not self.bits:
-            blocks = F.lit(self.tickers // self.block_size + 1)
-            place = {"bucket": F.lit(0), "block": F.pmod(F.xxhash64("ticker"), blocks), "partners": blocks}
-            return profiles.withColumns(place)
-
         members = checkpoint(self._hashed(profiles.select("ticker", "profile", F.col(group).alias("group"))))
         crowd = F.max(F.when(F.col("count") > self.block_size, F.struct("count", "group")))
         groups = members.groupBy("bucket", "group").count()
@@ -230,6 +231,11 @@ class Search:
         return profiles.mapInArrow(in_buckets, "ticker string, group string, bucket bigint")
 
 
+def _bits_for(tickers: int, block_size: int) -> int:
+    """Buckets are uneven, so the average one is made a quarter of a block at most."""
+    return max(_MIN_BITS, (4 * tickers // block_size).bit_length())
+
+
 def _with_group(tickers: DataFrame, roots: DataFrame) -> DataFrame:
     linked = tickers.join(roots.withColumnRenamed("node", "ticker"), "ticker", "left")
     return linked.select(*tickers.columns, F.coalesce("root", "ticker").alias("group_ticker"))

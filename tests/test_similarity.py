@@ -7,9 +7,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from barwright import reports
 from barwright.operators.components import component_roots
 from barwright.operators.similarity import Search, comovement_groups, correlated_pairs, factor_loadings, return_profiles
 from barwright.sources.schemas import BIGINT, schema_of
+from barwright.sources.tables import read_table
 from tests.builders import FRIDAY, raw_of, raw_row, series, weekdays
 from tests.comparison import values
 
@@ -62,23 +64,22 @@ def test_dates_without_a_priced_bar_are_not_counted(spark):
     assert return_profiles(raw_of(spark, priced + corrected_away), returns=4).isEmpty()
 
 
-@pytest.mark.parametrize(("block_size", "hashed"), [(2048, False), (50, False), (4, True)])
-def test_correlated_pairs_are_true_and_nearly_all(profiles, returns, true_pairs, block_size, hashed):
-    assert bool(Search.plan(len(returns), 0.9, 0.01, block_size).bits) == hashed
+@pytest.mark.parametrize("block_size", [2048, 50, 4])
+def test_correlated_pairs_are_true_and_nearly_all(profiles, true_pairs, block_size):
     rows = correlated_pairs(profiles, block_size=block_size).collect()
     found = {(row.ticker_a, row.ticker_b): row.correlation for row in rows}
     assert len(found) == len(rows)
     assert found == pytest.approx({pair: true_pairs[pair] for pair in found})
-    assert len(found) >= (0.95 if hashed else 1) * len(true_pairs)
+    assert len(found) >= 0.95 * len(true_pairs)
 
 
-@pytest.mark.parametrize(("block_size", "hashed"), [(2048, False), (50, False), (2, True)])
-def test_groups_follow_chains_of_any_length(profiles, returns, true_pairs, block_size, hashed):
-    assert bool(Search.plan(len(returns), 0.9, 1e-9 / len(returns), block_size).bits) == hashed
+@pytest.mark.parametrize(("block_size", "risk"), [(2048, 0), (50, 0), (10, 0), (2, 1e-9)])
+def test_groups_follow_chains_of_any_length(profiles, returns, true_pairs, block_size, risk):
     least = least_connected(returns, true_pairs)
     sizes = Counter(least.values())
     assert sizes["LINK000"] == 12
-    found = values(comovement_groups(profiles, block_size=block_size), "ticker", "group_ticker", "group_size")
+    groups = comovement_groups(profiles, risk=risk, block_size=block_size)
+    found = values(groups, "ticker", "group_ticker", "group_size")
     assert found == [(ticker, group, sizes[group]) for ticker, group in least.items()]
 
 
@@ -92,9 +93,20 @@ def test_a_crowd_is_compared_with_the_others_but_not_with_itself(profiles):
     assert sum(values(tiles, "matches")) == 13 * 2 + 1
 
 
-def test_a_large_market_is_hashed_unless_no_risk_is_accepted():
-    assert 0 < Search.plan(10**8, 0.9, 1e-17, 2048).bands < 1000
-    assert Search.plan(10**8, 0.9, 0, 2048).bits == 0
+def test_the_size_of_a_market_never_chooses_the_method():
+    for tickers in (0, 10, 10**8):
+        assert Search.exact(tickers, 0.9, 2048, tasks=8).bits == 0
+        assert Search.hashed(tickers, 0.9, 0.01, 2048).bits > 0
+    assert 0 < Search.hashed(10**8, 0.9, 1e-17, 2048).bands < 1000
+
+
+def test_both_reports_against_the_full_matrix_of_the_sample_market(spark, sample_dir):
+    names, vectors = zip(*values(return_profiles(read_table(spark, sample_dir, "raw_bars")), "ticker", "profile"))
+    pairs = {(names[a], names[b]) for a, b in zip(*np.nonzero(np.triu(np.corrcoef(vectors) >= 0.9, 1)))}
+    found = set(values(reports.approx_correlated_pairs(spark, sample_dir), "ticker_a", "ticker_b"))
+    assert found <= pairs and len(found) >= 0.9 * len(pairs) > 0
+    groups = values(reports.comovement_groups(spark, sample_dir), "ticker", "group_ticker")
+    assert dict(groups) == least_connected(names, pairs)
 
 
 def test_loadings_equal_those_of_the_full_matrix(profiles, returns):
@@ -111,4 +123,9 @@ def test_components_of_a_graph_too_large_for_one_task(spark, tiny_slices):
     chain, star = list(zip(names[:40], names[1:41])), [(names[41], name) for name in names[42:120]]
     links = chain + star + [tuple(random.choices(names[120:], k=2)) for _ in range(40)]
     expected = [(node, root) for node, root in sorted(least_connected(names, links).items()) if node != root]
-    assert values(component_roots(spark.createDataFrame(links, "a string, b string")), "node", "root") == expected
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 10)
+    try:
+        roots = component_roots(spark.createDataFrame(links, "a string, b string"))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert values(roots, "node", "root") == expected
