@@ -1,39 +1,52 @@
 """Splits and dividends. Landed prices are unadjusted, so every indicator jumps across one."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwright.operators.bars import by_date
-from barwright.operators.quality import with_jumps
+from barwright.operators.bars import by_date, priced
 from barwright.operators.quotes import PRICES
 
+# The usual numbers of new shares for an old one. A reverse split has the inverse of one of these.
+SPLIT_RATIOS = (1.5, 2, 2.5, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 25, 30, 40, 50, 100)
+
 # After a longer pause than this, any change in price can be the market's own.
 MAX_SPLIT_GAP_DAYS = 7
 
+# A price level is steady if the next close outward from the jump is within this part of it.
+_STEADY = 0.2
 # The vendor's prices have single precision, so its factors waver by less than this.
 _FACTOR_NOISE = 1e-5
+# A step in the vendor's factors has no market move in it, so it must be this near to a split's ratio.
+_STEP_TOLERANCE = 0.005
 # No dividend is taken to pay out more of the price than this.
 _MAX_YIELD = 0.2
 
 
+def usual_split(price_ratio: Column, tolerance: float) -> Column:
+    """The shares per old one, among `SPLIT_RATIOS` and their inverses, that explain a change in price; or null."""
+    splits = [float(shares) for ratio in SPLIT_RATIOS for shares in (ratio, 1 / ratio)]
+    return F.coalesce(*(F.when(F.abs(price_ratio * shares - 1) <= tolerance, shares) for shares in splits))
+
+
 def split_adjusted(bars: DataFrame, tolerance: float = 0.05) -> DataFrame:
     """The priced bars restated in each ticker's newest shares, judged by the bars alone.
 
-    A split is a lasting jump whose ratio is within ``tolerance`` of a whole number, or of one over
-    it. ``split`` is the new shares per old one on that day, and ``shares`` is their product over all
-    later splits: prices are divided by it and volume is multiplied.
+    A split is a jump within ``tolerance`` of a usual ratio, from one steady level to another, each of
+    two bars at least. ``split`` is the new shares per old one on that day, and ``shares`` is their
+    product over all later splits: prices are divided by it and volume is multiplied. A crash by just
+    such a ratio cannot be told from a split without the vendor's `corporate_actions`.
     """
-    ratio, shares = F.col("ratio"), F.col("shares")
-    nearest = F.when(ratio < 1, F.rint(1 / ratio)).otherwise(1 / F.rint(ratio))
-    is_split = (
-        (F.col("kind") == "shift")
-        & (F.abs(ratio * nearest - 1) <= tolerance)
-        & (F.datediff("date", "previous_date") <= MAX_SPLIT_GAP_DAYS)
-    )
+
+    def close(ahead: int) -> Column:
+        return F.lead("close", ahead).over(by_date())
+
+    shares, is_prompt = F.col("shares"), F.datediff("date", F.lag("date").over(by_date())) <= MAX_SPLIT_GAP_DAYS
+    is_steady = (F.abs(close(-2) / close(-1) - 1) <= _STEADY) & (F.abs(close(1) / close(0) - 1) <= _STEADY)
     later_bars = Window.partitionBy("ticker").orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        with_jumps(bars)
-        .withColumn("split", F.when(is_split, nearest))
+        priced(bars)
+        .withColumn("jump", F.when(is_steady & is_prompt, close(0) / close(-1)))
+        .withColumn("split", usual_split(F.col("jump"), tolerance))
         .withColumn("shares", F.coalesce(F.product("split").over(later_bars), F.lit(1.0)))
         .select(
             "ticker",
@@ -50,10 +63,12 @@ def corporate_actions(adjusted: DataFrame) -> DataFrame:
     """The events behind the vendor's adjusted closes, which it does not list itself.
 
     An event scales the ``factor`` of all earlier bars by a ``step``. A small step down is a
-    ``dividend`` of that part of the previous close; any other is a ``split``.
+    ``dividend`` of that part of the previous close, and one by a usual ratio is a ``split``. Any other
+    step is ``unexplained``: a rights issue, two events on one day, or a fault of the vendor's.
     """
     step = F.col("step")
     is_dividend = step.between(1 - _MAX_YIELD, 1)
+    is_split = usual_split(step, _STEP_TOLERANCE).isNotNull()
     before = {
         "previous_date": F.lag("date").over(by_date()),
         "previous_close": F.lag(F.col("adj_close") / F.col("factor")).over(by_date()),
@@ -67,7 +82,7 @@ def corporate_actions(adjusted: DataFrame) -> DataFrame:
             "date",
             "previous_date",
             step,
-            F.when(is_dividend, "dividend").otherwise("split").alias("kind"),
+            F.when(is_dividend, "dividend").when(is_split, "split").otherwise("unexplained").alias("kind"),
             F.when(is_dividend, F.col("previous_close") * (1 - step)).alias("dividend"),
         )
     )

@@ -22,15 +22,30 @@ def test_other_jumps_are_not_splits(spark):
     assert set(values(split_adjusted(bars_of(spark, bad_tick + crash + too_new + after_a_pause)), "shares")) == {1.0}
 
 
+@pytest.mark.parametrize(
+    ("closes", "splits"),
+    [
+        ([100, 100, 7.3, 7.3], []),
+        ([1000, 10, 10, 10], []),
+        ([100, 100, 5.15, 5.2], [20.0]),
+        ([30, 30, 20.1, 20], [1.5]),
+        ([40, 40, 20, 10, 10], []),
+    ],
+)
+def test_a_split_has_a_usual_ratio_and_steady_levels(spark, closes, splits):
+    assert values(split_adjusted(bars_of(spark, series("A", closes))).dropna(subset="split"), "split") == splits
+
+
 def test_a_dividend_and_a_split_are_read_from_adjusted_closes(spark):
-    closes = [(20.0, 9.75), (20.0, 9.7500001), (19.5, 9.75), (9.75, 9.75)]
+    closes = [(20.0, 9.945), (20.0, 9.75), (20.0, 9.7500001), (19.5, 9.75), (9.75, 9.75)]
     answers = [
         {"download_id": 1, "quoted_at": at(day), "close": close, "adj_close": adjusted}
-        for day, (close, adjusted) in zip(weekdays(4), closes)
+        for day, (close, adjusted) in zip(weekdays(5), closes)
     ]
     downloads = table_of(spark, "downloads", [{"download_id": 1, "requested_at": at(FRIDAY), "tickers": ["A"]}])
     found = corporate_actions(adjusted_bars(downloads, table_of(spark, "single_quotes", answers)))
     assert values(found, "date", "kind", "step", "dividend") == [
+        (weekdays(4)[0], "unexplained", pytest.approx(1.02), None),
         (weekdays(2)[0], "dividend", pytest.approx(0.975), pytest.approx(0.5)),
         (FRIDAY, "split", 0.5, None),
     ]
