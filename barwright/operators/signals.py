@@ -1,42 +1,56 @@
 """Indicators beyond the refined table's, and the trading signals read from them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.conventions import AVERAGE_SPAN, RANGE_SPAN
-from barwright.functions.indicators import LOOKBACK, ema_decay, rows_before, truncated_ema
+from barwright.functions.indicators import LOOKBACK, ema_decay, last_rows, rows_before, truncated_ema
 from barwright.operators.bars import bars_from, by_date, first_recent_date, priced
 from barwright.operators.refined import indicators_from, with_indicators
 
 
 def recursive_ema(bars: DataFrame, span: int = AVERAGE_SPAN) -> DataFrame:
-    """The textbook EMA, which starts at the first close and never forgets, beside the truncated one.
-
-    Unrolled, the recursion is a running sum of closes with growing weights. These would overflow,
-    so they restart in blocks, and each block takes over the discounted sum of the one before. A
-    block is so long that anything older has shrunk by 1e-86, far below a double's precision.
-    """
+    """The textbook EMA, which starts at the first close and never forgets, beside the truncated one."""
     if span < 2:
         raise ValueError(f"span must be at least 2, not {span}")
-    decay, block_size = ema_decay(span), 100 * span
-    step = F.col("step")
-    growth = F.pow(F.lit(decay), -(step % block_size))
     # The first close enters whole; each later one with the share that the old average gives up.
-    term = F.col("close") * F.when(step == 1, 1.0).otherwise(1 - decay) * growth
-    this_block = Window.partitionBy("ticker", "block").orderBy("date")
-    block_before = Window.partitionBy("ticker").orderBy("block").rangeBetween(-1, -1)
-    own, inherited = F.sum("term").over(this_block), F.sum("term").over(block_before) * decay**block_size
-    return (
-        bars.withColumns({"step": F.count("close").over(by_date()), "truncated": truncated_ema(by_date(), span)})
-        .withColumns({"block": F.floor(step / block_size), "term": term})
-        .select(
-            "ticker",
-            "date",
-            ((own + F.coalesce(inherited, F.lit(0.0))) / growth).alias("ema_recursive"),
-            F.col("truncated").alias(f"ema_{span}d"),
-        )
+    term = F.col("close") * F.when(F.col("step") == 1, 1.0).otherwise(1 - ema_decay(span))
+    bars = bars.withColumns({"step": F.count("close").over(by_date()), f"ema_{span}d": truncated_ema(by_date(), span)})
+    return _with_decayed_sums(bars, {"ema_recursive": term}, span).select("ticker", "date", "ema_recursive", f"ema_{span}d")
+
+
+def technical_indicators(bars: DataFrame, span: int = 14, band_span: int = AVERAGE_SPAN) -> DataFrame:
+    """Wilder's relative strength and average true range, and bands two standard deviations about the mean close.
+
+    Only priced bars count. A smoothed series starts as the mean of its first ``span`` values and then moves
+    1/``span`` of the way to each new one. Indicators are null until they have all the bars they need.
+    """
+    close, previous, moves = F.col("close"), F.col("previous"), F.col("moves")
+    prices = [close, previous, *(F.when(F.col(name) > 0, F.col(name)) for name in ("high", "low"))]
+    series = {
+        "gain": F.greatest(close - previous, F.lit(0.0)),
+        "loss": F.greatest(previous - close, F.lit(0.0)),
+        "range": F.when(previous.isNotNull(), F.greatest(*prices) - F.least(*prices)),
+    }
+    recent = last_rows(by_date(), band_span)
+    context = {
+        "previous": F.lag(close).over(by_date()),
+        "moves": F.row_number().over(by_date()) - 1,
+        "mean": F.avg(close).over(recent),
+        "width": 2 * F.stddev_pop(close).over(recent),
+    }
+    # The first values all enter at one step, so that none of them has decayed against another.
+    bars = priced(bars).withColumns(context).withColumn("step", F.greatest(moves, F.lit(span)))
+    smoothed = _with_decayed_sums(bars, {name: value / span for name, value in series.items()}, 2 * span - 1)
+    return smoothed.select(
+        "ticker",
+        "date",
+        F.when(moves >= span, F.try_divide(100 * F.col("gain"), F.col("gain") + F.col("loss"))).alias(f"rsi_{span}"),
+        F.when(moves >= span, F.col("range")).alias(f"atr_{span}"),
+        F.when(moves + 1 >= band_span, F.col("mean") - F.col("width")).alias("band_lo"),
+        F.when(moves + 1 >= band_span, F.col("mean") + F.col("width")).alias("band_hi"),
     )
 
 
@@ -99,3 +113,23 @@ def volume_spikes(bars: DataFrame, span: int = AVERAGE_SPAN, factor: float = 5.0
         .where((usual > 0) & (vol >= usual * factor))
         .select("ticker", "date", vol, usual, (vol / usual).alias("ratio"))
     )
+
+
+def _with_decayed_sums(bars: DataFrame, terms: Mapping[str, Column], span: int) -> DataFrame:
+    """Add running sums of ``terms`` that shrink like an EMA of this span whenever the bars' ``step`` goes up by one.
+
+    Unrolled, the recursion is a running sum with growing weights. These would overflow, so they
+    restart in blocks, and each block takes over the discounted sum of the one before. A block is so
+    long that anything older has shrunk by 1e-86, far below a double's precision.
+    """
+    decay, block_size, step = ema_decay(span), 100 * span, F.col("step")
+    growth = F.pow(F.lit(decay), -(step % block_size))
+    this_block = Window.partitionBy("ticker", "block").orderBy("date")
+    block_before = Window.partitionBy("ticker").orderBy("block").rangeBetween(-1, -1)
+
+    def decayed(name: str) -> Column:
+        inherited = F.coalesce(F.sum(name).over(block_before) * decay**block_size, F.lit(0.0))
+        return (F.sum(name).over(this_block) + inherited) / growth
+
+    weighted = bars.withColumns({"block": F.floor(step / block_size), **{n: term * growth for n, term in terms.items()}})
+    return weighted.withColumns({name: decayed(name) for name in terms})

@@ -17,6 +17,7 @@ from barwright.reports.indicators import (
     latest_screener,
     recursive_ema,
     refined_rows,
+    technical_indicators,
     volume_spikes,
     warmup_drift,
 )
@@ -41,6 +42,7 @@ from barwright.reports.operations import (
     refresh_lag_report,
     ticker_fetch_plan,
 )
+from barwright.reports.performance import ticker_performance, trend_backtest
 from barwright.reports.quality import (
     price_jump_suspects,
     repeated_bar_report,
@@ -120,10 +122,13 @@ __all__ = [
     "split_adjusted_bars",
     "stale_price_runs",
     "symbol_spellings",
+    "technical_indicators",
     "ticker_fetch_plan",
     "ticker_gap_ranges",
+    "ticker_performance",
     "top_movers",
     "traded_correlation_matrix",
+    "trend_backtest",
     "vendor_revisions",
     "volume_spikes",
     "warmup_drift",

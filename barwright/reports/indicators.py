@@ -12,7 +12,7 @@ from barwright.sources.tables import read_table
 def refined_rows(spark: SparkSession, data_dir: str, sessions: int = REFINED_SESSIONS) -> DataFrame:
     """What a refresh would publish: the newest day files with their four indicators."""
     raw = read_table(spark, data_dir, "raw_bars")
-    return refined.refine_files(raw, select_files(raw, sessions))
+    return refined.refine_files(raw, select_files(raw, sessions)).drop("row_id")
 
 
 def hilo_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +40,11 @@ def recursive_ema(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.recursive_ema(daily_bars(read_table(spark, data_dir, "raw_bars")))
 
 
+def technical_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chart indicators that the refined table lacks: relative strength, average true range and bands."""
+    return signals.technical_indicators(daily_bars(read_table(spark, data_dir, "raw_bars")))
+
+
 def latest_screener(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each close of the newest session against its EMA, its VWAP and its 10-session range."""
     return signals.screen_latest(read_table(spark, data_dir, "raw_bars"))
