@@ -13,6 +13,9 @@ from barwright.session import limit_listing_tasks
 
 _CONCURRENT_CALLS = 16
 
+# The names that this run has made up and not yet deleted.
+_own_entries: dict[str, "OwnEntry"] = {}
+
 
 def join(folder: str, *names: str) -> str:
     """A path or URI below ``folder``."""
@@ -42,8 +45,9 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path)
-        self._hadoop = spark._jvm.org.apache.hadoop
-        self._root = self._hadoop.fs.Path(self.path)
+        self._gateway, self._hadoop = spark.sparkContext._gateway, spark._jvm.org.apache.hadoop
+        self._path_class = self._hadoop.fs.Path
+        self._root = self._path_class(self.path)
         self._filesystem = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def uri(self) -> str:
@@ -63,8 +67,9 @@ class Folder:
         return self._filesystem.isDirectory(self._root) and not self.holds("[^_.]*")
 
     def names(self, pattern: str) -> list[str]:
-        """The names of the entries that match a glob pattern."""
-        return [status.getPath().getName() for status in self._matches(pattern)]
+        """The entries that match a glob pattern, each named from this folder down."""
+        depth = pattern.count("/") + 1
+        return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in self._matches(pattern)]
 
     def entries(self) -> dict[str, float]:
         """The names in the folder, each with the time of its last change in epoch seconds."""
@@ -98,10 +103,16 @@ class Folder:
         self.rename(draft, name)
 
     def rename(self, old: str, new: str) -> None:
-        """Give an entry a name that is not in use. Either name may lead into a subfolder."""
-        self._filesystem.mkdirs(self._entry(new).getParent())
-        if not self._filesystem.rename(self._entry(old), self._entry(new)):
-            raise OSError(f"Could not rename {join(self.path, old)} to {new}")
+        """Move a file to its final name, in the place of any file of that name. Names may lead into subfolders."""
+        source, target = self._entry(old), self._entry(new)
+        if self._filesystem.isDirectory(target):
+            raise IsADirectoryError(f"{join(self.path, new)} is a folder")
+        if not self._filesystem.rename(source, target):
+            # Some file systems replace a file only through this other interface.
+            options = self._gateway.new_array(self._hadoop.fs.Options.Rename, 1)
+            options[0] = self._hadoop.fs.Options.Rename.OVERWRITE
+            context = self._hadoop.fs.FileContext.getFileContext(self._filesystem.getUri(), self._filesystem.getConf())
+            context.rename(*map(self._filesystem.makeQualified, (source, target)), options)
 
     def rename_all(self, new_names: Mapping[str, str]) -> None:
         """Rename many entries, several at a time, since each call to a remote store mostly waits."""
@@ -110,13 +121,27 @@ class Folder:
 
     def new_entry(self) -> "OwnEntry":
         """Pick a name that no other run can have."""
-        return OwnEntry(self)
+        entry = OwnEntry(self)
+        _own_entries[entry.name] = entry
+        return entry
+
+    def own_entry(self, name: str) -> "OwnEntry | None":
+        """The entry of this name, if this run made it here."""
+        entry = _own_entries.get(name)
+        return entry if entry and entry._parent.uri() == self.uri() else None
+
+    def file_count(self, *names: str) -> int:
+        """The number of files at any depth below an entry."""
+        return self._filesystem.getContentSummary(self._entry(*names)).getFileCount()
 
     def _matches(self, pattern: str):
-        return self._filesystem.globStatus(self._hadoop.fs.Path(join(escape_glob(self.path), pattern))) or []
+        if "/" in pattern or not self._filesystem.isDirectory(self._root):
+            return self._filesystem.globStatus(self._path_class(join(escape_glob(self.path), pattern))) or []
+        # Unlike a glob, a filtered listing survives an entry with a colon in its name.
+        return self._filesystem.listStatus(self._root, self._hadoop.fs.GlobFilter(pattern))
 
     def _entry(self, *names: str):
-        return self._hadoop.fs.Path(join(self.path, *names))
+        return self._path_class(join(self.path, *names))
 
 
 class OwnEntry:
@@ -130,3 +155,5 @@ class OwnEntry:
     def delete(self, *names: str) -> None:
         """Remove whatever this run wrote under the name, or the part of it that ``names`` lead to."""
         self._parent._filesystem.delete(self._parent._entry(self.name, *names), True)
+        if not names:
+            _own_entries.pop(self.name, None)

@@ -3,7 +3,7 @@
 import json
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException, UnsupportedOperationException
 from pyspark.sql import SparkSession
@@ -11,9 +11,12 @@ from pyspark.sql.types import StructType
 
 from barwright.filesystem import Folder
 from barwright.session import limit_listing_tasks
+from barwright.sinks.lease import confirm_leases
 
 log = logging.getLogger(__name__)
 
+_STORED = "__stored"
+
 
 def register_table(
     spark: SparkSession, table: str, path: str, schema: StructType, partition_by: Sequence[str] = ()
@@ -24,10 +27,12 @@ def register_table(
     content or the new. The catalog keeps a location for each partition, so a partitioned table is
     built under another name. It never shows only some partitions, but is absent while names change.
     """
+    confirm_leases()
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_database_of(table)}")
     location = "'" + re.sub(r"(['\\])", r"\\\1", Folder(spark, path).uri()) + "'"
-    current = _describe_external(spark, table)
-    if current and not (partition_by or current.get("partition_columns")) and spark.table(table).schema == schema:
+    current = _describe_own(spark, table)
+    is_table = current.get("type") == "EXTERNAL"
+    if is_table and not (partition_by or current.get("partition_columns")) and spark.table(table).schema == schema:
         spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
         return
 
@@ -39,11 +44,14 @@ def register_table(
             spark.catalog.recoverPartitions(name)
 
     incoming = f"{table}__incoming"
-    if _describe_external(spark, incoming):
+    if _describe_own(spark, incoming):
         spark.sql(f"DROP TABLE {incoming}")
     create(incoming)
-    if current:
+    if is_table:
         spark.sql(f"DROP TABLE {table}")
+    elif current:
+        spark.sql(f"DROP VIEW {table}")
+        spark.sql(f"DROP TABLE IF EXISTS {table}{_STORED}")
     try:
         spark.sql(f"ALTER TABLE {incoming} RENAME TO {table}")
     except (AnalysisException, UnsupportedOperationException):
@@ -52,17 +60,37 @@ def register_table(
         spark.sql(f"DROP TABLE {incoming}")
 
 
+def register_renaming_view(
+    spark: SparkSession, table: str, path: str, schema: StructType, partition: str, true_values: Mapping[str, str]
+) -> None:
+    """Like `register_table`, for a partition column of which some values only stand in for their ``true_values``.
+
+    ``table`` becomes a view that restores those. It does so from the partition column alone, so a filter
+    on any value still opens one partition.
+    """
+    register_table(spark, table + _STORED, path, schema, [partition])
+    entries = ", ".join(f"CAST(X'{text.encode().hex()}' AS STRING)" for pair in true_values.items() for text in pair)
+    restored = f"coalesce(try_element_at(map({entries}), {partition}), {partition}) AS {partition}"
+    columns = ", ".join([*(name for name in schema.names if name != partition), restored])
+    if _describe_own(spark, table).get("type") == "EXTERNAL":
+        spark.sql(f"DROP TABLE {table}")
+    spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT {columns} FROM {table}{_STORED}")
+
+
 def is_registered(spark: SparkSession, table: str, path: str) -> bool:
     """Whether ``database.table`` exists and lies over ``path``."""
-    return _describe_external(spark, table).get("location") == Folder(spark, path).uri()
+    details = _describe_own(spark, table)
+    if details.get("type") == "VIEW":
+        return is_registered(spark, table + _STORED, path)
+    return details.get("location") == Folder(spark, path).uri()
 
 
-def _describe_external(spark: SparkSession, table: str) -> dict:
-    """The catalog's entry, or an empty one. A managed table is refused: dropping it deletes its files."""
+def _describe_own(spark: SparkSession, table: str) -> dict:
+    """The catalog's entry, or an empty one. A managed table or another's view is refused, since it would be lost."""
     if not (spark.catalog.databaseExists(_database_of(table)) and spark.catalog.tableExists(table)):
         return {}
     details = json.loads(spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").first()[0])
-    if details["type"] != "EXTERNAL":
+    if details["type"] != "EXTERNAL" and not details.get("view_text", "").endswith(f" FROM {table}{_STORED}"):
         raise ValueError(f"{table} is not an external table ({details['type']}); choose another name")
     return details
 

@@ -6,6 +6,7 @@ import threading
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from py4j.protocol import Py4JError
 from pyspark.sql import SparkSession
@@ -14,27 +15,37 @@ from barwright.filesystem import Folder, OwnEntry, join
 
 log = logging.getLogger(__name__)
 
-LEASE_SECONDS = 300.0
-_ATTEMPTS = 3
+# A lease that has not been renewed for this long is taken to be that of a dead run.
+LEASE_SECONDS = 10.0
+
+_RENEWALS_PER_LEASE = 10
+_REVOKED = ".revoked"
+
+_held: ContextVar[tuple[tuple[Folder, str], ...]] = ContextVar("held_leases", default=())
 
 
 class AlreadyRunningError(RuntimeError):
     """Another run holds the lease on the output."""
 
 
+class LeaseLostError(RuntimeError):
+    """This run fell silent for so long that another has taken over its output."""
+
+
 @contextmanager
 def lease(spark: SparkSession, folder: str, seconds: float = LEASE_SECONDS) -> Iterator[None]:
     """Hold the lease on ``folder`` for the length of a block, or raise `AlreadyRunningError`.
 
-    The lease is a file that its holder keeps renewing. That of a killed run stops counting after
-    ``seconds``, so nobody has to clean up before the next run.
+    The lease is a file that its holder keeps renewing. A run that finds one watches it: it gives up
+    if the file advances, and takes over once the file has stood still for ``seconds``. So a retry
+    straight after a crash waits a moment and then does its work.
     """
     leases = Folder(spark, join(folder, "_leases"))
     own = _acquire(leases, seconds)
     released = threading.Event()
 
     def keep_renewing() -> None:
-        while not released.wait(seconds / 5):
+        while not released.wait(seconds / _RENEWALS_PER_LEASE):
             try:
                 leases.write_text(own.name)
             except Py4JError:
@@ -42,27 +53,43 @@ def lease(spark: SparkSession, folder: str, seconds: float = LEASE_SECONDS) -> I
 
     renewer = threading.Thread(target=keep_renewing, name="lease-renewer", daemon=True)
     renewer.start()
+    outer = _held.set((*_held.get(), (leases, own.name)))
     try:
         yield
     finally:
+        _held.reset(outer)
         released.set()
         renewer.join()
         own.delete()
 
 
+def confirm_leases() -> None:
+    """Renew the caller's leases, and raise `LeaseLostError` if one was taken over. Writers call this to commit."""
+    for leases, name in _held.get():
+        leases.write_text(name)
+        if leases.exists(name + _REVOKED):
+            raise LeaseLostError(f"Another run has taken over the lease in {leases.path}")
+
+
 def _acquire(leases: Folder, seconds: float) -> OwnEntry:
     """Announce a lease, then look for rivals: of two runs, at least one sees the other.
 
-    Both may, so each withdraws and tries again after a pause of its own. Ages are measured against
-    the new file, which leaves only the file system's clock involved.
+    A run that sees one withdraws and tries again under a new name, until the rival is gone, is dead,
+    or has shown by a renewal that it holds the lease. Ages are measured against the new file, which
+    leaves only the file system's clock involved.
     """
-    for _ in range(_ATTEMPTS):
+    first_seen = {}
+    while True:
         own = leases.new_entry()
         leases.write_text(own.name)
         renewed = leases.entries()
         now = renewed.pop(own.name)
-        if all(now - moment > seconds for moment in renewed.values()):
+        rivals = {name: at for name, at in renewed.items() if name.removesuffix(_REVOKED) + _REVOKED not in renewed}
+        if all(now - at > seconds for at in rivals.values()):
+            for name in rivals:
+                leases.write_text(name + _REVOKED)
             return own
         own.delete()
-        time.sleep(random.uniform(0, 0.2))
-    raise AlreadyRunningError(f"Another run holds a lease in {leases.path}")
+        if any(first_seen.setdefault(name, at) != at for name, at in rivals.items()):
+            raise AlreadyRunningError(f"Another run holds a lease in {leases.path}")
+        time.sleep(random.uniform(0, seconds / _RENEWALS_PER_LEASE / 2))

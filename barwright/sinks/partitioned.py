@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from barwright.filesystem import Folder, join, read_parquet
+from barwright.sinks.lease import confirm_leases
 from barwright.workspace import cached
 
 _JOURNAL, _READY, _APPLIED = "_journal", "_READY", "_APPLIED"
@@ -62,6 +63,7 @@ class PartitionedTable:
         """
         entry = Folder(self.spark, join(self.folder, _JOURNAL)).new_entry()
         rows.select(*self.schema.names).write.parquet(entry.path)
+        confirm_leases()
         Folder(self.spark, entry.path).write_text(_READY)
         self._apply(entry.path)
         # The mark goes first, so that a half-removed entry is never replayed.
@@ -96,6 +98,7 @@ class PartitionedTable:
         self.replace(read_parquet(self.spark, [entry_path], self.schema))
 
     def _writer(self, rows: DataFrame, arranged: bool = False) -> DataFrameWriter:
+        confirm_leases()
         rows = rows.select(*self.schema.names)
         if not arranged:
             # Rebalancing gathers a small partition into one file and splits a large one over many tasks.

@@ -2,24 +2,34 @@
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from barwright.filesystem import Folder, join, read_parquet
+from barwright.sinks.lease import confirm_leases
 
 _DATA, _VERSIONS, _LABELS = "data", "versions", "labels"
 
 
+@dataclass(frozen=True)
+class Cleanup:
+    """The folders that were ``removed``, the number of their files, and the unused folders that are ``left``."""
+
+    removed: list[str]
+    files_deleted: int
+    left: list[str]
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """``<folder>/data/<id>/`` holds Parquet; the last note in ``<folder>/versions/`` says which counts.
 
     Data is written beside what readers use and becomes current when its note appears, so a stop at
-    any point leaves the previous version whole. Nothing is deleted: `unused_paths` tells a
-    retention policy what it may expire.
+    any point leaves the previous version whole. A run deletes only what it wrote itself;
+    `unused_paths` tells a retention policy what it may expire of other runs.
     """
 
     spark: SparkSession
@@ -35,7 +45,7 @@ class VersionedTable:
 
     def stage(self, rows: DataFrame) -> str:
         """Write rows that readers do not see yet, and return their folder."""
-        path = join(self.folder, _DATA, uuid.uuid4().hex)
+        path = self._folder(_DATA).new_entry().path
         rows.select(*self.schema.names).write.partitionBy(*self.partition_by).parquet(path)
         return path
 
@@ -52,21 +62,31 @@ class VersionedTable:
 
     def commit(self, paths: Sequence[str]) -> None:
         """Make these staged folders, together, the table's content."""
+        confirm_leases()
         notes = self._notes()
         number = int(notes[-1].partition("-")[0]) + 1 if notes else 1
         names = [path.rsplit("/", 1)[-1] for path in paths]
         self._folder(_VERSIONS).publish_text(f"{number:010d}-{uuid.uuid4().hex}.json", json.dumps(names))
 
-    def current_paths(self) -> list[str]:
-        """The folders of the current version; none before the first."""
-        notes = self._notes()
-        names = json.loads(self._folder(_VERSIONS).read_text(notes[-1])) if notes else []
-        return [join(self.folder, _DATA, name) for name in names]
-
-    def unused_paths(self) -> list[str]:
-        """Folders of older versions and of runs that never finished, or have not finished yet."""
-        stored = {join(self.folder, _DATA, name) for name in self._folder(_DATA).entries()}
-        return sorted(stored.difference(self.current_paths()))
+    def current_paths(self, versions: int = 1) -> list[str]:
+        """The folders of the current version, or of the newest ``versions``; none before the first."""
+        notes = map(self._folder(_VERSIONS).read_text, self._notes()[-versions:])
+        return [join(self.folder, _DATA, name) for note in notes for name in json.loads(note)]
+
+    def unused_paths(self, keep: int = 0) -> list[str]:
+        """Folders of versions before the current one and ``keep`` more, and of writes that were never committed."""
+        stored = {join(self.folder, _DATA, name) for name in self._folder(_DATA).names("[0-9a-f]" * 32)}
+        return sorted(stored.difference(self.current_paths(1 + keep)))
+
+    def remove_unused(self, keep: int = 0, spared: Collection[str] = ()) -> Cleanup:
+        """Delete those of the `unused_paths` that this run wrote. The caller must be the table's only writer."""
+        data, removed, files, left = self._folder(_DATA), [], 0, []
+        for path in sorted(set(self.unused_paths(keep)).difference(spared)):
+            if entry := data.own_entry(path.rsplit("/", 1)[-1]):
+                files += data.file_count(entry.name)
+                entry.delete()
+            (removed if entry else left).append(path)
+        return Cleanup(removed, files, left)
 
     def read(self) -> DataFrame:
         """The current version. The DataFrame stays valid while later ones are published."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from barwright.sinks.catalog import register_table
 from barwright.sinks.landing import land_by_date, landing_table
-from barwright.sinks.lease import LEASE_SECONDS, AlreadyRunningError, lease
+from barwright.sinks.lease import AlreadyRunningError, LeaseLostError, lease
 from barwright.sinks.partitioned import PartitionedTable
 from barwright.sinks.versioned import VersionedTable
 from barwright.sources.schemas import INT, LANDED_COLUMNS, STRING, MissingColumnsError, schema_of
@@ -144,12 +144,25 @@ def test_a_lease_holds_for_as_long_as_its_run_lives(spark, folder):
     assert not os.listdir(f"{folder}/_leases")
 
 
-def test_the_lease_of_a_killed_run_expires(spark, folder):
+def test_a_lease_that_stands_still_is_taken_over(spark, folder):
     abandoned = Path(folder, "_leases", "killed")
     abandoned.parent.mkdir(parents=True)
     abandoned.touch()
-    with pytest.raises(AlreadyRunningError), lease(spark, folder):
-        pass
-    os.utime(abandoned, (time.time() - LEASE_SECONDS - 5,) * 2)
-    with lease(spark, folder):
-        assert abandoned.exists()
+    with lease(spark, folder, seconds=2):
+        assert time.time() - abandoned.stat().st_mtime > 2
+
+
+def test_a_run_that_lost_its_lease_cannot_commit(spark, folder, table_name):
+    table, rows = VersionedTable(spark, folder, SCHEMA), rows_of(spark, (1, "a", 1))
+    # The outer run renews so rarely that the inner one takes it for dead.
+    with lease(spark, folder, seconds=1000):
+        path = table.publish(rows)
+        with lease(spark, folder, seconds=1):
+            pass
+        partitioned = PartitionedTable(spark, f"{folder}/parts", SCHEMA, "part")
+        for write in (table.publish, partitioned.replace, partitioned.rewrite, partitioned.append):
+            with pytest.raises(LeaseLostError):
+                write(rows)
+        with pytest.raises(LeaseLostError):
+            register_table(spark, table_name, path, SCHEMA)
+    assert table.current_paths() == [path]
