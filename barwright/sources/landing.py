@@ -1,44 +1,43 @@
-"""Reading a folder of landed day files as one table of raw rows.
-
-The files hold no date; it stands in the path, in any of these forms::
-
-    b3_20250228.parquet                      a single file, as other producers write it
-    b3_20250228.parquet/part-0.parquet       the same name as a folder of parts
-    file_name=b3_20250228.parquet/part-...   a table of raw rows written by file name
-    date=2025-02-28/part-...                 what this library lands
-"""
+"""Reading a folder of landed day files, in any of the forms of `day_files`, as one table of raw rows."""
 
 import logging
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
-from string import punctuation
-from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.fs
-import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 from barwright.conventions import DAY_FILE_PREFIX, DAY_FILE_SUFFIX
-from barwright.filesystem import Folder, escape_glob, no_rows, read_parquet
+from barwright.filesystem import Folder, escape_glob, join, no_rows, read_parquet
 from barwright.functions.dates import file_date, utc_moment
-from barwright.functions.numbers import nan_to_null, whole_shares
 from barwright.session import limit_listing_tasks
-from barwright.sources.schemas import BIGINT, DOUBLE, LANDED_COLUMNS, RAW_COLUMNS, TABLES, require_columns, schema_of
-from barwright.workspace import MAX_BROADCAST_ROWS
+from barwright.sources.day_files import (
+    BY_DATE,
+    BY_NAME,
+    day_file_name,
+    described,
+    entry_uri,
+    fault_error,
+    in_declared_types,
+    inspect_footer,
+    landed_name,
+    moment_of,
+    open_parquet,
+)
+from barwright.sources.schemas import BIGINT, DOUBLE, LANDED_COLUMNS, RAW_COLUMNS, TABLES, schema_of
+from barwright.workspace import MAX_BROADCAST_ROWS, checkpoint
 
 log = logging.getLogger(__name__)
 
 DAY_FILE_PATTERN = f"{DAY_FILE_PREFIX}*{DAY_FILE_SUFFIX}"
-_BY_NAME, _BY_DATE = "file_name=", "date="
 
-_FOOTER_SCHEMA = pa.schema({"columns": pa.list_(pa.string()), "fractional_volume": pa.bool_(), "records": pa.int64()})
+_LISTING_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+_FOOTER_SCHEMA = pa.schema({"fault": pa.string(), "fractional_volume": pa.bool_(), "records": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -71,129 +70,169 @@ class Landed:
 
 def is_landing_folder(folder: Folder) -> bool:
     """Whether a folder holds day files in any of their forms, or no data yet."""
-    return folder.holds(f"{{{DAY_FILE_PATTERN},{_BY_NAME}*,{_BY_DATE}*}}") or folder.is_bare()
+    return folder.holds(f"{{{DAY_FILE_PATTERN},{BY_NAME}*,{BY_DATE}*}}") or folder.is_bare()
+
 
+def open_landing(spark: SparkSession, folder: str, sessions: int | None = None, until: datetime | None = None) -> Landed:
+    """The rows of the files that end in ``.parquet`` and had landed by ``until``, in the schema of ``raw_bars``.
 
-def open_landing(spark: SparkSession, folder: str) -> Landed:
-    """The rows of every landed file whose name ends in ``.parquet``, in the schema of ``raw_bars``.
+    With ``sessions``, only so many of the newest days are chosen, by their names. Older ones are neither
+    listed nor opened, and appear only among the arrivals, without records.
 
     Producers store volume as a double whenever a file has a gap in it, and one Parquet scan cannot
     read both types. So executors look at the footers first, and each type gets its own scan. A day
-    file that lacks a column fails the read; a stray file that does is skipped with a warning.
+    file that is unreadable or lacks a column fails the read; a stray one is skipped with a warning.
     """
     root = Folder(spark, folder)
-    # A file's path as far as the entry of the folder that it is or lies in.
-    entry = F.substring_index("_metadata.file_path", "/", root.uri().rstrip("/").count("/") + 2)
-    files = _checked_files(spark, folder, entry) if root.exists() else []
-    if not files:
+    entries = _entries(spark, root)
+    chosen = _chosen_entries(spark, root, entries.select("entry", "date").collect(), sessions, until)
+    landed = _opened(spark, root, chosen) if chosen else Landed.from_rows(no_rows(spark, TABLES["raw_bars"]))
+    if sessions:
+        passed_over = entries.where(~F.col("entry").isin(chosen)).select("file_name", "landed_at", F.lit(0))
+        landed = Landed(landed.rows, landed.arrivals.union(passed_over))
+    return landed.until(until) if until else landed
+
+
+def stream_landing(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The rows of `open_landing` as a stream. Like any file stream, it takes each path once.
+
+    A stream cannot choose its scans by the footers, so each task reads its files in whatever types they have.
+    """
+    reader = spark.readStream.format("binaryFile").schema(_LISTING_COLUMNS).option("recursiveFileLookup", True)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    files = described(reader.load(escape_glob(folder)), Folder(spark, folder).uri())
+    files = files.where(F.col("file_name").endswith(DAY_FILE_SUFFIX))
+    rows = files.mapInArrow(_file_rows, schema_of(**RAW_COLUMNS, fractional_vol=DOUBLE))
+    whole = rows.withColumn("vol", F.coalesce("vol", F.col("fractional_vol").try_cast("bigint")))
+    return in_declared_types(whole).select(*RAW_COLUMNS)
+
+
+def _entries(spark: SparkSession, root: Folder) -> DataFrame:
+    """The top level of the folder, with the name and the date that each entry stands for."""
+    changed = {name: round(at * 1e6) for name, at in root.entries().items() if not name.startswith(("_", "."))}
+    table = pa.table({"entry": pa.array(list(changed), pa.string()), "micros": pa.array(changed.values(), pa.int64())})
+    name, landed_at = landed_name(F.col("entry")), moment_of(F.col("micros"))
+    named = spark.createDataFrame(table).withColumns({"file_name": name, "landed_at": landed_at})
+    return named.withColumn("date", file_date(F.col("file_name")))
+
+
+def _chosen_entries(
+    spark: SparkSession, root: Folder, entries: list[Row], sessions: int | None, until: datetime | None
+) -> list[str]:
+    """The stray entries and those of the newest days. A day counts if it has a file by ``until``."""
+    older = sorted({entry.date for entry in entries if entry.date}, reverse=True) if sessions else []
+    missing = sessions
+    while missing and missing < len(older):
+        tried, older = set(older[:missing]), older[missing:]
+        files = _listing(spark, root, [entry.entry for entry in entries if entry.date in tried])
+        seen = files.where(F.col("landed_at") <= utc_moment(until)) if until else files
+        missing -= seen.select("file_name").distinct().count()
+    passed_over = set() if missing else set(older)
+    return [entry.entry for entry in entries if entry.date not in passed_over]
+
+
+def _listing(spark: SparkSession, root: Folder, entries: list[str]) -> DataFrame:
+    limit_listing_tasks(spark)
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return described(reader.load([escape_glob(join(root.path, entry)) for entry in entries]), root.uri())
+
+
+def _opened(spark: SparkSession, root: Folder, chosen: list[str]) -> Landed:
+    """The driver gets one row per entry, and hands Spark that entry whole unless its files differ in kind."""
+    listing = _listing(spark, root, chosen)
+    columns = f"{listing.schema.toDDL()}, fault string, fractional_volume boolean, records bigint"
+    in_order = Window.partitionBy("entry").orderBy("micros", "path")
+    kind = F.coalesce(F.col("fractional_volume").cast("int"), F.lit(-1))
+    placing = {
+        "offset": F.sum("records").over(in_order) - F.col("records"),
+        "mixed": F.min(kind).over(Window.partitionBy("entry")) < F.max(kind).over(Window.partitionBy("entry")),
+    }
+    files = checkpoint(listing.mapInArrow(_with_footers, columns).withColumns(placing))
+    entries = _checked_entries(files)
+    if not entries:
         return Landed.from_rows(no_rows(spark, TABLES["raw_bars"]))
 
-    columns = {name: [file[name] for file in files] for name in ("uri", "file_name", "landed_at", "records")}
-    listing = spark.createDataFrame(pa.table({**columns, "first_id": list(_first_row_ids(files))}))
-    lookup = F.broadcast(listing) if len(files) <= MAX_BROADCAST_ROWS else listing
+    first_ids = pa.table({"entry": [entry.entry for entry in entries], "first_id": list(_first_row_ids(entries))})
+    files = files.dropna(subset="records")
+    lookup = files.join(spark.createDataFrame(first_ids), "entry")
+    lookup = lookup.select("uri", "file_name", "landed_at", (F.col("first_id") + F.col("offset")).alias("first_id"))
+    if sum(entry.files for entry in entries) <= MAX_BROADCAST_ROWS:
+        lookup = F.broadcast(lookup)
 
     paths, scans = defaultdict(list), []
-    for file in files:
-        paths[file.dated, DOUBLE if file.fractional_volume else BIGINT].append(file.path)
+    for entry in entries:
+        for path, fractional in entry.parts or [(join(root.path, entry.entry), entry.fractional_volume)]:
+            paths[entry.dated, DOUBLE if fractional else BIGINT].append(path)
     for (dated, volume_type), alike in paths.items():
-        rows = _scan(spark, alike, volume_type, entry).join(lookup, "uri")
+        stored = read_parquet(spark, alike, schema_of(**LANDED_COLUMNS | {"vol": volume_type}), recursiveFileLookup="true")
+        places = entry_uri(root.uri()).alias("entry"), F.col("_metadata.file_path").alias("uri")
+        rows = stored.select("*", *places, "_metadata.row_index").join(lookup, "uri")
         # A name taken from the scan's own metadata lets a filter on it leave other files unopened.
-        name = _day_file_name(F.col("entry")) if dated else F.col("file_name")
+        name = day_file_name(F.col("entry")) if dated else F.col("file_name")
         scans.append(rows.withColumns({"file_name": name, "row_id": F.col("first_id") + F.col("row_index")}))
-    rows = reduce(DataFrame.unionByName, scans).select(*RAW_COLUMNS)
-    return Landed(rows, listing.select("file_name", "landed_at", "records"))
+    rows = reduce(DataFrame.unionByName, map(in_declared_types, scans)).select(*RAW_COLUMNS)
+    return Landed(rows, files.select("file_name", "landed_at", "records"))
+
+
+def _checked_entries(files: DataFrame) -> list[Row]:
+    """The entries that have a readable file, oldest first."""
+    is_readable = F.col("records").isNotNull()
+    entries = files.groupBy("entry").agg(
+        *(F.max(name).alias(name) for name in ("dated", "micros", "fractional_volume")),
+        F.sum("records").alias("records"),
+        F.count("records").alias("files"),
+        F.min(F.when(F.col("fault").isNotNull(), F.struct("path", "fault"))).alias("faulty"),
+        F.collect_list(F.when(F.col("mixed") & is_readable, F.struct("path", "fractional_volume"))).alias("parts"),
+    )
+    entries = sorted(entries.collect(), key=lambda entry: (entry.micros, entry.entry))
+    for entry in entries:
+        if entry.faulty and entry.dated:
+            raise fault_error(*entry.faulty)
+        if entry.faulty:
+            log.warning("Skipping the stray file %s, which %s", *entry.faulty)
+    return [entry for entry in entries if entry.files]
 
 
-def _first_row_ids(files: list[Row]) -> Iterator[int]:
-    """Files have no row ids, so their rows are numbered on from their time of change in nanoseconds.
+def _first_row_ids(entries: list[Row]) -> Iterator[int]:
+    """Files have no row ids, so an entry's rows are numbered on from its time of change in nanoseconds.
 
-    A file that is landed again thereby counts as later than the one it replaced.
+    A day that is landed again thereby counts as later than the one it replaced.
     """
     next_free = 0
-    for file in files:
-        first = max(next_free, file.micros * 1000)
+    for entry in entries:
+        first = max(next_free, entry.micros * 1000)
         yield first
-        next_free = first + file.records
-
-
-def _scan(spark: SparkSession, paths: list[str], volume_type: DataType, entry: Column) -> DataFrame:
-    return read_parquet(spark, paths, schema_of(**{**LANDED_COLUMNS, "vol": volume_type})).select(
-        entry.alias("entry"),
-        F.col("_metadata.file_path").alias("uri"),
-        "_metadata.row_index",
-        "ticker",
-        *(nan_to_null(F.col(price)).alias(price) for price in ("high", "low", "open", "close")),
-        whole_shares(F.col("vol")).alias("vol"),
-    )
-
-
-def _checked_files(spark: SparkSession, folder: str, entry: Column) -> list[Row]:
-    """One row per readable file, oldest first: as much as Spark's own file index holds."""
-    limit_listing_tasks(spark)
-    micros = F.unix_micros("modificationTime")
-    listing = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", True)
-        .load(escape_glob(folder))
-        .select(
-            "path",
-            F.col("_metadata.file_path").alias("uri"),
-            micros.alias("micros"),
-            F.timestamp_add("MICROSECOND", micros, utc_moment(datetime(1970, 1, 1))).alias("landed_at"),
-            _landed_name(entry).alias("file_name"),
-        )
-        .where(F.col("file_name").endswith(DAY_FILE_SUFFIX))
-        .withColumn("dated", file_date(F.col("file_name")).isNotNull())
-    )
-    inspected = listing.mapInArrow(
-        _with_footers, f"{listing.schema.toDDL()}, columns array<string>, fractional_volume boolean, records bigint"
-    )
-    files = []
-    for file in sorted(inspected.collect(), key=lambda file: (file.micros, file.path)):
-        if file.dated:
-            require_columns(file.columns, LANDED_COLUMNS, file.path)
-        if set(LANDED_COLUMNS) <= set(file.columns):
-            files.append(file)
-        else:
-            log.warning("Skipping %s: it is neither named nor shaped like a day file", file.path)
-    return files
-
-
-def _landed_name(entry: Column) -> Column:
-    """The name under which the entry with this URI was landed."""
-    name = _unescaped(F.substring_index(entry, "/", -1))
-    return (
-        F.when(name.startswith(_BY_NAME), _unescaped(F.substring_index(name, "=", -1)))
-        .when(name.rlike(rf"\A{_BY_DATE}\d{{4}}-\d\d-\d\d\z"), _day_file_name(entry))
-        .otherwise(name)
-    )
-
-
-def _day_file_name(entry: Column) -> Column:
-    """`_landed_name` for an entry known to hold a day, cheap enough to work out for every row."""
-    digits = F.substring(F.replace(F.replace(entry, F.lit(DAY_FILE_SUFFIX)), F.lit("-")), -8, 8)
-    return F.concat(F.lit(DAY_FILE_PREFIX), digits, F.lit(DAY_FILE_SUFFIX))
-
-
-def _unescaped(text: Column) -> Column:
-    """Undo percent escapes. In a path, unlike in a form, a plus sign is not a space."""
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+        next_free = first + entry.records
 
 
 def _with_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        footers = pa.RecordBatch.from_pylist([_footer(uri) for uri in batch["uri"].to_pylist()], _FOOTER_SCHEMA)
+        files = zip(batch["uri"].to_pylist(), batch["file_name"].to_pylist())
+        found = [inspect_footer(uri) if name.endswith(DAY_FILE_SUFFIX) else {} for uri, name in files]
+        footers = pa.RecordBatch.from_pylist(found, _FOOTER_SCHEMA)
         yield pa.record_batch([*batch.columns, *footers.columns], names=[*batch.schema.names, *footers.schema.names])
 
 
-def _footer(uri: str) -> dict:
-    """What a file's footer says about it. A file that is not Parquet has no columns."""
-    # Hadoop has its own names for S3, and leaves letters beyond ASCII unescaped.
-    filesystem, path = pyarrow.fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", uri), safe=punctuation))
-    try:
-        metadata = pq.read_metadata(path, filesystem=filesystem)
-    except pa.ArrowInvalid:
-        return {"columns": []}
-    types = {field.name.lower(): field.type for field in metadata.schema.to_arrow_schema()}
-    is_fractional = pa.types.is_floating(types.get("vol", pa.null()))
-    return {"columns": list(types), "fractional_volume": is_fractional, "records": metadata.num_rows}
+def _file_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        footer = inspect_footer(file["uri"])
+        if "fault" in footer:
+            if file["dated"]:
+                raise fault_error(file["path"], footer["fault"])
+            continue
+        with open_parquet(file["uri"]) as parquet:
+            next_id = file["micros"] * 1000
+            for rows in parquet.iter_batches():
+                rows, count = rows.rename_columns([name.lower() for name in rows.schema.names]), len(rows)
+                volumes = (pa.nulls(count), rows["vol"]) if footer["fractional_volume"] else (rows["vol"], pa.nulls(count))
+                yield pa.record_batch(
+                    {
+                        "row_id": np.arange(next_id, next_id := next_id + count),
+                        **{name: pa.repeat(file[name], count) for name in ("file_name", "landed_at")},
+                        "ticker": rows["ticker"].cast(pa.string()),
+                        **{price: rows[price].cast(pa.float64()) for price in ("high", "low", "open", "close")},
+                        "vol": volumes[0].cast(pa.int64()),
+                        "fractional_vol": volumes[1].cast(pa.float64()),
+                    }
+                )

@@ -1,5 +1,7 @@
 """The raw input of a job, wherever it lies."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barwright.filesystem import Folder
@@ -11,19 +13,22 @@ from barwright.sources.tables import read_checked
 RawInput = str | DataFrame | Landed
 
 
-def open_raw(spark: SparkSession, raw: RawInput) -> Landed:
-    """Raw rows in their declared schema, refusing an input that lacks one of its columns."""
-    if isinstance(raw, Landed):
-        return raw
+def open_raw(spark: SparkSession, raw: RawInput, sessions: int | None = None, until: datetime | None = None) -> Landed:
+    """The raw rows that had landed by ``until``, in their declared schema. An input that lacks a column is refused.
+
+    A job that needs only the newest ``sessions`` days says so, and a folder's older files then stay unopened.
+    """
     if isinstance(raw, DataFrame):
         require_columns(raw.columns, RAW_COLUMNS, "The raw input")
-        return Landed.from_rows(raw.select(*RAW_COLUMNS))
-    folder = Folder(spark, raw)
-    if not folder.exists():
-        raise FileNotFoundError(f"The raw input {raw} does not exist")
-    if is_landing_folder(folder):
-        return open_landing(spark, raw)
-    return Landed.from_rows(read_checked(spark, raw, "raw_bars"))
+        raw = Landed.from_rows(raw.select(*RAW_COLUMNS))
+    elif not isinstance(raw, Landed):
+        folder = Folder(spark, raw)
+        if not folder.exists():
+            raise FileNotFoundError(f"The raw input {raw} does not exist")
+        if is_landing_folder(folder):
+            return open_landing(spark, raw, sessions, until)
+        raw = Landed.from_rows(read_checked(spark, raw, "raw_bars"))
+    return raw.until(until) if until else raw
 
 
 def read_raw(spark: SparkSession, raw: RawInput) -> DataFrame:

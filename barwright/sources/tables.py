@@ -1,11 +1,33 @@
-"""The input tables of a data folder. Each is ``<name>.parquet``: one file or a folder of files."""
+"""The input tables of a data folder. Each is ``<name>.parquet``: one file or a folder of files.
+
+A folder of day files can take the place of ``raw_bars``: give it as the data folder, or as a `DataFolder`'s ``raw``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barwright.filesystem import Folder, escape_glob, join, no_rows, read_parquet
+from barwright.sources.landing import is_landing_folder, open_landing, stream_landing
 from barwright.sources.schemas import TABLES, require_columns
 
 
+class DataFolder(str):
+    """The path of a data folder whose raw rows lie elsewhere: in ``raw``, a table or a folder of day files."""
+
+    def __new__(cls, path: str, raw: str) -> "DataFolder":
+        folder = super().__new__(cls, path)
+        folder.raw = raw
+        return folder
+
+
+def raw_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the raw rows of a data folder lie."""
+    if isinstance(data_dir, DataFolder):
+        return data_dir.raw
+    folder = Folder(spark, data_dir)
+    holds_day_files = not folder.exists("raw_bars.parquet") and is_landing_folder(folder)
+    return str(data_dir) if holds_day_files else table_path(data_dir, "raw_bars")
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies in a data folder."""
     return join(data_dir, f"{name}.parquet")
@@ -13,12 +35,15 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
-    return read_parquet(spark, [table_path(data_dir, name)], TABLES[name])
+    path = _located(spark, data_dir, name)
+    if name == "raw_bars" and is_landing_folder(Folder(spark, path)):
+        return open_landing(spark, path).rows
+    return read_parquet(spark, [path], TABLES[name])
 
 
 def read_table_if_present(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Like `read_table`, for a table that a new installation does not have yet."""
-    present = Folder(spark, table_path(data_dir, name)).exists()
+    present = Folder(spark, _located(spark, data_dir, name)).exists()
     return read_table(spark, data_dir, name) if present else no_rows(spark, TABLES[name])
 
 
@@ -46,8 +71,18 @@ def read_wide_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a table as a stream of its files, with its declared schema."""
+    path = _located(spark, data_dir, name)
+    # A table that is still empty stays a table, since a stream cannot change its kind of source later.
+    if name == "raw_bars" and is_landing_folder(folder := Folder(spark, path)):
+        if not (path.endswith(".parquet") and folder.is_bare()):
+            return stream_landing(spark, path, files_per_batch)
     reader = spark.readStream.schema(TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream takes a plain path to be a folder; as a pattern it may also be a single file.
-    return reader.parquet(join(escape_glob(data_dir), f"{{{name}.parquet}}"))
+    parent, slash, last = escape_glob(path.rstrip("/")).rpartition("/")
+    return reader.parquet(f"{parent}{slash}{{{last}}}")
+
+
+def _located(spark: SparkSession, data_dir: str, name: str) -> str:
+    return raw_path(spark, data_dir) if name == "raw_bars" else table_path(data_dir, name)

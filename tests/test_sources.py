@@ -91,3 +91,21 @@ def test_an_empty_folder_has_no_rows_but_an_absent_one_is_an_error(spark, tmp_pa
     assert read_raw(spark, str(tmp_path)).isEmpty()
     with pytest.raises(FileNotFoundError):
         read_raw(spark, str(tmp_path / "mistyped"))
+
+
+def test_a_folder_of_parts_may_mix_volume_types_and_a_stray_may_hold_anything(spark, tmp_path):
+    for part, kind in enumerate(("int64", "float64", "int64")):
+        write_day_file(tmp_path / f"date={FRIDAY}" / f"{part}.parquet", [raw_row(FRIDAY, vol=part)], kind)
+    write_day_file(tmp_path / "texts.parquet", [raw_row(FRIDAY, vol="many")], "string")
+    write_day_file(tmp_path / "copy at 9:30.parquet", [raw_row(FRIDAY)])
+    assert [vol for _, vol in values(read_raw(spark, str(tmp_path)), "row_id", "vol")] == [0, 1, 2]
+
+
+def test_days_that_had_not_landed_or_are_empty_take_no_place_among_the_newest(spark, tmp_path):
+    days, noon = weekdays(6), datetime(2025, 3, 1, 12)
+    (tmp_path / day_file(days[0])).write_bytes(b"spoilt on purpose")
+    for day, hour in zip(days[1:], (9, 9, 9, 15)):
+        land_at(tmp_path / day_file(day), noon.replace(hour=hour), [raw_row(day)])
+    (tmp_path / f"date={FRIDAY}").mkdir()
+    landed = open_raw(spark, str(tmp_path), sessions=2, until=noon)
+    assert values(with_date(landed.rows), "date") == select_files(landed.arrivals, 2).dates == days[2:4]
