@@ -14,11 +14,27 @@ from pyspark.sql import functions as F
 
 from barwright import models, reports, streaming
 from barwright.conventions import FALLBACK_DAYS, REFINED_SESSIONS, REFINED_TABLE
-from barwright.plans import archive, backfill, cycle, gate, ingest, membership, merge, refresh, upsert, validation
+from barwright.plans import (
+    archive,
+    backfill,
+    cleanup,
+    cycle,
+    gate,
+    ingest,
+    membership,
+    merge,
+    publish,
+    refresh,
+    upsert,
+    validation,
+)
 from barwright.session import build_session, local_settings
 from barwright.sinks.lease import AlreadyRunningError
+from barwright.sinks.refined import Layout
+from barwright.sources.day_files import UnreadableFileError
+from barwright.sources.objects import list_bucket
 from barwright.sources.schemas import MissingColumnsError
-from barwright.sources.tables import read_table
+from barwright.sources.tables import DataFolder, read_table
 
 # The exit code of a command that found its output in use. Schedulers know it as "try again later".
 EXIT_BUSY = 75
@@ -36,7 +52,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session((local_settings(cores) if cores else {}) | dict(settings))
     try:
         result = job(spark, **arguments)
-    except (AlreadyRunningError, FileNotFoundError, MissingColumnsError) as error:
+    except (AlreadyRunningError, FileNotFoundError, MissingColumnsError, UnreadableFileError) as error:
         print(f"barwright: {error}", file=sys.stderr)
         return EXIT_BUSY if isinstance(error, AlreadyRunningError) else 1
     if isinstance(result, DataFrame):
@@ -61,12 +77,16 @@ def build_parser() -> argparse.ArgumentParser:
             subparser.add_argument(flag, **options[flag])
         return subparser
 
-    command("day", cycle.run_day, "ingest, then refresh", "--data --out --today --fallback-days --table --layout")
-    command("ingest", ingest.ingest_day, "land the missing days", "--data --out --today --fallback-days")
+    landing = "--data --out --today --fallback-days --day-files"
+    command("day", cycle.run_day, "ingest, then refresh", f"{landing} --table --layout")
+    command("ingest", _ingest, "land the missing days", f"{landing} --distinct-tickers")
     command("refresh", refresh.refresh_refined, "rebuild the refined table", "--raw --out --table --sessions --layout")
     command("gate", gate.run_scheduled_refresh, "refresh if the day is in", "--raw --out --fired-at --table --layout")
     command("lookback", refresh.refresh_with_lookback, "refresh with warmed-up frames", "--raw --out --sessions")
     command("serve", _serve, "look a ticker up in a refined table", "--out --table").add_argument("ticker")
+    command("expired", _expired, "list the replaced versions of a refined table", "--out --table --keep")
+    command("publish", publish.publish_history, "write the bars into a bucket as day files", "--raw --out")
+    command("list-bucket", _list_bucket, "list a bucket as store_objects", "--save").add_argument("bucket")
     command("validate", validation.validate_rows, "accept or quarantine every landed row", "--raw --out")
     command("backfill", backfill.backfill_history, "refine the whole history", "--raw --out")
     command("merge", merge.merge_into_history, "merge new rows into a refined history", "--raw --out")
@@ -75,10 +95,12 @@ def build_parser() -> argparse.ArgumentParser:
     command("load-bars", upsert.load_bar_table, "start a bar table from landed rows", "--raw --out")
     command("upsert", _upsert, "put the newest quotes into a bar table", "--data --out")
     command("membership", _membership, "merge crawls into the history of the lists", "--data --out --since")
-    stream = command("stream", _stream, "take in the files that are new to a stream", "--data --out --files-per-batch")
-    stream.add_argument("name", choices=STREAMS, metavar="name", help=", ".join(STREAMS))
-    report = command("report", _report, "print or save a report", "--data --save")
-    report.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
+    stream = command("stream", _stream, "take in the files that are new to a stream", "--out --files-per-batch")
+    report = command("report", _report, "print or save a report", "--save")
+    for subparser, names in ((stream, STREAMS), (report, REPORTS)):
+        subparser.add_argument("name", choices=names, metavar="name", help=", ".join(names))
+        for flag in ("--data", "--raw"):
+            subparser.add_argument(flag, **options[flag] | {"required": False})
     return parser
 
 
@@ -93,7 +115,10 @@ def _options(now: datetime) -> dict[str, dict]:
         "--fallback-days": {"type": int, "default": FALLBACK_DAYS, "help": "how far back a first load reaches"},
         "--table": {"default": REFINED_TABLE, "help": f"the name in the catalog (default: {REFINED_TABLE})"},
         "--sessions": {"type": int, "default": REFINED_SESSIONS, "help": "how many day files to refine"},
-        "--layout": {"type": refresh.Layout, "choices": list(refresh.Layout), "default": refresh.Layout.BY_TICKER},
+        "--layout": {"type": Layout, "choices": list(Layout), "default": Layout.BY_TICKER},
+        "--day-files": {"action": "store_true", "help": "land each date as one file b3_yyyyMMdd.parquet"},
+        "--distinct-tickers": {"action": "store_true", "help": "land a ticker once, however often it is listed"},
+        "--keep": {"type": int, "default": 1, "help": "how many replaced versions to keep (default: 1)"},
         "--month": {**day, "dest": "months", "action": "append", "default": [], "help": "any day of it (default: all)"},
         "--since": {**day, "default": date.min, "help": "leave earlier crawls unread"},
         "--files-per-batch": {"type": int, "help": "the most files in one batch (default: all)"},
@@ -106,6 +131,21 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _ingest(spark: SparkSession, **arguments) -> DataFrame | None:
+    """Print the report, and return the tickers that brought no data."""
+    report = ingest.ingest_day(spark, **arguments)
+    print(report)
+    return None if report.statuses is None else report.statuses.where(F.col("status") != "ok")
+
+
+def _expired(spark: SparkSession, folder: str, table: str, keep: int) -> str:
+    return "\n".join(cleanup.clean_refined(spark, folder, table, keep).left)
+
+
+def _list_bucket(spark: SparkSession, bucket: str, save: str | None) -> DataFrame | None:
+    return _saved(list_bucket(spark, bucket), save)
+
+
 def _serve(spark: SparkSession, folder: str, table: str, ticker: str) -> DataFrame:
     if not refresh.attach_refined(spark, folder, table):
         raise FileNotFoundError(f"No refined table has been published in {folder}")
@@ -125,10 +165,19 @@ def _membership(spark: SparkSession, data_dir: str, folder: str, since: date) ->
     membership.merge_crawls(pages.where(F.col("crawl_date") >= since.isoformat()), folder)
 
 
-def _stream(spark: SparkSession, name: str, **arguments) -> None:
-    STREAMS[name](spark, **arguments)
+def _stream(spark: SparkSession, name: str, data_dir: str | None, raw: str | None, **arguments) -> None:
+    STREAMS[name](spark, _inputs(data_dir, raw), **arguments)
+
+
+def _report(spark: SparkSession, name: str, data_dir: str | None, raw: str | None, save: str | None) -> DataFrame | None:
+    return _saved(REPORTS[name](spark, _inputs(data_dir, raw)), save)
+
+
+def _inputs(data_dir: str | None, raw: str | None) -> str:
+    if not (data_dir or raw):
+        raise FileNotFoundError("No input was named: give --data, --raw or both")
+    return DataFolder(data_dir or raw, raw) if raw else data_dir
 
 
-def _report(spark: SparkSession, name: str, data_dir: str, save: str | None) -> DataFrame | None:
-    rows = REPORTS[name](spark, data_dir)
+def _saved(rows: DataFrame, save: str | None) -> DataFrame | None:
     return rows.write.parquet(save) if save else rows

@@ -18,5 +18,8 @@ MERGE_FROM = datetime(2025, 2, 24)
 # The scheduled refreshes that are replayed.
 REFRESH_FIRINGS = (datetime(2025, 2, 24, 9), datetime(2025, 2, 26, 9), datetime(2025, 3, 2, 9))
 
+# The days at whose start the refreshes ran that are replayed to be cleaned up.
+REFRESH_DAYS = (date(2024, 9, 2), date(2025, 2, 24), date(2025, 3, 10))
+
 # Models learn from earlier sessions and are scored from this one on.
 HOLDOUT_FROM = date(2024, 12, 1)

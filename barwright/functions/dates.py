@@ -65,6 +65,16 @@ def is_weekday(day: Column) -> Column:
     return F.weekday(day) <= _FRIDAY
 
 
+def weekdays_between(earlier: Column, later: Column) -> Column:
+    """The number of days from Monday to Friday that lie strictly between two dates."""
+
+    def weekdays_before(day: Column) -> Column:
+        # The calendar begins on a Monday.
+        return F.floor(F.datediff(day, date_literal(date.min)) / 7) * 5 + F.least(F.weekday(day), F.lit(5))
+
+    return (weekdays_before(later) - weekdays_before(F.date_add(earlier, 1))).cast("int")
+
+
 def previous_business_day(day: Column) -> Column:
     """The last weekday before ``day``. Holidays are not known."""
     weekday = F.weekday(day)

@@ -13,6 +13,8 @@ _FOLDER_BYTES = 255 - len("ticker=")
 _ESCAPED_IN_FOLDERS = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
 _RESERVED_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+STAND_IN_PREFIX = "~sha256-"
+
 
 def is_filled(text: Column) -> Column:
     """True for text that is neither null nor empty; never null itself."""
@@ -36,8 +38,13 @@ def plain_ticker(spelling: Column) -> Column:
 
 
 def fits_folder_name(ticker: Column) -> Column:
-    """Whether a ticker can be the value of a partition folder."""
+    """Whether a ticker can itself be the value of a partition folder."""
     size = F.octet_length(ticker)
     escapes = F.regexp_count(ticker, F.lit(_ESCAPED_IN_FOLDERS))
     short_enough = (size <= _FOLDER_BYTES // 3) | (size + 2 * escapes <= _FOLDER_BYTES)
-    return short_enough & ~ticker.contains("\0") & (ticker != _RESERVED_FOLDER)
+    return short_enough & ~ticker.contains("\0") & (ticker != _RESERVED_FOLDER) & ~ticker.startswith(STAND_IN_PREFIX)
+
+
+def folder_name(ticker: Column) -> Column:
+    """The value of a ticker's partition folder: the ticker, or else a digest that stands in for it."""
+    return F.when(fits_folder_name(ticker), ticker).otherwise(F.concat(F.lit(STAND_IN_PREFIX), F.sha2(ticker, 256)))

@@ -36,6 +36,11 @@ def audit_tickers(tickers: DataFrame, quotes: DataFrame) -> DataFrame:
 
 def audit_downloads(downloads: DataFrame, frames: DataFrame, singles: DataFrame) -> DataFrame:
     """The ``status`` of each distinct ticker of each download, with the ``position`` it first had."""
+    return audit_quotes(downloads, frame_quotes(frames, ["close"]), singles)
+
+
+def audit_quotes(downloads: DataFrame, quotes: DataFrame, singles: DataFrame) -> DataFrame:
+    """`audit_downloads` for a caller that has taken the frames apart into ``quotes`` already."""
     # A flat answer names no symbol, so it and its request meet under a null one.
     requests = (
         requested_entries(downloads)
@@ -44,8 +49,7 @@ def audit_downloads(downloads: DataFrame, frames: DataFrame, singles: DataFrame)
         .agg(F.min("position").alias("position"))
     )
     answers = (
-        frame_quotes(frames, ["close"])
-        .where(F.col("ticker").isNotNull())
+        quotes.where(F.col("ticker").isNotNull())
         .select("download_id", "ticker", "date", "close")
         .unionByName(in_bar_terms(singles).select("download_id", "date", "close"), allowMissingColumns=True)
         .groupBy(F.col("download_id").alias("answered_id"), F.col("ticker").alias("answered_as"))

@@ -28,7 +28,7 @@ def periods_of(day: Column, periods: Sequence[str]) -> Column:
 
 def aligned_closes(bars: DataFrame) -> DataFrame:
     """Every ticker's close on every session of its life, carried forward over those it lacks."""
-    closes = priced(bars).select("ticker", "date", "close")
+    closes = checkpoint(priced(bars).select("ticker", "date", "close"))
     calendar = F.broadcast(session_calendar(closes))
     # Each bar covers the sessions up to the ticker's next one.
     covered = F.coalesce(F.lead("session").over(by_date()) - F.col("session"), F.lit(1))

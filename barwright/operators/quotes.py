@@ -85,18 +85,22 @@ def newest_quotes(quotes: DataFrame) -> DataFrame:
     )
 
 
-def download_bars(downloads: DataFrame, frames: DataFrame, singles: DataFrame) -> DataFrame:
-    """One bar per requested entry and answer with a close, for downloads of either shape.
+def quotes_per_frame(frames: DataFrame) -> DataFrame:
+    """One quote per frame and ticker: the last listed that has a close, or else one without."""
+    quotes = frame_quotes(frames).where(F.col("ticker").isNotNull()).withColumn("has_close", F.col("close").isNotNull())
+    keys = ["frame_id", "download_id", "date", "ticker"]
+    return keep_last(quotes, keys, ["has_close", "place"], list(BAR_VALUES)).select(*keys, *BAR_VALUES)
+
+
+def download_bars(downloads: DataFrame, quotes: DataFrame, singles: DataFrame) -> DataFrame:
+    """One bar per requested entry and answer with a close, from `quotes_per_frame` and the flat answers.
 
     These are exactly the entries that the audit calls ``ok``: the others have no such answer.
     """
     entries, columns = requested_entries(downloads), ["download_id", "position", "date", "ticker", *PRICES, "vol"]
     has_close = F.col("close").isNotNull()
-
-    listed = frame_quotes(frames).where(has_close & F.col("ticker").isNotNull())
-    per_frame = keep_last(listed, ["frame_id", "download_id", "date", "ticker"], ["place"], list(BAR_VALUES))
     from_frames = salted_join(
-        per_frame, entries.where(~F.col("is_single")), ["download_id", "ticker"], ["frame_id"], shaped_like=listed
+        quotes.where(has_close), entries.where(~F.col("is_single")), ["download_id", "ticker"], ["frame_id"]
     )
     from_singles = salted_join(
         in_bar_terms(singles).where(has_close), entries.where("is_single"), ["download_id"], ["quoted_at", *BAR_VALUES]

@@ -1,5 +1,6 @@
 """The refined table: short price names and four rolling indicators per ticker."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -34,19 +35,21 @@ def as_published(rows: DataFrame) -> DataFrame:
     return rows.withColumnsRenamed(SHORT_NAMES).withColumns(rounded)
 
 
-def refine_rows(rows: DataFrame, row_count: int | None = None, tasks: int | None = None) -> DataFrame:
-    """Refine usable raw rows, keeping ``row_id``. Repeats stay and count in the frames.
+def refine_rows(
+    rows: DataFrame, row_count: int | None = None, tasks: int | None = None, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Refine usable raw rows, keeping ``row_id`` and the columns to ``carry``. Repeats stay and count in the frames.
 
     A ticker that is written as snapshots has no bound on its rows, hence the sliced window.
     """
-    rows = rows.select("ticker", *_ROW_ORDER, *BAR_VALUES)
+    rows = rows.select("ticker", *_ROW_ORDER, *BAR_VALUES, *carry)
     rows = rolling(rows, ["ticker"], _ROW_ORDER, LOOKBACK, standard_indicators, row_count=row_count, tasks=tasks)
-    return as_published(rows).select("row_id", *REFINED_COLUMNS)
+    return as_published(rows).select("row_id", *REFINED_COLUMNS, *carry)
 
 
 def refine_files(raw: DataFrame, selection: FileSelection, tasks: int | None = None) -> DataFrame:
-    """Refine the selected files alone, so that the oldest of them get short frames."""
-    return refine_rows(usable_rows(raw.where(selection.is_selected())), selection.row_count, tasks).drop("row_id")
+    """Refine the selected files alone, so that the oldest of them get short frames. Rows keep their ``row_id``."""
+    return refine_rows(usable_rows(raw.where(selection.is_selected())), selection.row_count, tasks)
 
 
 def trailing_rows(rows: DataFrame) -> DataFrame:

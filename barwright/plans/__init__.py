@@ -7,12 +7,14 @@ returns the result.
 
 from barwright.plans.archive import approx_active_tickers, raw_compaction
 from barwright.plans.backfill import refined_backfill
+from barwright.plans.cleanup import refined_version_cleanup
 from barwright.plans.cycle import daily_cycle
 from barwright.plans.downloads import download_long_bars, land_daily_files, wide_to_long
 from barwright.plans.gate import gated_refresh
 from barwright.plans.ingest import daily_ingest, raw_gap_backfill
 from barwright.plans.membership import ticker_membership_history
 from barwright.plans.merge import refined_incremental_merge
+from barwright.plans.publish import publish_day_files
 from barwright.plans.refresh import refined_lookback_refresh, refined_refresh, serve_ticker_history
 from barwright.plans.upsert import quotes_upsert
 from barwright.plans.validation import bar_validation
@@ -25,6 +27,7 @@ __all__ = [
     "download_long_bars",
     "gated_refresh",
     "land_daily_files",
+    "publish_day_files",
     "quotes_upsert",
     "raw_compaction",
     "raw_gap_backfill",
@@ -32,6 +35,7 @@ __all__ = [
     "refined_incremental_merge",
     "refined_lookback_refresh",
     "refined_refresh",
+    "refined_version_cleanup",
     "serve_ticker_history",
     "ticker_membership_history",
     "wide_to_long",

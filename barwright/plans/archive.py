@@ -16,7 +16,7 @@ from barwright.sinks.lease import lease
 from barwright.sinks.partitioned import PartitionedTable
 from barwright.sources.raw import RawInput, open_raw, read_raw
 from barwright.sources.schemas import BIGINT, BINARY, DATE, INT, LANDED_COLUMNS, schema_of
-from barwright.sources.tables import table_path
+from barwright.sources.tables import raw_path
 from barwright.workspace import new_folder
 
 ARCHIVE_SCHEMA = schema_of(month=DATE, date=DATE, **LANDED_COLUMNS)
@@ -72,11 +72,11 @@ def store_activity(spark: SparkSession, raw: RawInput, folder: str) -> None:
 
 def raw_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact all day files into a monthly archive, and return the account of each month."""
-    return compact_months(spark, table_path(data_dir, "raw_bars"), new_folder(spark, "archive"))
+    return compact_months(spark, raw_path(spark, data_dir), new_folder(spark, "archive"))
 
 
 def approx_active_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a summary per day, and estimate from them the tickers traded per day, month and year."""
     folder = new_folder(spark, "activity")
-    store_activity(spark, table_path(data_dir, "raw_bars"), folder)
+    store_activity(spark, raw_path(spark, data_dir), folder)
     return active_tickers(sketch_table(spark, folder).read())

@@ -6,11 +6,12 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.filesystem import join
-from barwright.functions.dates import date_literal
+from barwright.functions.dates import date_literal, file_date
+from barwright.functions.symbols import is_filled
 from barwright.operators.bars import usable_rows
 from barwright.operators.files import named_between, with_date
 from barwright.operators.refined import REFINED_COLUMNS, refine_rows, trailing_rows
@@ -20,7 +21,7 @@ from barwright.sinks.lease import lease
 from barwright.sinks.versioned import VersionedTable
 from barwright.sources.raw import RawInput, read_raw
 from barwright.sources.schemas import BIGINT, DATE, LANDED_COLUMNS, schema_of
-from barwright.sources.tables import table_path
+from barwright.sources.tables import raw_path
 from barwright.workspace import new_folder
 
 log = logging.getLogger(__name__)
@@ -51,15 +52,16 @@ def backfill_history(spark: SparkSession, raw: RawInput, folder: str, rows_per_s
 
     Each step reads its own files, plus the few rows per ticker that the step before carried over
     to fill its first frames. A finished step is noted under its fingerprint, so a later run reuses
-    it unless rows have since landed in or before it. Readers see nothing until all steps are done.
+    it unless a row in or before it has since changed. Readers see nothing until all steps are done.
     """
     with lease(spark, folder):
         rows = read_raw(spark, raw)
-        quarantine(rows, PLACEMENT_RULES, folder)
+        days = survey_days(rows)
+        quarantine(rows.where(_may_be_unusable(days)), PLACEMENT_RULES, folder)
         history = backfill_table(spark, folder)
         carries = VersionedTable(spark, join(folder, "carry"), _CARRY_SCHEMA)
 
-        steps = plan_steps(rows, rows_per_step)
+        steps = plan_steps([day for day in days if day.date], rows_per_step)
         pending = [step for step in steps if not history.has_staged(step.fingerprint)]
         paths, carry = [], carries.read_paths([])
         for step in steps:
@@ -73,11 +75,24 @@ def backfill_history(spark: SparkSession, raw: RawInput, folder: str, rows_per_s
     return pending
 
 
-def plan_steps(raw: DataFrame, rows_per_step: int) -> list[Step]:
-    """Cut the landed dates, in order, into steps of at least ``rows_per_step`` rows."""
-    content = F.bit_xor(F.xxhash64("row_id", "landed_at")).alias("content")
-    files = with_date(raw.groupBy("file_name").agg(F.count("*").alias("records"), content)).dropna(subset="date")
-    days = sorted(files.select("date", "records", "content").collect())
+def survey_days(raw: DataFrame) -> list[Row]:
+    """In one pass, each date's ``records``, a hash of their ``content``, and the range of its unusable rows' files.
+
+    The dates are in order. All stray files together come first, under a null date.
+    """
+    files = raw.groupBy("file_name").agg(
+        F.count("*").alias("records"),
+        F.bit_xor(F.xxhash64("row_id", *(F.struct(name, F.isnull(name)) for name in LANDED_COLUMNS))).alias("content"),
+        F.bool_and(is_filled(F.col("ticker"))).alias("has_tickers"),
+    )
+    suspect = F.when(F.col("date").isNull() | ~F.col("has_tickers"), F.col("file_name"))
+    totals = F.sum("records").alias("records"), F.bit_xor("content").alias("content")
+    days = with_date(files).groupBy("date").agg(*totals, F.struct(F.min(suspect), F.max(suspect)).alias("suspects"))
+    return sorted(days.collect(), key=lambda day: (day.date is not None, day.date))
+
+
+def plan_steps(days: list[Row], rows_per_step: int) -> list[Step]:
+    """Cut the surveyed dates into steps of at least ``rows_per_step`` rows."""
     steps, digest, first, row_count = [], hashlib.sha256(), None, 0
     for day in days:
         first, row_count = first or day.date, row_count + day.records
@@ -91,9 +106,18 @@ def plan_steps(raw: DataFrame, rows_per_step: int) -> list[Step]:
 def refined_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the refined history, and return the written table."""
     folder = new_folder(spark, "backfill")
-    backfill_history(spark, table_path(data_dir, "raw_bars"), folder)
+    backfill_history(spark, raw_path(spark, data_dir), folder)
     return backfill_table(spark, folder).read()
 
 
 def _refine_step(series: DataFrame, step: Step) -> DataFrame:
     return refine_rows(series, step.row_count).where(F.col("date") >= date_literal(step.first))
+
+
+def _may_be_unusable(days: list[Row]) -> Column:
+    """A filter that keeps every unusable row, and lets the scan skip the files that the survey found clean."""
+    name = F.col("file_name")
+    suspect = name.isin([day.suspects[0] for day in days if day.date and day.suspects[0]])
+    if days and days[0].date is None:
+        suspect |= name.between(*days[0].suspects) & file_date(name).isNull()
+    return suspect

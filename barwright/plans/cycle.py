@@ -5,13 +5,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barwright.conventions import FALLBACK_DAYS, REFINED_TABLE
+from barwright.conventions import FALLBACK_DAYS, REFINED_SESSIONS, REFINED_TABLE
 from barwright.defaults import BENCHMARK, TODAY
 from barwright.filesystem import join, no_rows
 from barwright.operators.refined import REFINED_SCHEMA
 from barwright.plans.gate import GateOutcome, refresh_if_fresh
 from barwright.plans.ingest import IngestReport, ingest_day
-from barwright.plans.refresh import Layout, attach_refined, ticker_history
+from barwright.plans.refresh import attach_refined, ticker_history
+from barwright.sinks.refined import Layout
 from barwright.sources.landing import Landed, open_landing
 from barwright.sources.tables import read_table_if_present
 from barwright.workspace import new_folder
@@ -34,16 +35,19 @@ def run_day(
     fallback_days: int = FALLBACK_DAYS,
     table: str = REFINED_TABLE,
     layout: Layout = Layout.BY_TICKER,
+    day_files: bool = False,
 ) -> CycleReport:
     """Land the missing days in ``<folder>/raw`` and refresh ``<folder>/refined`` if they are in.
 
+    A ticker lands once however many lists name it, since repeats would fill its indicators' frames.
     The refresh reads the raw table together with everything landed since. Each step can be
     repeated, so a stopped day is finished by running it again. After a skipped refresh, ``table``
     serves the last version that was published.
     """
     landing, refined = join(folder, "raw"), join(folder, "refined")
-    ingest = ingest_day(spark, data_dir, landing, today, fallback_days)
-    landed = Landed.from_rows(read_table_if_present(spark, data_dir, "raw_bars")).union(open_landing(spark, landing))
+    ingest = ingest_day(spark, data_dir, landing, today, fallback_days, day_files, distinct_tickers=True)
+    earlier = Landed.from_rows(read_table_if_present(spark, data_dir, "raw_bars"))
+    landed = earlier.union(open_landing(spark, landing, REFINED_SESSIONS))
     gate = refresh_if_fresh(landed, refined, today, table, layout)
     return CycleReport(ingest, gate, is_served=gate.refresh is not None or attach_refined(spark, refined, table))
 

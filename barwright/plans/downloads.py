@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barwright.operators import quotes
-from barwright.operators.audit import STATUSES, audit_downloads
+from barwright.operators.audit import STATUSES, audit_quotes
 from barwright.sinks.landing import land_by_date, landing_table
 from barwright.sinks.versioned import VersionedTable
 from barwright.sources.tables import read_tables, read_wide_quotes
@@ -39,8 +39,9 @@ def store_audit(audit: DataFrame, folder: str) -> DataFrame:
 
 def download_long_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit every download, and return the bars of the requested tickers that came back with data."""
-    inputs = read_tables(spark, data_dir, "downloads", "quote_frames", "single_quotes")
-    log_audit(store_audit(audit_downloads(*inputs), new_folder(spark, "audit")))
+    downloads, frames, singles = read_tables(spark, data_dir, "downloads", "quote_frames", "single_quotes")
+    inputs = downloads, checkpoint(quotes.quotes_per_frame(frames)), singles
+    log_audit(store_audit(audit_quotes(*inputs), new_folder(spark, "audit")))
     return quotes.download_bars(*inputs)
 
 
@@ -54,8 +55,11 @@ def wide_to_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land all runs of downloads by date, later runs replacing whole dates, and return the folder's rows."""
+    """Land all runs of downloads by date, later runs replacing whole dates, and return the folder's rows.
+
+    If a date cannot be written, the job fails and names it, after all other dates are in.
+    """
     folder = new_folder(spark, "landing")
     bars = quotes.last_run_bars(*read_tables(spark, data_dir, "downloads", "quote_frames"))
-    land_by_date(checkpoint(bars), folder)
+    land_by_date(checkpoint(bars), folder).raise_on_failure()
     return landing_table(spark, folder).read()

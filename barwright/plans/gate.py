@@ -9,17 +9,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.conventions import REFINED_TABLE
+from barwright.conventions import REFINED_SESSIONS, REFINED_TABLE
 from barwright.defaults import REFRESH_FIRINGS
 from barwright.functions.dates import file_name, naive_utc, previous_business_day
-from barwright.functions.numbers import round_half_up
-from barwright.operators.bars import usable_rows
-from barwright.plans.refresh import Layout, RefreshReport, refined_table, refresh_refined
+from barwright.plans.refresh import RefreshReport, refresh_refined
 from barwright.sinks.lease import AlreadyRunningError
+from barwright.sinks.refined import Layout, refined_table
 from barwright.sources.landing import Landed
 from barwright.sources.raw import RawInput, open_raw
-from barwright.sources.tables import table_path
-from barwright.workspace import evaluate, new_folder
+from barwright.sources.tables import raw_path
+from barwright.workspace import checkpoint, evaluate, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -61,7 +60,8 @@ def run_scheduled_refresh(
     layout: Layout = Layout.BY_TICKER,
 ) -> GateOutcome:
     """One firing of the schedule. It sees only the rows that had landed by ``fired_at``, in UTC."""
-    return refresh_if_fresh(open_raw(spark, raw).until(fired_at), folder, naive_utc(fired_at).date(), table, layout)
+    landed = open_raw(spark, raw, REFINED_SESSIONS, until=fired_at)
+    return refresh_if_fresh(landed, folder, naive_utc(fired_at).date(), table, layout)
 
 
 def gated_refresh(spark: SparkSession, data_dir: str, firings: Sequence[datetime] = REFRESH_FIRINGS) -> DataFrame:
@@ -70,14 +70,13 @@ def gated_refresh(spark: SparkSession, data_dir: str, firings: Sequence[datetime
     Past states must not reach the table that analysts query, so the replay registers its own. That
     is only ever read whole, and so has no folder per ticker.
     """
-    landed, folder = open_raw(spark, table_path(data_dir, "raw_bars")), new_folder(spark, "refined")
-    table, states = refined_table(spark, folder), []
-    contents = _describe(table.read(), landed.rows)
+    raw, folder = raw_path(spark, data_dir), new_folder(spark, "refined")
+    table, states = refined_table(spark, folder, Layout.SORTED), []
+    contents = _describe(table.read())
     for fired_at in firings:
-        outcome = run_scheduled_refresh(spark, landed, folder, fired_at, REPLAY_TABLE, Layout.SORTED)
+        outcome = run_scheduled_refresh(spark, raw, folder, fired_at, REPLAY_TABLE, Layout.SORTED)
         if outcome.refresh:
-            source = landed.until(fired_at).rows.where(outcome.refresh.selection.is_selected())
-            contents = _describe(table.read(), source)
+            contents = checkpoint(_describe(table.read()))
         firing = {"fired_on": F.lit(naive_utc(fired_at).date()), "decision": F.lit(outcome.decision)}
         states.append(contents.withColumns(firing))
     return reduce(DataFrame.unionByName, states).select(
@@ -85,16 +84,14 @@ def gated_refresh(spark: SparkSession, data_dir: str, firings: Sequence[datetime
     )
 
 
-def _describe(refined: DataFrame, source: DataFrame) -> DataFrame:
-    """Per ticker, the table's rows and dates, and its last close.
-
-    The table does not say which of a day's repeated rows is the last, so its source does.
-    """
-    extent = refined.groupBy("ticker").agg(
-        F.count("*").alias("row_count"), F.min("date").alias("first_date"), F.max("date").alias("last_date")
+def _describe(refined: DataFrame) -> DataFrame:
+    """Per ticker, the table's rows and dates, and its last close."""
+    return refined.groupBy("ticker").agg(
+        F.count("*").alias("row_count"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.max_by("cl", F.struct("date", "row_id")).alias("last_cl"),
     )
-    last_closes = usable_rows(source).groupBy("ticker").agg(F.max_by("close", F.struct("date", "row_id")).alias("cl"))
-    return extent.join(last_closes, "ticker").withColumn("last_cl", round_half_up("cl"))
 
 
 def _skipped(reason: str) -> GateOutcome:

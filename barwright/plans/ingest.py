@@ -2,7 +2,7 @@
 
 import logging
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, timedelta
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -15,7 +15,7 @@ from barwright.functions.dates import date_literal, fetch_window
 from barwright.operators.audit import audit_tickers
 from barwright.operators.bars import newest_dates
 from barwright.operators.crawls import ticker_lists
-from barwright.operators.files import dated_rows, landed_dates, within_dates_of
+from barwright.operators.files import dated_rows, landed_dates, named_between, within_dates_of
 from barwright.operators.history import gap_fillers
 from barwright.operators.quotes import closed_quotes, frame_quotes, newest_quotes
 from barwright.operators.skew import salted_join
@@ -24,13 +24,13 @@ from barwright.sinks.landing import land_by_date, landing_table
 from barwright.sinks.lease import lease
 from barwright.sources.landing import DAY_FILE_PATTERN, open_landing
 from barwright.sources.raw import RawInput, open_raw
-from barwright.sources.tables import read_table, read_table_if_present, read_tables, table_path
+from barwright.sources.tables import raw_path, read_table, read_table_if_present, read_tables
 from barwright.workspace import checkpoint, evaluate, new_folder
 
 log = logging.getLogger(__name__)
 
-# Holds an empty file per completed ingestion, named after its last date.
-_COMPLETED = "_completed"
+# Hold an empty file per ingestion: named after its first date when it starts, and after its last when it ends.
+_STARTED, _COMPLETED = "_started", "_completed"
 # Holds the status of every ticker that an ingestion asked for.
 _AUDIT = "_audit"
 
@@ -41,23 +41,34 @@ class IngestReport:
 
     ``outcome`` is ``landed``, or says why nothing was: ``up_to_date``, ``no_tickers`` or
     ``no_quotes``. ``plan`` has the download's status and dates, ``audit`` the number of tickers per
-    status, and ``landed`` the records of each date written.
+    status, and ``landed`` the records of each date written. ``statuses`` has the status of every ticker
+    that was asked for, also when nothing was written.
     """
 
     outcome: str
     plan: Row
     audit: dict[str, int] = field(default_factory=dict)
     landed: dict[date, int] = field(default_factory=dict)
+    statuses: DataFrame | None = field(default=None, repr=False)
 
 
 def ingest_day(
-    spark: SparkSession, data_dir: str, folder: str, today: date, fallback_days: int = FALLBACK_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    folder: str,
+    today: date,
+    fallback_days: int = FALLBACK_DAYS,
+    day_files: bool = False,
+    distinct_tickers: bool = False,
 ) -> IngestReport:
     """Land in ``folder`` the days that are missing before ``today``, for the tickers listed today.
 
     The download resumes after the newest day in the raw table, if there is one, or in ``folder``.
     The days of a run count only once all of them are in. So a run that was stopped, or that failed
     on one date, is followed by one that lands the same dates again.
+
+    A ticker lands once for each time it is listed, unless ``distinct_tickers`` are asked for.
+    ``day_files`` chooses the layout, as in `land_by_date`.
     """
     pages, frames = read_tables(spark, data_dir, "ticker_pages", "quote_frames")
     latest = date_literal(_latest_date(read_table_if_present(spark, data_dir, "raw_bars"), folder))
@@ -66,25 +77,27 @@ def ingest_day(
     if plan.status == "up_to_date":
         return IngestReport("up_to_date", plan)
 
-    tickers = checkpoint(ticker_lists(pages.where(F.col("crawl_date") == today)))
+    tickers = ticker_lists(pages.where(F.col("crawl_date") == today))
+    tickers = checkpoint(tickers.dropDuplicates(["ticker"]) if distinct_tickers else tickers)
     if tickers.isEmpty():
         log.error("No list has any ticker on %s", today)
         return IngestReport("no_tickers", plan)
 
     quotes = frame_quotes(frames.where(F.col("quoted_at").cast("date").between(plan.start_date, plan.end_date)))
     audit = checkpoint(audit_tickers(tickers, quotes))
-    statuses = log_audit(audit)
-    if not statuses["ok"]:
+    counts = log_audit(audit)
+    if not counts["ok"]:
         log.error("No listed ticker has a close from %s to %s", plan.start_date, plan.end_date)
-        return IngestReport("no_quotes", plan, statuses)
+        return IngestReport("no_quotes", plan, counts, statuses=audit)
 
     bars = salted_join(tickers, newest_quotes(quotes.dropna(subset="close")), ["ticker"], ["base_url", "position"])
     with lease(spark, folder):
         store_audit(audit, join(folder, _AUDIT))
-        landing = land_by_date(checkpoint(bars), folder)
+        Folder(spark, join(folder, _STARTED)).write_text(plan.start_date.isoformat())
+        landing = land_by_date(checkpoint(bars), folder, day_files)
         landing.raise_on_failure()
         Folder(spark, join(folder, _COMPLETED)).write_text(max(landing.written).isoformat())
-    return IngestReport("landed", plan, statuses, landing.written)
+    return IngestReport("landed", plan, counts, landing.written, audit)
 
 
 def fill_gaps(spark: SparkSession, raw: RawInput, frames: DataFrame, folder: str) -> DataFrame:
@@ -113,13 +126,16 @@ def daily_ingest(spark: SparkSession, data_dir: str, today: date = TODAY) -> Dat
 def raw_gap_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the holes among the landed days from vendor quotes, and return the rows added."""
     frames = read_table(spark, data_dir, "quote_frames")
-    return fill_gaps(spark, table_path(data_dir, "raw_bars"), frames, new_folder(spark, "landing"))
+    return fill_gaps(spark, raw_path(spark, data_dir), frames, new_folder(spark, "landing"))
 
 
 def _latest_date(raw: DataFrame, folder: str) -> date | None:
-    """The newest date of the raw table, of another producer's day file, or of a completed ingestion."""
+    """The newest date of the raw table, of a completed ingestion, or of a day file that no unfinished one may have left."""
     spark = raw.sparkSession
-    day_files = pa.table({"file_name": pa.array(Folder(spark, folder).names(DAY_FILE_PATTERN), pa.string())})
-    named = newest_dates(landed_dates(raw.select("file_name").union(spark.createDataFrame(day_files))), 1)
-    completed = map(date.fromisoformat, Folder(spark, join(folder, _COMPLETED)).entries())
-    return max([*named, *completed], default=None)
+    started, completed = (
+        list(map(date.fromisoformat, Folder(spark, join(folder, notes)).entries())) for notes in (_STARTED, _COMPLETED)
+    )
+    unfinished = [day - timedelta(days=1) for day in started if day > max(completed, default=date.min)]
+    names = pa.table({"file_name": pa.array(Folder(spark, folder).names(DAY_FILE_PATTERN), pa.string())})
+    settled = spark.createDataFrame(names).where(named_between(date.min, min(unfinished, default=date.max)))
+    return max([*newest_dates(landed_dates(raw.select("file_name").union(settled)), 1), *completed], default=None)

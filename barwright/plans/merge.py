@@ -14,7 +14,7 @@ from barwright.sinks.lease import lease
 from barwright.sinks.partitioned import PartitionedTable
 from barwright.sources.raw import RawInput, read_raw
 from barwright.sources.schemas import BIGINT, DATE, LANDED_COLUMNS, schema_of
-from barwright.sources.tables import table_path
+from barwright.sources.tables import raw_path
 from barwright.workspace import cached, checkpoint, new_folder
 
 # Values are stored unrounded, since later merges compute from them. original_row_id is the row
@@ -60,7 +60,7 @@ def read_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def refined_incremental_merge(spark: SparkSession, data_dir: str, merge_from: datetime = MERGE_FROM) -> DataFrame:
     """Build a history from the rows landed before ``merge_from``, merge the rest, and return it."""
-    raw, folder = read_raw(spark, table_path(data_dir, "raw_bars")), new_folder(spark, "history")
+    raw, folder = read_raw(spark, raw_path(spark, data_dir)), new_folder(spark, "history")
     is_new = F.col("landed_at") >= utc_moment(merge_from)
     build_history(spark, raw.where(~is_new), folder)
     merge_into_history(spark, raw.where(is_new), folder)

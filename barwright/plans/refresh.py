@@ -2,27 +2,24 @@
 
 import logging
 from dataclasses import dataclass
-from datetime import date
-from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.conventions import REFINED_SESSIONS, REFINED_TABLE
 from barwright.defaults import BENCHMARK
-from barwright.filesystem import Folder
-from barwright.functions.symbols import fits_folder_name, is_filled
+from barwright.functions.symbols import is_filled
 from barwright.operators.bars import first_recent_date
-from barwright.operators.files import FileSelection, named_between, select_files
-from barwright.operators.refined import REFINED_COLUMNS, REFINED_SCHEMA, refine_files, refine_with_lookback
-from barwright.operators.validation import BAR_RULES, FOLDER_RULE, PLACEMENT_RULES
+from barwright.operators.files import FileSelection, select_files
+from barwright.operators.refined import REFINED_COLUMNS, REFINED_SCHEMA, refine_with_lookback
+from barwright.operators.validation import BAR_RULES, PLACEMENT_RULES
 from barwright.plans.validation import quarantine
-from barwright.session import task_count
 from barwright.sinks.catalog import is_registered, register_table
 from barwright.sinks.lease import lease
-from barwright.sinks.versioned import VersionedTable
-from barwright.sources.raw import RawInput, open_raw
-from barwright.sources.tables import table_path
+from barwright.sinks.refined import Layout, publish_refined, refined_table, register_refined
+from barwright.sinks.versioned import Cleanup, VersionedTable
+from barwright.sources.raw import RawInput, open_raw, read_raw
+from barwright.sources.tables import raw_path
 from barwright.workspace import new_folder
 
 log = logging.getLogger(__name__)
@@ -30,46 +27,13 @@ log = logging.getLogger(__name__)
 LOOKBACK_TABLE = f"{REFINED_TABLE}_lookback"
 
 
-class Layout(StrEnum):
-    """How a version of the refined table is stored.
-
-    ``BY_TICKER`` has a partition per ticker, so that a lookup opens no other ticker's files. Its
-    files are small, and their number grows with the market. ``SORTED`` has a file per task, sorted
-    by ticker, so that a lookup skips most of each. It suits scans, and markets of any size.
-    """
-
-    BY_TICKER = "by-ticker"
-    SORTED = "sorted"
-
-    @property
-    def partition_by(self) -> tuple[str, ...]:
-        """The columns that stand in the path."""
-        return ("ticker",) if self is Layout.BY_TICKER else ()
-
-
 @dataclass(frozen=True)
 class RefreshReport:
-    """The raw files that a refresh saw and used, and the folder of the version it published."""
+    """The raw files that a refresh saw and used, the folder of its version, and what became of replaced ones."""
 
     selection: FileSelection
     path: str
-
-
-def refined_table(spark: SparkSession, folder: str, layout: Layout = Layout.BY_TICKER) -> VersionedTable:
-    """The refined table in ``folder``. The layout matters only for writing."""
-    return VersionedTable(spark, folder, REFINED_SCHEMA, layout.partition_by)
-
-
-def publish_refined(raw: DataFrame, selection: FileSelection, folder: str, layout: Layout = Layout.BY_TICKER) -> str:
-    """Replace the refined table by one built from the selected files, and return the new version."""
-    spark, rules, is_storable = raw.sparkSession, PLACEMENT_RULES, is_filled(F.col("ticker"))
-    if layout is Layout.BY_TICKER:
-        rules, is_storable = (*rules, FOLDER_RULE), is_storable & fits_folder_name(F.col("ticker"))
-    quarantine(raw.where(selection.is_stray() | (selection.is_selected() & ~is_storable)), rules, folder)
-    # The window's shuffle and sort also serve the write. Opening a file per ticker costs more than
-    # the bytes suggest, so the tasks are not left to be coalesced.
-    refined = refine_files(raw.where(is_storable), selection, task_count(spark))
-    return refined_table(spark, folder, layout).publish(refined)
+    cleanup: Cleanup
 
 
 def refresh_refined(
@@ -79,20 +43,24 @@ def refresh_refined(
     table: str = REFINED_TABLE,
     sessions: int = REFINED_SESSIONS,
     layout: Layout = Layout.BY_TICKER,
+    keep: int = 0,
 ) -> RefreshReport:
     """Rebuild the refined table from the newest day files and register it as ``table``.
 
-    The new version replaces all earlier output, so tickers that have left those files vanish.
-    Their unusable rows, and all rows of stray files, are quarantined.
+    The new version replaces all earlier output, so tickers that have left those files vanish. Their
+    unusable rows, and all rows of stray files, are quarantined; older day files are not opened. Beyond
+    the newest ``keep``, replaced versions are deleted if this run wrote them, and reported if another did.
     Raises `AlreadyRunningError` while another refresh of ``folder`` is active.
     """
     with lease(spark, folder):
-        landed = open_raw(spark, raw)
+        landed = open_raw(spark, raw, sessions)
         selection = select_files(landed.arrivals, sessions)
         log.info("Found %d raw files, selected %d", selection.files_found, len(selection.dates))
+        is_unusable = selection.is_stray() | (selection.is_selected() & ~is_filled(F.col("ticker")))
+        quarantine(landed.rows.where(is_unusable), PLACEMENT_RULES, folder)
         path = publish_refined(landed.rows, selection, folder, layout)
-        register_table(spark, table, path, REFINED_SCHEMA, layout.partition_by)
-    return RefreshReport(selection, path)
+        register_refined(spark, table, path, layout)
+        return RefreshReport(selection, path, refined_table(spark, folder).remove_unused(keep))
 
 
 def refresh_with_lookback(
@@ -100,16 +68,16 @@ def refresh_with_lookback(
 ) -> str:
     """Like `refresh_refined`, but with one bar per ticker and day, warmed-up frames and no downtime.
 
-    The layout is `Layout.SORTED`, so readers of ``table`` get the old version until one catalog
-    change gives them the new one.
+    Frames may reach any file, so the rejects of all files are quarantined. The table has no partitions:
+    its readers get the old version until one catalog change gives them the new one, and the version
+    before stays for those who are still reading it.
     """
     with lease(spark, folder):
-        landed = open_raw(spark, raw)
-        first = first_recent_date(landed.rows, sessions)
-        is_covered = named_between(first, date.max) | select_files(landed.arrivals).is_stray()
-        quarantine(landed.rows.where(is_covered), BAR_RULES, folder)
-        path = refined_table(spark, folder, Layout.SORTED).publish(refine_with_lookback(landed.rows, first))
+        rows, versions = read_raw(spark, raw), VersionedTable(spark, folder, REFINED_SCHEMA)
+        quarantine(rows, BAR_RULES, folder)
+        path = versions.publish(refine_with_lookback(rows, first_recent_date(rows, sessions)))
         register_table(spark, table, path, REFINED_SCHEMA)
+        versions.remove_unused(keep=1)
     return path
 
 
@@ -120,8 +88,7 @@ def attach_refined(spark: SparkSession, folder: str, table: str = REFINED_TABLE)
     """
     paths = refined_table(spark, folder).current_paths()
     if paths and not is_registered(spark, table, paths[0]):
-        layout = Layout.BY_TICKER if Folder(spark, paths[0]).holds("ticker=*") else Layout.SORTED
-        register_table(spark, table, paths[0], REFINED_SCHEMA, layout.partition_by)
+        register_refined(spark, table, paths[0], Layout.of(spark, paths[0]))
     return bool(paths)
 
 
@@ -133,17 +100,17 @@ def ticker_history(spark: SparkSession, ticker: str, table: str = REFINED_TABLE)
 
 def refined_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and register the refined table, and return it."""
-    refresh_refined(spark, table_path(data_dir, "raw_bars"), new_folder(spark, "refined"))
+    refresh_refined(spark, raw_path(spark, data_dir), new_folder(spark, "refined"))
     return spark.table(REFINED_TABLE).select(*REFINED_COLUMNS)
 
 
 def refined_lookback_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Swap in a refined table with warmed-up frames, and return it."""
-    refresh_with_lookback(spark, table_path(data_dir, "raw_bars"), new_folder(spark, "refined"))
+    refresh_with_lookback(spark, raw_path(spark, data_dir), new_folder(spark, "refined"))
     return spark.table(LOOKBACK_TABLE)
 
 
 def serve_ticker_history(spark: SparkSession, data_dir: str, ticker: str = BENCHMARK) -> DataFrame:
     """Publish the refined table for all tickers, and look one of them up in SQL."""
-    refresh_refined(spark, table_path(data_dir, "raw_bars"), new_folder(spark, "refined"))
+    refresh_refined(spark, raw_path(spark, data_dir), new_folder(spark, "refined"))
     return ticker_history(spark, ticker)

@@ -10,7 +10,7 @@ from barwright.sinks.lease import lease
 from barwright.sinks.partitioned import PartitionedTable
 from barwright.sources.raw import RawInput, read_raw
 from barwright.sources.schemas import DATE, LANDED_COLUMNS, STRING, schema_of
-from barwright.sources.tables import read_table, table_path
+from barwright.sources.tables import raw_path, read_table
 from barwright.workspace import new_folder
 
 BAR_TABLE_SCHEMA = schema_of(month=DATE, date=DATE, **LANDED_COLUMNS, action=STRING)
@@ -38,6 +38,6 @@ def upsert_quotes(frames: DataFrame, folder: str) -> None:
 def quotes_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed bars, upsert the vendor's quotes into them, and return the table."""
     folder = new_folder(spark, "bars")
-    load_bar_table(spark, table_path(data_dir, "raw_bars"), folder)
+    load_bar_table(spark, raw_path(spark, data_dir), folder)
     upsert_quotes(read_table(spark, data_dir, "quote_frames"), folder)
     return bar_table(spark, folder).read().drop("month")

@@ -12,7 +12,7 @@ from barwright.operators.validation import with_reasons
 from barwright.sinks.versioned import VersionedTable
 from barwright.sources.raw import RawInput, read_raw
 from barwright.sources.schemas import DATE, STRING, TABLES, schema_of
-from barwright.sources.tables import table_path
+from barwright.sources.tables import raw_path
 from barwright.workspace import new_folder
 
 log = logging.getLogger(__name__)
@@ -29,8 +29,9 @@ def quarantine_table(spark: SparkSession, folder: str) -> VersionedTable:
 def quarantine(raw: DataFrame, rules: Sequence[str], folder: str) -> None:
     """Set aside the rows that break any of ``rules``."""
     rejected = with_reasons(raw, rules).where(F.col("reasons") != "")
-    path = quarantine_table(raw.sparkSession, folder).publish(rejected.hint("rebalance"))
-    log.info("Quarantined rows are in %s", path)
+    table = quarantine_table(raw.sparkSession, folder)
+    log.info("Quarantined rows are in %s", table.publish(rejected.hint("rebalance")))
+    table.remove_unused(keep=1)
 
 
 def validated_table(spark: SparkSession, folder: str) -> VersionedTable:
@@ -59,5 +60,5 @@ def validate_rows(spark: SparkSession, raw: RawInput, folder: str) -> dict[str,
 def bar_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the landed rows, and return the quarantined ones with every reason."""
     folder = new_folder(spark, "validated")
-    validate_rows(spark, table_path(data_dir, "raw_bars"), folder)
+    validate_rows(spark, raw_path(spark, data_dir), folder)
     return quarantined_rows(spark, folder).select("row_id", "file_name", "ticker", "reasons")

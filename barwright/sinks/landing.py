@@ -3,13 +3,18 @@
 import logging
 from dataclasses import dataclass, field
 from datetime import date
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwright.conventions import DAY_FILE_PREFIX, DAY_FILE_SUFFIX
+from barwright.filesystem import Folder, join
 from barwright.functions.dates import date_literal
+from barwright.session import task_count
+from barwright.sinks.lease import confirm_leases
 from barwright.sinks.partitioned import PartitionedTable
 from barwright.sources.schemas import DATE, LANDED_COLUMNS, require_columns, schema_of
 
@@ -17,6 +22,8 @@ log = logging.getLogger(__name__)
 
 LANDING_SCHEMA = schema_of(date=DATE, **LANDED_COLUMNS)
 
+_STAGING = "_staging"
+
 
 @dataclass
 class LandingReport:
@@ -36,14 +43,17 @@ def landing_table(spark: SparkSession, folder: str) -> PartitionedTable:
     return PartitionedTable(spark, folder, LANDING_SCHEMA, "date", sort_by=("ticker",))
 
 
-def land_by_date(bars: DataFrame, folder: str) -> LandingReport:
+def land_by_date(bars: DataFrame, folder: str, day_files: bool = False) -> LandingReport:
     """Land ``bars``, wholly replacing the dates they have and leaving all other dates alone.
 
+    A date is a folder of parts, which any number of tasks can write. With ``day_files`` it is instead
+    the single file, named after it, that other programs and the bucket reports look for.
+
     Nothing is written if a column is absent or there are no rows. All dates go out in one write.
     If that fails they are halved until the failing ones stand alone, so the others still land.
     """
     require_columns(bars.columns, LANDING_SCHEMA.names, "The input to land")
-    table = landing_table(bars.sparkSession, folder)
+    replace = partial(_replace_day_files, folder=folder) if day_files else landing_table(bars.sparkSession, folder).replace
     records = dict(bars.groupBy("date").count().collect())
     if None in records:
         raise ValueError(f"{records[None]} rows to land have no date")
@@ -52,8 +62,8 @@ def land_by_date(bars: DataFrame, folder: str) -> LandingReport:
     def land(days: list[date]) -> None:
         on_these_days = F.col("date").between(date_literal(days[0]), date_literal(days[-1]))
         try:
-            table.replace(bars.where(on_these_days).to(LANDING_SCHEMA))
-        except (PySparkException, Py4JJavaError) as error:
+            replace(bars.where(on_these_days).to(LANDING_SCHEMA))
+        except (PySparkException, Py4JJavaError, OSError) as error:
             if len(days) > 1:
                 land(days[: len(days) // 2])
                 land(days[len(days) // 2 :])
@@ -68,3 +78,18 @@ def land_by_date(bars: DataFrame, folder: str) -> LandingReport:
     if records:
         land(sorted(records))
     return report
+
+
+def _replace_day_files(bars: DataFrame, folder: str) -> None:
+    """Write each date's file out of sight, and give it its name only when it is whole."""
+    spark = bars.sparkSession
+    root, staging = Folder(spark, folder), Folder(spark, join(folder, _STAGING)).new_entry()
+    try:
+        arranged = bars.repartition(task_count(spark), "date").sortWithinPartitions("date", "ticker")
+        arranged.write.option("maxRecordsPerFile", 0).partitionBy("date").parquet(staging.path)
+        parts = root.names(join(_STAGING, staging.name, "date=*", "part-*"))
+        digits = {part: part.split("/")[-2].removeprefix("date=").replace("-", "") for part in parts}
+        confirm_leases()
+        root.rename_all({part: f"{DAY_FILE_PREFIX}{day}{DAY_FILE_SUFFIX}" for part, day in digits.items()})
+    finally:
+        staging.delete()

@@ -4,20 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.filesystem import join
+from barwright.functions.dates import file_date
 from barwright.functions.indicators import LOOKBACK
 from barwright.functions.symbols import is_filled
 from barwright.operators.bars import bar_dates, by_date, daily_bars, last_written, newest_bars, usable_rows, with_month
 from barwright.operators.files import select_files, with_date
 from barwright.operators.refined import INDICATORS, as_published, with_indicators
-from barwright.plans.refresh import publish_refined, refined_table
+from barwright.operators.validation import PLACEMENT_RULES, with_reasons
 from barwright.sinks.partitioned import PartitionedTable
+from barwright.sinks.refined import publish_refined, read_refined, refined_table
 from barwright.sinks.versioned import VersionedTable
-from barwright.sources.schemas import BIGINT, BOOLEAN, DATE, INT, LANDED_COLUMNS, RAW_COLUMNS, schema_of
+from barwright.sources.schemas import BIGINT, BOOLEAN, DATE, INT, LANDED_COLUMNS, RAW_COLUMNS, STRING, schema_of
 from barwright.sources.tables import stream_table
 from barwright.streaming.runner import process_available, ticker_shard
 from barwright.workspace import new_folder
 
 _RECEIVED_SCHEMA = schema_of(batch=BIGINT, **RAW_COLUMNS)
+_REJECTED_SCHEMA = schema_of(batch=BIGINT, **RAW_COLUMNS, date=DATE, reasons=STRING)
 _DISTINCT_SCHEMA = schema_of(month=DATE, date=DATE, **LANDED_COLUMNS)
 _RECENT_SCHEMA = schema_of(shard=INT, date=DATE, row_id=BIGINT, is_newest=BOOLEAN, **LANDED_COLUMNS, **INDICATORS)
 
@@ -28,24 +31,27 @@ def stream_refined_refresh(
     """Republish the refined table whenever raw rows have arrived, and return it.
 
     A new date moves the start of the 60 sessions and with it every ticker's first frames, so each
-    batch publishes the whole table. For that the rows are kept, except those that are already too
-    old when they arrive: the 60 sessions only ever move forward.
+    batch publishes the whole table. The state for that is the rows of those 60 dates and no others,
+    since the sessions only ever move forward. Unusable rows go to ``<folder>/quarantine``, by batch.
     """
     folder = folder or new_folder(spark, "refined-stream")
-    received = PartitionedTable(spark, join(folder, "received"), _RECEIVED_SCHEMA, "batch", sort_by=("file_name",))
-    output = join(folder, "table")
+    received, output = VersionedTable(spark, join(folder, "received"), _RECEIVED_SCHEMA), join(folder, "table")
+    rejected = PartitionedTable(spark, join(folder, "quarantine"), _REJECTED_SCHEMA, "batch")
 
     def republish(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        earlier = received.read().where(F.col("batch") < batch_id).drop("batch")
-        selection = select_files(batch.unionByName(earlier))
-        kept = batch.where(selection.is_selected() | selection.is_stray())
-        received.replace(kept.withColumn("batch", F.lit(batch_id)))
-        publish_refined(received.read().drop("batch"), selection, output)
+        batch = batch.withColumn("batch", F.lit(batch_id).cast("bigint"))
+        rows = batch.unionByName(received.read().where(F.col("batch") < batch_id))
+        selection = select_files(rows)
+        rejected.replace(with_reasons(batch, PLACEMENT_RULES).where(F.col("reasons") != ""))
+        received.publish(rows.where(selection.is_selected() & file_date(F.col("file_name")).isNotNull()))
+        publish_refined(received.read(), selection, output)
+        received.remove_unused()
+        refined_table(spark, output).remove_unused()
 
     process_available(stream_table(spark, data_dir, "raw_bars", files_per_batch), folder, republish)
-    return refined_table(spark, output).read()
+    return read_refined(spark, output)
 
 
 def stream_landing_monitor(

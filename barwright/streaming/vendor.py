@@ -14,15 +14,20 @@ from barwright.sinks.partitioned import PartitionedTable
 from barwright.sources.schemas import BAR_VALUES, BIGINT, DATE, LANDED_COLUMNS, STRING, TIMESTAMP, schema_of
 from barwright.sources.tables import stream_table
 from barwright.streaming.runner import process_available
-from barwright.workspace import cached, new_folder
+from barwright.workspace import cached, checkpoint, new_folder
 
 _QUOTE_SCHEMA = schema_of(date=DATE, **LANDED_COLUMNS, frame_id=BIGINT)
 # A message is a request, which has no frame_id, or an answer.
-_MESSAGE_SCHEMA = schema_of(batch=BIGINT, download_id=BIGINT, frame_id=BIGINT, at=TIMESTAMP, tickers=ArrayType(STRING))
+_MESSAGE_SCHEMA = schema_of(part=BIGINT, download_id=BIGINT, frame_id=BIGINT, at=TIMESTAMP, tickers=ArrayType(STRING))
 _AUDIT_SCHEMA = schema_of(
     month=DATE, download_id=BIGINT, requested=BIGINT, frames=BIGINT, ok_tickers=BIGINT, status=STRING
 )
 
+# The log has a partition per range of download ids. The ranges wrap around, so that sparse ids cannot
+# make partitions without end. Changing either number needs a new folder.
+IDS_PER_LOG_PART = 4096
+LOG_PARTS = 1024
+
 
 def stream_quote_landing(
     spark: SparkSession, data_dir: str, folder: str | None = None, files_per_batch: int | None = None
@@ -49,20 +54,20 @@ def stream_download_audit(
     """Keep for each download of several tickers whether it was answered within the hour, and return all.
 
     A stream-to-stream join would need watermarks, and so drop late messages and hold back the last
-    requests. Instead the messages are logged, and a batch audits anew the downloads it mentions.
-    A download stands as ``timed_out`` until a timely frame of it has arrived.
+    requests. Instead the messages are logged, and a batch audits anew the downloads it mentions,
+    reading only their parts of the log. A download stands as ``timed_out`` until a timely frame
+    of it has arrived.
     """
     folder = folder or new_folder(spark, "download-audit")
-    messages = PartitionedTable(spark, join(folder, "messages"), _MESSAGE_SCHEMA, "batch", sort_by=("download_id",))
+    messages = PartitionedTable(spark, join(folder, "messages"), _MESSAGE_SCHEMA, "part", sort_by=("download_id",))
     table = PartitionedTable(spark, join(folder, "table"), _AUDIT_SCHEMA, "month", sort_by=("download_id",))
 
-    def audit_mentioned(batch: DataFrame, batch_id: int) -> None:
-        messages.replace(batch.withColumn("batch", F.lit(batch_id)).distinct())
-        mentioned = messages.read([batch_id]).select("download_id").distinct()
-        # Ids grow over time, so their range lets the scan skip most of the log.
-        first, last = mentioned.agg(F.min("download_id"), F.max("download_id")).first()
-        in_range = messages.read().where(F.col("download_id").between(first, last))
-        with cached(salted_join(in_range, mentioned, ["download_id"], ["frame_id"])) as relevant:
+    def audit_mentioned(batch: DataFrame, _: int) -> None:
+        part = F.pmod(F.floor(F.col("download_id") / IDS_PER_LOG_PART), F.lit(LOG_PARTS))
+        batch = checkpoint(batch.withColumn("part", part).select(*_MESSAGE_SCHEMA.names))
+        parts, mentioned = messages.partitions_of(batch), batch.select("download_id").distinct()
+        messages.append(batch.subtract(messages.read(parts)))
+        with cached(salted_join(messages.read(parts), mentioned, ["download_id"], ["frame_id"])) as relevant:
             is_request, at = F.col("frame_id").isNull(), F.col("at")
             audit = timely_audit(
                 relevant.where(is_request).select("download_id", at.alias("requested_at"), "tickers"),

@@ -16,6 +16,9 @@ from barwright.sources.schemas import TABLES
 
 FRIDAY = date(2025, 2, 28)
 
+# Too long in bytes or once escaped, reserved, holding a NUL, or looking like a stand-in.
+UNNAMEABLE_TICKERS = ["A" * 300, "é" * 130, "/" * 90, "__HIVE_DEFAULT_PARTITION__", "A\0'B", "~sha256-x"]
+
 
 def weekdays(count: int, last: date = FRIDAY) -> list[date]:
     """The ``count`` weekdays up to ``last``, oldest first."""

@@ -59,6 +59,7 @@ def test_a_backfill_repeats_only_the_steps_that_are_unfinished_or_out_of_date(sp
     assert backfill_table(spark, folder).read().isEmpty()
     assert backfill(rows) == 2
     assert backfill([*rows, raw_row(DAYS[-9], "RARE", 77.0)]) == 1
+    assert backfill([*rows, raw_row(DAYS[-9], "RARE", 7.7)]) == 1
 
 
 def test_a_merge_writes_only_the_months_that_a_row_reaches(spark, folder):

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from barwright import cli
 from barwright.plans import cycle, ingest
 from barwright.plans.refresh import ticker_history
 from barwright.sinks.landing import land_by_date, landing_table
@@ -71,6 +72,32 @@ def test_nothing_is_written_without_tickers_or_quotes(spark, data_dir, folder, t
     assert not Path(folder).exists()
 
 
+def test_the_whole_audit_is_returned_when_no_ticker_has_quotes(spark, data_dir, folder):
+    unknown = [f"T{number:02}" for number in range(30)]
+    write_table(data_dir, "ticker_pages", [list_page(99, MONDAY, "B", *unknown)])
+    report = ingest.ingest_day(spark, str(data_dir), folder, MONDAY)
+    assert report.outcome == "no_quotes" and not Path(folder).exists()
+    assert values(report.statuses, "ticker", "status") == [("B", "no_data"), *((name, "missing") for name in unknown)]
+
+
+@pytest.mark.parametrize("options", [[], ["--day-files", "--distinct-tickers"]])
+def test_a_report_reads_what_an_ingestion_landed(spark, data_dir, folder, monkeypatch, options):
+    monkeypatch.setattr(cli, "build_session", lambda _: spark)
+    assert cli.main(["ingest", "--data", str(data_dir), "--out", folder, "--today", str(TUESDAY), *options]) == 0
+    assert cli.main(["report", "hilo_snapshot", "--raw", folder, "--save", f"{folder}-report"]) == 0
+    assert values(spark.read.parquet(f"{folder}-report"), "ticker", "sessions", "last_date") == [("A", 4, MONDAY)]
+    assert Path(folder, day_file(MONDAY)).is_file() == bool(options)
+
+
+def test_a_day_file_that_failed_is_landed_by_the_next_run(spark, data_dir, folder):
+    write_table(data_dir, "raw_bars", [raw_row(FRIDAY)])
+    with stopped_at(ingest, "land_by_date"):
+        ingest.ingest_day(spark, str(data_dir), folder, WEDNESDAY, day_files=True)
+    write_day_file(Path(folder, day_file(TUESDAY)), [raw_row(TUESDAY)])
+    assert list(ingest.ingest_day(spark, str(data_dir), folder, WEDNESDAY, day_files=True).landed) == [MONDAY, TUESDAY]
+    assert ingest.ingest_day(spark, str(data_dir), folder, WEDNESDAY, day_files=True).outcome == "up_to_date"
+
+
 def test_a_run_that_landed_only_part_of_its_last_date_is_repeated_whole(spark, data_dir, folder):
     write_table(data_dir, "raw_bars", [raw_row(FRIDAY)])
     land_by_date(bars_of(spark, [raw_row(TUESDAY, "A")]), folder)
@@ -102,4 +129,4 @@ def test_a_stopped_day_is_finished_and_a_day_without_quotes_serves_the_last_tabl
     assert run(THURSDAY) == ("up_to_date", "started", True)
     spark.sql(f"DROP TABLE {table_name}")
     assert run(date(2025, 3, 7)) == ("no_quotes", "skipped", True)
-    assert values(ticker_history(spark, "A", table_name), "vwap_20d") == [12.0, 12.5, 13.3333, 15.0, 20.0]
+    assert values(ticker_history(spark, "A", table_name), "vwap_20d") == [13.3333, 15.0, 20.0]

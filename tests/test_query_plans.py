@@ -32,6 +32,9 @@ def plan_of(spark, odd_dir, capsys):
         (reports.period_bars, 1),
         (reports.max_drawdown, 1),
         (reports.stale_price_runs, 1),
+        (reports.technical_indicators, 1),
+        (reports.ticker_performance, 1),
+        (reports.trend_backtest, 3),
     ],
 )
 def test_number_of_shuffles(plan_of, query, shuffles):
@@ -40,6 +43,25 @@ def test_number_of_shuffles(plan_of, query, shuffles):
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize(
+    ("query", "column", "scans"),
+    [(plans.download_long_bars, "quotes", 1), (reports.aligned_closes, "close", 1), (plans.refined_backfill, "close", 3)],
+)
+def test_number_of_scans_in_all_steps(spark, odd_dir, query, column, scans):
+    executions = spark._jsparkSession.sharedState().statusStore()
+
+    def newest_id():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return executions.executionsList().last().executionId()
+
+    spark.range(1).collect()
+    first = newest_id() + 1
+    query(spark, odd_dir).collect()
+    steps = [executions.execution(n).get().physicalPlanDescription() for n in range(first, newest_id() + 1)]
+    schemas = re.findall(rf"Location: .*{re.escape(odd_dir)}.*\n(?:.+\n)*?ReadSchema: (.*)", "\n".join(steps))
+    assert sum(f"{column}:" in schema for schema in schemas) == scans
+
+
 def test_the_choice_of_files_reaches_the_scan(plan_of):
     assert re.search(r"PushedFilters:.*GreaterThanOrEqual\(file_name,b3_", plan_of(reports.refined_rows, "formatted"))
 

@@ -1,17 +1,24 @@
 """Publishing, gating and serving the refined table."""
 
+import os
+import time
+import uuid
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 
+from barwright.filesystem import OwnEntry
 from barwright.plans import refresh
+from barwright.plans.cleanup import clean_refined
 from barwright.plans.gate import run_scheduled_refresh
-from barwright.plans.refresh import Layout, refresh_refined, refresh_with_lookback, ticker_history
+from barwright.plans.refresh import attach_refined, refresh_refined, refresh_with_lookback, ticker_history
 from barwright.plans.validation import quarantine_table, validate_rows, validated_table
-from barwright.sinks.lease import lease
+from barwright.sinks.lease import LEASE_SECONDS, AlreadyRunningError, lease
+from barwright.sinks.refined import Layout, read_refined
 from barwright.sinks.versioned import VersionedTable
-from tests.builders import FRIDAY, at, day_file, raw_of, raw_row, series, weekdays, write_day_file
+from barwright.sources.day_files import UnreadableFileError
+from tests.builders import FRIDAY, UNNAMEABLE_TICKERS, at, day_file, raw_of, raw_row, series, weekdays, write_day_file
 from tests.comparison import data_files, values
 from tests.faults import stopped_at
 
@@ -30,14 +37,43 @@ def test_a_refresh_from_a_folder_replaces_all_earlier_output(spark, tmp_path, fo
     report = refresh_refined(spark, str(raw), folder, table_name, sessions=2, layout=layout)
     assert (report.selection.files_found, report.selection.dates) == (3, days[1:])
     assert values(spark.table(table_name), "ticker", "ema_20d") == [("A", 10.0), ("A", 10.525)]
+    assert [str(version) for version in Path(folder, "data").iterdir()] == [report.path]
+
+
+def test_a_broken_file_fails_a_refresh_only_if_it_is_among_the_newest(spark, tmp_path, folder, table_name):
+    raw, days = tmp_path / "raw", weekdays(61)
+    for day in days[1:]:
+        write_day_file(raw / day_file(day), [raw_row(day)])
+    (raw / day_file(days[0])).write_bytes(b"spoilt on purpose")
+    selection = refresh_refined(spark, str(raw), folder, table_name).selection
+    assert (selection.files_found, selection.dates, spark.table(table_name).count()) == (61, days[1:], 60)
+    with pytest.raises(UnreadableFileError, match=f"{day_file(days[0])} is unreadable"):
+        refresh_refined(spark, str(raw), folder, table_name, sessions=61)
+
+
+def test_tickers_that_no_folder_can_be_named_after_come_back_unchanged(spark, folder, table_name):
+    tickers = sorted(["A", *UNNAMEABLE_TICKERS])
+    for published in (["A"], tickers, ["A"], tickers, tickers):
+        report = refresh_refined(spark, raw_of(spark, [raw_row(FRIDAY, t) for t in published]), folder, table_name)
+        assert values(spark.table(table_name), "ticker") == values(read_refined(spark, folder), "ticker") == published
+    assert quarantine_table(spark, folder).read().isEmpty()
+    assert attach_refined(spark, folder, table_name) and attach_refined(spark, folder, f"{table_name}_again")
+
+    stored = {file: file.read_bytes() for file in Path(report.path).glob("ticker=*/*.parquet")}
+    for own in stored:
+        for file, content in stored.items():
+            file.write_bytes(content if file == own else b"spoilt on purpose")
+        ticker = spark.read.parquet(str(own)).first().true_ticker or "A"
+        assert values(ticker_history(spark, ticker, f"{table_name}_again"), "ticker") == [ticker]
+    assert len(stored) == len(tickers)
 
 
 def test_rows_without_a_place_in_the_table_are_quarantined(spark, folder, table_name):
-    unusable = [raw_row(FRIDAY, ""), raw_row(FRIDAY, None, file_name="x.parquet"), raw_row(FRIDAY, "A" * 300)]
+    unusable = [raw_row(FRIDAY, ""), raw_row(FRIDAY, None, file_name="x.parquet")]
     refresh_refined(spark, raw_of(spark, [raw_row(FRIDAY, "A"), *unusable]), folder, table_name)
     assert values(spark.table(table_name), "ticker") == ["A"]
     reasons = values(quarantine_table(spark, folder).read(), "row_id", "reasons")
-    assert reasons == [(2, "no_ticker"), (3, "bad_file_name,no_ticker"), (4, "unstorable_ticker")]
+    assert reasons == [(2, "no_ticker"), (3, "bad_file_name,no_ticker")]
 
 
 def test_a_lookup_is_newest_first_and_opens_no_other_ticker(spark, folder, table_name):
@@ -49,12 +85,12 @@ def test_a_lookup_is_newest_first_and_opens_no_other_ticker(spark, folder, table
     assert ticker_history(spark, "' OR ''='", table_name).isEmpty()
 
 
-@pytest.mark.parametrize("job", [refresh_refined, refresh_with_lookback])
-def test_a_stopped_refresh_leaves_the_old_table_and_is_finished_by_the_next(spark, folder, table_name, job):
+@pytest.mark.parametrize("job, last", [(refresh_refined, "register_refined"), (refresh_with_lookback, "register_table")])
+def test_a_stopped_refresh_leaves_the_old_table_and_is_finished_by_the_next(spark, folder, table_name, job, last):
     job(spark, raw_of(spark, series("OLD", [1])), folder, table_name)
     new = raw_of(spark, series("NEW", [2, 3]))
     # The first commit is the quarantine's.
-    for stop in (stopped_at(VersionedTable, "commit", call=2), stopped_at(refresh, "register_table")):
+    for stop in (stopped_at(VersionedTable, "commit", call=2), stopped_at(refresh, last)):
         with stop:
             job(spark, new, folder, table_name)
         assert values(spark.table(table_name), "cl") == [1.0]
@@ -62,12 +98,13 @@ def test_a_stopped_refresh_leaves_the_old_table_and_is_finished_by_the_next(spar
     assert values(spark.table(table_name), "cl") == [2.0, 3.0]
 
 
-def test_a_lookback_refresh_quarantines_superseded_rows(spark, folder, table_name):
+def test_a_lookback_refresh_quarantines_from_all_files(spark, folder, table_name):
     rows = [*series("A", [10, 99]), raw_row(FRIDAY, "A", 11.0), raw_row(FRIDAY, None), raw_row(FRIDAY, file_name="a")]
+    rows += [raw_row(weekdays(2)[0], "A", 10.0), raw_row(weekdays(9)[0], "")]
     refresh_with_lookback(spark, raw_of(spark, rows), folder, table_name, sessions=1)
     assert values(spark.table(table_name), "date", "ema_20d") == [(FRIDAY, 10.525)]
     reasons = values(quarantine_table(spark, folder).read(), "row_id", "reasons")
-    assert reasons == [(2, "superseded"), (4, "no_ticker"), (5, "bad_file_name")]
+    assert reasons == [(1, "superseded"), (2, "superseded"), (4, "no_ticker"), (5, "bad_file_name"), (7, "no_ticker")]
 
 
 def test_a_firing_waits_for_its_day_and_for_an_active_refresh(spark, folder, table_name):
@@ -85,6 +122,46 @@ def test_a_firing_waits_for_its_day_and_for_an_active_refresh(spark, folder, tab
     assert spark.table(table_name).count() == 1
 
 
+def test_a_firing_just_after_a_killed_run_refreshes(spark, folder, table_name):
+    abandoned = Path(folder, "_leases", "killed")
+    abandoned.parent.mkdir(parents=True)
+    abandoned.touch()
+    os.utime(abandoned, (time.time() - LEASE_SECONDS + 3,) * 2)
+    outcome = run_scheduled_refresh(spark, raw_of(spark, [raw_row(FRIDAY)]), folder, MONDAY_MORNING, table_name)
+    assert outcome.decision == "started"
+
+
+def test_readers_of_the_lookback_table_keep_the_version_before(spark, folder, table_name):
+    paths = [refresh_with_lookback(spark, raw_of(spark, series("A", [n])), folder, table_name) for n in (1, 2, 3)]
+    assert [Path(path).exists() for path in paths] == [False, True, True]
+
+
+def test_a_cleanup_deletes_only_replaced_versions_of_its_own_run(spark, folder, table_name):
+    def publish(close):
+        return refresh_refined(spark, raw_of(spark, series("A", [close])), folder, table_name, keep=9).path
+
+    paths = [publish(close) for close in (1, 2, 3)]
+    with stopped_at(VersionedTable, "commit", call=2):
+        publish(4)
+    of_another_run, unrelated = Path(folder, "data", uuid.uuid4().hex), Path(folder, "data", "notes")
+    for path in (of_another_run, unrelated):
+        path.mkdir()
+    with lease(spark, folder), pytest.raises(AlreadyRunningError):
+        clean_refined(spark, folder, table_name)
+
+    with stopped_at(OwnEntry, "delete", after=True):
+        clean_refined(spark, folder, table_name)
+    cleanup = clean_refined(spark, folder, table_name)
+    assert (len(cleanup.removed), cleanup.files_deleted, cleanup.left) == (1, 2, [str(of_another_run)])
+    assert set(Path(folder, "data").iterdir()) == {*map(Path, paths[1:]), of_another_run, unrelated}
+    assert clean_refined(spark, folder, table_name).files_deleted == 0
+
+    with stopped_at(refresh, "register_refined"):
+        publish(5)
+    assert clean_refined(spark, folder, table_name, keep=0).removed == [paths[1]]
+    assert values(spark.table(table_name), "cl") == [3.0]
+
+
 def test_validation_accepts_or_quarantines_every_row(spark, folder):
     rows = [raw_row(FRIDAY, vol=-1, open=None), raw_row(FRIDAY), raw_row(FRIDAY, "B", low=0.0, high=5.0, vol=None)]
     counts = validate_rows(spark, raw_of(spark, rows), folder)

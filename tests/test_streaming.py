@@ -1,5 +1,7 @@
 """A stream's result depends neither on how its rows are batched nor on where it was stopped."""
 
+import os
+from datetime import UTC
 from pathlib import Path
 
 import pytest
@@ -8,14 +10,27 @@ from barwright import streaming
 from barwright.sinks.partitioned import PartitionedTable
 from barwright.sinks.versioned import VersionedTable
 from barwright.statements import duckdb_statement
-from tests.builders import FRIDAY, at, quote, quote_frame, series, weekdays, write_table
+from barwright.streaming.vendor import IDS_PER_LOG_PART
+from tests.builders import (
+    FRIDAY,
+    UNNAMEABLE_TICKERS,
+    at,
+    day_file,
+    quote,
+    quote_frame,
+    raw_row,
+    series,
+    weekdays,
+    write_day_file,
+    write_table,
+)
 from tests.comparison import assert_same_rows, data_files, duckdb_result, values
 from tests.faults import stopped_at
 from tests.odd_market import odd_tables
 
 # Each stream with its inputs, and a write after which it can be stopped before the batch is noted as done.
 STREAMS = [
-    (streaming.stream_refined_refresh, ["raw_bars"], (PartitionedTable, "replace")),
+    (streaming.stream_refined_refresh, ["raw_bars"], (VersionedTable, "publish")),
     (streaming.stream_landing_monitor, ["raw_bars"], (VersionedTable, "publish")),
     (streaming.stream_latest_indicators, ["raw_bars"], (PartitionedTable, "replace")),
     (streaming.stream_bar_dedup, ["raw_bars"], (PartitionedTable, "append")),
@@ -65,3 +80,41 @@ def test_a_download_is_audited_anew_as_its_frames_arrive(spark, tmp_path, folder
     assert status_after(quote_frame(1, FRIDAY, quote("B"), received_at=at(FRIDAY, 25.01))) == [(0, "timed_out")]
     assert status_after(quote_frame(2, FRIDAY, quote("A"), quote("B", None))) == [(1, "partial")]
     assert status_after(quote_frame(3, FRIDAY, quote("B"))) == [(2, "complete")]
+
+
+def test_the_refresh_stores_sixty_dates_and_one_version_however_many_arrive(spark, tmp_path, folder):
+    for last in weekdays(180)[59::60]:
+        write_table(tmp_path, "raw_bars", [*series("A", [2] * 60, last), raw_row(last, file_name="stray.parquet")])
+    write_table(tmp_path, "raw_bars", [raw_row(FRIDAY, ticker) for ticker in UNNAMEABLE_TICKERS])
+    refined = streaming.stream_refined_refresh(spark, str(tmp_path), folder, files_per_batch=1)
+    assert values(refined, "ticker") == sorted(["A"] * 60 + UNNAMEABLE_TICKERS)
+    stored = spark.read.parquet(f"{folder}/received/data", recursiveFileLookup=True)
+    assert stored.count() == refined.count() and len(os.listdir(f"{folder}/table/data")) == 1
+    assert values(spark.read.parquet(f"{folder}/quarantine"), "reasons") == ["bad_file_name"] * 3
+
+
+def test_a_late_frame_reads_only_its_own_part_of_the_log(spark, tmp_path, folder):
+    ids = [1, IDS_PER_LOG_PART + 1, 2 * IDS_PER_LOG_PART + 1]
+    requests = [{"download_id": number, "requested_at": at(FRIDAY, 24), "tickers": ["A", "B"]} for number in ids]
+    write_table(tmp_path, "downloads", requests)
+    write_table(tmp_path, "quote_frames", [])
+    streaming.stream_download_audit(spark, str(tmp_path), folder)
+    (between,) = Path(folder, "messages", "part=1").glob("*.parquet")
+    between.write_bytes(b"spoilt on purpose")
+
+    write_table(tmp_path, "quote_frames", [quote_frame(n, FRIDAY, quote("A"), download_id=n) for n in ids[::2]])
+    audit = streaming.stream_download_audit(spark, str(tmp_path), folder)
+    assert values(audit, "download_id", "status") == list(zip(ids, ["partial", "timed_out", "partial"]))
+
+
+@pytest.mark.parametrize("stream", [stream for stream, inputs, _ in STREAMS if inputs == ["raw_bars"]])
+def test_a_folder_of_day_files_streams_like_the_table_of_its_rows(spark, tmp_path, folder, stream):
+    landing, all_rows = tmp_path / "landing", []
+    for day, volume_type in zip(weekdays(2), ("int64", "float64")):
+        rows = [raw_row(day, "A", 1.0), raw_row(day, "A", float(day.day)), raw_row(day, None, vol=None)]
+        write_day_file(landing / day_file(day), rows, volume_type)
+        os.utime(landing / day_file(day), (rows[0]["landed_at"].replace(tzinfo=UTC).timestamp(),) * 2)
+        result, all_rows = stream(spark, str(landing), folder), all_rows + rows
+        (landing / "notes.parquet").write_text("not Parquet")
+    write_table(tmp_path / "data", "raw_bars", all_rows)
+    assert_same_rows(result, duckdb_result(duckdb_statement(stream), tmp_path / "data"))
