@@ -12,8 +12,8 @@ from importlib.resources import files
 
 def duckdb_statement(query: Callable) -> str | None:
     """The statement for a query function, over views named like the tables; None if it has none."""
-    path = files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
-    if not path.is_file():
+    package = query.__module__.rpartition(".")[0]
+    if not package or not (path := files(package) / "sql" / f"{query.__name__}.sql").is_file():
         return None
     text, definitions = path.read_text(encoding="utf-8"), {}
     _add_definitions(text, definitions)
