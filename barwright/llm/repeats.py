@@ -51,11 +51,12 @@ TILES_PER_BLOCK = 64
 # Small blocks share a suffix array up to this size. They have no window in common, so nothing changes.
 _ARRAY_BYTES = 1 << 16
 
-# Anchors travel packed, in one cell per shard and bucket. The bucket stands for the hash's other bits.
+# Anchors travel packed, in one cell per shard and bucket. The bucket stands for the hash's other bits,
+# and on the way to it a home is a label of 16 bits, which need only tell apart the tiles of one shard.
 _ANCHOR = np.dtype([("hash", "<u4"), ("home", "<u4"), ("tiles", "<u4")])
 _CELLS = "shard long, bucket long, anchors binary"
-_PASSAGES = "home long, salt long, shard long, id long, variant long, start long, text binary"
-_FINDINGS = "shard long, id long, variant long, starts array<long>, length long, window binary"
+_PASSAGES = "home long, salt long, id long, variant int, start long, text binary"
+_FINDINGS = "id long, variant int, starts array<long>, length long, window binary"
 _OCCURRENCES = "repeat_id string, length long, doc_id long, start long"
 
 
@@ -128,7 +129,7 @@ def _anchor_runs(docs: pa.Table, min_length: int, buckets: int) -> tuple[np.ndar
     anchors, windows = _window_anchors(texts.raw, min_length), np.maximum(texts.lengths - min_length + 1, 0)
     rows, places = spread(-(-windows // TILE_BYTES))
     tile_starts = texts.offsets[rows] + places * TILE_BYTES
-    labels = mix(mix(docs["id"].to_numpy() ^ docs["variant"].to_numpy())[rows] + places.astype(np.uint64)) >> 32
+    labels = mix(mix(docs["id"].to_numpy() ^ docs["variant"].to_numpy())[rows] + places.astype(np.uint64)) >> 48
 
     breaks = np.append(True, anchors[1:] != anchors[:-1])[: texts.offsets[-1]]
     breaks[tile_starts] = breaks[texts.offsets[:-1] + windows] = True
@@ -143,9 +144,13 @@ def _anchor_runs(docs: pa.Table, min_length: int, buckets: int) -> tuple[np.ndar
 
 def _count_anchors(docs: pa.Table, min_length: int, buckets: int) -> pa.Table:
     """One shard's distinct anchors, each with the least label and the number of the tiles that hold it."""
-    keys, tiles = map(np.concatenate, zip(*(_anchor_runs(part, min_length, buckets)[3:] for part in slices(docs))))
+    found = []
+    for part in slices(docs):
+        rows, _, _, keys, tiles = _anchor_runs(part, min_length, buckets)
+        found.append((keys, part["id"].to_numpy()[rows], tiles))
+    keys, ids, tiles = map(np.concatenate, zip(*found))
     order = np.argsort(keys, kind="stable")
-    distinct = order[run_starts(keys[order], tiles[order])]
+    distinct = order[run_starts(keys[order], ids[order], tiles[order])]
     keys, tiles = keys[distinct], tiles[distinct]
     firsts = run_starts(keys)
     columns = [keys[firsts] & 0xFFFFFFFF, np.minimum.reduceat(tiles, firsts), np.diff(firsts, append=len(keys))]
@@ -160,7 +165,8 @@ def _shared_anchors(cells: pa.Table) -> pa.Table:
     firsts = run_starts(anchors["hash"][order])
     sizes = np.diff(firsts, append=len(order))
     totals = np.add.reduceat(anchors["tiles"][order].astype(np.int64), firsts)
-    anchors["home"][order] = np.repeat(np.minimum.reduceat(anchors["home"][order], firsts), sizes)
+    homes = np.minimum.reduceat((anchors["home"].astype(np.int64) << 40 | shards)[order], firsts)
+    anchors["home"][order] = np.repeat(mix(homes) >> 32, sizes)
     anchors["tiles"][order] = np.repeat(np.minimum(totals, 0xFFFFFFFF), sizes)
     shared = anchors["tiles"] > 1
     return _pack(shards[shared], buckets[shared], anchors[shared])
@@ -198,12 +204,12 @@ def _cut_passages(docs: pa.Table, cells: pa.Table, min_length: int, buckets: int
         shared = np.flatnonzero(known[at] == runs[3])
         rows, starts, ends, _, tiles = (column[shared] for column in runs)
         home, salts = homes[at[shared]], salt_counts[at[shared]]
-        salt = salts - 1 + tiles % salts
+        salt = salts - 1 + mix(part["shard"].to_numpy()[rows] << 16 | tiles).view(np.int64) % salts
         firsts = run_starts(rows, home, salt, shared - np.arange(len(shared)))
         rows, starts, ends = rows[firsts], starts[firsts], np.maximum.reduceat(ends, firsts) + min_length - 1
         texts = part["text"].cast(pa.large_binary()).to_pylist()
         cut = pa.array([texts[row][start:end] for row, start, end in zip(rows, starts, ends)], pa.binary())
-        sources = {name: part[name].take(rows) for name in ("shard", "id", "variant")}
+        sources = {name: part[name].take(rows) for name in ("id", "variant")}
         tables.append(pa.table({"home": home[firsts], "salt": salt[firsts], **sources, "start": starts, "text": cut}))
     return pa.concat_tables(tables)
 
@@ -247,7 +253,7 @@ def _findings(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator[pa
 def _finding_rows(
     rows: pa.RecordBatch, passages: np.ndarray, starts: pa.Array, lengths: np.ndarray, windows: list
 ) -> pa.RecordBatch:
-    sources = {name: rows[name].take(passages) for name in ("shard", "id", "variant")}
+    sources = {name: rows[name].take(passages) for name in ("id", "variant")}
     return pa.record_batch({**sources, "starts": starts, "length": lengths, "window": pa.array(windows, pa.binary())})
 
 

@@ -15,7 +15,7 @@ from barwright.llm.frames import attach, summarise
 from barwright.llm.shards import ShardedDocuments
 from barwright.llm.texts import NON_SPACE_RUNS, RunHasher, Texts, Tokens, mix, slices
 
-_SPANS = "shard long, id long, variant long, start long, end long, hash long, words long, again boolean"
+_SPANS = "id long, variant int, start long, end long, hash long, words long, again boolean"
 _STOPS, _CLOSERS = list(b".!?"), list(b"\"')]")
 
 
@@ -41,9 +41,9 @@ def remove_repeated_sentences(
                 yield _spans(part, sentences, min_words, long_words)
 
     sharded, keys = ShardedDocuments(docs), ["hash", "words"]
-    spans = sharded.rows.drop("row").mapInArrow(hash_spans, _SPANS)
-    repeated = summarise(spans, keys, "shard", F.min("id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
-    later = attach(spans, repeated, keys, "shard").where(F.col("again") | (F.col("id") > F.col("first_id")))
+    spans = sharded.rows.drop("row", "shard").mapInArrow(hash_spans, _SPANS)
+    repeated = summarise(spans, keys, "variant", F.min("id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
+    later = attach(spans, repeated, keys, "variant").where(F.col("again") | (F.col("id") > F.col("first_id")))
     return sharded.without(later)
 
 
@@ -75,7 +75,7 @@ def _spans(docs: pa.RecordBatch, sentences: int, min_words: int, long_words: int
     next_word = np.append(words.starts, len(texts.raw))[ends]
     return pa.record_batch(
         {
-            **{name: docs[name].take(rows) for name in ("shard", "id", "variant")},
+            **{name: docs[name].take(rows) for name in ("id", "variant")},
             "start": words.starts[firsts] - texts.offsets[rows],
             "end": np.minimum(next_word - texts.offsets[rows], texts.lengths[rows]),
             "hash": hashes.view(np.int64),

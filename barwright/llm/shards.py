@@ -33,15 +33,16 @@ class ShardedDocuments:
         self.text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         self._names = docs.drop(*REMOVAL_NAMES).columns
         shards = max(math.ceil(self.text_bytes / SHARD_BYTES), task_count(docs.sparkSession))
+        self._shard = F.pmod(F.xxhash64("id", "variant"), F.lit(shards))
         self.rows = docs.select(
             F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("id"),
-            F.xxhash64("text").alias("variant"),
+            F.hash("text").alias("variant"),
             "text",
             other_columns(docs, "text", *REMOVAL_NAMES),
-        ).withColumn("shard", F.pmod(F.xxhash64("id", "variant"), F.lit(shards)))
+        ).withColumn("shard", self._shard)
 
     def without(self, spans: DataFrame) -> DataFrame:
-        """Every document, less the bytes that ``spans`` (shard, id, variant, start, end) cover.
+        """Every document, less the bytes that ``spans`` (id, variant, start, end) cover.
 
         Adds `REMOVAL_COLUMNS`: the size of the original text, the bytes covered, and their maximal runs.
         A null text stays null. A binary text is cut exactly; a string also loses the remains of a
@@ -56,7 +57,7 @@ class ShardedDocuments:
             runs = [by_document.get(key, []) for key in zip(docs["id"].to_pylist(), docs["variant"].to_pylist())]
             return pa.table(cut_texts(docs["text"], runs, binary), schema=arrow_schema).add_column(0, "row", docs["row"])
 
-        spans = spans.select("shard", "id", "variant", "start", "end")
+        spans = spans.select(self._shard.alias("shard"), "id", "variant", "start", "end")
         pairs = self.rows.groupBy("shard").cogroup(spans.groupBy("shard"))
         cut = pairs.applyInArrow(cut_shard, StructType([self.rows.schema["row"], *added]))
         return cut.select("row.*", *added.names).select(*map(quoted, self._names), *REMOVAL_NAMES)
