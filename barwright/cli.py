@@ -169,7 +169,9 @@ def _stream(spark: SparkSession, name: str, data_dir: str | None, raw: str | Non
     STREAMS[name](spark, _inputs(data_dir, raw), **arguments)
 
 
-def _report(spark: SparkSession, name: str, data_dir: str | None, raw: str | None, save: str | None) -> DataFrame | None:
+def _report(
+    spark: SparkSession, name: str, data_dir: str | None, raw: str | None, save: str | None
+) -> DataFrame | None:
     return _saved(REPORTS[name](spark, _inputs(data_dir, raw)), save)
 
 

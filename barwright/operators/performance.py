@@ -49,6 +49,7 @@ def trend_backtest(bars: DataFrame, span: int = AVERAGE_SPAN, jump_factor: float
     jumped = (close >= jump_factor * previous) | (previous >= jump_factor * close)
     signal = (F.row_number().over(by_date()) >= span) & (close - truncated_ema(by_date(), span) > _SIGNAL_MARGIN)
     holdings = {"strategy": F.when(held, F.col("move")), "market": F.col("move")}
+    equities = {f"{name}_equity": F.product(1 + F.col(f"{name}_return")).over(along_calendar()) for name in holdings}
     return (
         priced(bars)
         .withColumns({"move": F.when(jumped, 0.0).otherwise(close / previous - 1), "signal": signal})
@@ -58,5 +59,5 @@ def trend_backtest(bars: DataFrame, span: int = AVERAGE_SPAN, jump_factor: float
             F.count_if(held).alias("positions"),
             *(F.coalesce(F.avg(move), F.lit(0.0)).alias(f"{name}_return") for name, move in holdings.items()),
         )
-        .withColumns({f"{name}_equity": F.product(1 + F.col(f"{name}_return")).over(along_calendar()) for name in holdings})
+        .withColumns(equities)
     )

@@ -18,7 +18,8 @@ def recursive_ema(bars: DataFrame, span: int = AVERAGE_SPAN) -> DataFrame:
     # The first close enters whole; each later one with the share that the old average gives up.
     term = F.col("close") * F.when(F.col("step") == 1, 1.0).otherwise(1 - ema_decay(span))
     bars = bars.withColumns({"step": F.count("close").over(by_date()), f"ema_{span}d": truncated_ema(by_date(), span)})
-    return _with_decayed_sums(bars, {"ema_recursive": term}, span).select("ticker", "date", "ema_recursive", f"ema_{span}d")
+    smoothed = _with_decayed_sums(bars, {"ema_recursive": term}, span)
+    return smoothed.select("ticker", "date", "ema_recursive", f"ema_{span}d")
 
 
 def technical_indicators(bars: DataFrame, span: int = 14, band_span: int = AVERAGE_SPAN) -> DataFrame:
@@ -131,5 +132,6 @@ def _with_decayed_sums(bars: DataFrame, terms: Mapping[str, Column], span: int)
         inherited = F.coalesce(F.sum(name).over(block_before) * decay**block_size, F.lit(0.0))
         return (F.sum(name).over(this_block) + inherited) / growth
 
-    weighted = bars.withColumns({"block": F.floor(step / block_size), **{n: term * growth for n, term in terms.items()}})
+    weighted = bars.withColumns({name: term * growth for name, term in terms.items()})
+    weighted = weighted.withColumn("block", F.floor(step / block_size))
     return weighted.withColumns({name: decayed(name) for name in terms})

@@ -130,7 +130,7 @@ def raw_gap_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _latest_date(raw: DataFrame, folder: str) -> date | None:
-    """The newest date of the raw table, of a completed ingestion, or of a day file that no unfinished one may have left."""
+    """The newest date of the raw table, of a completed ingestion, or of a day file before any unfinished one."""
     spark = raw.sparkSession
     started, completed = (
         list(map(date.fromisoformat, Folder(spark, join(folder, notes)).entries())) for notes in (_STARTED, _COMPLETED)

@@ -1,7 +1,8 @@
 -- uses: priced_bars
 WITH RECURSIVE moves AS (
     SELECT ticker, place, greatest(close - previous_close, 0) AS gain, greatest(previous_close - close, 0) AS loss,
-           [p FOR p IN [high, low, close, previous_close] IF p > 0] AS prices, list_max(prices) - list_min(prices) AS span
+           [p FOR p IN [high, low, close, previous_close] IF p > 0] AS prices,
+           list_max(prices) - list_min(prices) AS span
     FROM priced_bars
 ), smoothed AS (
     SELECT ticker, 15::BIGINT AS place, avg(gain) AS gain, avg(loss) AS loss, avg(span) AS span

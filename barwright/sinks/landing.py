@@ -53,7 +53,8 @@ def land_by_date(bars: DataFrame, folder: str, day_files: bool = False) -> Landi
     If that fails they are halved until the failing ones stand alone, so the others still land.
     """
     require_columns(bars.columns, LANDING_SCHEMA.names, "The input to land")
-    replace = partial(_replace_day_files, folder=folder) if day_files else landing_table(bars.sparkSession, folder).replace
+    table = landing_table(bars.sparkSession, folder)
+    replace = partial(_replace_day_files, folder=folder) if day_files else table.replace
     records = dict(bars.groupBy("date").count().collect())
     if None in records:
         raise ValueError(f"{records[None]} rows to land have no date")

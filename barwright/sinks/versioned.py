@@ -89,7 +89,7 @@ class VersionedTable:
         return Cleanup(removed, files, left)
 
     def read(self) -> DataFrame:
-        """The current version. The DataFrame stays valid while later ones are published."""
+        """The current version. The DataFrame stays valid while later ones are published, until it is removed."""
         return self.read_paths(self.current_paths())
 
     def read_paths(self, paths: Sequence[str]) -> DataFrame:

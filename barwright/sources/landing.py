@@ -73,7 +73,9 @@ def is_landing_folder(folder: Folder) -> bool:
     return folder.holds(f"{{{DAY_FILE_PATTERN},{BY_NAME}*,{BY_DATE}*}}") or folder.is_bare()
 
 
-def open_landing(spark: SparkSession, folder: str, sessions: int | None = None, until: datetime | None = None) -> Landed:
+def open_landing(
+    spark: SparkSession, folder: str, sessions: int | None = None, until: datetime | None = None
+) -> Landed:
     """The rows of the files that end in ``.parquet`` and had landed by ``until``, in the schema of ``raw_bars``.
 
     With ``sessions``, only so many of the newest days are chosen, by their names. Older ones are neither
@@ -165,7 +167,8 @@ def _opened(spark: SparkSession, root: Folder, chosen: list[str]) -> Landed:
         for path, fractional in entry.parts or [(join(root.path, entry.entry), entry.fractional_volume)]:
             paths[entry.dated, DOUBLE if fractional else BIGINT].append(path)
     for (dated, volume_type), alike in paths.items():
-        stored = read_parquet(spark, alike, schema_of(**LANDED_COLUMNS | {"vol": volume_type}), recursiveFileLookup="true")
+        schema = schema_of(**LANDED_COLUMNS | {"vol": volume_type})
+        stored = read_parquet(spark, alike, schema, recursiveFileLookup="true")
         places = entry_uri(root.uri()).alias("entry"), F.col("_metadata.file_path").alias("uri")
         rows = stored.select("*", *places, "_metadata.row_index").join(lookup, "uri")
         # A name taken from the scan's own metadata lets a filter on it leave other files unopened.
@@ -225,14 +228,14 @@ def _file_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             next_id = file["micros"] * 1000
             for rows in parquet.iter_batches():
                 rows, count = rows.rename_columns([name.lower() for name in rows.schema.names]), len(rows)
-                volumes = (pa.nulls(count), rows["vol"]) if footer["fractional_volume"] else (rows["vol"], pa.nulls(count))
+                is_fractional, nulls = footer["fractional_volume"], pa.nulls(count)
                 yield pa.record_batch(
                     {
                         "row_id": np.arange(next_id, next_id := next_id + count),
                         **{name: pa.repeat(file[name], count) for name in ("file_name", "landed_at")},
                         "ticker": rows["ticker"].cast(pa.string()),
                         **{price: rows[price].cast(pa.float64()) for price in ("high", "low", "open", "close")},
-                        "vol": volumes[0].cast(pa.int64()),
-                        "fractional_vol": volumes[1].cast(pa.float64()),
+                        "vol": (nulls if is_fractional else rows["vol"]).cast(pa.int64()),
+                        "fractional_vol": (rows["vol"] if is_fractional else nulls).cast(pa.float64()),
                     }
                 )

@@ -73,7 +73,12 @@ def stream_landing_monitor(
         )
     )
     table = VersionedTable(spark, join(folder, "table"), counts.schema)
-    process_available(counts, folder, lambda days, _: table.publish(days), "complete")
+
+    def publish(days: DataFrame, _: int) -> None:
+        table.publish(days)
+        table.remove_unused(keep=1)
+
+    process_available(counts, folder, publish, "complete")
     return table.read()
 
 

@@ -31,7 +31,8 @@ def test_long_bars_come_with_an_audit_of_every_ticker(spark, data_dir, caplog):
 
 
 def test_a_wide_ticker_without_a_close_column_is_reported(spark, tmp_path, caplog):
-    write_wide_quotes(tmp_path, pa.table({"poll_id": [1], "quoted_at": [at(FRIDAY)], "a_close": [1.0], "b_open": [2.0]}))
+    polls = pa.table({"poll_id": [1], "quoted_at": [at(FRIDAY)], "a_close": [1.0], "b_open": [2.0]})
+    write_wide_quotes(tmp_path, polls)
     assert values(plans.wide_to_long(spark, str(tmp_path)), "ticker") == ["A"]
     assert "no_data, having no close column: ['B']" in caplog.text
 

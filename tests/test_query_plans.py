@@ -45,7 +45,11 @@ def test_number_of_shuffles(plan_of, query, shuffles):
 
 @pytest.mark.parametrize(
     ("query", "column", "scans"),
-    [(plans.download_long_bars, "quotes", 1), (reports.aligned_closes, "close", 1), (plans.refined_backfill, "close", 3)],
+    [
+        (plans.download_long_bars, "quotes", 1),
+        (reports.aligned_closes, "close", 1),
+        (plans.refined_backfill, "close", 3),
+    ],
 )
 def test_number_of_scans_in_all_steps(spark, odd_dir, query, column, scans):
     executions = spark._jsparkSession.sharedState().statusStore()

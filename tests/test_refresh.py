@@ -85,7 +85,9 @@ def test_a_lookup_is_newest_first_and_opens_no_other_ticker(spark, folder, table
     assert ticker_history(spark, "' OR ''='", table_name).isEmpty()
 
 
-@pytest.mark.parametrize("job, last", [(refresh_refined, "register_refined"), (refresh_with_lookback, "register_table")])
+@pytest.mark.parametrize(
+    ("job", "last"), [(refresh_refined, "register_refined"), (refresh_with_lookback, "register_table")]
+)
 def test_a_stopped_refresh_leaves_the_old_table_and_is_finished_by_the_next(spark, folder, table_name, job, last):
     job(spark, raw_of(spark, series("OLD", [1])), folder, table_name)
     new = raw_of(spark, series("NEW", [2, 3]))
