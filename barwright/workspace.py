@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from barwright.filesystem import Folder, join
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # The most tickers or file names that are ever broadcast. Callers check, and have another way beyond it.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -37,9 +38,19 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and cut their lineage."""
+    """Compute ``rows`` once into the shared folder and cut their lineage.
+
+    The shuffle files that led to them are released at once, instead of at some later garbage collection.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, True)
+    try:
+        # A DataFrame reads the setting when it is made.
+        return rows.select("*").checkpoint()
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, before)
 
 
 @contextmanager
