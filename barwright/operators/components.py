@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwright.operators.skew import salted_join
+from barwright.operators.salting import attach, spread_join, summarise
 from barwright.workspace import checkpoint
 
 
@@ -44,7 +44,8 @@ def star_links(names: pa.Array, left: np.ndarray, right: np.ndarray) -> pa.Table
 
 
 def _contracted(links: DataFrame) -> DataFrame:
-    return checkpoint(links.mapInArrow(_flatten_batches, links.schema).distinct())
+    """Sorted, the batches are the same whenever a lost task runs again, and so are the links that it gives."""
+    return checkpoint(links.sortWithinPartitions("root", "node").mapInArrow(_flatten_batches, links.schema).distinct())
 
 
 def _flatten_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,20 +54,17 @@ def _flatten_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield from star_links(names, *(pc.index_in(end, names).to_numpy() for end in batch.columns)).to_batches()
 
 
-def _least_roots(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("least"))
-
-
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link from its root on to that root's own least root."""
-    onward = salted_join(links, _least_roots(links).withColumnRenamed("node", "root"), ["root"], ["node"], "left")
+    least_roots = links.groupBy("node").agg(F.min("root")).toDF("root", "least")
+    onward = spread_join(links, least_roots, ["root"], "node", "left")
     return onward.select("node", F.coalesce("least", "root").alias("root")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Leave each node its least root alone, and link its other roots to that one."""
     node = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    joined = salted_join(links, _least_roots(links), ["node"], ["root"])
+    joined = attach(links, summarise(links, ["node"], "root", F.min("root").alias("least")), ["node"], "root")
     return joined.select(node.alias("node"), F.col("least").alias("root")).distinct()
 
 
