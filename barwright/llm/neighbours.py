@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from barwright.llm.frames import add_columns
@@ -61,12 +61,14 @@ class VectorIndex:
         The score is the Euclidean distance in double precision; ties go to the smaller vec_id. A row is no
         candidate for the query with its id. A query gets fewer than ``k`` rows only if there are no more.
         The nearest lists are scanned first, to give the tests in all other lists a radius to work with.
+        Of queries with one id, that with the least vector is asked.
         """
-        routed = checkpoint(self._route(_usable(queries, len(self.geometry.value[0])), k))
+        queries = _usable(queries, len(self.geometry.value[0])).groupBy("vec_id").agg(F.min("vector").alias("vector"))
+        routed = checkpoint(self._route(queries, k))
         near = routed.withColumns({"lists": F.col("near_lists"), "radius": F.lit(math.inf)})
         best = checkpoint(_nearest(self._scan(near, k, significance, cell_rows), k))
         radii = best.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("radius"))
-        far = routed.join(radii, "vec_id").withColumn("lists", F.col("far_lists"))
+        far = routed.join(radii, "vec_id", "left").fillna(math.inf, "radius").withColumn("lists", F.col("far_lists"))
         return _nearest(self._scan(far, k, significance, cell_rows).unionByName(best.drop("rank")), k)
 
     def exact_search(self, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -84,34 +86,36 @@ class VectorIndex:
         geometry, sizes, probes = self.geometry, self.list_sizes, self.probes
 
         def route(part: pa.RecordBatch) -> list[pa.Array]:
-            (rotation, centroids), vectors = geometry.value, _matrix(part["vector"])
-            order = np.argsort(_squared_distances(vectors, centroids), axis=1, kind="stable").astype(np.int32)
+            distances = _squared_distances(_matrix(part["vector"]), geometry.value[1])
+            order = np.argsort(distances, axis=1, kind="stable").astype(np.int32)
             near = np.cumsum(sizes[order], axis=1) - sizes[order] <= 20 * k
             far = ~near & (np.arange(len(sizes)) < probes)
-            lists = [list_array(offsets_of(chosen.sum(axis=1)), order[chosen]) for chosen in (near, far)]
-            return [_column_blocks(vectors @ rotation), *lists]
+            return [list_array(offsets_of(chosen.sum(axis=1)), order[chosen]) for chosen in (near, far)]
 
-        added = "blocks array<array<double>>, near_lists array<int>, far_lists array<int>"
-        return add_columns(queries, route, added, ["vector"], cut=_tiles)
+        return add_columns(queries, route, "near_lists array<int>, far_lists array<int>", ["vector"], cut=_tiles)
 
     def _scan(self, queries: DataFrame, k: int, significance: float, cell_rows: int) -> DataFrame:
         """Each query's best in each cell. A list is a grid of cells, by parts of its rows and of its visitors."""
-        visits = queries.select("vec_id", "vector", "blocks", "radius", F.explode("lists").alias("list_id"))
-        visitors = np.zeros_like(self.list_sizes)
+        visits = queries.select("vec_id", "vector", "radius", F.explode("lists").alias("list_id"))
+        geometry, visitors = self.geometry, np.zeros_like(self.list_sizes)
         for list_id, count in visits.groupBy("list_id").count().collect():
             visitors[list_id] = count
         row_parts, query_parts = (
             F.get(F.lit(-(-counts // cell_rows)), "list_id") for counts in (self.list_sizes, visitors)
         )
 
-        def dealt(rows: DataFrame, own: str, own_parts: Column, other: str, other_parts: Column):
+        def dealt(rows: DataFrame, own: str, own_parts: Column, other: str, other_parts: Column) -> GroupedData:
             rows = rows.where(other_parts > 0).withColumn(own, F.pmod(F.xxhash64("vec_id"), own_parts))
             copied = rows.withColumn(other, F.explode(F.sequence(F.lit(0), other_parts - 1)))
             return copied.groupBy("list_id", "row_part", "query_part")
 
-        members = dealt(self.rows, "row_part", row_parts, "query_part", query_parts)
+        def scan(rows: pa.Table, asked: pa.Table) -> pa.Table:
+            return _scan_cell(rows, asked, geometry.value[0], k, significance)
+
+        members = self.rows.withColumn("variant", F.xxhash64("vector"))
+        members = dealt(members, "row_part", row_parts, "query_part", query_parts)
         cells = members.cogroup(dealt(visits, "query_part", query_parts, "row_part", row_parts))
-        return cells.applyInArrow(lambda rows, asked: _scan_cell(rows, asked, k, significance), _PAIRS)
+        return cells.applyInArrow(scan, _PAIRS)
 
 
 def build_index(
@@ -126,7 +130,7 @@ def build_index(
     The number of probes is the least that finds ``target_recall`` of the ``k`` true neighbours within the sample,
     so clustered data is searched in few lists and shapeless data in many. Rows take no part, as queries either,
     if their id is null, or their vector is null, zero, not of the commonest length, or has a null or non-finite
-    component. Of rows with one id, that with the least vector is used.
+    component. An id that has several rows counts once, with the nearest of them.
     """
     lengths = _usable(embeddings).groupBy(F.size("vector").alias("length")).count()
     dimensions, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
@@ -153,16 +157,15 @@ def build_index(
 
 def _usable(embeddings: DataFrame, dimensions: int | None = None) -> DataFrame:
     """The rows that take part. NaN sorts above all numbers, so the extremes of a vector show whether it is finite."""
-    rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
+    rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector"))
     least, most = F.array_min("vector"), F.array_max("vector")
     finite = (least > -math.inf) & (most < math.inf) & F.forall("vector", lambda component: component.isNotNull())
     rows = rows.where(F.col("vec_id").isNotNull() & finite & ((least != 0) | (most != 0)))
-    if dimensions is None:
-        return rows
-    return rows.where(F.size("vector") == dimensions).groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    return rows if dimensions is None else rows.where(F.size("vector") == dimensions)
 
 
 def _nearest(pairs: DataFrame, k: int) -> DataFrame:
+    pairs = pairs.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return pairs.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -172,7 +175,7 @@ def _tiles(rows: pa.RecordBatch | pa.Table) -> Iterator[pa.RecordBatch | pa.Tabl
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
+    return pc.list_flatten(vectors).cast(pa.float64()).to_numpy().reshape(len(vectors), -1)
 
 
 def _column_blocks(rotated: np.ndarray) -> pa.ListArray:
@@ -223,11 +226,13 @@ def _probes_needed(sample: np.ndarray, trials: int, centroids: np.ndarray, k: in
     return int(np.quantile(needed, target_recall, method="higher")) if needed else len(centroids)
 
 
-def _scan_cell(rows: pa.Table, queries: pa.Table, k: int, significance: float) -> pa.Table:
+def _scan_cell(rows: pa.Table, queries: pa.Table, rotation: np.ndarray, k: int, significance: float) -> pa.Table:
     """The ``k`` best of one cell for each query. Each tile of rows tightens the radii for the next."""
-    results = []
+    rows, results = rows.sort_by([("vec_id", "ascending"), ("variant", "ascending")]), []
+    rows = rows.take(run_starts(rows["vec_id"].to_numpy(), rows["variant"].to_numpy()))
     for asked in _tiles(queries):
-        query_ids, vectors, blocks = asked["vec_id"].to_numpy(), _matrix(asked["vector"]), _block_matrices(asked)
+        query_ids, vectors = asked["vec_id"].to_numpy(), _matrix(asked["vector"])
+        blocks = [vectors @ rotation[:, at : at + BLOCK_DIMENSIONS] for at in range(0, len(rotation), BLOCK_DIMENSIONS)]
         radii, best = asked["radius"].to_numpy().copy(), (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
         for tile in _tiles(rows):
             ids = tile["vec_id"].to_numpy()
@@ -240,7 +245,8 @@ def _scan_cell(rows: pa.Table, queries: pa.Table, k: int, significance: float) -
             best = tuple(column[order[ranks < k]] for column in (askers, ids, scores))
             np.minimum.at(radii, askers[order[ranks == k - 1]], scores[order[ranks == k - 1]])
         results.append(pa.record_batch({"query_id": query_ids[best[0]], "vec_id": best[1], "score": best[2]}))
-    return pa.Table.from_batches(results, pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}))
+    schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+    return pa.Table.from_batches(results, schema)
 
 
 def surviving_pairs(

@@ -37,7 +37,8 @@ def test_clustered_vectors_with_a_crowd_of_copies(spark):
     chance = np.random.default_rng(1)
     vectors = chance.normal(size=(40, 70))[chance.integers(40, size=3000)] + 0.3 * chance.normal(size=(3000, 70))
     vectors[::3] = vectors[0]
-    rows, expected = embeddings_of(spark, enumerate(vectors.tolist())), nearest_by_brute_force(vectors, range(0, 3000, 20))
+    rows = embeddings_of(spark, enumerate(vectors.tolist()))
+    expected = nearest_by_brute_force(vectors, range(0, 3000, 20))
     index, queries = build_index(rows, max_sample_rows=1500), rows.where("vec_id % 20 = 0")
     assert index.list_sizes.sum() == 3000 and index.probes < len(index.list_sizes) / 2
     assert share_found(values(index.search(queries, cell_rows=40), *COLUMNS), expected) >= 0.95
