@@ -8,7 +8,11 @@ choice, so a task that runs again, or on other partitions, gives the same tokens
 
 import heapq
 import os
+import re
+from array import array
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -20,7 +24,7 @@ from pyspark.sql import functions as F
 
 from barwright.filesystem import escape_glob, join
 from barwright.llm.frames import add_columns
-from barwright.llm.texts import list_array, mix, offsets_of, slices
+from barwright.llm.texts import MIX_MULTIPLIERS, SLICE_BYTES, list_array, offsets_of, slices
 
 MODEL_FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -32,6 +36,8 @@ SPACE_MARK = "▁"
 _WIDTHS = (4, 8, 16, 64)
 _PLACE_BITS = 7
 _NO_MERGE = np.iinfo(np.int32).max
+_ALL_BITS = (1 << 64) - 1
+_WORD_START = re.compile(r"(?<=[^ ]) ")
 
 
 @dataclass(frozen=True)
@@ -50,6 +56,12 @@ class PieceModel:
     lengths: np.ndarray
     mergeable: np.ndarray
 
+    @cached_property
+    def merge_table(self) -> dict[tuple[int, int], tuple[int, int]]:
+        """`merges` for one pair at a time: the priority and the piece of each pair that has one."""
+        results = zip(self.priorities[self.merged_ids].tolist(), self.merged_ids.tolist())
+        return {divmod(pair, len(self.lengths)): result for pair, result in zip(self.pairs.tolist(), results)}
+
     def merges(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The piece that each pair of pieces merges to, or ``unknown``."""
         return self.merged_ids[self.pairs.get_indexer(left.astype(np.int64) * len(self.lengths) + right)]
@@ -79,7 +91,8 @@ def load_model(spark: SparkSession, path: str | None = None) -> PieceModel:
         surfaces[number] = bytes([byte])
     priorities[ordinary] = np.unique([-source.get_score(n) for n in ordinary], return_inverse=True)[1] << _PLACE_BITS
     halves = ((piece[:cut], piece[cut:], piece) for piece in ids for cut in range(1, len(piece)))
-    left, right, merged = np.array([[ids[p] for p in split] for split in halves if split[0] in ids and split[1] in ids]).T
+    rules = [[ids[piece] for piece in split] for split in halves if split[0] in ids and split[1] in ids]
+    left, right, merged = np.array(rules).T
     characters = {ord(piece): number for piece, number in ids.items() if len(piece) == 1}
     return PieceModel(
         surfaces=pa.array(surfaces, pa.binary()),
@@ -128,7 +141,7 @@ def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
         texts = _decode_bytes(part["token_ids"], model).to_pylist()
         return [[None if text is None else text.decode(errors="replace") for text in texts]]
 
-    def by_tokens(batch: pa.RecordBatch):
+    def by_tokens(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         return slices(batch, batch["token_ids"].value_lengths().fill_null(0).to_numpy())
 
     return add_columns(rows, decode_slice, "text string", ["token_ids"], ["token_ids"], by_tokens)
@@ -142,8 +155,25 @@ def _decode_bytes(ids: pa.ListArray, model: PieceModel) -> pa.Array:
     return pc.if_else(ids.is_valid(), joined, None)
 
 
-def _encode_texts(column: pa.Array, document_keys: np.ndarray, model: PieceModel, dropout: float) -> pa.ListArray:
-    texts = [" " * model.dummy_prefix + text if text else "" for text in column.to_pylist()]
+def _encode_texts(column: pa.Array, keys: np.ndarray, model: PieceModel, dropout: float) -> pa.ListArray:
+    """A long text is encoded in stretches of whole words, which bounds the memory and changes no id."""
+    stretches, stretch_keys, first_stretches = [], [], [0]
+    for text, key in zip(column.to_pylist(), keys.tolist()):
+        text, start = " " * model.dummy_prefix + text if text else "", 0
+        while start < len(text):
+            end = word.start() if (word := _WORD_START.search(text, start + SLICE_BYTES)) else len(text)
+            stretches.append(text[start:end])
+            stretch_keys.append((key + start) & _ALL_BITS)
+            start = end
+        first_stretches.append(len(stretches))
+    rows = pa.record_batch({"text": pa.array(stretches, pa.string()), "key": pa.array(stretch_keys, pa.uint64())})
+    encoded = [_encode_stretches(part, model, dropout) for part in slices(rows)]
+    ids = pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *encoded])
+    return list_array(ids.offsets.to_numpy()[first_stretches], ids.values)
+
+
+def _encode_stretches(part: pa.RecordBatch, model: PieceModel, dropout: float) -> pa.ListArray:
+    texts, text_keys = part["text"].to_pylist(), part["key"].to_numpy()
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
     offsets, points = offsets_of(sizes), np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
     symbols = model.character_ids[model.characters.get_indexer(points)]
@@ -156,19 +186,22 @@ def _encode_texts(column: pa.Array, document_keys: np.ndarray, model: PieceModel
     edges = np.flatnonzero(breaks)
     starts, lengths = edges[:-1], np.diff(edges)
     owners = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, offsets)))
-    keys = document_keys[owners] + (starts - offsets[owners]).view(np.uint64)
+    keys = text_keys[owners] + (starts - offsets[owners]).view(np.uint64)
 
     for narrower, width in zip((1, *_WIDTHS), _WIDTHS):
         words = np.flatnonzero((lengths > narrower) & (lengths <= width))
         _merge_side_by_side(symbols, starts[words], lengths[words], keys[words], model, dropout)
     for word in np.flatnonzero(lengths > _WIDTHS[-1]):
-        _merge_long_word(symbols[starts[word] : edges[word + 1]], keys[word], model, dropout)
-    return _with_byte_fallback(symbols, points, offsets, model)
+        _merge_long_word(symbols[starts[word] : edges[word + 1]], int(keys[word]), model, dropout)
+    return _spelled_out(symbols, points, offsets, model)
 
 
-def _is_taken(position_keys: np.ndarray, pieces: np.ndarray, dropout: float) -> np.ndarray:
-    """Whether the merge that would make a piece at a position escapes dropout."""
-    return mix(position_keys + (pieces.astype(np.uint64) << 40)) >> 32 >= round(dropout * (1 << 32))
+def _is_taken(position_key: int | np.ndarray, piece: int | np.ndarray, dropout: float) -> bool | np.ndarray:
+    """Whether the merge that would make a piece at a position escapes dropout, for one merge or unsigned arrays."""
+    bits = (position_key + (piece << 40)) & _ALL_BITS
+    for multiplier in MIX_MULTIPLIERS:
+        bits = ((bits ^ (bits >> 31)) * multiplier) & _ALL_BITS
+    return bits >> 32 >= dropout * (1 << 32)
 
 
 def _merge_side_by_side(
@@ -195,46 +228,40 @@ def _merge_side_by_side(
         row = (best[words] & ((1 << _PLACE_BITS) - 1)).astype(np.int64)
         left = row * count + words
         agenda[left] = _NO_MERGE
-        left = left[_is_taken(keys[words] + (row - 1).view(np.uint64), results[left], dropout)]
+        left = left[_is_taken(keys[words] + (row - 1).view(np.uint64), results[left].astype(np.uint64), dropout)]
         right, after = (left + model.lengths[pieces[left]] * count for pieces in (grid, results))
         grid[left], grid[right], agenda[right], previous[after] = results[left], -1, _NO_MERGE, left
         offer(np.concatenate([previous[left], left]), np.concatenate([left, after]))
     symbols[positions] = grid[cells]
 
 
-def _merge_long_word(symbols: np.ndarray, key: np.uint64, model: PieceModel, dropout: float) -> None:
-    """The same agenda for one word, as a heap, which takes n log n steps where a grid would take n squared."""
-    possible = _possible_merges(symbols, key, model, dropout)
-    ends, previous = list(range(1, len(symbols) + 2)), list(range(-1, len(symbols)))
-    agenda = sorted(entry for (start, end), entry in possible.items() if end - start == 2)
+def _merge_long_word(symbols: np.ndarray, key: int, model: PieceModel, dropout: float) -> None:
+    """The same agenda for one word, as a heap, which takes n log n steps where a grid would take n squared.
+
+    An entry is one number that holds priority, start and length, so that a long agenda stays small.
+    """
+    size, pieces, agenda = len(symbols), memoryview(symbols), []
+    ends, previous = array("i", range(1, size + 2)), array("i", range(-1, size))
+
+    def offer(start: int) -> None:
+        if start >= 0 and (middle := ends[start]) < size:
+            if merge := model.merge_table.get((pieces[start], pieces[middle])):
+                heapq.heappush(agenda, merge[0] << 48 | start << 16 | ends[middle] - start)
+
+    for start in range(size):
+        offer(start)
     while agenda:
-        _, start, end, piece, taken = heapq.heappop(agenda)
-        middle = ends[start]
-        if taken and start < middle < end and ends[middle] == end:
-            symbols[start], symbols[middle], ends[start], ends[middle], previous[end] = piece, -1, end, -1, start
-            for span in ((previous[start], end), (start, ends[end])):
-                if span in possible:
-                    heapq.heappush(agenda, possible[span])
-
-
-def _possible_merges(symbols: np.ndarray, key: np.uint64, model: PieceModel, dropout: float) -> dict[tuple, tuple]:
-    """The agenda entry of each span of a word that is a piece, found in bulk for one length after another."""
-    pieces, entries = {1: symbols}, {}
-    for length in range(2, min(model.lengths.max(), len(symbols)) + 1):
-        pieces[length] = found = np.full(len(symbols) - length + 1, model.unknown, np.int32)
-        for cut in range(1, length):
-            left, right = pieces[cut][: len(found)], pieces[length - cut][cut:]
-            at = np.flatnonzero((found == model.unknown) & (left != model.unknown) & (right != model.unknown))
-            if len(at):
-                found[at] = model.merges(left[at], right[at])
-        at = np.flatnonzero(found != model.unknown)
-        taken = _is_taken(key + at.view(np.uint64), found[at], dropout)
-        for entry in np.column_stack([model.priorities[found[at]], at, at + length, found[at], taken]).tolist():
-            entries[entry[1], entry[2]] = tuple(entry)
-    return entries
-
-
-def _with_byte_fallback(symbols: np.ndarray, points: np.ndarray, offsets: np.ndarray, model: PieceModel) -> pa.ListArray:
+        start, length = divmod(heapq.heappop(agenda) % (1 << 48), 1 << 16)
+        middle, end = ends[start], start + length
+        if start < middle < end and ends[middle] == end:
+            piece = model.merge_table[pieces[start], pieces[middle]][1]
+            if _is_taken(key + start, piece, dropout):
+                pieces[start], pieces[middle], ends[start], ends[middle], previous[end] = piece, -1, end, -1, start
+                offer(previous[start])
+                offer(start)
+
+
+def _spelled_out(symbols: np.ndarray, points: np.ndarray, offsets: np.ndarray, model: PieceModel) -> pa.ListArray:
     """The surviving symbols of each text, with each unknown character spelled as its UTF-8 bytes."""
     strange = np.flatnonzero(symbols == model.unknown)
     copies = (symbols >= 0).astype(np.int64)

@@ -17,16 +17,18 @@ NON_SPACE_RUNS = bytes(byte not in WHITE_SPACE for byte in range(256))
 LETTER_RUNS = bytes(byte not in ASCII_SYMBOLS for byte in range(256))
 LETTER_AND_SYMBOL_RUNS = bytes(map(sum, zip(NON_SPACE_RUNS, LETTER_RUNS)))
 
+# The constants of the SplitMix64 generator.
 GOLDEN_RATIO = 0x9E3779B97F4A7C15
+MIX_MULTIPLIERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble integers into 64 evenly spread bits (the SplitMix64 finaliser)."""
+    """Scramble integers into 64 evenly spread bits."""
     values = values.astype(np.uint64) + GOLDEN_RATIO
     values ^= values >> 30
-    values *= 0xBF58476D1CE4E5B9
+    values *= MIX_MULTIPLIERS[0]
     values ^= values >> 27
-    values *= 0x94D049BB133111EB
+    values *= MIX_MULTIPLIERS[1]
     values ^= values >> 31
     return values
 

@@ -55,7 +55,8 @@ def test_dropout_lengthens_texts_as_much_as_sentencepiece_sampling(spark, model,
     text = HARD_TEXTS[-1]
     expected = len(original.encode(text, enable_sampling=True, alpha=0.2))
     assert expected > 1.05 * len(original.encode(text))
-    assert pieces.encode(documents(spark, [(1, text)]), model, 0.2).first().n_tokens == pytest.approx(expected, rel=0.01)
+    encoded = pieces.encode(documents(spark, [(1, text)]), model, 0.2)
+    assert encoded.first().n_tokens == pytest.approx(expected, rel=0.01)
 
 
 def test_ids_depend_on_seed_and_document_but_not_on_partitions(spark, model):
