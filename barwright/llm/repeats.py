@@ -31,6 +31,7 @@ from barwright.llm.shards import LAST_ID, SHARD_BYTES, ShardedDocuments
 from barwright.llm.suffix_array import RepeatTree
 from barwright.llm.texts import (
     GOLDEN_RATIO,
+    SLICE_BYTES,
     Texts,
     eight_byte_loads,
     list_array,
@@ -103,8 +104,20 @@ def _blocks(sharded: ShardedDocuments, min_length: int, tiles_per_block: int) ->
     passages = shards.cogroup(shared.groupBy("shard")).applyInArrow(
         lambda docs, cells: _cut_passages(docs, cells, min_length, buckets, tiles_per_block), _PASSAGES
     )
-    tasks = task_count(passages.sparkSession)
-    return passages.repartition(tasks, "home", "salt").sortWithinPartitions("home", "salt")
+    # In a full order, a task that runs again groups its blocks as it did before, and so gives the same rows.
+    dealt = passages.repartition(task_count(passages.sparkSession), "home", "salt")
+    return dealt.sortWithinPartitions("home", "salt", "id", "variant", "start")
+
+
+def _stretches(docs: pa.Table, min_length: int) -> Iterator[pa.Table]:
+    """A shard in small slices. A long text is cut into stretches that share no window, each with its ``origin``."""
+    order = pc.sort_indices(docs, [("id", "ascending"), ("variant", "ascending")]).to_numpy()
+    texts = docs["text"].cast(pa.large_binary()).fill_null(b"").take(order)
+    rows, places = spread(pc.binary_length(texts).to_numpy() // SLICE_BYTES + 1)
+    origins, texts = places * SLICE_BYTES, texts.to_pylist()
+    cut = [texts[row][origin : origin + SLICE_BYTES + min_length - 1] for row, origin in zip(rows, origins)]
+    sources = {name: docs[name].take(order[rows]) for name in ("shard", "id", "variant")}
+    return slices(pa.table({**sources, "origin": origins, "text": pa.array(cut, pa.large_binary())}))
 
 
 def _window_anchors(raw: bytes, min_length: int) -> np.ndarray:
@@ -129,7 +142,8 @@ def _anchor_runs(docs: pa.Table, min_length: int, buckets: int) -> tuple[np.ndar
     anchors, windows = _window_anchors(texts.raw, min_length), np.maximum(texts.lengths - min_length + 1, 0)
     rows, places = spread(-(-windows // TILE_BYTES))
     tile_starts = texts.offsets[rows] + places * TILE_BYTES
-    labels = mix(mix(docs["id"].to_numpy() ^ docs["variant"].to_numpy())[rows] + places.astype(np.uint64)) >> 48
+    ids, variants, origins = (docs[name].to_numpy()[rows] for name in ("id", "variant", "origin"))
+    labels = mix(mix(ids ^ variants) + (origins + places).astype(np.uint64)) >> 48
 
     breaks = np.append(True, anchors[1:] != anchors[:-1])[: texts.offsets[-1]]
     breaks[tile_starts] = breaks[texts.offsets[:-1] + windows] = True
@@ -145,7 +159,7 @@ def _anchor_runs(docs: pa.Table, min_length: int, buckets: int) -> tuple[np.ndar
 def _count_anchors(docs: pa.Table, min_length: int, buckets: int) -> pa.Table:
     """One shard's distinct anchors, each with the least label and the number of the tiles that hold it."""
     found = []
-    for part in slices(docs):
+    for part in _stretches(docs, min_length):
         rows, _, _, keys, tiles = _anchor_runs(part, min_length, buckets)
         found.append((keys, part["id"].to_numpy()[rows], tiles))
     keys, ids, tiles = map(np.concatenate, zip(*found))
@@ -198,7 +212,7 @@ def _cut_passages(docs: pa.Table, cells: pa.Table, min_length: int, buckets: int
     salt_counts = 4 ** np.ceil(np.log2(np.maximum(anchors["tiles"][order] / tiles_per_block, 1)) / 2).astype(np.int64)
 
     tables = []
-    for part in slices(docs):
+    for part in _stretches(docs, min_length):
         runs = _anchor_runs(part, min_length, buckets)
         at = np.searchsorted(known, runs[3])
         shared = np.flatnonzero(known[at] == runs[3])
@@ -207,9 +221,10 @@ def _cut_passages(docs: pa.Table, cells: pa.Table, min_length: int, buckets: int
         salt = salts - 1 + mix(part["shard"].to_numpy()[rows] << 16 | tiles).view(np.int64) % salts
         firsts = run_starts(rows, home, salt, shared - np.arange(len(shared)))
         rows, starts, ends = rows[firsts], starts[firsts], np.maximum.reduceat(ends, firsts) + min_length - 1
-        texts = part["text"].cast(pa.large_binary()).to_pylist()
+        texts = part["text"].to_pylist()
         cut = pa.array([texts[row][start:end] for row, start, end in zip(rows, starts, ends)], pa.binary())
         sources = {name: part[name].take(rows) for name in ("id", "variant")}
+        starts += part["origin"].to_numpy()[rows]
         tables.append(pa.table({"home": home[firsts], "salt": salt[firsts], **sources, "start": starts, "text": cut}))
     return pa.concat_tables(tables)
 

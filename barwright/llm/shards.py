@@ -15,6 +15,9 @@ from barwright.session import task_count
 
 SHARD_BYTES = 8 << 20
 
+# Shards fall on tasks by a hash, so there must be several for each task to keep all of them busy.
+_SHARDS_PER_TASK = 4
+
 # The id under which rows without a doc_id are ordered: after all others.
 LAST_ID = (1 << 63) - 1
 
@@ -23,7 +26,7 @@ REMOVAL_NAMES = ("n_bytes", "n_removed", "removed_spans")
 
 
 class ShardedDocuments:
-    """Documents with a ``shard`` of about `SHARD_BYTES` of text.
+    """Documents with a ``shard`` of up to about `SHARD_BYTES` of text.
 
     In ``rows``, a document is known by ``id`` and by ``variant``, a hash of its text, which keeps rows
     apart that share an id or have none. All steps that group ``rows`` by shard share one shuffle.
@@ -32,7 +35,7 @@ class ShardedDocuments:
     def __init__(self, docs: DataFrame):
         self.text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         self._names = docs.drop(*REMOVAL_NAMES).columns
-        shards = max(math.ceil(self.text_bytes / SHARD_BYTES), task_count(docs.sparkSession))
+        shards = max(math.ceil(self.text_bytes / SHARD_BYTES), _SHARDS_PER_TASK * task_count(docs.sparkSession))
         self._shard = F.pmod(F.xxhash64("id", "variant"), F.lit(shards))
         self.rows = docs.select(
             F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("id"),
@@ -55,7 +58,8 @@ class ShardedDocuments:
         def cut_shard(docs: pa.Table, found: pa.Table) -> pa.Table:
             by_document = _spans_by_document(found)
             runs = [by_document.get(key, []) for key in zip(docs["id"].to_pylist(), docs["variant"].to_pylist())]
-            return pa.table(cut_texts(docs["text"], runs, binary), schema=arrow_schema).add_column(0, "row", docs["row"])
+            columns = pa.table(cut_texts(docs["text"], runs, binary), schema=arrow_schema)
+            return columns.add_column(0, "row", docs["row"])
 
         spans = spans.select(self._shard.alias("shard"), "id", "variant", "start", "end")
         pairs = self.rows.groupBy("shard").cogroup(spans.groupBy("shard"))

@@ -19,7 +19,8 @@ from barwright.llm.texts import Texts
 from tests.comparison import values
 from tests.llm.corpus import ODD_TEXTS, assert_clashing_columns_survive, documents, edited, prose, with_clashing_columns
 
-PASSAGES = st.lists(st.tuples(st.integers(0, 3), st.text("ab\n\0", max_size=40).map(str.encode)), min_size=1, max_size=6)
+SHORT_TEXTS = st.text("ab\n\0", max_size=40).map(str.encode)
+PASSAGES = st.lists(st.tuples(st.integers(0, 3), SHORT_TEXTS), min_size=1, max_size=6)
 
 
 def removed_runs(rows: list[tuple[int, bytes]], length: int) -> list[list[tuple[int, int]]]:
@@ -70,7 +71,7 @@ def test_the_tree_holds_every_maximal_repeat_with_all_its_occurrences(rows, leng
 @pytest.mark.parametrize("length, tiles_per_block", [(50, 64), (50, 2), (12, 4)])
 def test_removal_is_exact_however_blocks_are_salted(spark, length, tiles_per_block):
     chance = random.Random(1)
-    common, copied, long = prose(chance, 2), prose(chance, 12), prose(chance, 900)
+    common, copied, long = prose(chance, 2), prose(chance, 12), prose(chance, 7000)
     texts = [f"{prose(chance, 2)} {common} {prose(chance, 1)}" for _ in range(90)]
     texts += [edited(chance, copied, chance.randint(0, 3)) for _ in range(80)]
     texts += [long, long[5000:], edited(chance, long, 30), "ab" * 9000, "xab" + "ab" * 40, common[:49], common[:50]]
