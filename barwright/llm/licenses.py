@@ -8,7 +8,9 @@ document is shuffled, and the exact share of the template's shingles that it con
 
 import math
 import random
+import re
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -55,6 +57,7 @@ def scan_licenses(
     templates: Sequence[Template] = TEMPLATES,
     min_containment: float = MIN_CONTAINMENT,
     miss_probability: float = MISS_PROBABILITY,
+    max_index_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """One row per document and template found in it: doc_id, ``license``, ``template`` and ``containment``.
 
@@ -62,12 +65,24 @@ def scan_licenses(
     times as long, holds ``min_containment`` of its three-word shingles. A notice, of under 20 words, must be
     there in full, since one word of it may name another license. Texts and templates that are null or have
     fewer than three words match nothing. Rows that share a doc_id, null included, are reported together.
+
+    Templates whose index would exceed ``max_index_bytes`` are taken in groups below that size, one pass each.
     """
+    groups, size = [[]], 0
+    word_bytes = _INDEX_ENTRY_BYTES * max(banding.bands(miss_probability) for banding in (NOTICES, PASSAGES))
+    for template in dict.fromkeys(templates):
+        own = word_bytes * len(re.findall(r"[^\W_]+", template.text or ""))
+        if size and size + own > max_index_bytes:
+            groups, size = [*groups, []], 0
+        groups[-1].append(template)
+        size += own
+    return reduce(DataFrame.union, (_scan(docs, group, min_containment, miss_probability) for group in groups))
+
+
+def _scan(docs: DataFrame, templates: Sequence[Template], min_containment: float, miss_probability: float) -> DataFrame:
     catalogue = _catalogue(docs.sparkSession, templates)
     index = _band_keys(catalogue, miss_probability, every_offset=True).where("width = own_width")
-    index = index.select("key", "number", "size", F.col("start").alias("offset"))
-    if _index_bytes_at_most(templates, miss_probability) <= MAX_BROADCAST_BYTES:
-        index, catalogue = F.broadcast(index), F.broadcast(catalogue)
+    index = F.broadcast(index.select("key", "number", "size", F.col("start").alias("offset")))
 
     windows = _band_keys(docs.select("doc_id", _words("text").alias("words")), miss_probability, every_offset=False)
     # Regions lie on a grid, so that the many collisions of one copy name the same region and collapse.
@@ -76,7 +91,7 @@ def scan_licenses(
     region = F.array_join(F.slice("words", first + 1, 4 * size + PASSAGES.width), " ").alias("region")
     candidates = windows.join(index, "key").select("doc_id", "number", region).distinct()
 
-    candidates = candidates.withColumn("found", F.split("region", " ")).join(catalogue.drop("words"), "number")
+    candidates = candidates.withColumn("found", F.split("region", " ")).join(F.broadcast(catalogue), "number")
     containment = F.size(F.array_intersect("wanted", _shingles("found"))) / F.size("wanted")
     best = candidates.groupBy("doc_id", "license", "template", "own_width").agg(F.max(containment).alias("containment"))
     needed = F.when(F.col("own_width") == NOTICES.width, 1.0).otherwise(min_containment)
@@ -108,11 +123,6 @@ def _catalogue(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
     return described.where("size > 0")
 
 
-def _index_bytes_at_most(templates: Sequence[Template], miss_probability: float) -> int:
-    words = sum(len(template.text or "") // 2 + 1 for template in templates)
-    return words * max(banding.bands(miss_probability) for banding in (NOTICES, PASSAGES)) * _INDEX_ENTRY_BYTES
-
-
 def _band_keys(rows: DataFrame, miss_probability: float, every_offset: bool) -> DataFrame:
     """One row per band and window of ``words``, with the window's ``width`` and ``start`` and the band's ``key``.
 
@@ -121,7 +131,10 @@ def _band_keys(rows: DataFrame, miss_probability: float, every_offset: bool) ->
     chance, bandings = random.Random(0), (NOTICES, PASSAGES)
     multipliers = [f"multiplier_{row}" for row in range(max(banding.rows for banding in bandings))]
     bands = [
-        F.struct(F.lit(banding.width).alias("width"), *(F.lit(chance.getrandbits(31) | 1).alias(m) for m in multipliers))
+        F.struct(
+            F.lit(banding.width).alias("width"),
+            *(F.lit(chance.randrange(1, _HASH_MASK, 2)).alias(name) for name in multipliers),
+        )
         for banding in bandings
         for _ in range(banding.bands(miss_probability))
     ]

@@ -25,12 +25,14 @@ def matches(rows: list[tuple[int, str | None]]) -> list[tuple]:
     for doc_id, text in rows:
         present = set(shingles_of(text))
         for name, shingles in wanted.items():
-            if (share := len(present.intersection(shingles)) / len(set(shingles))) >= (1 if len(shingles) < 18 else 0.8):
+            share = len(present.intersection(shingles)) / len(set(shingles))
+            if share >= (1 if len(shingles) < 18 else 0.8):
                 result.append((doc_id, name, share))
     return sorted(result)
 
 
-def test_copies_are_found_at_any_offset_and_with_edits(spark):
+@pytest.mark.parametrize("max_index_bytes", [1 << 25, 200_000])
+def test_copies_are_found_at_any_offset_and_with_edits(spark, max_index_bytes):
     chance, texts = random.Random(1), list(ODD_TEXTS)
     for template in TEMPLATES:
         plain = " ".join(template.text.split())
@@ -39,7 +41,7 @@ def test_copies_are_found_at_any_offset_and_with_edits(spark):
     rows = list(enumerate([*texts, f"{prose(chance, 5000)} {TEMPLATES[-1].text}"]))
     expected = matches(rows)
     assert {name for _, name, _ in expected} == {template.name for template in TEMPLATES}
-    assert values(scan_licenses(documents(spark, rows)), *COLUMNS) == expected
+    assert values(scan_licenses(documents(spark, rows), max_index_bytes=max_index_bytes), *COLUMNS) == expected
 
 
 def test_phrases_scattered_over_a_document_are_no_match(spark):
@@ -56,12 +58,13 @@ def test_the_bands_keep_their_promise(banding):
 def test_odd_rows_and_templates(spark):
     rows = [(None, "Our own terms"), (1, "our own terms, twice: our own terms"), (1, "our own terms")]
     docs = with_clashing_columns(documents(spark, rows), "words", "license")
-    templates = [Template("own", "Own", "our own terms"), Template("short", "No", "our own"), Template("null", "No", None)]
+    templates = [Template("a", "Own", "our own terms"), Template("b", "Short", "our own"), Template("c", "Null", None)]
     assert values(scan_licenses(docs, templates), "doc_id", "license") == [(None, "Own"), (1, "Own")]
     assert scan_licenses(docs, []).collect() == scan_licenses(documents(spark, [])).collect() == []
 
 
 def test_sample_documents_without_python(spark, sample_dir):
-    rows, found = values(read_corpus_table(spark, sample_dir, "documents"), "doc_id", "text"), license_matches(spark, sample_dir)
+    rows = values(read_corpus_table(spark, sample_dir, "documents"), "doc_id", "text")
+    found = license_matches(spark, sample_dir)
     assert values(found, *COLUMNS) == matches(rows)
     assert not re.search("Python|Arrow|Pandas|RDD|Cartesian|NestedLoop", plan_of(found))
