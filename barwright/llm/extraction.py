@@ -6,34 +6,20 @@ counts them per host, and a second pass deletes the frequent ones. Markup that d
 an advert or the like goes too, since such parts may differ on every page.
 """
 
-import hashlib
-import re
-from collections.abc import Collection
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwright.llm.frames import MAX_BROADCAST_BYTES, add_columns, attach, measured, other_columns, summarise
-from barwright.llm.html_tree import BLOCK_TAGS, TEXT, Outline, attributes
+from barwright.llm.frames import MAX_BROADCAST_BYTES, add_columns, measured, other_columns
+from barwright.llm.html_page import Page, text_hash
+from barwright.operators.salting import spread_join
 from barwright.workspace import checkpoint
 
-# Elements and ARIA roles that hold no part of an article.
-_SIDE_TAGS = frozenset("aside button canvas dialog footer form menu nav object select svg template video".split())
-_SIDE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu navigation search".split())
-
-# Words by which class names and ids commonly announce such parts.
-_SIDE_WORDS = frozenset(
-    """ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer
-    masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies share sharing
-    sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
-)
-_NAME_WORDS = re.compile(r"(?<![\w-])(?:has|with|no|tag|category)[-_]\S*|([a-z]+)")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_FINGERPRINT = "page long, subtrees array<struct<hash: long, inside: boolean>>"
 
 
 def site_templates(
-    pages: DataFrame, min_pages: int = 3, min_share: float = 0.3, min_article_pages: int = 6, article_share: float = 0.8
+    pages: DataFrame, min_pages: int = 3, min_share: float = 0.5, min_article_pages: int = 6, article_share: float = 0.8
 ) -> DataFrame:
     """Each ``host`` with its ``template``: the hashes of the subtrees that recur across its pages.
 
@@ -43,17 +29,18 @@ def site_templates(
     """
 
     def fingerprint(part: pa.RecordBatch) -> list[list]:
-        outlines = [_Page(html) for html in part["text"].to_pylist()]
-        return [[_hash(page.main_text(())) for page in outlines], [list(page.subtrees()) for page in outlines]]
+        parsed = list(map(Page, part["text"].to_pylist()))
+        contents = [text_hash(page.main_text()) for page in parsed]
+        return [contents, [sorted(set(page.subtrees().values())) for page in parsed]]
 
     hosted = pages.select(_host("url").alias("host"), F.col("html").alias("text")).where(F.col("host").isNotNull())
-    printed = add_columns(hosted, fingerprint, "page long, subtrees array<struct<hash: long, inside: boolean>>")
+    printed = add_columns(hosted, fingerprint, _FINGERPRINT, drop=["text"])
     distinct = checkpoint(printed.groupBy("host", "page").agg(F.min("subtrees").alias("subtrees")))
     counts = distinct.select("host", F.inline("subtrees")).groupBy("host", "hash", "inside").count()
-    counts = counts.where(F.col("count") >= F.when(F.col("inside"), min_article_pages).otherwise(min_pages))
-    sizes = distinct.groupBy("host").agg(F.count("*").alias("pages")).join(summarise(counts, ["host"], "hash"), "host")
+    counts = checkpoint(counts.where(F.col("count") >= F.when(F.col("inside"), min_article_pages).otherwise(min_pages)))
+    sizes = distinct.groupBy("host").agg(F.count("*").alias("pages"))
     frequent = F.col("count") >= F.when(F.col("inside"), article_share).otherwise(min_share) * F.col("pages")
-    recurring = attach(counts, sizes, ["host"], "hash").where(frequent)
+    recurring = spread_join(counts, sizes, ["host"], "hash").where(frequent)
     return recurring.groupBy("host").agg(F.collect_list("hash").alias("template"))
 
 
@@ -78,11 +65,11 @@ def extract_main_text(
     if size <= max_broadcast_bytes:
         rows = rows.join(F.broadcast(templates), "host", "left")
     else:
-        rows = attach(rows, templates.join(summarise(rows, ["host"], "address"), "host"), ["host"], "address", "left")
+        rows = spread_join(rows, templates, ["host"], "address", "left")
 
     def extract(part: pa.RecordBatch) -> list[list[str]]:
         pairs = zip(part["text"].to_pylist(), part["template"].to_pylist())
-        return [[_Page(html).main_text(set(template or ())) for html, template in pairs]]
+        return [[Page(html).main_text(set(template or ())) for html, template in pairs]]
 
     inputs = ["text", "template"]
     return add_columns(rows.select("page", *inputs), extract, "text string", inputs, inputs).select("page.*", "text")
@@ -91,96 +78,3 @@ def extract_main_text(
 def _host(url: str) -> Column:
     authority = F.regexp_extract(F.lower(url), r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)", 1)
     return F.nullif(authority, F.lit(""))
-
-
-def _hash(text: str) -> int:
-    return int.from_bytes(hashlib.blake2b(text.encode(), digest_size=8).digest(), signed=True)
-
-
-class _Page(Outline):
-    """An outline that knows which nodes its markup sets ``aside``, and which lie ``inside`` a declared article."""
-
-    def __init__(self, html: str | None):
-        super().__init__(html)
-        self.sizes = self.totals([len(text.strip()) if tag == TEXT else 0 for tag, text in zip(self.tags, self.content)])
-        described = [attributes(text) if text and tag not in (TEXT, "a") else {} for tag, text in self._nodes()]
-        articles = [tag == "article" or named.get("itemprop") == "articlebody" for tag, named in zip(self.tags, described)]
-        mains = [tag == "main" or named.get("role") == "main" for tag, named in zip(self.tags, described)]
-        regions = self.inherited(articles), self.inherited(mains)
-
-        # A wrapper may be a form, or be named after its sidebar, and still hold the page's content.
-        held_mains, headlines = self.totals(mains), self.totals([tag == "h1" for tag in self.tags])
-        self.aside = self.inherited(
-            [
-                _is_side_part(tag, described[node], regions[0][node] or regions[1][node])
-                and not (held_mains[node] or (headlines[node] and 2 * self.sizes[node] > self.sizes[0]))
-                for node, tag in enumerate(self.tags)
-            ]
-        )
-        texts = [node for node, tag in enumerate(self.tags) if tag == TEXT and self.sizes[node] and not self.aside[node]]
-        self.inside = next((region for region in regions if any(region[node] for node in texts)), None)
-
-    def subtrees(self) -> set[tuple[int, bool]]:
-        """The hash of each block that would otherwise give text, and whether it is inside the article."""
-        return {(value, self.inside is not None) for value in self._hashes().values()}
-
-    def main_text(self, template: Collection[int]) -> str:
-        """The text that neither the markup nor ``template`` rules out. Without a declared article, link lists go too."""
-        dropped = self.aside
-        if template:
-            hashes = self._hashes()
-            dropped = self.inherited([aside or hashes.get(node) in template for node, aside in enumerate(dropped)])
-        linked = None if self.inside else self.inherited([tag == "a" for tag in self.tags])
-        lines = []
-        for block in self._blocks(dropped):
-            if not linked or sum(self.sizes[node] * (1 if linked[node] else -2) for node in block) <= 0:
-                pieces = [self.content[node] for node in block]
-                lines.append(pieces[0].strip() if len(pieces) == 1 else " ".join("".join(pieces).split()))
-        return "\n".join(filter(None, lines))
-
-    def _nodes(self) -> zip:
-        return zip(self.tags, self.content)
-
-    def _is_content(self, node: int, dropped: list[bool]) -> bool:
-        return not dropped[node] and (self.inside is None or self.inside[node])
-
-    def _blocks(self, dropped: list[bool]) -> list[list[int]]:
-        """The text nodes of the content, grouped into the runs that no block boundary divides."""
-        blocks, owners, current = [], [0] * len(self.tags), None
-        for node, tag in enumerate(self.tags):
-            if tag in BLOCK_TAGS:
-                owners[node], current = node, None
-                continue
-            owners[node] = owner = owners[self.parents[node]]
-            if tag == TEXT and self._is_content(node, dropped):
-                if owner != current:
-                    blocks.append([])
-                    current = owner
-                blocks[-1].append(node)
-        return blocks
-
-    def _hashes(self) -> dict[int, int]:
-        """Hash blocks bottom-up from their tags and texts. Attributes are ignored, as they often vary by page."""
-        parts, hashes = [[] for _ in self.tags], {}
-        for node in range(len(self.tags) - 1, 0, -1):
-            if self.sizes[node] and self._is_content(node, self.aside):
-                tag, summary = self.tags[node], self.content[node].strip()
-                if tag != TEXT:
-                    value = _hash("\n".join([tag, str(self.inside is None), *parts[node]]))
-                    summary = f"<{value}>"
-                    if tag in BLOCK_TAGS:
-                        hashes[node] = value
-                parts[self.parents[node]].append(summary)
-        return hashes
-
-
-def _is_side_part(tag: str, named: dict[str, str], in_content: bool) -> bool:
-    """Whether markup says that an element is hidden or no part of an article. An article keeps its own header."""
-    if tag in _SIDE_TAGS or (tag == "header" and not in_content):
-        return True
-    if not named or tag in ("html", "body"):
-        return False
-    words = set(_NAME_WORDS.findall(f"{named.get('class', '')} {named.get('id', '')}"))
-    hidden = "hidden" in named or named.get("aria-hidden") == "true" or _HIDING_STYLE.search(named.get("style", ""))
-    page_header = "header" in words and not in_content
-    return bool(hidden or page_header or words & _SIDE_WORDS or named.get("role") in _SIDE_ROLES)

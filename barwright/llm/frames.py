@@ -1,4 +1,4 @@
-"""DataFrame steps that several operators share: passes over text, and joins that a hot key cannot stall."""
+"""DataFrame steps that several operators share."""
 
 from collections.abc import Callable, Iterator, Sequence
 
@@ -13,9 +13,6 @@ from barwright.workspace import checkpoint
 
 MAX_BROADCAST_BYTES = 32 << 20
 
-# A group's rows are dealt to this many salts, which is as many as the bits of one number can record.
-_SALTS = 64
-
 
 def quoted(name: str) -> Column:
     """The column of exactly this name, even if it holds dots."""
@@ -49,28 +46,7 @@ def add_columns(
     return given.mapInArrow(run, schema).select("row.*", *fields.names)
 
 
-def summarise(rows: DataFrame, keys: Sequence[str], spread: str, *aggregates: Column) -> DataFrame:
-    """Aggregate by ``keys``, noting for `attach` which salts each group's values of ``spread`` fall on."""
-    salts = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), _salt(spread))).alias("salts")
-    return rows.groupBy(*keys).agg(*aggregates, salts)
-
-
-def attach(rows: DataFrame, groups: DataFrame, keys: Sequence[str], spread: str, how: str = "inner") -> DataFrame:
-    """Join the result of `summarise` back to its rows.
-
-    The join is on key and salt, so a hot key goes to 64 tasks, which adaptive execution can split further.
-    A group is copied only to the salts that it has rows on, so small groups cost nothing extra.
-    """
-    salted = groups.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    salted = salted.where(F.getbit("salts", "salt") == 1).drop("salts")
-    return rows.withColumn("salt", _salt(spread)).join(salted, [*keys, "salt"], how).drop("salt")
-
-
 def measured(rows: DataFrame, row_bytes: Column) -> tuple[DataFrame, int]:
     """``rows``, computed once, and their total size, so that a caller can decide whether to broadcast them."""
     rows = checkpoint(rows)
     return rows, rows.agg(F.sum(row_bytes)).first()[0] or 0
-
-
-def _salt(spread: str) -> Column:
-    return F.pmod(F.xxhash64(spread), F.lit(_SALTS)).cast("int")

@@ -32,6 +32,8 @@ _MARKUP = re.compile(
             | (/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>? )""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
+# No character has such a number, and Python refuses to convert a very long one.
+_OVERLONG_NUMBER = re.compile(r"&#\d{20,}")
 _ATTRIBUTE = re.compile(r"""([^\s=/"']++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 
 
@@ -49,7 +51,7 @@ class Outline:
     def __init__(self, page: str | None):
         self.tags, self.parents, self.content = ["html"], [0], [""]
         self._open, self._open_blocks, self._open_counts = [0], [0], {}
-        parts = _MARKUP.split((page or "").removeprefix("﻿"))
+        parts = _MARKUP.split((page or "").removeprefix("\N{BYTE ORDER MARK}"))
         self._add_text(parts[0])
         for closing, tag, source, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
             if closing:
@@ -81,7 +83,7 @@ class Outline:
         return len(self.tags) - 1
 
     def _add_text(self, source: str) -> None:
-        text = html.unescape(source)
+        text = html.unescape(_OVERLONG_NUMBER.sub("&#0", source)) if "&" in source else source
         if "  " in text or not text.isprintable():
             text = " ".join(f"|{text}|".split())[1:-1]
         self._add(TEXT, text)

@@ -9,6 +9,7 @@ with the bucket's most central member, which settles a group of copies of any si
 that this leaves divided go through an exact prefix filter, so none of their links is lost.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -17,9 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwright.llm.frames import add_columns, attach, summarise
+from barwright.llm.frames import add_columns
 from barwright.llm.texts import NON_SPACE_RUNS, RunHasher, Texts, list_array, mix, run_starts, slices
 from barwright.operators.components import component_roots
+from barwright.operators.salting import attach, spread_join, summarise
 from barwright.workspace import checkpoint
 
 SHINGLE_WORDS = 5
@@ -63,7 +65,8 @@ def near_duplicate_groups(
     roots = component_roots(links.union(copies.select("doc_id", "node"))).withColumnRenamed("node", "doc_id")
 
     component = F.coalesce("root", "doc_id").alias("component_id")
-    return signed.join(roots, "doc_id", "left").select("doc_id", "n_shingles", component, F.isnull("root").alias("kept"))
+    grouped = signed.join(roots, "doc_id", "left")
+    return grouped.select("doc_id", "n_shingles", component, F.isnull("root").alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
@@ -136,11 +139,10 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, min_percent: int, shingle_wor
             verdicts.append(common > 0 and 100 * common >= min_percent * (len(ours) + len(theirs) - common))
         return [verdicts]
 
-    def by_both_texts(batch: pa.RecordBatch):
+    def by_both_texts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         return slices(batch, sum(pc.binary_length(batch[n]).fill_null(0).to_numpy() for n in ("text", "other_text")))
 
-    partners = summarise(pairs, ["other_id"], "doc_id").join(texts.toDF("other_id", "other_text"), "other_id")
-    both = attach(pairs.join(texts, "doc_id"), partners, ["other_id"], "doc_id")
+    both = spread_join(pairs, texts.toDF("other_id", "other_text"), ["other_id"], "doc_id").join(texts, "doc_id")
     sides = ["text", "other_text"]
     judged = add_columns(both, compare, "linked boolean", sides, drop=sides, cut=by_both_texts)
     return judged.where("linked").select(*pairs.columns)
@@ -181,9 +183,8 @@ def _prefix_candidates(docs: DataFrame, min_percent: int, shingle_words: int) ->
     hubs = smaller.groupBy("shingle", "other_hub").agg(
         F.min("other_size").alias("least_size"), F.max("other_reach").alias("most_reach")
     )
-    hubs = hubs.join(summarise(larger, ["shingle"], "doc_id"), "shingle")
     fits = "hub != other_hub AND least_size <= least(size, reach) AND size <= most_reach"
-    pairs = attach(larger, hubs, ["shingle"], "doc_id").where(fits).join(smaller, ["shingle", "other_hub"])
+    pairs = spread_join(larger, hubs, ["shingle"], "doc_id").where(fits).join(smaller, ["shingle", "other_hub"])
     pairs = pairs.where("other_size <= least(size, reach) AND size <= other_reach")
     ends = "doc_id", "other_id"
     return checkpoint(pairs.select(F.greatest(*ends).alias("doc_id"), F.least(*ends).alias("other_id")).distinct())

@@ -11,9 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwright.llm.frames import attach, summarise
 from barwright.llm.shards import ShardedDocuments
 from barwright.llm.texts import NON_SPACE_RUNS, RunHasher, Texts, Tokens, mix, slices
+from barwright.operators.salting import attach, summarise
 
 _SPANS = "id long, variant int, start long, end long, hash long, words long, again boolean"
 _STOPS, _CLOSERS = list(b".!?"), list(b"\"')]")

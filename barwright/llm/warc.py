@@ -14,8 +14,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from barwright.filesystem import Folder, escape_glob
-from barwright.llm.frames import MAX_BROADCAST_BYTES, add_columns, attach, measured, summarise
+from barwright.llm.frames import MAX_BROADCAST_BYTES, add_columns, measured
 from barwright.llm.warc_format import Record, gzipped_record, payload_digest, read_records
+from barwright.operators.salting import attach, spread_join, summarise
 from barwright.workspace import checkpoint
 
 RECORD_COLUMNS = """file string, number long, record_id string, record_type string, date string, target_uri string,
@@ -183,7 +184,7 @@ def _capture_ids(records: DataFrame) -> DataFrame:
     reached = primaries.distinct().withColumn("capture_id", F.col("record_id"))
     owners, links = reached.limit(0), checkpoint(links)
     while not (links.isEmpty() or reached.isEmpty()):
-        offers = links.join(reached.withColumnRenamed("record_id", "peer"), "peer")
+        offers = spread_join(links, reached.withColumnRenamed("record_id", "peer"), ["peer"], "record_id")
         reached = checkpoint(offers.groupBy("record_id").agg(F.min("capture_id").alias("capture_id")))
         owners, links = owners.union(reached), checkpoint(links.join(reached, "record_id", "left_anti"))
     return owners
@@ -256,4 +257,5 @@ def _describe(record: Record, with_payload: bool) -> dict:
     if kind == "revisit":
         return described | {"payload_digest": (record.field("warc-payload-digest") or "").rpartition(":")[2] or None}
     digest = payload_digest(payload) if kind in PRIMARY_TYPES else None
-    return described | {"payload_digest": digest, "payload_bytes": len(payload), "payload": payload if with_payload else None}
+    kept = payload if with_payload else None
+    return described | {"payload_digest": digest, "payload_bytes": len(payload), "payload": kept}

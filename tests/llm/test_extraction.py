@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from barwright.llm.extraction import extract_main_text
+from barwright.llm.extraction import extract_main_text, site_templates
 from barwright.llm.queries import main_texts
 from barwright.llm.tables import read_corpus_table
 from tests.comparison import values
@@ -26,8 +26,15 @@ SINGLE_PAGES = {
     '<article><p>in</p><div class="inline-ad">buy</div><div class="lead reading">on</div></article>': "in\non",
     '<main><p>story</p><section id="comments"><article>first!</article></section></main>': "story",
     '<form><div class="page sidebar-left"><main><p>story</p></main></div></form>': "story",
-    '<div class="has-sidebar"><p>story</p><p hidden>no<p style="display: none">no<div role=banner>no</div></div>': "story",
-    '<div><a href="/">Home</a> | <a href="/x">About</a></div><p>See <a href=/y/>this</a> for more</p>': "See this for more",
+    '<div class="has-sidebar"><p>story</p><p hidden>no<p style="display: none">no<div role=banner>no': "story",
+    '<div><a href="/">Home</a> | <a href=x>Us</a></div><p>See <a href=/y/>this</a> for more</p>': "See this for more",
+    "<article><h1>Lead</h1><p>story<article>reply</article></article><article>teaser</article>": "Lead\nstory",
+    "<div>offer</div><div><div><h1>Head</h1><p>by us</div><div><p>the long story</div></div><div>reply</div>": (
+        "Head\nby us\nthe long story"
+    ),
+    '<nav>a long menu of many words</nav><article class="comments-open"><h1>A</h1><p>b</article>': "A\nb",
+    '<pre>x = 1 <span class="comment"># why</span></pre>': "x = 1 # why",
+    f"a&#{'9' * 5000};b": "a\N{REPLACEMENT CHARACTER}b",
     "<p>cut off<script>never closed": "cut off",
     '<p>cut off<a href="never closed': "cut off",
     "</div></p></b>stray": "stray",
@@ -62,6 +69,13 @@ def test_what_a_host_repeats_goes_on_that_host_alone(spark, max_broadcast_bytes)
     assert found == [(number, text) for number, (_, _, text) in enumerate(cases)]
 
 
+def test_a_template_holds_the_subtrees_that_recur_whatever_their_markup(spark):
+    rows = [(n, "http://a.example", f"<nav><p>Home</nav><p>Story {n}<footer>Ours</footer>") for n in range(3)]
+    (site,) = site_templates(pages_of(spark, rows)).collect()
+    assert (site.host, len(site.template)) == ("a.example", 3)
+    assert site_templates(pages_of(spark, rows[:2])).collect() == []
+
+
 def test_odd_rows(spark):
     pages = with_clashing_columns(pages_of(spark, [(None, "http://a.example", "<p>x")] * 9), "text", "template")
     extracted = extract_main_text(pages)

@@ -29,7 +29,8 @@ def expected_index(rows: list[tuple], min_revisit_bytes: int = 0) -> list[tuple]
     for page_id, payload in sorted(payloads.items()):
         again = len(payload) >= min_revisit_bytes and keepers[payload] != page_id
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        result.append((page_id, len(payload), digest, *(("revisit", keepers[payload]) if again else ("response", None))))
+        stored_as = ("revisit", keepers[payload]) if again else ("response", None)
+        result.append((page_id, len(payload), digest, *stored_as))
     return result
 
 
@@ -46,7 +47,8 @@ def names(records) -> list[str]:
 @pytest.mark.parametrize("min_revisit_bytes, limit", [(0, 1 << 25), (5, 0)])
 def test_round_trip(spark, tmp_path, min_revisit_bytes, limit):
     folder = str(tmp_path / "a b%20[c]")
-    payloads = [None, "", "é\0", "é\0", "a\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n", "x" * 3_000_000, *["<p>hot</p>"] * 70]
+    look_alike = "a\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n"
+    payloads = [None, "", "é\0", "é\0", look_alike, "x" * 3_000_000, *["<p>hot</p>"] * 70]
     urls = ["http://a.example/ü b?c=%20#d", None, "broken\r\nWARC-Type: x"]
     rows = [(7 * number % 100, urls[number % 3], html) for number, html in enumerate(payloads)]
     pages = with_clashing_columns(pages_of(spark, rows + rows[:3]), "digest", "name", "text")
@@ -69,12 +71,13 @@ def test_round_trip(spark, tmp_path, min_revisit_bytes, limit):
 
 def test_links_are_followed_both_ways_through_chains_and_across_files(spark, tmp_path):
     first = [record("response", "A", "a1"), record("metadata", "a2", "a1"), record("request", "b1", "B", "C")]
-    second = [record("request", "a1"), record("conversion", "a3", "a2"), record("revisit", "B"), record("response", "C")]
+    second = [record("request", "a1"), record("other", "a3", "a2"), record("revisit", "B"), record("response", "C")]
     strays = [record("request", "lost", "gone"), record("warcinfo", None), record("response", "A", "a1")]
     (tmp_path / "1.warc").write_bytes(b"".join(first + strays))
     (tmp_path / "2.warc.gz").write_bytes(gzip.compress(b"".join(second)))
-    captures = {row.capture_id.rpartition("/")[2]: row for row in assemble_captures(read_archives(spark, str(tmp_path))).collect()}
-    assert {name: (bool(c.primary), names(c.requests), names(c.metadata), len(c.others)) for name, c in captures.items()} == {
+    captures = assemble_captures(read_archives(spark, str(tmp_path))).collect()
+    shapes = [(bool(row.primary), names(row.requests), names(row.metadata), len(row.others)) for row in captures]
+    assert dict(zip((row.capture_id.rpartition("/")[2] for row in captures), shapes)) == {
         "A": (True, ["a1"], ["a2"], 1),
         "B": (True, ["b1"], [], 0),
         "C": (True, [], [], 0),
@@ -94,7 +97,8 @@ def test_a_huge_capture_goes_on_in_further_rows(spark, tmp_path):
 def test_damage_is_reported_and_what_precedes_it_is_kept(spark, tmp_path):
     # These files are corrupted on purpose.
     (tmp_path / "1.warc").write_bytes(record("response", "A") + record("response", "B")[:-5])
-    (tmp_path / "2.warc.gz").write_bytes(gzip.compress(record("response", "C")) + gzip.compress(record("response", "D"))[:20])
+    whole, cut_off = (gzip.compress(record("response", name)) for name in "CD")
+    (tmp_path / "2.warc.gz").write_bytes(whole + cut_off[:20])
     (tmp_path / "3.warc").write_bytes(b"not an archive")
     found = values(read_archives(spark, str(tmp_path)), "record_type", "record_id")
     assert found == [("damaged", None)] * 3 + [("response", "A"), ("response", "C")]
