@@ -18,6 +18,19 @@ from barwright.llm.sentence_spans import remove_repeated_sentences
 from barwright.llm.tables import read_corpus_table
 from barwright.workspace import new_folder
 
+__all__ = [
+    "archived_pages",
+    "benchmark_overlap",
+    "dropout_tokens",
+    "license_matches",
+    "main_texts",
+    "near_duplicates",
+    "nearest_embeddings",
+    "quality_sample",
+    "repeated_bytes",
+    "repeated_sentences",
+]
+
 
 def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's importance weight toward the well-labelled ones, and whether the resampling keeps it."""

@@ -11,7 +11,14 @@ from barwright.llm.decontamination import cut_contaminated, drop_contaminated, m
 from barwright.llm.queries import benchmark_overlap
 from barwright.llm.tables import read_corpus_table
 from tests.comparison import values
-from tests.llm.corpus import ODD_TEXTS, assert_clashing_columns_survive, documents, plan_of, prose, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    assert_clashing_columns_survive,
+    documents,
+    plan_of,
+    prose,
+    with_clashing_columns,
+)
 
 
 def words_of(text: str | None) -> tuple[bytes, ...]:
@@ -54,7 +61,8 @@ def test_hits_are_exact_in_one_pass_or_several(spark, max_index_bytes):
 
 def test_removing_spans_or_documents(spark):
     rows = [(1, "Before é: the, SECRET answer! After"), (None, "clean"), (2, None), (2, None)]
-    docs, benchmark = with_clashing_columns(documents(spark, rows), "n_hit"), benchmark_of(spark, [(1, "the secret answer")])
+    docs = with_clashing_columns(documents(spark, rows), "n_hit")
+    benchmark = benchmark_of(spark, [(1, "the secret answer")])
     cut, kept = cut_contaminated(docs, benchmark), drop_contaminated(docs, benchmark)
     assert values(cut, "text") == [None, None, "Before é: ! After", "clean"]
     assert kept.columns == docs.columns and values(kept, "doc_id") == [None, 2, 2]

@@ -35,7 +35,8 @@ def test_each_stage_removes_its_own_fault_and_a_rerun_repeats_nothing(spark, tmp
 
 def test_odd_rows_pass_through_every_stage(spark, tmp_path):
     rows = [*enumerate(ODD_TEXTS), (None, "no id"), (3, "x")]
-    docs = with_clashing_columns(documents(spark, rows).selectExpr("*", "bigint(null) AS n_chars"), "kept", "n_removed", "n_hit")
+    docs = documents(spark, rows).selectExpr("*", "bigint(null) AS n_chars")
+    docs = with_clashing_columns(docs, "kept", "n_removed", "n_hit")
     data_dir = write_tables(spark, tmp_path, docs, [(None, None)], [(None, None)])
     for (_, stage), count in zip(corpus_pipeline.STAGES, (7, 9, 10, 10, 10), strict=True):
         result = stage(spark, docs, data_dir)
