@@ -82,7 +82,7 @@ def survey_days(raw: DataFrame) -> list[Row]:
     """
     files = raw.groupBy("file_name").agg(
         F.count("*").alias("records"),
-        F.bit_xor(F.xxhash64("row_id", *(F.struct(name, F.isnull(name)) for name in LANDED_COLUMNS))).alias("content"),
+        F.bit_xor(F.xxhash64("row_id", *LANDED_COLUMNS, *map(F.isnull, LANDED_COLUMNS))).alias("content"),
         F.bool_and(is_filled(F.col("ticker"))).alias("has_tickers"),
     )
     suspect = F.when(F.col("date").isNull() | ~F.col("has_tickers"), F.col("file_name"))

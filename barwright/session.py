@@ -24,6 +24,8 @@ def local_settings(cores: int, memory: str = "4g") -> dict[str, str]:
     return {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
+        # Batch jobs want throughput from the garbage collector, not short pauses.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.ui.showConsoleProgress": "false",
     }
