@@ -6,26 +6,30 @@ counts them per host, and a second pass deletes the frequent ones. Markup that d
 an advert or the like goes too, since such parts may differ on every page.
 """
 
+from collections.abc import Mapping
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.llm.frames import MAX_BROADCAST_BYTES, add_columns, measured, other_columns
-from barwright.llm.html_page import Page, text_hash
+from barwright.llm.html_page import ARTICLE, SIDE, UNMARKED, Page, text_hash
 from barwright.operators.salting import spread_join
 from barwright.workspace import checkpoint
 
-_FINGERPRINT = "page long, subtrees array<struct<hash: long, inside: boolean>>"
+# How many of a host's pages, and what share of them, make a subtree part of its template. The bar is high
+# inside an article, since authors do repeat themselves. It is low for what some pages mark as a side part,
+# so that a rotating advert is known on the pages that do not mark it.
+RECURRENCE = {ARTICLE: (6, 0.8), UNMARKED: (3, 0.5), SIDE: (3, 0.05)}
 
+_FINGERPRINT = "page long, subtrees array<struct<hash: long, zone: string>>"
 
-def site_templates(
-    pages: DataFrame, min_pages: int = 3, min_share: float = 0.5, min_article_pages: int = 6, article_share: float = 0.8
-) -> DataFrame:
+
+def site_templates(pages: DataFrame, recurrence: Mapping[str, tuple[int, float]] = RECURRENCE) -> DataFrame:
     """Each ``host`` with its ``template``: the hashes of the subtrees that recur across its pages.
 
-    A subtree recurs if ``min_pages`` and ``min_share`` of the host's pages have it. Inside an article the bar
-    is higher, since authors do repeat themselves. Pages with the same main text count once, so copies of an
-    article do not make it a template. A template holds at most 1 / ``min_share`` average pages' worth of hashes.
+    Pages with the same main text count once, so copies of an article do not make it a template. However large
+    the host, a template holds no more hashes than an average page does, divided by the least share.
     """
 
     def fingerprint(part: pa.RecordBatch) -> list[list]:
@@ -36,12 +40,13 @@ def site_templates(
     hosted = pages.select(_host("url").alias("host"), F.col("html").alias("text")).where(F.col("host").isNotNull())
     printed = add_columns(hosted, fingerprint, _FINGERPRINT, drop=["text"])
     distinct = checkpoint(printed.groupBy("host", "page").agg(F.min("subtrees").alias("subtrees")))
-    counts = distinct.select("host", F.inline("subtrees")).groupBy("host", "hash", "inside").count()
-    counts = checkpoint(counts.where(F.col("count") >= F.when(F.col("inside"), min_article_pages).otherwise(min_pages)))
+    bar = F.create_map(*(F.lit(item) for zone, (count, share) in recurrence.items() for item in (zone, [count, share])))
+    least_count, least_share = (bar[F.col("zone")][place] for place in range(2))
+    counts = distinct.select("host", F.inline("subtrees")).groupBy("host", "hash", "zone").count()
+    counts = checkpoint(counts.where(F.col("count") >= least_count))
     sizes = distinct.groupBy("host").agg(F.count("*").alias("pages"))
-    frequent = F.col("count") >= F.when(F.col("inside"), article_share).otherwise(min_share) * F.col("pages")
-    recurring = spread_join(counts, sizes, ["host"], "hash").where(frequent)
-    return recurring.groupBy("host").agg(F.collect_list("hash").alias("template"))
+    recurring = spread_join(counts, sizes, ["host"], "hash").where(F.col("count") >= least_share * F.col("pages"))
+    return recurring.groupBy("host").agg(F.collect_set("hash").alias("template"))
 
 
 def extract_main_text(

@@ -19,6 +19,9 @@ _SIDE_WORDS = frozenset(
 _NAME_WORDS = re.compile(r"(?<![\w-])(?:has|with|no|tag|category)[-_]\S*|([a-z]+)")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
+# Where a block lies: in a declared article, in a part that the markup rules out, or where the markup is silent.
+ARTICLE, SIDE, UNMARKED = "article", "side", "unmarked"
+
 
 def text_hash(text: str) -> int:
     """A signed 64-bit hash that is the same in every process."""
@@ -41,8 +44,8 @@ class Page(Outline):
         region = next((region for region in (in_article, in_main) if any(region[node] for node in texts)), None)
         self.inside = region and [within and not aside for within, aside in zip(region, self.aside)]
 
-    def subtrees(self) -> dict[int, tuple[int, bool]]:
-        """The hash of each block that has text, and whether it is inside the article.
+    def subtrees(self) -> dict[int, tuple[int, str]]:
+        """The hash of each block that has text, and the zone in which it lies.
 
         Blocks are hashed bottom-up from their tags and texts. Attributes are ignored, as they often vary by page.
         """
@@ -51,11 +54,11 @@ class Page(Outline):
             if self.sizes[node]:
                 tag, summary = self.tags[node], self.content[node].strip()
                 if tag != TEXT:
-                    inside = bool(self.inside and self.inside[node])
-                    value = text_hash("\n".join([f"{tag} {inside}", *parts[node]]))
+                    zone = self._zone(node)
+                    value = text_hash("\n".join([f"{tag} {zone == ARTICLE}", *parts[node]]))
                     summary = f"<{value}>"
                     if tag in BLOCK_TAGS:
-                        hashes[node] = value, inside
+                        hashes[node] = value, zone
                 parts[self.parents[node]].append(summary)
         return hashes
 
@@ -77,6 +80,11 @@ class Page(Outline):
             blocks = [block for block in blocks if sum(self.sizes[n] * (1 if linked[n] else -2) for n in block) <= 0]
         return "\n".join(filter(None, map(self._line, blocks)))
 
+    def _zone(self, node: int) -> str:
+        if self.inside:
+            return ARTICLE if self.inside[node] else SIDE
+        return SIDE if self.aside[node] else UNMARKED
+
     def _side_parts(self, described: list[tuple[str, dict]], mains: list[bool], in_content: list[bool]) -> list[bool]:
         """Whether each node lies in a part that is set aside. The lead is the largest article with a headline."""
         headlines = self.totals([tag == "h1" for tag in self.tags])

@@ -76,6 +76,12 @@ def test_a_template_holds_the_subtrees_that_recur_whatever_their_markup(spark):
     assert site_templates(pages_of(spark, rows[:2])).collect() == []
 
 
+def test_an_advert_that_some_pages_mark_goes_from_those_that_do_not(spark):
+    adverts = ['<div class="ad">Buy now</div>'] * 3 + ["<div>Buy now</div>"] + [""] * 26
+    pages = pages_of(spark, [(n, "http://a.example", f"{advert}<p>Story {n}") for n, advert in enumerate(adverts)])
+    assert values(extract_main_text(pages), "page_id", "text") == [(n, f"Story {n}") for n in range(30)]
+
+
 def test_odd_rows(spark):
     pages = with_clashing_columns(pages_of(spark, [(None, "http://a.example", "<p>x")] * 9), "text", "template")
     extracted = extract_main_text(pages)
