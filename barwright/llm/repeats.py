@@ -186,20 +186,33 @@ def _shared_anchors(cells: pa.Table) -> pa.Table:
     return _pack(shards[shared], buckets[shared], anchors[shared])
 
 
+def _cell_layout(sizes: np.ndarray) -> Iterator[np.ndarray]:
+    """For each byte of an anchor, where every anchor has it in cells of these sizes.
+
+    A cell holds its anchors' first bytes, then their second bytes and so on, which compresses well.
+    """
+    cells, places = spread(sizes)
+    firsts, steps = offsets_of(sizes)[cells] * _ANCHOR.itemsize + places, sizes[cells]
+    return (firsts + byte * steps for byte in range(_ANCHOR.itemsize))
+
+
 def _pack(shards: np.ndarray, buckets: np.ndarray, anchors: np.ndarray) -> pa.Table:
-    """A cell holds its anchors' first bytes, then their second bytes and so on, which compresses well."""
-    firsts, matrix = run_starts(shards, buckets), np.frombuffer(anchors.tobytes(), np.uint8)
-    matrix = matrix.reshape(-1, _ANCHOR.itemsize)
-    cells = [matrix[start:end].T.tobytes() for start, end in zip(firsts, [*firsts[1:], len(matrix)])]
-    return pa.table({"shard": shards[firsts], "bucket": buckets[firsts], "anchors": pa.array(cells, pa.binary())})
+    firsts, plain = run_starts(shards, buckets), np.frombuffer(anchors.tobytes(), np.uint8)
+    sizes, packed = np.diff(firsts, append=len(anchors)), np.empty_like(plain)
+    for byte, places in enumerate(_cell_layout(sizes)):
+        packed[places] = plain[byte :: _ANCHOR.itemsize]
+    offsets = (offsets_of(sizes) * _ANCHOR.itemsize).astype(np.int32)
+    cells = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(packed)])
+    return pa.table({"shard": shards[firsts], "bucket": buckets[firsts], "anchors": cells})
 
 
 def _unpack(cells: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    packed = [b"", *cells["anchors"].to_pylist()]
-    planes = np.concatenate([np.frombuffer(cell, np.uint8).reshape(_ANCHOR.itemsize, -1) for cell in packed], axis=1)
-    sizes = pc.binary_length(cells["anchors"]).to_numpy() // _ANCHOR.itemsize
+    packed = np.frombuffer(b"".join(cells["anchors"].to_numpy()), np.uint8)
+    sizes, plain = pc.binary_length(cells["anchors"]).to_numpy() // _ANCHOR.itemsize, np.empty_like(packed)
+    for byte, places in enumerate(_cell_layout(sizes)):
+        plain[byte :: _ANCHOR.itemsize] = packed[places]
     shards, buckets = (np.repeat(cells[name].to_numpy(), sizes) for name in ("shard", "bucket"))
-    return shards, buckets, planes.T.flatten().view(_ANCHOR)
+    return shards, buckets, plain.view(_ANCHOR)
 
 
 def _cut_passages(docs: pa.Table, cells: pa.Table, min_length: int, buckets: int, tiles_per_block: int) -> pa.Table:
