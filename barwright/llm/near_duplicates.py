@@ -58,15 +58,16 @@ def near_duplicate_groups(
     texts = checkpoint(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
     confirm = partial(_confirmed, texts=texts, min_percent=min_percent, shingle_words=shingle_words)
 
-    spokes = members.select("doc_id", F.col("pivot.doc_id").alias("other_id"), "pivot").where("doc_id != other_id")
-    spokes = checkpoint(confirm(spokes.distinct()))
-    unsettled = texts.join(_unsettled(members, spokes), "doc_id")
-    links = confirm(_prefix_candidates(unsettled, min_percent, shingle_words)).union(spokes.drop("pivot"))
-    roots = component_roots(links.union(copies.select("doc_id", "node"))).withColumnRenamed("node", "doc_id")
+    spokes = confirm(members.select("doc_id", F.col("pivot").alias("other_id")).where("doc_id != other_id").distinct())
+    hubs = component_roots(spokes.union(copies.select("doc_id", "node"))).toDF("doc_id", "hub")
+    unsettled = texts.join(_unsettled(members, hubs), "doc_id")
+    bridges = confirm(_prefix_candidates(unsettled, min_percent, shingle_words)).select("hub", "other_hub")
+    hub_roots = component_roots(bridges).toDF("hub", "root")
+    merged = spread_join(hubs, hub_roots, ["hub"], "doc_id", "left")
+    roots = merged.select("doc_id", F.coalesce("root", "hub").alias("root")).union(hub_roots)
 
-    component = F.coalesce("root", "doc_id").alias("component_id")
-    grouped = signed.join(roots, "doc_id", "left")
-    return grouped.select("doc_id", "n_shingles", component, F.isnull("root").alias("kept"))
+    component, kept = F.coalesce("root", "doc_id").alias("component_id"), F.isnull("root").alias("kept")
+    return signed.join(roots, "doc_id", "left").select("doc_id", "n_shingles", component, kept)
 
 
 def drop_near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
@@ -124,7 +125,7 @@ def _bucket_members(signed: DataFrame) -> DataFrame:
     shared = summarise(entries, ["bucket"], "doc_id", F.count("*").alias("size")).where("size > 1")
     company = F.sum("size").over(Window.partitionBy("doc_id"))
     members = checkpoint(attach(entries, shared, ["bucket"], "doc_id").withColumn("company", company))
-    pivots = summarise(members, ["bucket"], "doc_id", F.max(F.struct("company", "doc_id")).alias("pivot"))
+    pivots = summarise(members, ["bucket"], "doc_id", F.max(F.struct("company", "doc_id"))["doc_id"].alias("pivot"))
     return attach(members, pivots, ["bucket"], "doc_id").drop("company")
 
 
@@ -133,11 +134,11 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, min_percent: int, shingle_wor
 
     def compare(part: pa.RecordBatch) -> list[list[bool]]:
         sides = (shingle_sets(part[name], shingle_words) for name in ("text", "other_text"))
-        verdicts = []
+        linked = []
         for ours, theirs in zip(*(np.split(hashes, offsets[1:-1]) for hashes, offsets in sides)):
             common = len(np.intersect1d(ours, theirs, assume_unique=True))
-            verdicts.append(common > 0 and 100 * common >= min_percent * (len(ours) + len(theirs) - common))
-        return [verdicts]
+            linked.append(common > 0 and 100 * common >= min_percent * (len(ours) + len(theirs) - common))
+        return [linked]
 
     def by_both_texts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         return slices(batch, sum(pc.binary_length(batch[n]).fill_null(0).to_numpy() for n in ("text", "other_text")))
@@ -148,9 +149,8 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, min_percent: int, shingle_wor
     return judged.where("linked").select(*pairs.columns)
 
 
-def _unsettled(members: DataFrame, spokes: DataFrame) -> DataFrame:
+def _unsettled(members: DataFrame, hubs: DataFrame) -> DataFrame:
     """The members of buckets that may still hide a link. Documents with one ``hub`` are known to be connected."""
-    hubs = spokes.groupBy("doc_id").agg(F.max("pivot")["doc_id"].alias("hub"))
     members = members.where("size > 2").join(hubs, "doc_id", "left").withColumn("hub", F.coalesce("hub", "doc_id"))
     divided = summarise(members, ["bucket"], "doc_id", (F.min("hub") < F.max("hub")).alias("divided")).where("divided")
     return attach(members, divided, ["bucket"], "doc_id").select("doc_id", "hub").distinct()
@@ -185,6 +185,6 @@ def _prefix_candidates(docs: DataFrame, min_percent: int, shingle_words: int) ->
     )
     fits = "hub != other_hub AND least_size <= least(size, reach) AND size <= most_reach"
     pairs = spread_join(larger, hubs, ["shingle"], "doc_id").where(fits).join(smaller, ["shingle", "other_hub"])
-    pairs = pairs.where("other_size <= least(size, reach) AND size <= other_reach")
-    ends = "doc_id", "other_id"
-    return checkpoint(pairs.select(F.greatest(*ends).alias("doc_id"), F.least(*ends).alias("other_id")).distinct())
+    is_smaller = F.array("other_size", "other_id") < F.array("size", "doc_id")
+    pairs = pairs.where(is_smaller).where("other_size <= reach AND size <= other_reach")
+    return checkpoint(pairs.select("doc_id", "hub", "other_id", "other_hub").distinct())
