@@ -56,7 +56,7 @@ def backfill_history(spark: SparkSession, raw: RawInput, folder: str, rows_per_s
     """
     with lease(spark, folder):
         rows = read_raw(spark, raw)
-        days = survey_days(rows)
+        days = day_census(rows)
         quarantine(rows.where(_may_be_unusable(days)), PLACEMENT_RULES, folder)
         history = backfill_table(spark, folder)
         carries = VersionedTable(spark, join(folder, "carry"), _CARRY_SCHEMA)
@@ -75,7 +75,7 @@ def backfill_history(spark: SparkSession, raw: RawInput, folder: str, rows_per_s
     return pending
 
 
-def survey_days(raw: DataFrame) -> list[Row]:
+def day_census(raw: DataFrame) -> list[Row]:
     """In one pass, each date's ``records``, a hash of their ``content``, and the range of its unusable rows' files.
 
     The dates are in order. All stray files together come first, under a null date.
@@ -92,7 +92,7 @@ def survey_days(raw: DataFrame) -> list[Row]:
 
 
 def plan_steps(days: list[Row], rows_per_step: int) -> list[Step]:
-    """Cut the surveyed dates into steps of at least ``rows_per_step`` rows."""
+    """Cut the dates of a census into steps of at least ``rows_per_step`` rows."""
     steps, digest, first, row_count = [], hashlib.sha256(), None, 0
     for day in days:
         first, row_count = first or day.date, row_count + day.records
@@ -115,7 +115,7 @@ def _refine_step(series: DataFrame, step: Step) -> DataFrame:
 
 
 def _may_be_unusable(days: list[Row]) -> Column:
-    """A filter that keeps every unusable row, and lets the scan skip the files that the survey found clean."""
+    """A filter that keeps every unusable row, and lets the scan skip the files that the census found clean."""
     name = F.col("file_name")
     suspect = name.isin([day.suspects[0] for day in days if day.date and day.suspects[0]])
     if days and days[0].date is None:

@@ -141,7 +141,7 @@ def _listing(spark: SparkSession, root: Folder, entries: list[str]) -> DataFrame
 
 
 def _opened(spark: SparkSession, root: Folder, chosen: list[str]) -> Landed:
-    """The driver gets one row per entry, and hands Spark that entry whole unless its files differ in kind."""
+    """Only one row per entry is collected, and Spark is handed that entry whole unless its files differ in kind."""
     listing = _listing(spark, root, chosen)
     columns = f"{listing.schema.toDDL()}, fault string, fractional_volume boolean, records bigint"
     in_order = Window.partitionBy("entry").orderBy("micros", "path")
