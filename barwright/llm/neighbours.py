@@ -33,7 +33,7 @@ BLOCK_DIMENSIONS = 16
 # The test's margin, in units of the estimate's error. The paper finds that 2.1 loses almost no neighbour.
 SIGNIFICANCE = 2.1
 
-# A task meets about this many vectors and this many queries at a time, however large or popular a list is.
+# A task meets at most about this many vectors and this many queries at a time, however popular a list is.
 CELL_ROWS = 4096
 
 _TILE_ROWS = 512
@@ -100,9 +100,10 @@ class VectorIndex:
         geometry, visitors = self.geometry, np.zeros_like(self.list_sizes)
         for list_id, count in visits.groupBy("list_id").count().collect():
             visitors[list_id] = count
-        row_parts, query_parts = (
-            F.get(F.lit(-(-counts // cell_rows)), "list_id") for counts in (self.list_sizes, visitors)
-        )
+        # A list that holds a crowd is also cut down to twice the average, so that it holds up no task.
+        part_rows = min(cell_rows, int(2 * self.list_sizes.mean()) + 1)
+        row_parts = F.get(F.lit(-(-self.list_sizes // part_rows)), "list_id")
+        query_parts = F.get(F.lit(-(-visitors // cell_rows)), "list_id")
 
         def dealt(rows: DataFrame, own: str, own_parts: Column, other: str, other_parts: Column) -> GroupedData:
             rows = rows.where(other_parts > 0).withColumn(own, F.pmod(F.xxhash64("vec_id"), own_parts))
