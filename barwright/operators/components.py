@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.operators.salting import attach, spread_join, summarise
-from barwright.workspace import checkpoint
+from barwright.workspace import checkpoint, iterate
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -23,9 +23,7 @@ def component_roots(links: DataFrame) -> DataFrame:
     ends = links.columns
     links = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     links = _contracted(links.where(F.col("node") != F.col("root")).distinct())
-    while not _is_flat(links):
-        links = _contracted(_small_star(checkpoint(_large_star(links))))
-    return links
+    return iterate(links, lambda graph: _contracted(_small_star(checkpoint(_large_star(graph)))), _is_flat)
 
 
 def star_links(names: pa.Array, left: np.ndarray, right: np.ndarray) -> pa.Table:
@@ -45,7 +43,7 @@ def star_links(names: pa.Array, left: np.ndarray, right: np.ndarray) -> pa.Table
 
 def _contracted(links: DataFrame) -> DataFrame:
     """Sorted, the batches are the same whenever a lost task runs again, and so are the links that it gives."""
-    return checkpoint(links.sortWithinPartitions("root", "node").mapInArrow(_flatten_batches, links.schema).distinct())
+    return links.sortWithinPartitions("root", "node").mapInArrow(_flatten_batches, links.schema).distinct()
 
 
 def _flatten_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,13 +2,14 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.filesystem import Folder, join
+from barwright.filesystem import Folder, join, read_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -38,19 +39,31 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and cut their lineage.
+    """Compute ``rows`` once into the shared folder and cut their lineage."""
+    shared_folder(rows.sparkSession)
+    with _releasing_shuffles(rows) as own:
+        return own.checkpoint()
+
+
+def iterate(rows: DataFrame, step: Callable[[DataFrame], DataFrame], is_done: Callable[[DataFrame], bool]) -> DataFrame:
+    """Apply ``step`` until the rows are done, writing each state to the shared folder in the place of the last.
 
-    The shuffle files that led to them are released at once, instead of at some later garbage collection.
+    A checkpoint would hand on the optimizer's estimate of its size, which every join multiplies. After a dozen
+    passes that number has millions of digits, and planning takes longer than the work.
     """
-    shared_folder(rows.sparkSession)
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, True)
+    spark = rows.sparkSession
+    states = Folder(spark, join(shared_folder(spark), "barwright")).new_entry()
     try:
-        # A DataFrame reads the setting when it is made.
-        return rows.select("*").checkpoint()
+        for number in count():
+            with _releasing_shuffles(rows) as own:
+                own.write.parquet(join(states.path, str(number)))
+            states.delete(str(number - 1))
+            rows = read_parquet(spark, [join(states.path, str(number))], rows.schema)
+            if is_done(rows):
+                return checkpoint(rows)
+            rows = step(rows)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        states.delete()
 
 
 @contextmanager
@@ -72,3 +85,15 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame | None:
 def evaluate(spark: SparkSession, columns: Mapping[str, Column]) -> Row:
     """The values of constant expressions, so that a job can share a rule with the operators."""
     return spark.sql("VALUES (0)").select(*(value.alias(name) for name, value in columns.items())).first()
+
+
+@contextmanager
+def _releasing_shuffles(rows: DataFrame) -> Iterator[DataFrame]:
+    """A copy of ``rows`` whose shuffle files go when it has been computed, not at some later garbage collection."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield rows.select("*")
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, before)

@@ -1,10 +1,11 @@
 """Intermediate results go to the folder that the session names."""
 
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
-from barwright.workspace import SHARED_FOLDER_SETTING, checkpoint, new_folder, shared_folder
+from barwright.workspace import SHARED_FOLDER_SETTING, checkpoint, iterate, new_folder, shared_folder
 
 
 def test_checkpoints_and_scratch_folders_follow_the_setting(spark, tmp_path):
@@ -16,6 +17,15 @@ def test_checkpoints_and_scratch_folders_follow_the_setting(spark, tmp_path):
     assert len(list(tmp_path.iterdir())) == 1
 
 
+def test_many_passes_of_joins_stay_cheap_to_plan_and_leave_no_state_behind(spark):
+    def step(rows):
+        return rows.join(rows, "id").join(rows, "id").join(rows, "id").selectExpr("id + 1 AS id")
+
+    before = set(Path(shared_folder(spark)).glob("barwright/*"))
+    assert iterate(spark.range(1), step, lambda rows: rows.first().id == 16).first().id == 16
+    assert set(Path(shared_folder(spark)).glob("barwright/*")) == before
+
+
 def test_a_cluster_must_name_a_shared_folder():
     on_a_cluster = Mock(sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None), conf={})
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
