@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from barwright.operators.bars import by_date, priced
 from barwright.operators.quotes import PRICES
 
-# The usual numbers of new shares for an old one. A reverse split has the inverse of one of these.
-SPLIT_RATIOS = (1.5, 2, 2.5, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 25, 30, 40, 50, 100)
+# The usual numbers of new shares for an old one: whole splits, their reverses, and 3-for-2 and 5-for-2.
+_WHOLE_RATIOS = (2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 25, 30, 40, 50, 100)
+SPLIT_RATIOS = (*map(float, _WHOLE_RATIOS), *(1 / ratio for ratio in _WHOLE_RATIOS), 1.5, 2.5)
 
 # After a longer pause than this, any change in price can be the market's own.
 MAX_SPLIT_GAP_DAYS = 7
@@ -23,9 +24,8 @@ _MAX_YIELD = 0.2
 
 
 def usual_split(price_ratio: Column, tolerance: float) -> Column:
-    """The shares per old one, among `SPLIT_RATIOS` and their inverses, that explain a change in price; or null."""
-    splits = [float(shares) for ratio in SPLIT_RATIOS for shares in (ratio, 1 / ratio)]
-    return F.coalesce(*(F.when(F.abs(price_ratio * shares - 1) <= tolerance, shares) for shares in splits))
+    """The one of the `SPLIT_RATIOS` that explains a change in price, or null."""
+    return F.coalesce(*(F.when(F.abs(price_ratio * shares - 1) <= tolerance, shares) for shares in SPLIT_RATIOS))
 
 
 def split_adjusted(bars: DataFrame, tolerance: float = 0.05) -> DataFrame:

@@ -99,6 +99,7 @@ def stream_landing(spark: SparkSession, folder: str, files_per_batch: int | None
     """The rows of `open_landing` as a stream. Like any file stream, it takes each path once.
 
     A stream cannot choose its scans by the footers, so each task reads its files in whatever types they have.
+    Rows are numbered on from their file's time of change, so parts of one day that share it have no fixed order.
     """
     reader = spark.readStream.format("binaryFile").schema(_LISTING_COLUMNS).option("recursiveFileLookup", True)
     if files_per_batch:

@@ -29,6 +29,7 @@ def test_other_jumps_are_not_splits(spark):
         ([1000, 10, 10, 10], []),
         ([100, 100, 5.15, 5.2], [20.0]),
         ([30, 30, 20.1, 20], [1.5]),
+        ([20, 20, 30, 30], []),
         ([40, 40, 20, 10, 10], []),
     ],
 )
