@@ -27,7 +27,7 @@ from barwright.workspace import checkpoint
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 
-# 32 bands of 4 values, from 64 permutations, miss a pair at 75% once in 200,000 times and one at 85% never in practice.
+# 32 bands of 4 values, from 64 permutations, miss one in 200,000 pairs at 75%, and one in 20 billion at 85%.
 BANDS = 32
 BAND_ROWS = 4
 
@@ -58,6 +58,7 @@ def near_duplicate_groups(
     texts = checkpoint(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
     confirm = partial(_confirmed, texts=texts, min_percent=min_percent, shingle_words=shingle_words)
 
+    # What the pivots connect is known by its least id, its hub. Only links between hubs are left to find.
     spokes = confirm(members.select("doc_id", F.col("pivot").alias("other_id")).where("doc_id != other_id").distinct())
     hubs = component_roots(spokes.union(copies.select("doc_id", "node"))).toDF("doc_id", "hub")
     unsettled = texts.join(_unsettled(members, hubs), "doc_id")
