@@ -1,4 +1,4 @@
-"""The corpus queries against their DuckDB statements, on empty tables, and from the command line."""
+"""The corpus queries against their DuckDB statements, on empty tables, after losses, and from the command line."""
 
 from pathlib import Path
 
@@ -38,6 +38,17 @@ def test_on_empty_tables(spark, sample_dir, tmp_path, query):
     assert query(spark, derived_tables(sample_dir, tmp_path, lambda table: table.slice(0, 0))).collect() == []
 
 
+@pytest.mark.parametrize("query", [queries.repeated_bytes, queries.repeated_sentences, queries.near_duplicates])
+def test_losing_a_part_of_every_shuffle_changes_nothing(spark, sample_dir, query):
+    result = query(spark, sample_dir)
+    before, environment = sorted(result.collect()), spark._jvm.org.apache.spark.SparkEnv.get()
+    shuffles = environment.mapOutputTracker().shuffleStatuses().values().toList()
+    for status in map(shuffles.apply, range(shuffles.size())):
+        for task in range(0, len(status.mapStatuses()), 2):
+            status.removeMapOutput(task, environment.blockManager().shuffleServerId())
+    assert sorted(result.collect()) == before
+
+
 def test_the_command_line_saves_a_result(spark, sample_dir, folder, monkeypatch):
     monkeypatch.setattr(command_line, "build_session", lambda _: spark)
     command_line.main(["benchmark_overlap", "--data", sample_dir, "--save", folder])
