@@ -12,7 +12,6 @@ import re
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -42,7 +41,11 @@ _WORD_START = re.compile(r"(?<=[^ ]) ")
 
 @dataclass(frozen=True)
 class PieceModel:
-    """The tables of a BPE model. Characters outside the vocabulary are held as ``unknown`` until the end."""
+    """The tables of a BPE model. Characters outside the vocabulary are held as ``unknown`` until the end.
+
+    ``surfaces``, ``priorities``, ``lengths`` and ``mergeable`` are indexed by piece. ``character_ids`` and
+    ``merged_ids`` answer lookups in ``characters`` and ``pairs``, and end with ``unknown`` for one that fails.
+    """
 
     surfaces: pa.Array
     byte_ids: np.ndarray
@@ -55,12 +58,8 @@ class PieceModel:
     priorities: np.ndarray
     lengths: np.ndarray
     mergeable: np.ndarray
-
-    @cached_property
-    def merge_table(self) -> dict[tuple[int, int], tuple[int, int]]:
-        """`merges` for one pair at a time: the priority and the piece of each pair that has one."""
-        results = zip(self.priorities[self.merged_ids].tolist(), self.merged_ids.tolist())
-        return {divmod(pair, len(self.lengths)): result for pair, result in zip(self.pairs.tolist(), results)}
+    # The same merges for one pair at a time: the priority and the piece of each pair that has one.
+    merge_table: dict[tuple[int, int], tuple[int, int]]
 
     def merges(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The piece that each pair of pieces merges to, or ``unknown``."""
@@ -106,6 +105,7 @@ def load_model(spark: SparkSession, path: str | None = None) -> PieceModel:
         priorities=priorities,
         lengths=lengths,
         mergeable=np.isin(np.arange(size), [left, right]),
+        merge_table={(first, second): (int(priorities[piece]), piece) for first, second, piece in rules},
     )
 
 

@@ -92,6 +92,14 @@ def test_a_group_lists_occurrences_that_are_no_neighbours(spark):
     assert len(set(values(groups, "repeat_id"))) == 1
 
 
+def test_a_group_is_whole_although_its_passage_is_salted_over_many_blocks(spark):
+    passage = "".join(random.Random(5).choices("abcdefgh ", k=200))
+    groups = maximal_repeats(documents(spark, [(n, f"{n % 10}{passage}{n % 7}") for n in range(600)]))
+    whole = groups.where("length = 200")
+    assert values(whole, "doc_id", "start") == [(n, 1) for n in range(600)]
+    assert len(set(values(whole, "repeat_id"))) == 1
+
+
 def test_odd_rows(spark):
     text, other = (prose(random.Random(seed), 4) for seed in (3, 4))
     rows = [(None, text), (7, text), (7, text), (7, other), (8, None), (9, ""), (10, "é" + other), (3, "à" + other)]
