@@ -60,3 +60,11 @@ def test_a_report_can_be_saved(spark, run, tmp_path, folder):
     write_table(tmp_path, "raw_bars", series("A", [10]))
     assert run("report", "rows_per_date", "--data", tmp_path, "--save", folder) == (0, "")
     assert values(spark.read.parquet(folder), "date", "records") == [(FRIDAY, 1)]
+
+
+def test_a_published_bucket_can_be_listed_for_the_bucket_reports(run, tmp_path, folder):
+    raw = write_table(tmp_path, "raw_bars", series("A", [10, 11]))
+    assert run("publish", "--raw", raw, "--out", folder)[0] == 0
+    assert run("list-bucket", folder, "--save", tmp_path / "store_objects.parquet")[0] == 0
+    code, printed = run("report", "latest_landed_date", "--data", tmp_path)
+    assert code == 0 and str(FRIDAY) in printed
