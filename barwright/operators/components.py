@@ -22,8 +22,8 @@ def component_roots(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     links = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    links = _contracted(links.where(F.col("node") != F.col("root")).distinct())
-    return iterate(links, lambda graph: _contracted(_small_star(checkpoint(_large_star(graph)))), _is_flat)
+    steps = [_contracted, lambda graph: _small_star(checkpoint(_large_star(graph)))]
+    return iterate(links.where(F.col("node") != F.col("root")), steps, _is_flat)
 
 
 def star_links(names: pa.Array, left: np.ndarray, right: np.ndarray) -> pa.Table:
@@ -56,7 +56,7 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Move each link from its root on to that root's own least root."""
     least_roots = links.groupBy("node").agg(F.min("root")).toDF("root", "least")
     onward = spread_join(links, least_roots, ["root"], "node", "left")
-    return onward.select("node", F.coalesce("least", "root").alias("root")).distinct()
+    return onward.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:

@@ -22,8 +22,8 @@ def summarise(rows: DataFrame, keys: Sequence[str], spread: str, *aggregates: Co
 
 def attach(rows: DataFrame, groups: DataFrame, keys: Sequence[str], spread: str, how: str = "inner") -> DataFrame:
     """Join the result of `summarise`, or a part of it, back to its rows."""
-    salted = groups.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    salted = salted.where(F.getbit("salts", "salt") == 1).drop("salts")
+    used = F.filter(F.sequence(F.lit(0), F.lit(_SALTS - 1)), lambda salt: F.getbit("salts", salt) == 1)
+    salted = groups.withColumn("salt", F.explode(used)).drop("salts")
     return rows.withColumn("salt", _salt(spread)).join(salted, [*keys, "salt"], how).drop("salt")
 
 

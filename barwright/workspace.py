@@ -2,9 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from itertools import count
+from itertools import cycle
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -45,8 +45,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
         return own.checkpoint()
 
 
-def iterate(rows: DataFrame, step: Callable[[DataFrame], DataFrame], is_done: Callable[[DataFrame], bool]) -> DataFrame:
-    """Apply ``step`` until the rows are done, writing each state to the shared folder in the place of the last.
+def iterate(
+    rows: DataFrame, steps: Sequence[Callable[[DataFrame], DataFrame]], is_done: Callable[[DataFrame], bool]
+) -> DataFrame:
+    """Apply ``steps`` in turn until the rows are done, writing each state to the shared folder in place of the last.
 
     A checkpoint would hand on the optimizer's estimate of its size, which every join multiplies. After a dozen
     passes that number has millions of digits, and planning takes longer than the work.
@@ -54,7 +56,7 @@ def iterate(rows: DataFrame, step: Callable[[DataFrame], DataFrame], is_done: Ca
     spark = rows.sparkSession
     states = Folder(spark, join(shared_folder(spark), "barwright")).new_entry()
     try:
-        for number in count():
+        for number, step in enumerate(cycle(steps)):
             with _releasing_shuffles(rows) as own:
                 own.write.parquet(join(states.path, str(number)))
             states.delete(str(number - 1))

@@ -22,7 +22,7 @@ def test_many_passes_of_joins_stay_cheap_to_plan_and_leave_no_state_behind(spark
         return rows.join(rows, "id").join(rows, "id").join(rows, "id").selectExpr("id + 1 AS id")
 
     before = set(Path(shared_folder(spark)).glob("barwright/*"))
-    assert iterate(spark.range(1), step, lambda rows: rows.first().id == 16).first().id == 16
+    assert iterate(spark.range(1), [step], lambda rows: rows.first().id == 16).first().id == 16
     assert set(Path(shared_folder(spark)).glob("barwright/*")) == before
 
 
