@@ -52,9 +52,10 @@ def near_duplicate_groups(
 
     # Of the documents with one set, only the first goes on.
     linkable = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
-    firsts = summarise(signed.where(linkable), ["digest"], "doc_id", F.min("doc_id").alias("node"))
+    aggregates = F.min("doc_id").alias("node"), F.first("bands").alias("set_bands")
+    firsts = summarise(signed.where(linkable), ["digest"], "doc_id", *aggregates)
     copies = attach(signed.where(linkable), firsts, ["digest"], "doc_id")
-    members = checkpoint(_bucket_members(copies.where("doc_id = node")))
+    members = checkpoint(_bucket_members(firsts.selectExpr("node AS doc_id", "set_bands AS bands")))
     texts = checkpoint(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
     confirm = partial(_confirmed, texts=texts, min_percent=min_percent, shingle_words=shingle_words)
 
