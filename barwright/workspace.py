@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from itertools import cycle
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -45,27 +45,42 @@ def checkpoint(rows: DataFrame) -> DataFrame:
         return own.checkpoint()
 
 
+class Scratch(AbstractContextManager):
+    """Parquet tables in the shared folder that last for the length of a block.
+
+    Unlike a checkpoint, such a table is read by column, in as many tasks as its size calls for, and the
+    optimizer knows that size. A checkpoint only hands on an estimate, which every join multiplies: after
+    a dozen passes of a loop it has millions of digits, and planning takes longer than the work.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._entry = Folder(spark, join(shared_folder(spark), "barwright")).new_entry()
+
+    def __exit__(self, *_) -> None:
+        self._entry.delete()
+
+    def store(self, name: str, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once into a new table."""
+        with _releasing_shuffles(rows) as own:
+            own.write.parquet(join(self._entry.path, name))
+        return read_parquet(rows.sparkSession, [join(self._entry.path, name)], rows.schema)
+
+    def drop(self, name: str) -> None:
+        """Remove a table before the end of the block."""
+        self._entry.delete(name)
+
+
 def iterate(
     rows: DataFrame, steps: Sequence[Callable[[DataFrame], DataFrame]], is_done: Callable[[DataFrame], bool]
 ) -> DataFrame:
-    """Apply ``steps`` in turn until the rows are done, writing each state to the shared folder in place of the last.
-
-    A checkpoint would hand on the optimizer's estimate of its size, which every join multiplies. After a dozen
-    passes that number has millions of digits, and planning takes longer than the work.
-    """
-    spark = rows.sparkSession
-    states = Folder(spark, join(shared_folder(spark), "barwright")).new_entry()
-    try:
+    """Apply ``steps`` in turn until the rows are done, storing each state in the place of the last."""
+    with Scratch(rows.sparkSession) as scratch:
         for number, step in enumerate(cycle(steps)):
-            with _releasing_shuffles(rows) as own:
-                own.write.parquet(join(states.path, str(number)))
-            states.delete(str(number - 1))
-            rows = read_parquet(spark, [join(states.path, str(number))], rows.schema)
+            rows = scratch.store(f"state{number}", rows)
+            scratch.drop(f"state{number - 1}")
             if is_done(rows):
                 return checkpoint(rows)
             rows = step(rows)
-    finally:
-        states.delete()
 
 
 @contextmanager
