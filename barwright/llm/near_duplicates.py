@@ -22,7 +22,7 @@ from barwright.llm.frames import add_columns
 from barwright.llm.texts import NON_SPACE_RUNS, RunHasher, Texts, list_array, mix, run_starts, slices
 from barwright.operators.components import component_roots
 from barwright.operators.salting import attach, spread_join, summarise
-from barwright.workspace import checkpoint
+from barwright.workspace import Scratch, checkpoint
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
@@ -49,25 +49,8 @@ def near_duplicate_groups(
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     sign = partial(_sign, shingle_words=shingle_words, bands=bands, band_rows=band_rows)
     signed = checkpoint(add_columns(docs, sign, "n_shingles long, digest binary, bands array<long>", drop=["text"]))
-
-    # Of the documents with one set, only the first goes on.
-    linkable = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
-    aggregates = F.min("doc_id").alias("node"), F.first("bands").alias("set_bands")
-    firsts = summarise(signed.where(linkable), ["digest"], "doc_id", *aggregates)
-    copies = attach(signed.where(linkable), firsts, ["digest"], "doc_id")
-    members = checkpoint(_bucket_members(firsts.selectExpr("node AS doc_id", "set_bands AS bands")))
-    texts = checkpoint(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
-    confirm = partial(_confirmed, texts=texts, min_percent=min_percent, shingle_words=shingle_words)
-
-    # What the pivots connect is known by its least id, its hub. Only links between hubs are left to find.
-    spokes = confirm(members.select("doc_id", F.col("pivot").alias("other_id")).where("doc_id != other_id").distinct())
-    hubs = component_roots(spokes.union(copies.select("doc_id", "node"))).toDF("doc_id", "hub")
-    unsettled = texts.join(_unsettled(members, hubs), "doc_id")
-    bridges = confirm(_prefix_candidates(unsettled, min_percent, shingle_words)).select("hub", "other_hub")
-    hub_roots = component_roots(bridges).toDF("hub", "root")
-    merged = spread_join(hubs, hub_roots, ["hub"], "doc_id", "left")
-    roots = merged.select("doc_id", F.coalesce("root", "hub").alias("root")).union(hub_roots)
-
+    with Scratch(docs.sparkSession) as scratch:
+        roots = checkpoint(_group_roots(docs, signed, min_percent, shingle_words, scratch))
     component, kept = F.coalesce("root", "doc_id").alias("component_id"), F.isnull("root").alias("kept")
     return signed.join(roots, "doc_id", "left").select("doc_id", "n_shingles", component, kept)
 
@@ -121,14 +104,37 @@ def _sign(part: pa.RecordBatch, shingle_words: int, bands: int, band_rows: int)
     return [sizes, [digest.tobytes() for digest in digests], list_array(band_offsets, keys.ravel().view(np.int64))]
 
 
-def _bucket_members(signed: DataFrame) -> DataFrame:
+def _group_roots(
+    docs: DataFrame, signed: DataFrame, min_percent: int, shingle_words: int, scratch: Scratch
+) -> DataFrame:
+    """Each document that is not the first of its group, with the ``root`` that is."""
+    # Of the documents with one set, only the first goes on.
+    linkable = signed.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
+    aggregates = F.min("doc_id").alias("node"), F.first("bands").alias("set_bands")
+    firsts = summarise(linkable, ["digest"], "doc_id", *aggregates)
+    copies = attach(linkable, firsts, ["digest"], "doc_id").select("doc_id", "node")
+    members = _bucket_members(firsts.selectExpr("node AS doc_id", "set_bands AS bands"), scratch)
+    texts = scratch.store("texts", docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
+    confirm = partial(_confirmed, texts=texts, min_percent=min_percent, shingle_words=shingle_words)
+
+    # What the pivots connect is known by its least id, its hub. Only links between hubs are left to find.
+    spokes = confirm(members.select("doc_id", F.col("pivot").alias("other_id")).where("doc_id != other_id").distinct())
+    hubs = component_roots(spokes.union(copies)).toDF("doc_id", "hub")
+    unsettled = texts.join(_unsettled(members, hubs), "doc_id")
+    bridges = confirm(_prefix_candidates(unsettled, min_percent, shingle_words, scratch))
+    hub_roots = component_roots(bridges.select("hub", "other_hub")).toDF("hub", "root")
+    merged = spread_join(hubs, hub_roots, ["hub"], "doc_id", "left")
+    return merged.select("doc_id", F.coalesce("root", "hub").alias("root")).union(hub_roots)
+
+
+def _bucket_members(signed: DataFrame, scratch: Scratch) -> DataFrame:
     """The members of shared buckets. A bucket's ``pivot`` is the member whose buckets are the fullest."""
     entries = signed.select("doc_id", F.explode("bands").alias("bucket"))
     shared = summarise(entries, ["bucket"], "doc_id", F.count("*").alias("size")).where("size > 1")
     company = F.sum("size").over(Window.partitionBy("doc_id"))
-    members = checkpoint(attach(entries, shared, ["bucket"], "doc_id").withColumn("company", company))
+    members = scratch.store("shared", attach(entries, shared, ["bucket"], "doc_id").withColumn("company", company))
     pivots = summarise(members, ["bucket"], "doc_id", F.max(F.struct("company", "doc_id"))["doc_id"].alias("pivot"))
-    return attach(members, pivots, ["bucket"], "doc_id").drop("company")
+    return scratch.store("members", attach(members, pivots, ["bucket"], "doc_id").drop("company"))
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, min_percent: int, shingle_words: int) -> DataFrame:
@@ -158,7 +164,7 @@ def _unsettled(members: DataFrame, hubs: DataFrame) -> DataFrame:
     return attach(members, divided, ["bucket"], "doc_id").select("doc_id", "hub").distinct()
 
 
-def _prefix_candidates(docs: DataFrame, min_percent: int, shingle_words: int) -> DataFrame:
+def _prefix_candidates(docs: DataFrame, min_percent: int, shingle_words: int, scratch: Scratch) -> DataFrame:
     """Every pair with different hubs that could be linked, by prefix and position filters.
 
     With all shingles ordered rarest first, two sets have no more in common than either has left at their
@@ -171,14 +177,14 @@ def _prefix_candidates(docs: DataFrame, min_percent: int, shingle_words: int) ->
         hashes, offsets = shingle_sets(part["text"], shingle_words)
         return [np.diff(offsets), list_array(offsets, hashes.view(np.int64))]
 
-    sets = checkpoint(add_columns(docs, list_shingles, "size long, shingles array<long>", drop=["text"]))
+    sets = scratch.store("sets", add_columns(docs, list_shingles, "size long, shingles array<long>", drop=["text"]))
     entries = sets.select("doc_id", "hub", "size", F.explode("shingles").alias("shingle"))
     aggregates = F.count("*").alias("holders"), (F.min("hub") < F.max("hub")).alias("divided")
     shared = summarise(entries, ["shingle"], "doc_id", *aggregates).where("divided")
     left = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("holders"), "shingle")).cast("long")
     reach = F.floor(left * (100 + min_percent) / min_percent) - F.col("size")
     entries = attach(entries, shared, ["shingle"], "doc_id").select(*entries.columns, reach.alias("reach"))
-    larger = checkpoint(entries.where(100 * F.col("reach") >= min_percent * F.col("size")))
+    larger = scratch.store("prefixes", entries.where(100 * F.col("reach") >= min_percent * F.col("size")))
     smaller = larger.where("reach >= size").toDF("other_id", "other_hub", "other_size", "shingle", "other_reach")
 
     # A set meets whole hubs first, so the members of one large hub never meet each other.
@@ -189,4 +195,4 @@ def _prefix_candidates(docs: DataFrame, min_percent: int, shingle_words: int) ->
     pairs = spread_join(larger, hubs, ["shingle"], "doc_id").where(fits).join(smaller, ["shingle", "other_hub"])
     is_smaller = F.array("other_size", "other_id") < F.array("size", "doc_id")
     pairs = pairs.where(is_smaller).where("other_size <= reach AND size <= other_reach")
-    return checkpoint(pairs.select("doc_id", "hub", "other_id", "other_hub").distinct())
+    return scratch.store("candidates", pairs.select("doc_id", "hub", "other_id", "other_hub").distinct())
