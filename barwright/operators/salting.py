@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 _SALTS = 64
 
 
-def summarise(rows: DataFrame, keys: Sequence[str], spread: str, *aggregates: Column) -> DataFrame:
+def summarise(rows: DataFrame, keys: Sequence[str], spread: Column | str, *aggregates: Column) -> DataFrame:
     """Aggregate by ``keys``, noting for `attach` which ``salts`` each group's values of ``spread`` fall on."""
     salts = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), _salt(spread))).alias("salts")
     return rows.groupBy(*keys).agg(*aggregates, salts)
 
 
-def attach(rows: DataFrame, groups: DataFrame, keys: Sequence[str], spread: str, how: str = "inner") -> DataFrame:
+def attach(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], spread: Column | str, how: str = "inner"
+) -> DataFrame:
     """Join the result of `summarise`, or a part of it, back to its rows."""
     used = F.filter(F.sequence(F.lit(0), F.lit(_SALTS - 1)), lambda salt: F.getbit("salts", salt) == 1)
     salted = groups.withColumn("salt", F.explode(used)).drop("salts")
@@ -32,5 +34,5 @@ def spread_join(many: DataFrame, few: DataFrame, keys: Sequence[str], spread: st
     return attach(many, few.join(summarise(many, keys, spread), list(keys)), keys, spread, how)
 
 
-def _salt(spread: str) -> Column:
+def _salt(spread: Column | str) -> Column:
     return F.pmod(F.xxhash64(spread), F.lit(_SALTS)).cast("int")
