@@ -40,11 +40,16 @@ def remove_repeated_sentences(
             for part in slices(batch):
                 yield _spans(part, sentences, min_words, long_words)
 
-    sharded, keys = ShardedDocuments(docs), ["hash", "words"]
-    spans = sharded.rows.drop("row", "shard").mapInArrow(hash_spans, _SPANS)
-    repeated = summarise(spans, keys, "variant", F.min("id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
-    later = attach(spans, repeated, keys, "variant").where(F.col("again") | (F.col("id") > F.col("first_id")))
-    return sharded.without(later)
+    sharded = ShardedDocuments(docs)
+    return sharded.without(later_spans(sharded.rows.drop("row", "shard").mapInArrow(hash_spans, _SPANS)))
+
+
+def later_spans(spans: DataFrame) -> DataFrame:
+    """The spans that come ``again`` in their document, or whose (hash, words) a smaller ``id`` has too."""
+    # Exact copies share their variant, and rows without a doc_id their id, so only both together spread a crowd.
+    keys, document = ["hash", "words"], F.struct("id", "variant")
+    repeated = summarise(spans, keys, document, F.min("id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
+    return attach(spans, repeated, keys, document).where(F.col("again") | (F.col("id") > F.col("first_id")))
 
 
 def _sentence_edges(words: Tokens) -> np.ndarray:

@@ -3,8 +3,11 @@
 import random
 import re
 
+import pytest
+from pyspark.sql import functions as F
+
 from barwright.llm.queries import repeated_sentences
-from barwright.llm.sentence_spans import remove_repeated_sentences
+from barwright.llm.sentence_spans import later_spans, remove_repeated_sentences
 from barwright.llm.tables import read_corpus_table
 from tests.comparison import values
 from tests.llm.corpus import ODD_TEXTS, assert_clashing_columns_survive, documents, prose, with_clashing_columns, words
@@ -53,6 +56,16 @@ def test_only_the_first_of_each_span_stays(spark):
     assert everything.count(unpunctuated) == 1 and everything.count(passage) <= 1 and everything.count('"Yes!"') == 2
 
 
+@pytest.mark.parametrize("crowd", [("id", "7 AS variant"), ("least(id, 1) AS id", "hash(id) AS variant")])
+def test_a_crowd_with_one_text_or_one_id_is_spread_over_tasks(spark, crowd):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    spans = session.range(4000).selectExpr(*crowd, "id DIV 4000 AS hash", "30 AS words", "false AS again")
+    sizes = [size for _, size in later_spans(spans).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3999 and max(sizes) < 1200
+
+
 def test_odd_rows(spark):
     text = prose(random.Random(2), 5)
     docs = with_clashing_columns(documents(spark, [(None, text), (4, text), (4, text), (5, None)]), "n_removed")
