@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.llm.shards import ShardedDocuments
-from barwright.llm.texts import NON_SPACE_RUNS, RunHasher, Texts, Tokens, mix, slices
+from barwright.llm.texts import NON_SPACE_RUNS, RunHasher, Texts, Tokens, mix, run_starts, slices, sliding_minima, spread
 from barwright.operators.salting import attach, summarise
 
 _SPANS = "id long, variant int, start long, end long, hash long, words long, again boolean"
@@ -20,7 +20,7 @@ _STOPS, _CLOSERS = list(b".!?"), list(b"\"')]")
 
 
 def remove_repeated_sentences(
-    docs: DataFrame, sentences: int = 3, min_words: int = 10, long_words: int = 20
+    docs: DataFrame, sentences: int = 3, min_words: int = 10, long_words: int = 20, passage_words: int = 50
 ) -> DataFrame:
     """Remove the sentences covered by any occurrence of a span but its first, by doc_id and then position.
 
@@ -30,15 +30,21 @@ def remove_repeated_sentences(
     ``long_words`` words, so that a passage with little punctuation is caught. Spans are compared by a 64-bit
     hash and their word count, ignoring ASCII case and the kind and amount of white space.
 
+    A passage of ``passage_words`` words may lie within sentences so long that it holds no whole span. Its run
+    of ``long_words`` words that begins with the longest word then serves as one, and only that run is cut.
+    So no passage of that length stays whole where an earlier document has it.
+
     Returns every row with its text cut, and with ``n_bytes``, ``n_removed`` and ``removed_spans``. A sentence
     goes with the white space after it. Null, empty and short texts are unchanged. Rows that share a doc_id
     take nothing from each other, and a null doc_id counts as the greatest.
     """
+    if passage_words < long_words:
+        raise ValueError("passage_words must be at least long_words")
 
     def hash_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                yield _spans(part, sentences, min_words, long_words)
+                yield _spans(part, sentences, min_words, long_words, passage_words)
 
     sharded = ShardedDocuments(docs)
     return sharded.without(later_spans(sharded.rows.drop("row", "shard").mapInArrow(hash_spans, _SPANS)))
@@ -61,19 +67,33 @@ def _sentence_edges(words: Tokens) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
-def _spans(docs: pa.RecordBatch, sentences: int, min_words: int, long_words: int) -> pa.RecordBatch:
-    texts = Texts(docs["text"], lower=True)
-    words = texts.tokens(NON_SPACE_RUNS)
+def _span_ranges(
+    words: Tokens, sentences: int, min_words: int, long_words: int, passage_words: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The first word and the end of each span, in order."""
     edges = _sentence_edges(words)
-    numbers = np.arange(len(edges) - 1)
-    usual = np.maximum(numbers + sentences, np.searchsorted(edges, edges[:-1] + min_words))
-    early = np.searchsorted(edges, edges[:-1] + long_words)
-    stops = np.column_stack([usual, np.where(early < usual, early, len(edges))]).ravel()
+    firsts, beyond = edges[:-1], np.append(edges, edges[-1] + 1)
+    text_ends = words.offsets[np.searchsorted(words.offsets, firsts, "right")]
+    counted = np.maximum(np.arange(len(firsts)) + sentences, np.searchsorted(edges, firsts + min_words))
+    usual = beyond.take(counted, mode="clip")
+    shortest = np.minimum(usual, beyond[np.searchsorted(edges, firsts + long_words)])
+
+    # A passage that begins in one sentence holds a whole span only if it outlasts the shortest of the next.
+    bare_until = np.minimum(np.append(shortest, edges[-1])[1:], text_ends) - passage_words + 1
+    owners, places = spread(np.maximum(np.minimum(bare_until, edges[1:]) - firsts, 0))
+    longest_first = (words.starts - words.ends) << 32 | np.arange(edges[-1])
+    runs = sliding_minima(longest_first, passage_words - long_words + 1)[firsts[owners] + places] % (1 << 32)
 
-    firsts = np.repeat(edges[:-1], 2)
+    ranges = [(firsts << 32 | ends)[ends <= text_ends] for ends in (usual, shortest)]
+    ranges = np.sort(np.concatenate([*ranges, runs << 32 | runs + long_words]))
+    return np.divmod(ranges[run_starts(ranges)], 1 << 32)
+
+
+def _spans(docs: pa.RecordBatch, sentences: int, min_words: int, long_words: int, passage_words: int) -> pa.RecordBatch:
+    texts = Texts(docs["text"], lower=True)
+    words = texts.tokens(NON_SPACE_RUNS)
+    firsts, ends = _span_ranges(words, sentences, min_words, long_words, passage_words)
     rows = np.searchsorted(words.offsets, firsts, "right") - 1
-    whole = stops <= np.searchsorted(edges, words.offsets)[rows + 1]
-    rows, firsts, ends = rows[whole], firsts[whole], edges[stops[whole]]
     hashes = RunHasher(words.hashes())(firsts, ends)
     again = np.ones(len(hashes), bool)
     again[np.unique(hashes ^ mix(rows), return_index=True)[1]] = False

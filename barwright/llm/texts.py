@@ -53,6 +53,15 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of each run of ``width`` values, in a number of passes that is its logarithm."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values
+
+
 def list_array(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     """An Arrow column whose i-th list is ``values[offsets[i]:offsets[i + 1]]``."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,33 +14,46 @@ from tests.comparison import values
 from tests.llm.corpus import ODD_TEXTS, assert_clashing_columns_survive, documents, prose, with_clashing_columns, words
 
 
-def sentences_of(text: str) -> list[str]:
-    """The leading white space, and then each sentence with the white space after it."""
-    pieces, ended = [re.match(r"\s*", text, re.ASCII)[0]], True
+def sentences_of(text: str) -> list[list[bytes]]:
+    """The words of each sentence, each with the white space after it."""
+    sentences, ended = [], True
     for word, gap in re.findall(r"(\S+)(\s*)", text, re.ASCII):
-        pieces += [""] * ended
-        pieces[-1] += word + gap
+        sentences += [[]] * ended
+        sentences[-1].append((word + gap).encode())
         ended = "\n" in gap or bool(re.search(r"""[.!?]["')\]]?\Z""", word))
-    return pieces
+    return sentences
+
+
+def spans_of(sentences: list[list[bytes]]) -> list[tuple[int, int]]:
+    edges, spans = [0, *accumulate(map(len, sentences))], set()
+    for number, first in enumerate(edges):
+        was_long = False
+        for last in range(number + 1, len(edges)):
+            is_whole = last - number >= 3 and edges[last] - first >= 10
+            if is_whole or (edges[last] - first >= 20 and not was_long):
+                was_long = True
+                spans.add((first, edges[last]))
+            if is_whole:
+                break
+    sizes = [len(word.strip()) for sentence in sentences for word in sentence]
+    with_a_span = {start for first, end in spans for start in range(end - 49, first)}
+    for start in set(range(len(sizes) - 49)) - with_a_span:
+        first = max(range(start, start + 31), key=sizes.__getitem__)
+        spans.add((first, first + 20))
+    return sorted(spans)
 
 
 def deduplicated(rows: list[tuple[int, str | None]]) -> list[tuple[int, str | None]]:
     seen, result = set(), []
     for doc_id, text in sorted(rows):
-        lead, *sentences = sentences_of(text or "")
-        covered = set()
-        for first in range(len(sentences)):
-            span, was_long = (), False
-            for last in range(first, len(sentences)):
-                span += tuple(sentences[last].encode().lower().split())
-                is_whole = last - first >= 2 and len(span) >= 10
-                if is_whole or (len(span) >= 20 and not was_long):
-                    was_long = True
-                    covered.update(range(first, last + 1) if span in seen else ())
-                    seen.add(span)
-                if is_whole:
-                    break
-        result.append((doc_id, text and lead + "".join(s for n, s in enumerate(sentences) if n not in covered)))
+        sentences, covered = sentences_of(text or ""), set()
+        split = [word for sentence in sentences for word in sentence]
+        for first, end in spans_of(sentences):
+            span = tuple(word.strip().lower() for word in split[first:end])
+            covered.update(range(first, end) if span in seen else ())
+            seen.add(span)
+        kept = b"".join(word for n, word in enumerate(split) if n not in covered).decode()
+        result.append((doc_id, text and re.match(r"\s*", text, re.ASCII)[0] + kept))
     return result
 
 
@@ -56,6 +70,24 @@ def test_only_the_first_of_each_span_stays(spark):
     assert everything.count(unpunctuated) == 1 and everything.count(passage) <= 1 and everything.count('"Yes!"') == 2
 
 
+def test_no_passage_of_fifty_words_stays_twice_wherever_its_sentences_end(spark):
+    chance = random.Random(3)
+
+    def rambling(count: int) -> str:
+        return " ".join(word + "." * (chance.random() < 0.04) for word in words(chance, count))
+
+    passages = [rambling(50) for _ in range(150)] * 2
+    rows = [(n, f"{rambling(n % 31)} {passage} {rambling(n % 29)}") for n, passage in enumerate(passages)]
+    found = values(remove_repeated_sentences(documents(spark, rows)), "doc_id", "text")
+    assert found == deduplicated(rows) and found[:150] == rows[:150]
+    assert not any(passages[doc_id] in text for doc_id, text in found[150:])
+
+
+@pytest.mark.parametrize("text", [None, "", " ", "word"])
+def test_a_table_without_any_span(spark, text):
+    assert values(remove_repeated_sentences(documents(spark, [(1, text)])), "text", "n_removed") == [(text, 0)]
+
+
 @pytest.mark.parametrize("crowd", [("id", "7 AS variant"), ("least(id, 1) AS id", "hash(id) AS variant")])
 def test_a_crowd_with_one_text_or_one_id_is_spread_over_tasks(spark, crowd):
     session = spark.newSession()
