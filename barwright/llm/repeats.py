@@ -13,12 +13,13 @@ their first window, in a way that keeps neighbouring suffixes together:
 4. Each block builds an enhanced suffix array and reads the maximal repeats off its interval tree.
 
 Hashes only route the text; every match is decided on bytes. The passages of a frequent anchor are
-salted over as many blocks as keep each one small, and the blocks' first occurrences are then merged.
+salted over as many blocks as keep each one small, and the blocks' first occurrences are then merged:
+within each task first, so that what is left to shuffle does not grow with the number of copies.
 """
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -39,6 +40,7 @@ from barwright.llm.texts import (
     offsets_of,
     run_starts,
     slices,
+    sliding_minima,
     spread,
 )
 from barwright.session import task_count
@@ -52,6 +54,9 @@ TILES_PER_BLOCK = 64
 # Small blocks share a suffix array up to this size. They have no window in common, so nothing changes.
 _ARRAY_BYTES = 1 << 16
 
+# The first occurrences that a task holds back to compare with those of its later blocks.
+_HELD_WINDOWS = 1 << 17
+
 # Anchors travel packed, in one cell per shard and bucket. The bucket stands for the hash's other bits,
 # and on the way to it a home is a label of 16 bits, which need only tell apart the tiles of one shard.
 _ANCHOR = np.dtype([("hash", "<u4"), ("home", "<u4"), ("tiles", "<u4")])
@@ -71,9 +76,9 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, tiles_per_bloc
     """
     sharded = ShardedDocuments(docs)
     blocks = _blocks(sharded, min_length, tiles_per_block)
-    findings = blocks.mapInArrow(partial(_findings, min_length=min_length), _FINDINGS)
+    findings = blocks.mapInArrow(lambda batches: combine_findings(_findings(batches, min_length)), _FINDINGS)
 
-    # A finding with a window is a first occurrence in a salted block. A window has one per suffix array.
+    # A finding with a window is a first occurrence in salted blocks. A window has about one per task.
     settled = F.col("window").isNull()
     first_id = F.min("id").over(Window.partitionBy("window", F.when(settled, F.xxhash64("id", "variant"))))
     later = findings.withColumn("first_id", first_id).where(settled | (F.col("id") > F.col("first_id")))
@@ -129,11 +134,7 @@ def _window_anchors(raw: bytes, min_length: int) -> np.ndarray:
     for step in range(8, span, 8):
         least *= GOLDEN_RATIO
         least += loads[step : step + len(least)]
-    covered, substrings = 1, min_length - span + 1
-    while covered < substrings:
-        step = min(covered, substrings - covered)
-        least, covered = np.minimum(least[:-step], least[step:]), covered + step
-    return least[: len(raw)]
+    return sliding_minima(least, min_length - span + 1)[: len(raw)]
 
 
 def _anchor_runs(docs: pa.Table, min_length: int, buckets: int) -> tuple[np.ndarray, ...]:
@@ -278,6 +279,37 @@ def _findings(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator[pa
         yield _finding_rows(rows, tree.passage[suffixes], places, np.full(len(windows), min_length), windows)
 
 
+def combine_findings(findings: Iterable[pa.RecordBatch], held_windows: int = _HELD_WINDOWS) -> Iterator[pa.RecordBatch]:
+    """The same findings, but settled (without a window) where this task has that window under a smaller id.
+
+    The blocks of one home follow each other, so little need be held. What is let go early is settled later.
+    """
+    held, count = [], 0
+    for batch in filter(len, findings):
+        if batch["window"].null_count:
+            yield batch
+            continue
+        held.append(batch)
+        if (count := count + len(batch)) >= held_windows:
+            later, firsts = _later_and_first(pa.concat_batches(held))
+            yield later
+            held, count = [firsts], len(firsts)
+            if 2 * count > held_windows:
+                yield firsts
+                held, count = [], 0
+    if held:
+        yield from _later_and_first(pa.concat_batches(held))
+
+
+def _later_and_first(findings: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    windows, ids = findings["window"].dictionary_encode().indices.to_numpy(), findings["id"].to_numpy()
+    first_ids = np.full(len(ids), LAST_ID)
+    np.minimum.at(first_ids, windows, ids)
+    is_later = ids > first_ids[windows]
+    later = findings.drop_columns("window").filter(is_later)
+    return later.append_column("window", pa.nulls(len(later), pa.binary())), findings.filter(~is_later)
+
+
 def _finding_rows(
     rows: pa.RecordBatch, passages: np.ndarray, starts: pa.Array, lengths: np.ndarray, windows: list
 ) -> pa.RecordBatch:

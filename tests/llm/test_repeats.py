@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from barwright.llm.queries import repeated_bytes
-from barwright.llm.repeats import maximal_repeats, remove_repeats
+from barwright.llm.repeats import combine_findings, maximal_repeats, remove_repeats
 from barwright.llm.suffix_array import RepeatTree
 from barwright.llm.tables import read_corpus_table
 from barwright.llm.texts import Texts
@@ -85,6 +85,16 @@ def test_removal_is_exact_however_blocks_are_salted(spark, length, tiles_per_blo
         assert len(found[doc_id].text) + found[doc_id].n_removed == found[doc_id].n_bytes == len(text)
 
 
+@pytest.mark.parametrize("held_windows, most_left", [(10_000, 20), (64, 20), (8, 2000)])
+def test_a_task_passes_on_one_first_occurrence_however_many_blocks_have_it(held_windows, most_left):
+    windows, ids = [bytes([n]) for n in range(20)], random.Random(6).sample(range(100), 100)
+    blocks = [pa.record_batch({"id": [doc_id] * 20, "place": range(20), "window": windows}) for doc_id in ids]
+    found = [row for batch in combine_findings(blocks, held_windows) for row in batch.to_pylist()]
+    assert sorted((row["id"], row["place"]) for row in found) == [(n, at) for n in range(100) for at in range(20)]
+    assert [row["window"] for row in found if row["id"] == 0] == windows
+    assert sum(row["window"] is not None for row in found) <= most_left
+
+
 def test_a_group_lists_occurrences_that_are_no_neighbours(spark):
     passage = prose(random.Random(2), 4).replace("ñ", "n").replace("ö", "o")
     groups = maximal_repeats(documents(spark, [(n, f"{'#' * n}{n}{passage}{n}") for n in range(5)]))
