@@ -1,7 +1,7 @@
 """Finding and removing the text of benchmark items in training documents."""
 
 import math
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -105,13 +105,21 @@ def _mark(part: pa.RecordBatch, index: Broadcast) -> list:
     else:
         spans, item_ids = [[] for _ in range(len(part))], [set() for _ in range(len(part))]
 
+    # A window may be frequent on both sides, as a prompt is that all items share, so it is verified only once.
+    @cache
+    def items_with(found: bytes, low: int, high: int) -> set[str | None]:
+        entries, split = index["windows"][low:high].tolist(), found.split()
+        return {index["item_ids"][item] for item, a, b in entries if index["text"][a:b].split() == split}
+
+    listed = set()
     for row, first, end, low, high in _hash_hits(words, index):
         start, stop = words.starts[first], words.ends[end - 1]
-        found = texts.raw[start:stop].translate(_SYMBOLS_TO_SPACES).split()
-        entries = index["windows"][low:high].tolist()
-        if items := {index["item_ids"][item] for item, a, b in entries if index["text"][a:b].split() == found}:
+        found = b" ".join(texts.raw[start:stop].translate(_SYMBOLS_TO_SPACES).split())
+        if items := items_with(found, low, high):
             spans[row].append((start - texts.offsets[row], stop - texts.offsets[row]))
-            item_ids[row] |= items - {None}
+            if (row, found) not in listed:
+                listed.add((row, found))
+                item_ids[row] |= items - {None}
 
     n_hit = np.zeros(len(part), np.int64)
     for row, found in enumerate(spans):

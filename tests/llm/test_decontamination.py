@@ -59,6 +59,14 @@ def test_hits_are_exact_in_one_pass_or_several(spark, max_index_bytes):
     assert values(marked, "doc_id", "n_words", "n_hit", "item_ids") == overlap(rows, items)
 
 
+def test_a_window_that_is_frequent_on_both_sides(spark):
+    prompt = "answer the following question with one of the letters below "
+    items = [(n, f"{prompt}q{n}") for n in range(2000)] + [(-1, "na " * 20_000)]
+    rows = [(1, prompt * 2000), (2, "Na, " * 50_000), (3, f"{prompt}q7"), (4, "na " * 9)]
+    marked = mark_contamination(documents(spark, rows), benchmark_of(spark, items))
+    assert values(marked, "doc_id", "n_words", "n_hit", "item_ids") == overlap(rows, items)
+
+
 def test_removing_spans_or_documents(spark):
     rows = [(1, "Before é: the, SECRET answer! After"), (None, "clean"), (2, None), (2, None)]
     docs = with_clashing_columns(documents(spark, rows), "n_hit")
