@@ -64,13 +64,13 @@ def extract_main_text(
     rows = pages.select(
         other_columns(pages, "html", "text").alias("page"),
         _host("url").alias("host"),
-        F.xxhash64("url").alias("address"),
+        F.xxhash64("url", "html").alias("fetch"),
         F.col("html").alias("text"),
     )
     if size <= max_broadcast_bytes:
         rows = rows.join(F.broadcast(templates), "host", "left")
     else:
-        rows = spread_join(rows, templates, ["host"], "address", "left")
+        rows = spread_join(rows, templates, ["host"], "fetch", "left")
 
     def extract(part: pa.RecordBatch) -> list[list[str]]:
         pairs = zip(part["text"].to_pylist(), part["template"].to_pylist())
