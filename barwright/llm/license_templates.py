@@ -11,6 +11,28 @@ class Template(NamedTuple):
     text: str
 
 
+# SPDX identifiers of widely used licenses, as source files give them in a tag.
+_TAGGED = """0BSD AGPL-3.0 Apache-2.0 Artistic-2.0 BSD-2-Clause BSD-3-Clause BSL-1.0 BUSL-1.1 CC0-1.0 CDDL-1.0 EPL-1.0
+    EPL-2.0 EUPL-1.2 GPL-2.0 GPL-3.0 ISC LGPL-2.1 LGPL-3.0 MIT MPL-2.0 OFL-1.1 SSPL-1.0 Unlicense Zlib""".split()
+
+# The Creative Commons licenses: the names of their terms, the sets of terms on offer, and the versions.
+_CC_NAMES = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+_CC_TERMS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
+_CC_VERSIONS = ("2.0", "3.0", "4.0")
+
+
+def _creative_commons(terms: str, version: str) -> tuple[Template, ...]:
+    """The three ways in which such a license is cited: by its initials, its full name and the words of its address."""
+    identifier = f"CC-{terms}-{version}"
+    name = "-".join(_CC_NAMES[term] for term in terms.split("-"))
+    wordings = {
+        "notice": f"CC {terms} {version}",
+        "name": f"Creative Commons {name if version >= '4' else name.replace('Derivatives', 'Derivs')} {version}",
+        "link": f"creativecommons.org licenses {terms} {version}",
+    }
+    return tuple(Template(f"{identifier.lower()}-{kind}", identifier, text) for kind, text in wordings.items())
+
+
 # The customary wording of each license's notice or operative paragraph.
 TEMPLATES = (
     Template("rights-reserved", "LicenseRef-All-Rights-Reserved", "All rights reserved"),
@@ -22,10 +44,12 @@ TEMPLATES = (
     Template("agpl-notice", "AGPL-3.0", "GNU Affero General Public License"),
     Template("mpl-2.0-notice", "MPL-2.0", "Mozilla Public License, v. 2.0"),
     Template("cc0-notice", "CC0-1.0", "CC0 1.0 Universal"),
-    *(
-        Template(f"cc-{terms}-4.0-notice".lower(), f"CC-{terms}-4.0", f"CC {terms} 4.0")
-        for terms in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
-    ),
+    Template("gfdl-notice", "GFDL", "GNU Free Documentation License"),
+    Template("epl-notice", "EPL", "Eclipse Public License"),
+    Template("bsl-1.0-notice", "BSL-1.0", "Boost Software License"),
+    Template("odbl-notice", "ODbL-1.0", "Open Database License"),
+    *(cited for terms in _CC_TERMS for version in _CC_VERSIONS for cited in _creative_commons(terms, version)),
+    *(Template(f"{tagged.lower()}-tag", tagged, f"SPDX-License-Identifier: {tagged}") for tagged in _TAGGED),
     Template(
         "mit-grant",
         "MIT",

@@ -44,6 +44,19 @@ def test_copies_are_found_at_any_offset_and_with_edits(spark, max_index_bytes):
     assert values(scan_licenses(documents(spark, rows), max_index_bytes=max_index_bytes), *COLUMNS) == expected
 
 
+def test_a_citation_names_its_own_license_and_no_relative(spark):
+    cited = {
+        "// SPDX-License-Identifier: LGPL-2.1-or-later": "LGPL-2.1",
+        "# SPDX-License-Identifier: BSD-3-Clause": "BSD-3-Clause",
+        "under a Creative Commons Attribution-ShareAlike 3.0 Unported License": "CC-BY-SA-3.0",
+        "Creative Commons Attribution-NonCommercial-NoDerivs 2.0": "CC-BY-NC-ND-2.0",
+        "Creative Commons Attribution 4.0 International": "CC-BY-4.0",
+        "see https://creativecommons.org/licenses/by-nc-sa/4.0/deed.en": "CC-BY-NC-SA-4.0",
+    }
+    found = scan_licenses(documents(spark, enumerate(cited)))
+    assert values(found, "doc_id", "license") == list(enumerate(cited.values()))
+
+
 def test_phrases_scattered_over_a_document_are_no_match(spark):
     chance, split = random.Random(2), TEMPLATES[-1].text.split()
     text = " ".join(f"{' '.join(split[at : at + 18])} {prose(chance, 60)}" for at in range(0, len(split), 9))
