@@ -1,6 +1,7 @@
 """The corpus tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barwright.filesystem import escape_glob
 from barwright.sources.schemas import require_columns
@@ -21,3 +22,9 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     rows = spark.read.parquet(escape_glob(path))
     require_columns(rows.columns, REQUIRED_COLUMNS[name], path)
     return rows
+
+
+def table_stamp(spark: SparkSession, data_dir: str, name: str) -> int:
+    """A hash of the paths, sizes and times of a table's files, which changes when they do. No file is opened."""
+    files = spark.read.load(escape_glob(table_path(data_dir, name)), "binaryFile", recursiveFileLookup=True)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
