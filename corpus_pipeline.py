@@ -4,6 +4,10 @@ Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the data folder with
 All but the last return the columns that they were given. An empty table passes through every stage.
 """
 
+import argparse
+import hashlib
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +18,8 @@ from barwright.llm.frames import other_columns, quoted
 from barwright.llm.near_duplicates import drop_near_duplicates
 from barwright.llm.quality import fit_resampler
 from barwright.llm.repeats import remove_repeats
-from barwright.llm.tables import read_corpus_table
+from barwright.llm.tables import read_corpus_table, table_stamp
+from barwright.session import build_session, local_settings
 from barwright.workspace import new_folder
 
 
@@ -61,19 +66,47 @@ STAGES = [
     ("sentencepiece_encoding", encode_documents),
 ]
 
+# The table that a stage reads beside its documents.
+_SIDE_TABLES = {keep_good_documents: "labels", drop_benchmark_leaks: "benchmark"}
+
 
 def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
-    """Apply `STAGES` to the documents of a data folder, writing each result as Parquet below ``out``.
+    """The result of `write_stages`. ``out`` is by default a new path in the shared folder."""
+    return spark.read.parquet(escape_glob(write_stages(spark, sf_dir, out or new_folder(spark, "corpus"))))
+
+
+def write_stages(spark: SparkSession, sf_dir: str, out: str) -> str:
+    """Apply `STAGES` to the documents of a data folder, write each result below ``out``, and return the last's path.
 
-    ``out`` is by default a new path in the shared folder. A stage writes to a name of its own and then
-    publishes that name, so a stopped run that is given the same ``out`` goes on after its last whole stage.
+    A stage writes to a name of its own, and then publishes that name under a stamp of all input files that led
+    to it. So a run that is given the same ``out`` goes on after the last whole stage whose input is unchanged:
+    a new benchmark repeats the last two stages, and new documents repeat all.
     """
-    output = Folder(spark, out or new_folder(spark, "corpus"))
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    output, docs = Folder(spark, out), read_corpus_table(spark, sf_dir, "documents")
+    stamps = [table_stamp(spark, sf_dir, "documents")]
     for name, stage in STAGES:
-        if not output.exists(f"{name}.done"):
-            attempt = Folder(spark, join(output.path, name)).new_entry()
+        if stage in _SIDE_TABLES:
+            stamps.append(table_stamp(spark, sf_dir, _SIDE_TABLES[stage]))
+        note = f"{name}-{hashlib.blake2b(str(stamps).encode(), digest_size=8).hexdigest()}.done"
+        if not output.exists(note):
+            attempt = Folder(spark, join(out, name)).new_entry()
             stage(spark, docs, sf_dir).write.parquet(attempt.path)
-            output.publish_text(f"{name}.done", attempt.name)
-        docs = spark.read.parquet(escape_glob(join(output.path, name, output.read_text(f"{name}.done"))))
-    return docs
+            output.publish_text(note, attempt.name)
+        path = join(out, name, output.read_text(note))
+        docs = spark.read.parquet(escape_glob(path))
+    return path
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline and print where its tokens are."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("--data", required=True, help="the folder of documents, labels and benchmark")
+    parser.add_argument("--out", required=True, help="the pipeline's folder; give the same one to go on after a stop")
+    parser.add_argument("--cores", type=int, help="run on this machine, with so many cores")
+    arguments = parser.parse_args(argv)
+    spark = build_session(local_settings(arguments.cores) if arguments.cores else {})
+    print(write_stages(spark, arguments.data, arguments.out))
+
+
+if __name__ == "__main__":
+    main()
