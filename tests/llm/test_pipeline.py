@@ -1,5 +1,6 @@
 """The pipeline on documents with planted faults, on odd rows, and after a stop."""
 
+import os
 import random
 
 import pytest
@@ -33,6 +34,23 @@ def test_each_stage_removes_its_own_fault_and_a_rerun_repeats_nothing(spark, tmp
     assert corpus_pipeline.run(spark, data_dir, folder).count() == 81 and data_files(folder) == written
 
 
+def test_a_rerun_repeats_the_stages_whose_input_has_changed(spark, tmp_path, folder, monkeypatch, capsys):
+    texts = [prose(random.Random(seed), 20) for seed in range(4)]
+    data_dir = write_tables(spark, tmp_path, documents(spark, enumerate(texts[:3])), [], [])
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda _: spark)
+
+    def ids_and_attempts() -> tuple[list[int], list[int]]:
+        corpus_pipeline.main(["--data", data_dir, "--out", folder])
+        attempts = [len(os.listdir(f"{folder}/{name}")) for name, _ in corpus_pipeline.STAGES]
+        return values(spark.read.parquet(capsys.readouterr().out.strip()), "doc_id"), attempts
+
+    assert ids_and_attempts() == ([0, 1, 2], [1, 1, 1, 1, 1])
+    documents(spark, [(1, texts[1])]).toDF("item_id", "text").write.parquet(f"{data_dir}/benchmark.parquet", "append")
+    assert ids_and_attempts() == ([0, 2], [1, 1, 1, 2, 2])
+    documents(spark, [(3, texts[3])]).write.parquet(f"{data_dir}/documents.parquet", "append")
+    assert ids_and_attempts() == ([0, 2, 3], [2, 2, 2, 3, 3])
+
+
 def test_odd_rows_pass_through_every_stage(spark, tmp_path):
     rows = [*enumerate(ODD_TEXTS), (None, "no id"), (3, "x")]
     docs = documents(spark, rows).selectExpr("*", "bigint(null) AS n_chars")
