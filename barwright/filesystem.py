@@ -54,6 +54,11 @@ class Folder:
         """The folder's absolute URI, as Spark writes it in the paths of its files."""
         return self._filesystem.makeQualified(self._root).toString()
 
+    def mounted_path(self) -> str | None:
+        """The path by which the operating system knows the folder; None if it lies in another kind of store."""
+        uri = self._filesystem.makeQualified(self._root).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def exists(self, *names: str) -> bool:
         """Whether the folder itself exists, or the entry that ``names`` lead to."""
         return self._filesystem.exists(self._entry(*names))

@@ -10,7 +10,7 @@ from barwright.conventions import VENDOR_SUFFIX
 # File systems allow 255 bytes in a name. Spark writes these characters as three, and reads the
 # reserved value back as null.
 _FOLDER_BYTES = 255 - len("ticker=")
-_ESCAPED_IN_FOLDERS = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
+ESCAPED_IN_FOLDERS = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
 _RESERVED_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 STAND_IN_PREFIX = "~sha256-"
@@ -40,7 +40,7 @@ def plain_ticker(spelling: Column) -> Column:
 def fits_folder_name(ticker: Column) -> Column:
     """Whether a ticker can itself be the value of a partition folder."""
     size = F.octet_length(ticker)
-    escapes = F.regexp_count(ticker, F.lit(_ESCAPED_IN_FOLDERS))
+    escapes = F.regexp_count(ticker, F.lit(ESCAPED_IN_FOLDERS))
     short_enough = (size <= _FOLDER_BYTES // 3) | (size + 2 * escapes <= _FOLDER_BYTES)
     return short_enough & ~ticker.contains("\0") & (ticker != _RESERVED_FOLDER) & ~ticker.startswith(STAND_IN_PREFIX)
 

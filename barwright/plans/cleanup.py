@@ -13,7 +13,7 @@ from barwright.defaults import REFRESH_DAYS
 from barwright.plans.refresh import refresh_refined
 from barwright.sinks.catalog import is_registered
 from barwright.sinks.lease import lease
-from barwright.sinks.refined import read_version, refined_table
+from barwright.sinks.refined import count_version, refined_table
 from barwright.sinks.versioned import Cleanup
 from barwright.sources.raw import open_raw
 from barwright.sources.tables import raw_path
@@ -59,4 +59,4 @@ def refined_version_cleanup(spark: SparkSession, data_dir: str, days: Sequence[d
 
 
 def _stored_rows(spark: SparkSession, path: str, name: str) -> DataFrame:
-    return read_version(spark, path).groupBy("ticker").agg(F.count("*").alias(name))
+    return count_version(spark, path).withColumnRenamed("count", name)

@@ -13,6 +13,7 @@ from barwright.operators.files import FileSelection
 from barwright.operators.refined import REFINED_COLUMNS, REFINED_SCHEMA, refine_files, refine_rows
 from barwright.session import task_count
 from barwright.sinks.catalog import register_renaming_view, register_table
+from barwright.sinks.ticker_folders import count_ticker_folders, write_ticker_folders
 from barwright.sinks.versioned import VersionedTable
 from barwright.sources.schemas import BIGINT, STRING, schema_of
 
@@ -47,9 +48,20 @@ class Layout(StrEnum):
         return schema_of(**REFINED_COLUMNS, **({"true_ticker": STRING} if self.partition_by else {"row_id": BIGINT}))
 
 
+class _TickerTable(VersionedTable):
+    """Versions with a folder per ticker, which a mounted disk has a cheaper way to write."""
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        if mounted := Folder(self.spark, path).mounted_path():
+            write_ticker_folders(rows, mounted)
+        else:
+            super()._write(rows, path)
+
+
 def refined_table(spark: SparkSession, folder: str, layout: Layout = Layout.BY_TICKER) -> VersionedTable:
     """The stored versions of the refined table in ``folder``."""
-    return VersionedTable(spark, folder, layout.schema, layout.partition_by)
+    kind = _TickerTable if layout is Layout.BY_TICKER else VersionedTable
+    return kind(spark, folder, layout.schema, layout.partition_by)
 
 
 def publish_refined(raw: DataFrame, selection: FileSelection, folder: str, layout: Layout = Layout.BY_TICKER) -> str:
@@ -76,6 +88,15 @@ def read_version(spark: SparkSession, path: str) -> DataFrame:
     return stored.withColumn("ticker", F.coalesce("true_ticker", "ticker")).select(*REFINED_COLUMNS)
 
 
+def count_version(spark: SparkSession, path: str) -> DataFrame:
+    """The ``count`` of rows that a version's folder now holds of each ``ticker``."""
+    folder = Folder(spark, path)
+    mounted = folder.mounted_path()
+    if mounted and folder.exists() and Layout.of(spark, path) is Layout.BY_TICKER:
+        return count_ticker_folders(spark, mounted)
+    return read_version(spark, path).groupBy("ticker").count()
+
+
 def read_refined(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of the current version, without the catalog."""
     paths = refined_table(spark, folder).current_paths()

@@ -46,7 +46,7 @@ class VersionedTable:
     def stage(self, rows: DataFrame) -> str:
         """Write rows that readers do not see yet, and return their folder."""
         path = self._folder(_DATA).new_entry().path
-        rows.select(*self.schema.names).write.partitionBy(*self.partition_by).parquet(path)
+        self._write(rows.select(*self.schema.names), path)
         return path
 
     def has_staged(self, label: str) -> bool:
@@ -96,6 +96,9 @@ class VersionedTable:
         """The rows of staged folders, whether or not they are current."""
         return read_parquet(self.spark, paths, self.schema)
 
+    def _write(self, rows: DataFrame, path: str) -> None:
+        rows.write.partitionBy(*self.partition_by).parquet(path)
+
     def _notes(self) -> list[str]:
         return sorted(name for name in self._folder(_VERSIONS).entries() if name.endswith(".json"))
 
