@@ -15,6 +15,7 @@ from barwright.functions.dates import date_literal
 from barwright.functions.symbols import is_filled
 from barwright.operators.files import dated_rows, landed_dates, named_between
 from barwright.operators.skew import large_keys
+from barwright.session import tasks_for
 from barwright.sources.schemas import BAR_VALUES
 from barwright.workspace import broadcast_if_small
 
@@ -47,15 +48,17 @@ def daily_bars(raw: DataFrame) -> DataFrame:
 
     The rows are shuffled once, by ticker, and come out sorted by date, so that windows and groups
     per ticker need no further shuffle. Tickers with too many rows for that are reduced to their
-    bars beforehand, by an aggregate that shrinks them within each scanning task.
+    bars beforehand, by an aggregate that shrinks them within each scanning task. The number of
+    tasks follows the number of rows, so that what each must sort does not grow with the market.
     """
-    return last_per_date(dated_rows(_with_busy_tickers_reduced(_rows_with_ticker(raw))))
+    return last_per_date(_spread_by_ticker(dated_rows(_with_busy_tickers_reduced(_rows_with_ticker(raw))), raw))
 
 
 def bars_by_month(raw: DataFrame) -> DataFrame:
     """`daily_bars` with their ``month``, whose one shuffle leaves them ready to be written by month."""
     rows = with_month(dated_rows(_with_busy_tickers_reduced(_rows_with_ticker(raw))))
-    return last_per_date(rows.repartitionByRange("month", "ticker"), within=("month", "ticker"))
+    keys, tasks = ("month", "ticker"), tasks_for(raw.sparkSession, raw.count())
+    return last_per_date(rows.repartitionByRange(tasks, *keys) if tasks > 1 else rows.repartitionByRange(*keys), keys)
 
 
 def bars_from(raw: DataFrame, first: date, lookback: int) -> DataFrame:
@@ -80,7 +83,8 @@ def bars_from(raw: DataFrame, first: date, lookback: int) -> DataFrame:
         return daily_bars(raw)
     is_recent = named_between(start, date.max)
     older = last_written(rows.where(~is_recent).join(regulars, "ticker", "left_anti"), _FILE_KEY)
-    return last_per_date(dated_rows(_with_busy_tickers_reduced(rows.where(is_recent)).unionByName(older)))
+    needed = dated_rows(_with_busy_tickers_reduced(rows.where(is_recent)).unionByName(older))
+    return last_per_date(_spread_by_ticker(needed, raw))
 
 
 def with_month(bars: DataFrame) -> DataFrame:
@@ -144,6 +148,12 @@ def _rows_with_ticker(raw: DataFrame) -> DataFrame:
     return raw.where(is_filled(F.col("ticker"))).select(*_FILE_KEY, "row_id", *BAR_VALUES)
 
 
+def _spread_by_ticker(rows: DataFrame, raw: DataFrame) -> DataFrame:
+    """``rows`` in enough tasks for all of ``raw``, which is cheaper to count. A small input is left to Spark."""
+    tasks = tasks_for(raw.sparkSession, raw.count())
+    return rows.repartition(tasks, "ticker") if tasks > 1 else rows
+
+
 def _with_busy_tickers_reduced(rows: DataFrame) -> DataFrame:
     busy = large_keys(rows, ["ticker"])
     if not busy:

@@ -87,7 +87,9 @@ def stale_runs(bars: DataFrame, min_bars: int = 5) -> DataFrame:
     """Runs of at least ``min_bars`` bars with the very same close: a halt or a stuck feed."""
     moved = F.coalesce(F.col("close") != F.lag("close").over(by_date()), F.lit(True))
     return (
-        bars.withColumn("moved", moved)
+        bars.withColumns({"moved": moved, "stays": F.col("close") == F.lead("close").over(by_date())})
+        # Most bars are a run of one, and each would take up a group of its own.
+        .where(~F.col("moved") | F.col("stays") | F.lit(min_bars <= 1))
         .withColumn("run", F.count_if("moved").over(by_date()))
         .dropna(subset="close")
         .groupBy("ticker", "run")

@@ -1,5 +1,6 @@
 """Session settings. The library works with any session; the command line builds its own."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -16,6 +17,10 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# The rows that one task is meant to sort. A larger input gets more tasks.
+TASK_ROWS_SETTING = "spark.barwright.taskRows"
+TASK_ROWS = 500_000
+
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -42,6 +47,13 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(adaptive or spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """The tasks that give each at most its `TASK_ROWS` of so many rows: one, or else the same number per core."""
+    needed = math.ceil(row_count / int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS))))
+    cores = spark.sparkContext.defaultParallelism
+    return math.ceil(needed / cores) * cores if needed > 1 else 1
+
+
 def limit_listing_tasks(spark: SparkSession) -> None:
     """List folders with `task_count` tasks, unless the session has a number of its own.
 
