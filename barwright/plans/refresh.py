@@ -14,6 +14,7 @@ from barwright.operators.files import FileSelection, select_files
 from barwright.operators.refined import REFINED_COLUMNS, REFINED_SCHEMA, refine_with_lookback
 from barwright.operators.validation import BAR_RULES, PLACEMENT_RULES
 from barwright.plans.validation import quarantine
+from barwright.session import in_few_tasks
 from barwright.sinks.catalog import is_registered, register_table
 from barwright.sinks.lease import lease
 from barwright.sinks.refined import Layout, publish_refined, refined_table, register_refined
@@ -101,7 +102,7 @@ def ticker_history(spark: SparkSession, ticker: str, table: str = REFINED_TABLE)
 def refined_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and register the refined table, and return it."""
     refresh_refined(spark, raw_path(spark, data_dir), new_folder(spark, "refined"))
-    return spark.table(REFINED_TABLE).select(*REFINED_COLUMNS)
+    return in_few_tasks(spark.table(REFINED_TABLE)).select(*REFINED_COLUMNS)
 
 
 def refined_lookback_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -54,6 +54,11 @@ def tasks_for(spark: SparkSession, row_count: int) -> int:
     return math.ceil(needed / cores) * cores if needed > 1 else 1
 
 
+def in_few_tasks(scan: DataFrame) -> DataFrame:
+    """Read many small files in `task_count` tasks. Left alone, Spark starts one for every few dozen files."""
+    return scan.coalesce(task_count(scan.sparkSession))
+
+
 def limit_listing_tasks(spark: SparkSession) -> None:
     """List folders with `task_count` tasks, unless the session has a number of its own.
 

@@ -11,7 +11,7 @@ from barwright.functions.symbols import STAND_IN_PREFIX, fits_folder_name, folde
 from barwright.operators.bars import usable_rows
 from barwright.operators.files import FileSelection
 from barwright.operators.refined import REFINED_COLUMNS, REFINED_SCHEMA, refine_files, refine_rows
-from barwright.session import task_count
+from barwright.session import task_count, tasks_for
 from barwright.sinks.catalog import register_renaming_view, register_table
 from barwright.sinks.ticker_folders import count_ticker_folders, write_ticker_folders
 from barwright.sinks.versioned import VersionedTable
@@ -71,12 +71,13 @@ def publish_refined(raw: DataFrame, selection: FileSelection, folder: str, layou
     bytes suggest, so the tasks are not left to be coalesced.
     """
     spark, ticker = raw.sparkSession, F.col("ticker")
+    tasks = max(task_count(spark), tasks_for(spark, selection.row_count))
     if layout is Layout.BY_TICKER:
         names = {"true_ticker": F.when(~fits_folder_name(ticker), ticker), "ticker": folder_name(ticker)}
         rows = usable_rows(raw.where(selection.is_selected())).withColumns(names)
-        refined = refine_rows(rows, selection.row_count, task_count(spark), carry=["true_ticker"])
+        refined = refine_rows(rows, selection.row_count, tasks, carry=["true_ticker"])
     else:
-        refined = refine_files(raw, selection, task_count(spark))
+        refined = refine_files(raw, selection, tasks)
     return refined_table(spark, folder, layout).publish(refined)
 
 

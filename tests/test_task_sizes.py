@@ -1,12 +1,15 @@
 """What one task holds does not grow with the market."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from barwright.operators.bars import bars_by_month, bars_from, daily_bars
 from barwright.operators.quality import stale_runs
-from barwright.session import TASK_ROWS_SETTING
-from tests.builders import bars_of, raw_of, series, weekdays
+from barwright.plans.refresh import refined_refresh
+from barwright.session import TASK_ROWS_SETTING, task_count
+from tests.builders import bars_of, raw_of, series, weekdays, write_table
 from tests.comparison import values
 
 TASK_ROWS = 100
@@ -34,3 +37,11 @@ def test_more_rows_make_more_tasks_and_not_larger_ones(spark, small_tasks, to_ba
 def test_stale_runs_keep_their_first_and_last_bars(spark, min_bars, lengths):
     bars = bars_of(spark, series("A", [1, 2, 2, 2, 2, 2, None, None, 2, 2, 3]))
     assert [length for _, length in values(stale_runs(bars, min_bars), "first_date", "bars")] == lengths
+
+
+def test_a_refresh_has_tasks_by_its_rows_and_not_by_its_files(spark, tmp_path, small_tasks):
+    write_table(tmp_path, "raw_bars", [row for number in range(400) for row in series(f"T{number}", [7] * 10)])
+    refined = refined_refresh(spark, str(tmp_path))
+    writers = {Path(file).name.split("-")[1] for file in refined.inputFiles()}
+    assert refined.count() == 4000 and len(writers) >= 4000 / (2 * TASK_ROWS)
+    assert refined.rdd.getNumPartitions() <= task_count(spark)
