@@ -11,6 +11,7 @@ from barwright.operators.bars import bar_dates, by_date, daily_bars, last_writte
 from barwright.operators.files import select_files, with_date
 from barwright.operators.refined import INDICATORS, as_published, with_indicators
 from barwright.operators.validation import PLACEMENT_RULES, with_reasons
+from barwright.session import in_few_tasks
 from barwright.sinks.partitioned import PartitionedTable
 from barwright.sinks.refined import publish_refined, read_refined, refined_table
 from barwright.sinks.versioned import VersionedTable
@@ -51,7 +52,7 @@ def stream_refined_refresh(
         refined_table(spark, output).remove_unused()
 
     process_available(stream_table(spark, data_dir, "raw_bars", files_per_batch), folder, republish)
-    return read_refined(spark, output)
+    return in_few_tasks(read_refined(spark, output))
 
 
 def stream_landing_monitor(

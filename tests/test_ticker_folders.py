@@ -7,9 +7,11 @@ from pathlib import Path
 import pytest
 
 from barwright.plans.refresh import refresh_refined
+from barwright.session import task_count
 from barwright.sinks.refined import count_version
 from barwright.sinks.ticker_folders import count_ticker_folders, write_ticker_folders
-from tests.builders import UNNAMEABLE_TICKERS, raw_of, series
+from barwright.streaming.bars import stream_refined_refresh
+from tests.builders import FRIDAY, UNNAMEABLE_TICKERS, raw_of, raw_row, series, write_table
 from tests.comparison import values
 
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
@@ -65,3 +67,11 @@ def test_counts_cover_sliced_and_renamed_tickers_in_any_store(spark, tmp_path, t
     assert values(count_version(spark, path), "ticker", "count") == expected
     assert values(spark.table(table_name).groupBy("ticker").count(), "ticker", "count") == expected
     assert count_version(spark, f"{path}-gone").isEmpty()
+
+
+def test_a_stream_writes_one_file_per_ticker_and_reads_them_in_few_tasks(spark, tmp_path, folder):
+    tickers = [f"T{number:03d}" for number in range(400)]
+    write_table(tmp_path, "raw_bars", [raw_row(FRIDAY, ticker) for ticker in tickers])
+    refined = stream_refined_refresh(spark, str(tmp_path), folder)
+    assert ticker_files(folder) == [f"ticker={ticker}" for ticker in tickers]
+    assert values(refined, "ticker") == tickers and refined.rdd.getNumPartitions() <= task_count(spark)
