@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barwright.operators.bars import bars_by_month, bars_from, daily_bars
 from barwright.operators.quality import stale_runs
+from barwright.operators.signals import technical_indicators
 from barwright.plans.refresh import refined_refresh
 from barwright.session import TASK_ROWS_SETTING, task_count
 from tests.builders import bars_of, raw_of, series, weekdays, write_table
@@ -45,3 +46,13 @@ def test_a_refresh_has_tasks_by_its_rows_and_not_by_its_files(spark, tmp_path, s
     writers = {Path(file).name.split("-")[1] for file in refined.inputFiles()}
     assert refined.count() == 4000 and len(writers) >= 4000 / (2 * TASK_ROWS)
     assert refined.rdd.getNumPartitions() <= task_count(spark)
+
+
+def test_technical_indicators_stay_in_small_tasks_with_the_same_values(spark, small_tasks):
+    raw = raw_of(spark, [row for n in range(160) for row in series(f"T{n}", [1 + n * day % 7 for day in range(25)])])
+    spread = technical_indicators(daily_bars(raw))
+    sizes = values(spread.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 4000 and max(sizes) <= 3 * TASK_ROWS
+
+    spark.conf.set(TASK_ROWS_SETTING, 4000)
+    assert values(spread, *spread.columns) == values(technical_indicators(daily_bars(raw)), *spread.columns)
