@@ -6,12 +6,23 @@ from pathlib import Path
 
 import pytest
 
-from barwright.plans.refresh import refresh_refined
+from barwright.plans.cycle import run_day
+from barwright.plans.refresh import refresh_refined, ticker_history
 from barwright.session import task_count
 from barwright.sinks.refined import count_version
 from barwright.sinks.ticker_folders import count_ticker_folders, write_ticker_folders
 from barwright.streaming.bars import stream_refined_refresh
-from tests.builders import FRIDAY, UNNAMEABLE_TICKERS, raw_of, raw_row, series, write_table
+from tests.builders import (
+    FRIDAY,
+    UNNAMEABLE_TICKERS,
+    list_page,
+    quote,
+    quote_frame,
+    raw_of,
+    raw_row,
+    series,
+    write_table,
+)
 from tests.comparison import values
 
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
@@ -75,3 +86,13 @@ def test_a_stream_writes_one_file_per_ticker_and_reads_them_in_few_tasks(spark,
     refined = stream_refined_refresh(spark, str(tmp_path), folder)
     assert ticker_files(folder) == [f"ticker={ticker}" for ticker in tickers]
     assert values(refined, "ticker") == tickers and refined.rdd.getNumPartitions() <= task_count(spark)
+
+
+def test_a_whole_day_writes_one_file_per_ticker(spark, tmp_path, folder, table_name):
+    thursday, monday = date(2025, 2, 27), date(2025, 3, 3)
+    write_table(tmp_path, "raw_bars", [raw_row(thursday, "A", 9.0)])
+    write_table(tmp_path, "ticker_pages", [list_page(1, monday, "A", "B")])
+    write_table(tmp_path, "quote_frames", [quote_frame(1, FRIDAY, quote("A"), quote("B"))])
+    assert run_day(spark, str(tmp_path), folder, monday, table=table_name).is_served
+    assert ticker_files(folder) == ["ticker=A", "ticker=B"]
+    assert [row.cl for row in ticker_history(spark, "A", table_name).collect()] == [10.0, 9.0]
