@@ -122,6 +122,9 @@ def _with_decayed_sums(bars: DataFrame, terms: Mapping[str, Column], span: int)
     Unrolled, the recursion is a running sum with growing weights. These would overflow, so they
     restart in blocks, and each block takes over the discounted sum of the one before. A block is so
     long that anything older has shrunk by 1e-86, far below a double's precision.
+
+    A block's sum is read from its last running sum, so that one sort serves both windows. Were it summed
+    anew, Spark would run that window first, and hold the task's rows in one more sort.
     """
     decay, block_size, step = ema_decay(span), 100 * span, F.col("step")
     growth = F.pow(F.lit(decay), -(step % block_size))
@@ -129,9 +132,10 @@ def _with_decayed_sums(bars: DataFrame, terms: Mapping[str, Column], span: int)
     block_before = Window.partitionBy("ticker").orderBy("block").rangeBetween(-1, -1)
 
     def decayed(name: str) -> Column:
-        inherited = F.coalesce(F.sum(name).over(block_before) * decay**block_size, F.lit(0.0))
-        return (F.sum(name).over(this_block) + inherited) / growth
+        inherited = F.coalesce(F.max_by(name, "date").over(block_before) * decay**block_size, F.lit(0.0))
+        return (F.col(name) + inherited) / growth
 
     weighted = bars.withColumns({name: term * growth for name, term in terms.items()})
     weighted = weighted.withColumn("block", F.floor(step / block_size))
-    return weighted.withColumns({name: decayed(name) for name in terms})
+    summed = weighted.withColumns({name: F.sum(name).over(this_block) for name in terms})
+    return summed.withColumns({name: decayed(name) for name in terms})

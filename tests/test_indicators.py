@@ -1,7 +1,9 @@
 """The indicators against values worked out by hand and against plain loops."""
 
 from datetime import timedelta
+from itertools import accumulate, pairwise
 from random import Random
+from statistics import fmean
 
 import pytest
 
@@ -9,7 +11,7 @@ from barwright import workspace
 from barwright.operators import files
 from barwright.operators.bars import bars_from, daily_bars, usable_rows
 from barwright.operators.refined import INDICATORS, refine_files, refine_rows, refine_with_lookback
-from barwright.operators.signals import recursive_ema
+from barwright.operators.signals import recursive_ema, technical_indicators
 from barwright.operators.spans import indicator_spans
 from tests.builders import FRIDAY, raw_of, raw_row, series, weekdays
 from tests.comparison import assert_close, assert_same_rows, values
@@ -121,3 +123,21 @@ def test_recursive_ema_equals_the_recursion_on_a_long_history(spark, span, lengt
         expected.append(ema)
     found = values(recursive_ema(daily_bars(raw_of(spark, series("A", closes))), span), "date", "ema_recursive")
     assert_close([ema for _, ema in found], expected, tolerance=1e-11)
+
+
+@pytest.mark.parametrize(("span", "length"), [(2, 1000), (14, 8500)])
+def test_strength_and_range_equal_the_recursion_on_a_long_history(spark, span, length):
+    def smoothed(moves):
+        return list(accumulate(moves[span:], lambda old, new: old + (new - old) / span, initial=fmean(moves[:span])))
+
+    random = Random(3)
+    closes = [random.uniform(1, 100) for _ in range(length)]
+    gains = smoothed([max(close - previous, 0) for previous, close in pairwise(closes)])
+    losses = smoothed([max(previous - close, 0) for previous, close in pairwise(closes)])
+    ranges = smoothed([max(close + 0.5, previous) - min(close - 0.5, previous) for previous, close in pairwise(closes)])
+    strengths = [100 * gain / (gain + loss) for gain, loss in zip(gains, losses)]
+
+    found = technical_indicators(daily_bars(raw_of(spark, series("A", closes))), span)
+    _, rsi, atr = zip(*values(found, "date", f"rsi_{span}", f"atr_{span}"))
+    assert_close(rsi, [None] * span + strengths, tolerance=1e-11)
+    assert_close(atr, [None] * span + ranges, tolerance=1e-11)

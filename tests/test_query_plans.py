@@ -43,6 +43,11 @@ def test_number_of_shuffles(plan_of, query, shuffles):
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize("query", [reports.technical_indicators, reports.recursive_ema])
+def test_smoothing_adds_one_sort_to_that_of_the_bars(plan_of, query):
+    assert len(re.findall(r"\bSort ", plan_of(query))) == 2
+
+
 @pytest.mark.parametrize(
     ("query", "column", "scans"),
     [
