@@ -83,14 +83,15 @@ def ingest_day(
         log.error("No list has any ticker on %s", today)
         return IngestReport("no_tickers", plan)
 
-    quotes = frame_quotes(frames.where(F.col("quoted_at").cast("date").between(plan.start_date, plan.end_date)))
-    audit = checkpoint(audit_tickers(tickers, quotes))
+    frames = frames.where(F.col("quoted_at").cast("date").between(plan.start_date, plan.end_date))
+    audit = checkpoint(audit_tickers(tickers, frame_quotes(frames, ["close"])))
     counts = log_audit(audit)
     if not counts["ok"]:
         log.error("No listed ticker has a close from %s to %s", plan.start_date, plan.end_date)
         return IngestReport("no_quotes", plan, counts, statuses=audit)
 
-    bars = salted_join(tickers, newest_quotes(quotes.dropna(subset="close")), ["ticker"], ["base_url", "position"])
+    quotes = newest_quotes(frame_quotes(frames).dropna(subset="close"))
+    bars = salted_join(tickers, quotes, ["ticker"], ["base_url", "position"])
     with lease(spark, folder):
         store_audit(audit, join(folder, _AUDIT))
         Folder(spark, join(folder, _STARTED)).write_text(plan.start_date.isoformat())

@@ -16,6 +16,7 @@ from barwright.sinks.lease import confirm_leases
 log = logging.getLogger(__name__)
 
 _STORED = "__stored"
+_GATHER_FILE_SIZES = "spark.sql.hive.gatherFastStats"
 
 
 def register_table(
@@ -40,8 +41,7 @@ def register_table(
         partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {partitions} LOCATION {location}")
         if partition_by:
-            limit_listing_tasks(spark)
-            spark.catalog.recoverPartitions(name)
+            _add_partitions(spark, name)
 
     incoming = f"{table}__incoming"
     if _describe_own(spark, incoming):
@@ -85,6 +85,18 @@ def is_registered(spark: SparkSession, table: str, path: str) -> bool:
     return details.get("location") == Folder(spark, path).uri()
 
 
+def _add_partitions(spark: SparkSession, table: str) -> None:
+    """Enter every partition's folder in the catalog. Only a Hive metastore has a use for the sizes of their files."""
+    limit_listing_tasks(spark)
+    before = spark.conf.get(_GATHER_FILE_SIZES)
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        spark.conf.set(_GATHER_FILE_SIZES, False)
+    try:
+        spark.catalog.recoverPartitions(table)
+    finally:
+        spark.conf.set(_GATHER_FILE_SIZES, before)
+
+
 def _describe_own(spark: SparkSession, table: str) -> dict:
     """The catalog's entry, or an empty one. A managed table or another's view is refused, since it would be lost."""
     if not (spark.catalog.databaseExists(_database_of(table)) and spark.catalog.tableExists(table)):

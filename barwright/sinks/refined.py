@@ -13,7 +13,7 @@ from barwright.operators.files import FileSelection
 from barwright.operators.refined import REFINED_COLUMNS, REFINED_SCHEMA, refine_files, refine_rows
 from barwright.session import task_count, tasks_for
 from barwright.sinks.catalog import register_renaming_view, register_table
-from barwright.sinks.ticker_folders import count_ticker_folders, write_ticker_folders
+from barwright.sinks.ticker_folders import count_ticker_folders, list_ticker_folders, write_ticker_folders
 from barwright.sinks.versioned import VersionedTable
 from barwright.sources.schemas import BIGINT, STRING, schema_of
 
@@ -106,10 +106,16 @@ def read_refined(spark: SparkSession, folder: str) -> DataFrame:
 
 def register_refined(spark: SparkSession, table: str, path: str, layout: Layout) -> None:
     """Show a version as ``table``, with every ticker under its true name."""
-    stand_ins = [join(path, name) for name in Folder(spark, path).names(f"ticker={STAND_IN_PREFIX}*")]
+    stand_ins = [join(path, name) for name in _stand_in_folders(Folder(spark, path))]
     if stand_ins:
         # One row per partition, of which the catalog has a list anyway.
         names = read_parquet(spark, stand_ins, layout.schema, basePath=path).select("ticker", "true_ticker").distinct()
         register_renaming_view(spark, table, path, REFINED_SCHEMA, "ticker", dict(names.collect()))
     else:
         register_table(spark, table, path, REFINED_SCHEMA, layout.partition_by)
+
+
+def _stand_in_folders(version: Folder) -> list[str]:
+    if (mounted := version.mounted_path()) and version.exists():
+        return list_ticker_folders(mounted, STAND_IN_PREFIX)
+    return version.names(f"ticker={STAND_IN_PREFIX}*")

@@ -25,6 +25,8 @@ from barwright.functions.symbols import ESCAPED_IN_FOLDERS, STAND_IN_PREFIX
 from barwright.session import task_count
 
 _PREFIX = "ticker="
+# Enough for a usual ticker's file to reach the disk in one write, instead of several for each column.
+_BUFFER_BYTES = 64 * 1024
 
 
 def write_ticker_folders(rows: DataFrame, path: str) -> None:
@@ -49,7 +51,7 @@ def write_ticker_folders(rows: DataFrame, path: str) -> None:
             folder = os.path.join(path, _PREFIX + escaped)
             os.makedirs(folder, exist_ok=True)
             with (
-                pa.OSFile(os.path.join(folder, draft), "wb") as file,
+                pa.output_stream(os.path.join(folder, draft), compression=None, buffer_size=_BUFFER_BYTES) as file,
                 pq.ParquetWriter(file, schema, use_dictionary=False, store_schema=False) as writer,
             ):
                 for _, piece in pieces:
@@ -62,6 +64,14 @@ def write_ticker_folders(rows: DataFrame, path: str) -> None:
     open(os.path.join(path, "_SUCCESS"), "x").close()
 
 
+def list_ticker_folders(path: str, start: str = "") -> list[str]:
+    """The names of the tickers' folders in ``path`` whose value begins with ``start``.
+
+    Hadoop's listing would first fetch the status of every entry, one after the other, whatever its filter.
+    """
+    return [name for name in os.listdir(path) if name.startswith(_PREFIX + start)]
+
+
 def count_ticker_folders(spark: SparkSession, path: str) -> DataFrame:
     """The ``count`` of rows that each ``ticker`` has in ``path``, from the footers of its files."""
 
@@ -81,6 +91,6 @@ def count_ticker_folders(spark: SparkSession, path: str) -> DataFrame:
             yield pa.RecordBatch.from_pylist(list(map(measure, batch["name"].to_pylist())), schema)
 
     # One name per partition, of which the catalog has a list anyway.
-    names = pa.array([name for name in os.listdir(path) if name.startswith(_PREFIX)], pa.string())
+    names = pa.array(list_ticker_folders(path), pa.string())
     folders = spark.createDataFrame(pa.table({"name": names})).repartition(task_count(spark), "name")
     return folders.mapInArrow(count, "ticker string, count bigint").where("count > 0")

@@ -6,10 +6,11 @@ from pathlib import Path
 
 import pytest
 
+from barwright.filesystem import Folder
 from barwright.plans.cycle import run_day
 from barwright.plans.refresh import refresh_refined, ticker_history
 from barwright.session import task_count
-from barwright.sinks.refined import count_version
+from barwright.sinks.refined import Layout, count_version, register_refined
 from barwright.sinks.ticker_folders import count_ticker_folders, write_ticker_folders
 from barwright.streaming.bars import stream_refined_refresh
 from tests.builders import (
@@ -96,3 +97,14 @@ def test_a_whole_day_writes_one_file_per_ticker(spark, tmp_path, folder, table_n
     assert run_day(spark, str(tmp_path), folder, monday, table=table_name).is_served
     assert ticker_files(folder) == ["ticker=A", "ticker=B"]
     assert [row.cl for row in ticker_history(spark, "A", table_name).collect()] == [10.0, 9.0]
+
+
+def test_registering_looks_at_the_folders_once_and_not_at_their_files(spark, folder, table_name, monkeypatch):
+    path = refresh_refined(spark, raw_of(spark, series("A", [1, 2]) + series("B", [3])), folder, table_name).path
+    monkeypatch.setattr(Folder, "names", lambda *_: pytest.fail("The folders were listed a second time"))
+    register_refined(spark, table_name, path, Layout.BY_TICKER)
+
+    assert values(spark.sql(f"SHOW PARTITIONS {table_name}"), "partition") == ["ticker=A", "ticker=B"]
+    assert values(spark.table(table_name), "ticker", "cl") == [("A", 1.0), ("A", 2.0), ("B", 3.0)]
+    assert "totalSize" not in str(spark.sql(f"DESCRIBE EXTENDED {table_name} PARTITION (ticker = 'A')").collect())
+    assert spark.conf.get("spark.sql.hive.gatherFastStats") == "true"
