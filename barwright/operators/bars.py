@@ -8,13 +8,14 @@ calendar, so windows over a ticker's bars are small however large the market.
 from collections.abc import Sequence
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barwright.functions.dates import date_literal
 from barwright.functions.symbols import is_filled
 from barwright.operators.files import dated_rows, landed_dates, named_between
-from barwright.operators.skew import large_keys
+from barwright.operators.skew import estimated_rows, large_keys
 from barwright.session import tasks_for
 from barwright.sources.schemas import BAR_VALUES
 from barwright.workspace import broadcast_if_small
@@ -50,8 +51,11 @@ def daily_bars(raw: DataFrame) -> DataFrame:
     per ticker need no further shuffle. Tickers with too many rows for that are reduced to their
     bars beforehand, by an aggregate that shrinks them within each scanning task. The number of
     tasks follows the number of rows, so that what each must sort does not grow with the market.
+    One sample gives both those tickers and the number of rows.
     """
-    return last_per_date(_spread_by_ticker(dated_rows(_with_busy_tickers_reduced(_rows_with_ticker(raw))), raw))
+    rows = _rows_with_ticker(raw)
+    busy = large_keys(rows, ["ticker"])
+    return last_per_date(_spread_by_ticker(dated_rows(_with_busy_tickers_reduced(rows, busy)), estimated_rows(busy)))
 
 
 def bars_by_month(raw: DataFrame) -> DataFrame:
@@ -84,7 +88,7 @@ def bars_from(raw: DataFrame, first: date, lookback: int) -> DataFrame:
     is_recent = named_between(start, date.max)
     older = last_written(rows.where(~is_recent).join(regulars, "ticker", "left_anti"), _FILE_KEY)
     needed = dated_rows(_with_busy_tickers_reduced(rows.where(is_recent)).unionByName(older))
-    return last_per_date(_spread_by_ticker(needed, raw))
+    return last_per_date(_spread_by_ticker(needed, raw.count()))
 
 
 def with_month(bars: DataFrame) -> DataFrame:
@@ -148,14 +152,14 @@ def _rows_with_ticker(raw: DataFrame) -> DataFrame:
     return raw.where(is_filled(F.col("ticker"))).select(*_FILE_KEY, "row_id", *BAR_VALUES)
 
 
-def _spread_by_ticker(rows: DataFrame, raw: DataFrame) -> DataFrame:
-    """``rows`` in enough tasks for all of ``raw``, which is cheaper to count. A small input is left to Spark."""
-    tasks = tasks_for(raw.sparkSession, raw.count())
+def _spread_by_ticker(rows: DataFrame, row_count: int) -> DataFrame:
+    """``rows`` in enough tasks for ``row_count`` of them. A small input is left to Spark."""
+    tasks = tasks_for(rows.sparkSession, row_count)
     return rows.repartition(tasks, "ticker") if tasks > 1 else rows
 
 
-def _with_busy_tickers_reduced(rows: DataFrame) -> DataFrame:
-    busy = large_keys(rows, ["ticker"])
+def _with_busy_tickers_reduced(rows: DataFrame, busy: pa.Table | None = None) -> DataFrame:
+    busy = large_keys(rows, ["ticker"]) if busy is None else busy
     if not busy:
         return rows
     is_busy = F.col("ticker").isin(busy["ticker"].to_pylist())

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barwright.session import task_count
+from barwright.session import task_count, task_rows
 from barwright.workspace import checkpoint
 
 # A key with fewer rows than this setting is never cut.
@@ -40,21 +40,30 @@ def large_keys(rows: DataFrame, keys: Sequence[str]) -> pa.Table:
     """The keys that a sample shows to be too large for one task, with the ``_shares`` they need.
 
     At most `MAX_SLICES` are returned, the largest first, so any other holds a tiny part of the rows.
+    The table also notes the size of the whole input, for `estimated_rows`.
     """
     spark = rows.sparkSession
-    rate = min(1.0, _SAMPLES_PER_SLICE / min_slice_rows(spark))
+    rate = min(1.0, _SAMPLES_PER_SLICE / min(min_slice_rows(spark), task_rows(spark)))
     shares = F.ceil(F.col("count") / (rate * min_slice_rows(spark)))
-    return (
+    total_and_keys = (
         rows.select(*keys)
         .sample(rate, _SEED)
-        .groupBy(*keys)
-        .count()
-        .where(shares > 1)
-        .orderBy(F.desc("count"))
-        .limit(MAX_SLICES)
-        .select(*keys, F.least(shares, F.lit(task_count(spark))).cast("int").alias("_shares"))
+        .groupingSets([list(keys), []], *keys)
+        .agg(F.count("*").alias("count"), (F.grouping_id() > 0).alias("_is_total"))
+        .where(F.col("_is_total") | (shares > 1))
+        .orderBy(F.desc("_is_total"), F.desc("count"))
+        .limit(1 + MAX_SLICES)
+        .select(*keys, F.least(shares, F.lit(task_count(spark))).cast("int").alias("_shares"), "count")
         .toArrow()
     )
+    sampled = total_and_keys["count"][0].as_py() if total_and_keys else 0
+    row_count = math.ceil((sampled + 3 * math.sqrt(sampled * (1 - rate))) / rate)
+    return total_and_keys[1:].drop_columns("count").replace_schema_metadata({"rows": str(row_count)})
+
+
+def estimated_rows(large: pa.Table) -> int:
+    """How many rows `large_keys` drew its sample from, plus three standard errors, so as not to fall short."""
+    return int(large.schema.metadata[b"rows"])
 
 
 def rolling(

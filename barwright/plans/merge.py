@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barwright.defaults import MERGE_FROM
 from barwright.functions.dates import utc_moment
-from barwright.operators.bars import daily_bars, with_month
+from barwright.operators.bars import bar_dates, daily_bars, with_month
 from barwright.operators.history import BAR_KEY, bars_in_reach, effective_changes, months_in_reach, recomputed_bars
 from barwright.operators.refined import INDICATORS, REFINED_COLUMNS, as_published, with_indicators
 from barwright.sinks.lease import lease
@@ -15,7 +15,7 @@ from barwright.sinks.partitioned import PartitionedTable
 from barwright.sources.raw import RawInput, read_raw
 from barwright.sources.schemas import BIGINT, DATE, LANDED_COLUMNS, schema_of
 from barwright.sources.tables import raw_path
-from barwright.workspace import cached, checkpoint, new_folder
+from barwright.workspace import Scratch, checkpoint, new_folder
 
 # Values are stored unrounded, since later merges compute from them. original_row_id is the row
 # that a bar had when the history was built; null for a bar that came later.
@@ -40,10 +40,13 @@ def merge_into_history(spark: SparkSession, raw: RawInput, folder: str) -> None:
     Only months with a bar whose values change are written. Rows that are already in, or older than
     the stored ones, change nothing, so a merge can be repeated.
     """
-    table, arrivals = history_table(spark, folder), with_month(daily_bars(read_raw(spark, raw)))
-    with lease(spark, folder), cached(arrivals):
+    table, landed = history_table(spark, folder), read_raw(spark, raw)
+    with lease(spark, folder), Scratch(spark) as scratch:
         table.recover()
-        changes = checkpoint(effective_changes(arrivals, table.read(table.partitions_of(arrivals))))
+        # New rows are often a small part of a large table, which every further look at them would scan again.
+        rows = scratch.store("arrivals", landed)
+        arrivals, months = with_month(daily_bars(rows)), table.partitions_of(with_month(bar_dates(rows)))
+        changes = checkpoint(effective_changes(arrivals, table.read(months)))
         if changes.isEmpty():
             return
         stored = table.read()

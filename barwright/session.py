@@ -47,9 +47,14 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(adaptive or spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def task_rows(spark: SparkSession) -> int:
+    """The number of rows that one task is meant to sort."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS)))
+
+
 def tasks_for(spark: SparkSession, row_count: int) -> int:
     """The tasks that give each at most its `TASK_ROWS` of so many rows: one, or else the same number per core."""
-    needed = math.ceil(row_count / int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS))))
+    needed = math.ceil(row_count / task_rows(spark))
     cores = spark.sparkContext.defaultParallelism
     return math.ceil(needed / cores) * cores if needed > 1 else 1
 

@@ -89,6 +89,20 @@ def test_merges_in_any_order_and_with_a_stop_equal_a_rebuild(spark, folder, monk
     assert_same_rows(read_history(spark, folder).drop("action"), rebuilt(spark, rows))
 
 
+def test_a_merge_passes_over_unusable_rows_and_counts_copies_once(spark, folder):
+    unusable = [raw_row(FRIDAY, None), raw_row(DAYS[0], ""), raw_row(FRIDAY, "A", file_name=None)]
+    rows = numbered([*series("A", [1, 2]), *unusable, raw_row(FRIDAY, "A", None), raw_row(FRIDAY, "B")])
+    build_history(spark, raw_of(spark, rows[:2]), folder)
+    before = data_files(folder)
+    for nothing_usable in ([], rows[2:5]):
+        merge_into_history(spark, raw_of(spark, nothing_usable), folder)
+        assert data_files(folder) == before
+
+    merge_into_history(spark, raw_of(spark, rows[2:] * 2), folder)
+    bars = values(read_history(spark, folder), "ticker", "cl", "ema_20d", "action")
+    assert bars == [("A", None, 1.0, "replaced"), ("A", 1.0, 1.0, "kept"), ("B", 10.0, 10.0, "inserted")]
+
+
 def test_a_day_file_that_is_landed_again_corrects_the_history(spark, tmp_path, folder):
     path = tmp_path / "raw" / day_file(FRIDAY)
     write_day_file(path, [raw_row(FRIDAY, "A"), raw_row(FRIDAY, "B", 1000.0)])

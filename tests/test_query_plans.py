@@ -54,6 +54,7 @@ def test_smoothing_adds_one_sort_to_that_of_the_bars(plan_of, query):
         (plans.download_long_bars, "quotes", 1),
         (reports.aligned_closes, "close", 1),
         (plans.refined_backfill, "close", 3),
+        (plans.refined_incremental_merge, "landed_at", 3),
         (plans.daily_cycle, "volume", 1),
     ],
 )

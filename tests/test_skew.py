@@ -84,3 +84,10 @@ def test_a_salted_join_cannot_keep_unmatched_partners(rows):
 def test_no_more_large_keys_than_may_be_broadcast(rows, monkeypatch):
     monkeypatch.setattr(skew, "MAX_SLICES", 2)
     assert set(skew.large_keys(rows, ["key"])["key"].to_pylist()) == {"large", None}
+
+
+@pytest.mark.parametrize("row_count", [0, 300_000])
+def test_the_sample_for_large_keys_tells_the_number_of_rows(spark, row_count):
+    spark.conf.set(skew.MIN_SLICE_ROWS_SETTING, 5000)
+    large = skew.large_keys(spark.range(row_count, numPartitions=4), ["id"])
+    assert not large and row_count <= skew.estimated_rows(large) <= 1.1 * row_count
