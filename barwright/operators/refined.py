@@ -36,14 +36,21 @@ def as_published(rows: DataFrame) -> DataFrame:
 
 
 def refine_rows(
-    rows: DataFrame, row_count: int | None = None, tasks: int | None = None, carry: Sequence[str] = ()
+    rows: DataFrame,
+    row_count: int | None = None,
+    tasks: int | None = None,
+    carry: Sequence[str] = (),
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """Refine usable raw rows, keeping ``row_id`` and the columns to ``carry``. Repeats stay and count in the frames.
 
     A ticker that is written as snapshots has no bound on its rows, hence the sliced window.
+    ``row_count``, ``tasks`` and ``sample`` are as for `rolling`.
     """
     rows = rows.select("ticker", *_ROW_ORDER, *BAR_VALUES, *carry)
-    rows = rolling(rows, ["ticker"], _ROW_ORDER, LOOKBACK, standard_indicators, row_count=row_count, tasks=tasks)
+    rows = rolling(
+        rows, ["ticker"], _ROW_ORDER, LOOKBACK, standard_indicators, row_count=row_count, tasks=tasks, sample=sample
+    )
     return as_published(rows).select("row_id", *REFINED_COLUMNS, *carry)
 
 

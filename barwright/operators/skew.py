@@ -66,6 +66,14 @@ def estimated_rows(large: pa.Table) -> int:
     return int(large.schema.metadata[b"rows"])
 
 
+def in_rolling_sample(spark: SparkSession, unique: str, lookback: int) -> Column:
+    """Whether a row belongs in a ``sample`` for `rolling`, which is dense enough for an input of any size.
+
+    A hash of the ``unique`` column decides, so that a lost task picks the same rows when it is run again.
+    """
+    return F.abs(F.xxhash64(unique) / 2.0**63) <= _densest_rate(spark, lookback)
+
+
 def rolling(
     rows: DataFrame,
     keys: Sequence[str],
@@ -75,6 +83,7 @@ def rolling(
     *,
     row_count: int | None = None,
     tasks: int | None = None,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """Add window ``columns`` that see at most ``lookback`` earlier rows of their key.
 
@@ -83,8 +92,9 @@ def rolling(
 
     ``order`` must be unique within a key. ``row_count`` saves counting the rows; an estimate will
     do. ``tasks`` fixes the number of tasks, which Spark otherwise derives from the bytes shuffled.
+    ``sample`` saves a scan. It has the keys and order of the rows `in_rolling_sample`, and of no others.
     """
-    cuts = _find_cuts(rows, keys, order, lookback, row_count)
+    cuts = _find_cuts(rows, keys, order, lookback, row_count, sample)
     if not cuts:
         spread = rows.repartition(tasks, *keys) if tasks else rows
         return spread.withColumns(dict(columns(Window.partitionBy(*keys).orderBy(*order))))
@@ -208,8 +218,27 @@ def salted_join(
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def _slice_size(spark: SparkSession, row_count: int, overlap: int) -> tuple[int, int]:
+    """The rows in a slice, and its stride: how many of those are sampled."""
+    slices = min(MAX_SLICES, _SLICES_PER_TASK * task_count(spark))
+    slice_rows = max(min_slice_rows(spark), math.ceil(row_count / slices), overlap + 1)
+    # A stride of twenty overlaps copies a twentieth of a large key's rows.
+    return slice_rows, min(slice_rows, max(_SAMPLES_PER_SLICE, 20 * overlap))
+
+
+def _densest_rate(spark: SparkSession, overlap: int) -> float:
+    """The share of the rows that is sampled when slices are at their smallest."""
+    slice_rows, stride = _slice_size(spark, 0, overlap)
+    return stride / slice_rows
+
+
 def _find_cuts(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], overlap: int = 0, row_count: int | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    overlap: int = 0,
+    row_count: int | None = None,
+    sample: DataFrame | None = None,
 ) -> pa.Table | None:
     """Per large key, the sorted ``_marks`` at which it is cut; empty or None if no key is large.
 
@@ -219,18 +248,16 @@ def _find_cuts(
     """
     spark = rows.sparkSession
     row_count = rows.count() if row_count is None else row_count
-    slices = min(MAX_SLICES, _SLICES_PER_TASK * task_count(spark))
-    slice_rows = max(min_slice_rows(spark), math.ceil(row_count / slices), overlap + 1)
+    slice_rows, stride = _slice_size(spark, row_count, overlap)
     if row_count <= slice_rows:
         return None
 
-    # A stride of twenty overlaps copies a twentieth of a large key's rows.
-    stride = min(slice_rows, max(_SAMPLES_PER_SLICE, 20 * overlap))
+    source, source_rate = (rows, 1.0) if sample is None else (sample, _densest_rate(spark, overlap))
     in_order = Window.partitionBy(*keys).orderBy("_mark")
     marks = [F.lag("_mark", overlap).over(in_order), "_mark"] if overlap else ["_mark"]
     return (
-        rows.select(*keys, F.struct(*order).alias("_mark"))
-        .sample(stride / slice_rows, _SEED)
+        source.select(*keys, F.struct(*order).alias("_mark"))
+        .sample(stride / slice_rows / source_rate, _SEED)
         .select(*keys, F.array(*marks).alias("_marks"), F.row_number().over(in_order).alias("_place"))
         .where(F.col("_place") % stride == 0)
         .groupBy(*keys)

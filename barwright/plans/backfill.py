@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from barwright.filesystem import join
 from barwright.functions.dates import date_literal, file_date
+from barwright.functions.indicators import LOOKBACK
 from barwright.functions.symbols import is_filled
 from barwright.operators.bars import usable_rows
 from barwright.operators.files import named_between, with_date
 from barwright.operators.refined import REFINED_COLUMNS, refine_rows, trailing_rows
+from barwright.operators.skew import in_rolling_sample
 from barwright.operators.validation import PLACEMENT_RULES
 from barwright.plans.validation import quarantine
 from barwright.sinks.lease import lease
@@ -22,7 +24,7 @@ from barwright.sinks.versioned import VersionedTable
 from barwright.sources.raw import RawInput, read_raw
 from barwright.sources.schemas import BIGINT, DATE, LANDED_COLUMNS, schema_of
 from barwright.sources.tables import raw_path
-from barwright.workspace import new_folder
+from barwright.workspace import checkpoint, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -56,7 +58,8 @@ def backfill_history(spark: SparkSession, raw: RawInput, folder: str, rows_per_s
     """
     with lease(spark, folder):
         rows = read_raw(spark, raw)
-        days = day_census(rows)
+        tallies = checkpoint(file_tallies(rows))
+        days = day_census(tallies)
         quarantine(rows.where(_may_be_unusable(days)), PLACEMENT_RULES, folder)
         history = backfill_table(spark, folder)
         carries = VersionedTable(spark, join(folder, "carry"), _CARRY_SCHEMA)
@@ -67,7 +70,7 @@ def backfill_history(spark: SparkSession, raw: RawInput, folder: str, rows_per_s
         for step in steps:
             own = usable_rows(rows.where(named_between(step.first, step.last)))
             series = carry.unionByName(own.select(*_CARRY_SCHEMA.names))
-            paths.append(history.stage_once(step.fingerprint, partial(_refine_step, series, step)))
+            paths.append(history.stage_once(step.fingerprint, partial(_refine_step, series, tallies, step)))
             if step != steps[-1]:
                 carry = carries.read_paths([carries.stage_once(step.fingerprint, partial(trailing_rows, series))])
             log.info("History is refined up to %s", step.last)
@@ -75,19 +78,29 @@ def backfill_history(spark: SparkSession, raw: RawInput, folder: str, rows_per_s
     return pending
 
 
-def day_census(raw: DataFrame) -> list[Row]:
-    """In one pass, each date's ``records``, a hash of their ``content``, and the range of its unusable rows' files.
+def file_tallies(raw: DataFrame) -> DataFrame:
+    """In one pass, each file's ``records``, a hash of their ``content``, and whether it ``has_tickers`` throughout.
 
-    The dates are in order. All stray files together come first, under a null date.
+    The sample by which large tickers are sliced is drawn on the way: each of its rows is tallied apart,
+    under its ``ticker`` and ``row_id``. For the rest of a file, those are null.
     """
-    files = raw.groupBy("file_name").agg(
+    is_sampled = in_rolling_sample(raw.sparkSession, "row_id", LOOKBACK)
+    sampled = (F.when(is_sampled, F.col(name)).alias(name) for name in ("ticker", "row_id"))
+    return raw.groupBy("file_name", *sampled).agg(
         F.count("*").alias("records"),
         F.bit_xor(F.xxhash64("row_id", *LANDED_COLUMNS, *map(F.isnull, LANDED_COLUMNS))).alias("content"),
         F.bool_and(is_filled(F.col("ticker"))).alias("has_tickers"),
     )
+
+
+def day_census(tallies: DataFrame) -> list[Row]:
+    """From `file_tallies`, each date's ``records`` and ``content``, and the range of its unusable rows' files.
+
+    The dates are in order. All stray files together come first, under a null date.
+    """
     suspect = F.when(F.col("date").isNull() | ~F.col("has_tickers"), F.col("file_name"))
     totals = F.sum("records").alias("records"), F.bit_xor("content").alias("content")
-    days = with_date(files).groupBy("date").agg(*totals, F.struct(F.min(suspect), F.max(suspect)).alias("suspects"))
+    days = with_date(tallies).groupBy("date").agg(*totals, F.struct(F.min(suspect), F.max(suspect)).alias("suspects"))
     return sorted(days.collect(), key=lambda day: (day.date is not None, day.date))
 
 
@@ -110,14 +123,16 @@ def refined_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill_table(spark, folder).read()
 
 
-def _refine_step(series: DataFrame, step: Step) -> DataFrame:
-    return refine_rows(series, step.row_count).where(F.col("date") >= date_literal(step.first))
+def _refine_step(series: DataFrame, tallies: DataFrame, step: Step) -> DataFrame:
+    sample = usable_rows(tallies.where(named_between(step.first, step.last)))
+    return refine_rows(series, step.row_count, sample=sample).where(F.col("date") >= date_literal(step.first))
 
 
 def _may_be_unusable(days: list[Row]) -> Column:
     """A filter that keeps every unusable row, and lets the scan skip the files that the census found clean."""
     name = F.col("file_name")
-    suspect = name.isin([day.suspects[0] for day in days if day.date and day.suspects[0]])
+    suspect = lacks_tickers = name.isin([day.suspects[0] for day in days if day.date and day.suspects[0]])
     if days and days[0].date is None:
         suspect |= name.between(*days[0].suspects) & file_date(name).isNull()
-    return suspect
+    # The sound rows of a suspect day file go here, before the name of each is parsed.
+    return suspect & ~(lacks_tickers & is_filled(F.col("ticker")))

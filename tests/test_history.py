@@ -14,6 +14,7 @@ from barwright.plans.backfill import backfill_history, backfill_table
 from barwright.plans.membership import membership_table, merge_crawls
 from barwright.plans.merge import build_history, merge_into_history, read_history
 from barwright.plans.upsert import bar_table, load_bar_table, upsert_quotes
+from barwright.plans.validation import quarantine_table
 from barwright.sinks.partitioned import PartitionedTable
 from barwright.sinks.versioned import VersionedTable
 from tests.builders import (
@@ -62,6 +63,15 @@ def test_a_backfill_repeats_only_the_steps_that_are_unfinished_or_out_of_date(sp
     assert backfill([*rows, raw_row(DAYS[-9], "RARE", 7.7)]) == 1
 
 
+def test_a_sliced_backfill_keeps_copies_and_quarantines_unusable_rows(spark, folder, tiny_slices):
+    unusable = [raw_row(FRIDAY, None), raw_row(DAYS[0], ""), raw_row(FRIDAY, "A", file_name="b3_20240931.parquet")]
+    raw = raw_of(spark, numbered([*unusable, *series("A", [None, *range(1, 200)]), *series("B", [3, 4])]) * 2)
+    assert len(backfill_history(spark, raw, folder, rows_per_step=250)) == 2
+    assert_same_rows(backfill_table(spark, folder).read(), refine_rows(usable_rows(raw), row_count=0))
+    rejected = [(1, "no_ticker"), (2, "no_ticker"), (3, "bad_file_name")]
+    assert values(quarantine_table(spark, folder).read(), "row_id", "reasons") == sorted(rejected * 2)
+
+
 def test_a_merge_writes_only_the_months_that_a_row_reaches(spark, folder):
     rows = numbered([*series("A", range(1, 201)), raw_row(date(2024, 8, 20), "A", 900.0)])
     build_history(spark, raw_of(spark, rows[:-1]), folder)

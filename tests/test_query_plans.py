@@ -19,6 +19,20 @@ def plan_of(spark, odd_dir, capsys):
     return explain
 
 
+def all_steps(spark, data_dir, query) -> list[str]:
+    """Run a query, and return the plan of each statement that it executed."""
+    executions = spark._jsparkSession.sharedState().statusStore()
+
+    def newest_id():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return executions.executionsList().last().executionId()
+
+    spark.range(1).collect()
+    first = newest_id() + 1
+    query(spark, data_dir).collect()
+    return [executions.execution(n).get().physicalPlanDescription() for n in range(first, newest_id() + 1)]
+
+
 @pytest.mark.parametrize(
     ("query", "shuffles"),
     [
@@ -59,20 +73,18 @@ def test_smoothing_adds_one_sort_to_that_of_the_bars(plan_of, query):
     ],
 )
 def test_number_of_scans_in_all_steps(spark, odd_dir, query, column, scans):
-    executions = spark._jsparkSession.sharedState().statusStore()
-
-    def newest_id():
-        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        return executions.executionsList().last().executionId()
-
-    spark.range(1).collect()
-    first = newest_id() + 1
-    query(spark, odd_dir).collect()
-    steps = [executions.execution(n).get().physicalPlanDescription() for n in range(first, newest_id() + 1)]
+    steps = all_steps(spark, odd_dir, query)
     schemas = re.findall(rf"Location: .*{re.escape(odd_dir)}.*\n(?:.+\n)*?ReadSchema: (.*)", "\n".join(steps))
     assert sum(f"{column}:" in schema for schema in schemas) == scans
 
 
+def test_a_backfill_slices_large_tickers_without_a_further_scan(spark, odd_dir, tiny_slices):
+    steps = all_steps(spark, odd_dir, plans.refined_backfill)
+    assert any("_slice" in step for step in steps)
+    # The census, the quarantine and the refining itself.
+    assert sum(odd_dir in step for step in steps) == 3
+
+
 def test_the_choice_of_files_reaches_the_scan(plan_of):
     assert re.search(r"PushedFilters:.*GreaterThanOrEqual\(file_name,b3_", plan_of(reports.refined_rows, "formatted"))
 

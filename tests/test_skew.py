@@ -48,6 +48,17 @@ def test_rolling_spreads_a_large_key(rows, key):
     assert largest_task_share(skew.rolling(rows, ["key"], ["time", "id"], 1, columns, tasks=16), key) < 0.15
 
 
+def test_rolling_slices_by_a_sample_drawn_beforehand(spark, rows):
+    def columns(series):
+        return {"before": F.lag("value", 3).over(series)}
+
+    spark.conf.set(skew.MIN_SLICE_ROWS_SETTING, 200)
+    sample = rows.where(skew.in_rolling_sample(spark, "id", 3)).drop("value")
+    sliced = skew.rolling(rows, ["key"], ["time", "id"], 3, columns, sample=sample)
+    assert sample.count() < 0.6 * ROWS and largest_task_share(sliced, "large") < 0.3
+    assert_same_rows(sliced, rows.withColumns(columns(by_key())))
+
+
 def test_slices_cost_no_further_shuffle(rows, capsys):
     skew.rolling(rows, ["key"], ["time", "id"], 1, lambda series: {"before": F.lag("value").over(series)}).explain()
     assert capsys.readouterr().out.count("- Exchange ") == 1
