download_long_bars: drop the shuffles that only fed a join

Symptom: Turning 0.02 GB of vendor answers into bars and an audit shuffled 173 MB.
Evidence: Every quote's prices were shuffled to drop repeats (54 MB) and again to meet their requests (44 MB); the audit also shuffled both of its aggregated sides again to join them (61 MB in all).
Fix: One shuffle by download and ticker now drops repeats and joins, with oversized keys still salted, and the audit groups requests and quoted days together; quotes_per_frame and download_bars now take the rows of ticker_quotes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 584 -> 509 s, shuffle 1.32 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 705 -> 839 MB; at 6 GB of input CPU 1802 -> 1424 s, shuffle 11.63 -> 6.36 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 1.57 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 671 -> 772 MB; with hot keys, at 1 GB of input CPU 584 -> 551 s, shuffle 1.91 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.27 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 201 -> 872 MB.

@@ -41,25 +41,10 @@ def audit_downloads(downloads: DataFrame, frames: DataFrame, singles: DataFrame)
 
 def audit_quotes(downloads: DataFrame, quotes: DataFrame, singles: DataFrame) -> DataFrame:
     """`audit_downloads` for a caller that has taken the frames apart into ``quotes`` already."""
-    # A flat answer names no symbol, so it and its request meet under a null one.
-    requests = (
-        requested_entries(downloads)
-        .select("download_id", F.when(~F.col("is_single"), F.col("ticker")).alias("listed_as"), "ticker", "position")
-        .groupBy("download_id", "listed_as", "ticker")
-        .agg(F.min("position").alias("position"))
-    )
-    answers = (
-        quotes.where(F.col("ticker").isNotNull())
-        .select("download_id", "ticker", "date", "close")
-        .unionByName(in_bar_terms(singles).select("download_id", "date", "close"), allowMissingColumns=True)
-        .groupBy(F.col("download_id").alias("answered_id"), F.col("ticker").alias("answered_as"))
-        .agg(close_days())
-    )
-    matches = (F.col("download_id") == F.col("answered_id")) & F.col("listed_as").eqNullSafe(F.col("answered_as"))
-    # A flat answer cannot leave its ticker out, even when it is empty.
-    days = F.coalesce("close_days", F.when(F.col("listed_as").isNull(), 0))
-    audited = with_status(requests.join(answers, matches, "left").withColumn("close_days", days))
-    return audited.select("download_id", "ticker", "position", "status", "close_days")
+    entries = requested_entries(downloads)
+    listed = _listed_close_days(entries.where(~F.col("is_single")), quotes)
+    audited = listed.unionByName(_single_close_days(entries.where("is_single"), singles))
+    return with_status(audited).select("download_id", "ticker", "position", "status", "close_days")
 
 
 def summarise_audit(downloads: DataFrame, audit: DataFrame) -> DataFrame:
@@ -131,3 +116,24 @@ def timely_audit(requests: DataFrame, answers: DataFrame, deadline: timedelta =
         .fillna(0, ["frames", "ok_tickers"])
         .withColumn("status", status)
     )
+
+
+def _listed_close_days(entries: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Entries and their quoted days meet in one aggregate. A join would shuffle each side once more."""
+    keys = ["download_id", "ticker"]
+    days = quotes.dropna(subset=keys).select(*keys, F.when(F.col("close").isNotNull(), F.col("date")).alias("day"))
+    answers = days.distinct().select(*keys, F.col("day").isNotNull().cast("int").alias("close_days"))
+    return (
+        entries.select(*keys, "position")
+        .unionByName(answers, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(F.min("position").alias("position"), F.sum("close_days").alias("close_days"))
+        .where(F.col("position").isNotNull())
+    )
+
+
+def _single_close_days(entries: DataFrame, singles: DataFrame) -> DataFrame:
+    """A flat answer names no symbol, and so cannot leave its ticker out, even when it is empty."""
+    requests = entries.groupBy("download_id", "ticker").agg(F.min("position").alias("position"))
+    answers = in_bar_terms(singles).groupBy("download_id").agg(close_days())
+    return requests.join(answers, "download_id", "left").fillna(0, ["close_days"])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from barwright.filesystem import no_rows
 from barwright.functions.numbers import nan_to_null, whole_shares
 from barwright.functions.symbols import is_filled, plain_ticker, symbol_ticker, vendor_symbol
-from barwright.operators.skew import rolling, salted_join
+from barwright.operators.skew import large_keys, rolling, salted_join, split_off
 from barwright.sources.schemas import BAR_VALUES, BIGINT, DATE, QUOTE_FIELDS, STRING, schema_of
 from barwright.workspace import checkpoint
 
@@ -19,6 +19,8 @@ BAR_FIELDS = (*PRICES, "volume")
 # Of two quotes the newer is that of the later frame, or the one listed later in the same frame.
 QUOTE_ORDER = ("frame_id", "place")
 
+_ENTRY_KEY = ["download_id", "ticker"]
+
 
 def is_single_request() -> Column:
     """Whether a download asked for exactly one ticker, and so is answered in the flat form."""
@@ -85,23 +87,46 @@ def newest_quotes(quotes: DataFrame) -> DataFrame:
     )
 
 
-def quotes_per_frame(frames: DataFrame) -> DataFrame:
-    """One quote per frame and ticker: the last listed that has a close, or else one without."""
-    quotes = frame_quotes(frames).where(F.col("ticker").isNotNull()).withColumn("has_close", F.col("close").isNotNull())
-    keys = ["frame_id", "download_id", "date", "ticker"]
-    return keep_last(quotes, keys, ["has_close", "place"], list(BAR_VALUES)).select(*keys, *BAR_VALUES)
+def ticker_quotes(frames: DataFrame) -> DataFrame:
+    """The quotes that have a ticker, repeats included, with only the columns that bars and audits need."""
+    quotes = frame_quotes(frames).where(F.col("ticker").isNotNull())
+    return quotes.select(*_ENTRY_KEY, "date", *QUOTE_ORDER, *BAR_VALUES)
+
+
+def quotes_per_frame(quotes: DataFrame) -> DataFrame:
+    """Of `ticker_quotes`, per frame and ticker the last listed that has a close."""
+    # In this order, the aggregate's sort also serves the join with the entries.
+    keys, closed = [*_ENTRY_KEY, "frame_id", "date"], quotes.where(F.col("close").isNotNull())
+    return keep_last(closed, keys, ["place"], list(BAR_VALUES)).select(*keys, *BAR_VALUES)
+
+
+def quoted_entries(entries: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Each of the `requested_entries` with each of the `quotes_per_frame` that answer it.
+
+    One shuffle, by download and ticker, brings a quote to both its repeats and its entries. Only a key
+    that is too large for one task has its repeats dropped by a shuffle of their own, and is then salted.
+    """
+
+    def in_one_shuffle(rows: DataFrame) -> DataFrame:
+        return quotes_per_frame(rows.repartition(*_ENTRY_KEY)).join(entries, _ENTRY_KEY)
+
+    large = large_keys(quotes, _ENTRY_KEY)
+    if not large:
+        return in_one_shuffle(quotes)
+    busy, others = split_off(quotes, large, _ENTRY_KEY)
+    busy_entries, _ = split_off(entries, large, _ENTRY_KEY)
+    salted = salted_join(quotes_per_frame(busy), busy_entries, _ENTRY_KEY, ["frame_id"], shaped_like=busy)
+    return in_one_shuffle(others).unionByName(salted)
 
 
 def download_bars(downloads: DataFrame, quotes: DataFrame, singles: DataFrame) -> DataFrame:
-    """One bar per requested entry and answer with a close, from `quotes_per_frame` and the flat answers.
+    """One bar per requested entry and answer with a close, from `ticker_quotes` and the flat answers.
 
     These are exactly the entries that the audit calls ``ok``: the others have no such answer.
     """
     entries, columns = requested_entries(downloads), ["download_id", "position", "date", "ticker", *PRICES, "vol"]
     has_close = F.col("close").isNotNull()
-    from_frames = salted_join(
-        quotes.where(has_close), entries.where(~F.col("is_single")), ["download_id", "ticker"], ["frame_id"]
-    )
+    from_frames = quoted_entries(entries.where(~F.col("is_single")), quotes)
     from_singles = salted_join(
         in_bar_terms(singles).where(has_close), entries.where("is_single"), ["download_id"], ["quoted_at", *BAR_VALUES]
     )

@@ -66,6 +66,12 @@ def estimated_rows(large: pa.Table) -> int:
     return int(large.schema.metadata[b"rows"])
 
 
+def split_off(rows: DataFrame, large: pa.Table, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is in a table of `large_keys`, and all others."""
+    marked, is_large = _with_lookup(rows, large, keys), F.col("_shares").isNotNull()
+    return marked.where(is_large).drop("_shares"), marked.where(~is_large).drop("_shares")
+
+
 def in_rolling_sample(spark: SparkSession, unique: str, lookback: int) -> Column:
     """Whether a row belongs in a ``sample`` for `rolling`, which is dense enough for an input of any size.
 

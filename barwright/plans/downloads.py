@@ -40,7 +40,7 @@ def store_audit(audit: DataFrame, folder: str) -> DataFrame:
 def download_long_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit every download, and return the bars of the requested tickers that came back with data."""
     downloads, frames, singles = read_tables(spark, data_dir, "downloads", "quote_frames", "single_quotes")
-    inputs = downloads, checkpoint(quotes.quotes_per_frame(frames)), singles
+    inputs = downloads, checkpoint(quotes.ticker_quotes(frames)), singles
     log_audit(store_audit(audit_quotes(*inputs), new_folder(spark, "audit")))
     return quotes.download_bars(*inputs)
 

@@ -6,10 +6,10 @@ import re
 import pyarrow as pa
 import pytest
 
-from barwright import plans
+from barwright import plans, reports
 from barwright.plans import downloads
 from barwright.sinks.landing import LandingReport
-from tests.builders import FRIDAY, at, quote, quote_frame, write_table, write_wide_quotes
+from tests.builders import FRIDAY, at, quote, quote_frame, weekdays, write_table, write_wide_quotes
 from tests.comparison import values
 
 
@@ -30,6 +30,37 @@ def test_long_bars_come_with_an_audit_of_every_ticker(spark, data_dir, caplog):
     assert values(stored, "ticker", "status") == [("A", "ok"), ("B", "no_data"), ("C", "missing")]
 
 
+@pytest.mark.parametrize("copies", [1, 40])
+def test_repeats_and_nulls_give_the_same_bars_and_audit_with_a_large_key(spark, tmp_path, tiny_slices, copies):
+    thursday = weekdays(2)[0]
+    requests = [(1, ["A", None, "A", "B", "C", "D"]), (2, ["S"]), (2, ["T"]), (3, ["U"]), (4, []), (None, ["A", "B"])]
+    twice_listed = quote_frame(1, thursday, quote("A", 1.0), quote("A", 2.0), quote("A", float("nan")))
+    frames = [
+        *[twice_listed] * copies,
+        quote_frame(2, FRIDAY, quote("B", 3.0), quote("B", 4.0), quote("C", None), quote("X"), quote("D", symbol=None)),
+        *[quote_frame(3, FRIDAY, quote("B", 5.0))] * 2,
+        quote_frame(4, FRIDAY, quote("A"), download_id=None),
+        quote_frame(5, FRIDAY, quote("U"), download_id=3),
+    ]
+    write_table(tmp_path, "downloads", [{"download_id": number, "tickers": tickers} for number, tickers in requests])
+    write_table(tmp_path, "quote_frames", frames)
+    write_table(tmp_path, "single_quotes", [{"download_id": 2, "quoted_at": at(FRIDAY), "close": 6.0}] * 2)
+
+    bars = values(plans.download_long_bars(spark, str(tmp_path)), "ticker", "position", "close")
+    assert bars == [("A", 1, 2), ("A", 3, 2), ("B", 4, 4), ("B", 4, 5), *[("S", 1, 6)] * 2, *[("T", 1, 6)] * 2]
+    assert values(reports.audit_status(spark, str(tmp_path)), "download_id", "ticker", "status", "close_days") == [
+        (None, "A", "missing", 0),
+        (None, "B", "missing", 0),
+        (1, "A", "ok", 1),
+        (1, "B", "ok", 1),
+        (1, "C", "no_data", 0),
+        (1, "D", "missing", 0),
+        (2, "S", "ok", 1),
+        (2, "T", "ok", 1),
+        (3, "U", "no_data", 0),
+    ]
+
+
 def test_a_wide_ticker_without_a_close_column_is_reported(spark, tmp_path, caplog):
     polls = pa.table({"poll_id": [1], "quoted_at": [at(FRIDAY)], "a_close": [1.0], "b_open": [2.0]})
     write_wide_quotes(tmp_path, polls)

@@ -85,6 +85,19 @@ def test_a_backfill_slices_large_tickers_without_a_further_scan(spark, odd_dir,
     assert sum(odd_dir in step for step in steps) == 3
 
 
+def test_long_bars_shuffle_the_prices_of_a_quote_once(spark, odd_dir):
+    # As with requests too large to broadcast. An adaptive plan would list each shuffle twice.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    spark.conf.set("spark.sql.adaptive.enabled", False)
+    try:
+        steps = all_steps(spark, odd_dir, plans.download_long_bars)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", True)
+    shuffled = re.findall(r"\) Exchange\nInput .*", "\n".join(steps))
+    assert sum("ticker#" in columns and ("high#" in columns or "frame_id#" in columns) for columns in shuffled) == 1
+
+
 def test_the_choice_of_files_reaches_the_scan(plan_of):
     assert re.search(r"PushedFilters:.*GreaterThanOrEqual\(file_name,b3_", plan_of(reports.refined_rows, "formatted"))
 
